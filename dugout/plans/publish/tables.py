@@ -68,10 +68,12 @@ class Edition:
     def player_scores(self) -> DataFrame:
         return owned_scores(*self._tables(PICKS, ENTRIES, PLAYERS), self._weeks, self.options.starters)
 
+    def earnings(self) -> DataFrame:
+        return league_earnings(*self._tables(PICKS, ENTRIES), self._weeks)
+
     def transfers(self) -> DataFrame:
-        earnings = league_earnings(*self._tables(PICKS, ENTRIES), self._weeks)
-        requests, players = self._tables(REQUESTS, PLAYERS)
-        return published_transfers(requests, players, earnings, self.options.keep_lapsed_transfers)
+        keep_lapsed = self.options.keep_lapsed_transfers
+        return published_transfers(*self._tables(REQUESTS, PLAYERS), self.earnings(), keep_lapsed)
 
     def draft_board(self) -> DataFrame:
         return published_board(*self._tables(CHOICES, PLAYERS), self.options.picks_per_round)

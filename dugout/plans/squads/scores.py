@@ -58,8 +58,14 @@ def attach_manager(picks: DataFrame, entries: DataFrame) -> DataFrame:
     return folded.join(managers, ENTRY).select("*", F.inline("picks")).drop("picks")
 
 
-def attach_owner(weeks: DataFrame, owned: DataFrame) -> DataFrame:
-    """One row per player-week and pick of it. Weeks in which nobody held the player drop out."""
+def attach_owner(weeks: DataFrame, owned: DataFrame, leagues: DataFrame) -> DataFrame:
+    """Every player-week in every league: once per pick of it, or with null owner if it has none."""
+    grid = leagues.select(LEAGUE).distinct().join(weeks, "season")
+    return grid.join(owned, [*LEAGUE, "element", "gw"], "left")
+
+
+def owned_only(weeks: DataFrame, owned: DataFrame) -> DataFrame:
+    """The rows of ``attach_owner`` that have an owner, found without building the others."""
     return owned.join(weeks, PLAYER_WEEK)
 
 
@@ -81,7 +87,7 @@ def owned_scores(
     starters: int = STARTERS,
 ) -> DataFrame:
     """The published rows, followed by the columns that only order them. See ``priced_weeks``."""
-    owned = attach_player(attach_owner(weeks, attach_manager(picks, entries)), players)
+    owned = attach_player(owned_only(weeks, attach_manager(picks, entries)), players)
     published = ids_as_text(lineup_status(owned, starters), "entry_id", "element")
     renamed = published.withColumnsRenamed({"entry_id": "team_id", "element": "number"})
     return renamed.select(*LEAGUE, *SCORE_COLUMNS, "catalogue_pos", "price_pos")

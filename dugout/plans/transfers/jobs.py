@@ -7,10 +7,14 @@ from dugout.plans.transfers import chains, market, values
 from dugout.sources.tables import PLAYERS, REQUESTS, SCORE_LINES, read_tables
 
 
+def valued_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each request with what both players earned afterwards: the published rows, without files."""
+    return Edition.of_folder(spark, data_dir).transfers()
+
+
 def manager_transfer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each league's managers by the net points of their transfers, with the best and the worst."""
-    transfers = Edition.of_folder(spark, data_dir).transfers()
-    return values.manager_summary(transfers, REQUESTS.read(spark, data_dir))
+    return values.manager_summary(valued_transfers(spark, data_dir), REQUESTS.read(spark, data_dir))
 
 
 def transfer_values_complete(spark: SparkSession, data_dir: str) -> DataFrame:

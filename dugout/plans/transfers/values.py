@@ -1,5 +1,7 @@
 """What transfers gained and gave up, measured in three ways."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -57,22 +59,24 @@ def league_earnings(picks: DataFrame, entries: DataFrame, weeks: DataFrame) -> D
 
 
 def scores_since(
-    transfers: DataFrame, earnings: DataFrame, requests: DataFrame, side: str
+    transfers: DataFrame, earnings: DataFrame, requests: DataFrame, sides: Sequence[str] = _SIDES
 ) -> DataFrame:
-    """Add what the player coming 'in' or going 'out' earned from the transfer's week on.
+    """Add what the player coming 'in' and the one going 'out' earned from the transfer's week on.
 
     The sum goes in ``total_points_<side>``. ``lapsed_<side>`` marks a player who was held in the
     league, but only before that week.
     """
-    player = f"element_{side}"
-    sizes = GroupSizes(requests, [*LEAGUE, player])
-    joined = sizes.join(transfers, earnings.withColumnRenamed("element", player), "left")
-    return joined.withColumns(
-        {
-            f"total_points_{side}": points_in_span("earned", F.col("event")).cast("double"),
-            f"lapsed_{side}": F.expr("coalesce(array_max(earned.gw) < event, false)"),
-        }
-    ).drop("earned")
+    earned = points_in_span("earned", F.col("event")).cast("double")
+    lapsed = F.expr("coalesce(array_max(earned.gw) < event, false)")
+    for side in sides:
+        player = f"element_{side}"
+        transfers = (
+            GroupSizes(requests, [*LEAGUE, player])
+            .join(transfers, earnings.withColumnRenamed("element", player), "left")
+            .withColumns({f"total_points_{side}": earned, f"lapsed_{side}": lapsed})
+            .drop("earned")
+        )
+    return transfers
 
 
 def published_transfers(
@@ -83,9 +87,8 @@ def published_transfers(
     Ids are given first. Then incomplete requests are left out, and, unless ``keep_lapsed``, those
     with a player whom the league held only before the transfer.
     """
-    transfers = number_transfers(requests).dropna(subset=_DESCRIPTION)
-    for side in _SIDES:
-        transfers = scores_since(transfers, earnings, requests, side)
+    complete = number_transfers(requests).dropna(subset=_DESCRIPTION)
+    transfers = scores_since(complete, earnings, requests)
     if not keep_lapsed:
         transfers = transfers.where("NOT (lapsed_in OR lapsed_out)")
     named = transfer_names(transfers, players, "web_name_x", "web_name_y")
