@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dugout.operators.skew import GroupSizes
+from dugout.operators.skew import GroupSizes, cut_into_ranges
 from dugout.storage import materialize
 
 Order = Sequence[str | Column]
@@ -33,11 +33,7 @@ def _fold_in_ranges(
     rows: DataFrame, group: Sequence[str], order: Order, name: str, fold: _Fold
 ) -> DataFrame:
     """Replace the column ``name`` with its running aggregate, spreading each group over tasks."""
-    ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Range boundaries come from a sample, so the rows are stored to give both uses the same ones.
-    cut = materialize(
-        rows.repartitionByRange(ranges, *group, *order).withColumn("_range", F.spark_partition_id())
-    ).withColumn("_group", F.struct(*group))
+    cut = cut_into_ranges(rows, [*group, *order]).withColumn("_group", F.struct(*group))
     piece = ["_group", "_range"]
     earlier = Window.partitionBy("_group").orderBy("_range")
     earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)

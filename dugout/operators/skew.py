@@ -8,7 +8,7 @@ the key columns, and send only the oversized groups down a path that spreads the
 from collections.abc import Callable, Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dugout.storage import materialize
@@ -24,6 +24,20 @@ def group_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of tasks that a shuffle has in this session."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def cut_into_ranges(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
+    """Add ``_range``, which rises with ``order`` and divides the rows into even shares.
+
+    The boundaries come from a sample, so the result is stored: every use must see the same ones.
+    """
+    spread = rows.repartitionByRange(shuffle_width(rows.sparkSession), *order)
+    return materialize(spread.withColumn("_range", F.spark_partition_id()))
+
+
 class GroupSizes:
     """Knows which values of ``keys`` have more rows than the group limit. Counts once, on first use.
 
@@ -43,15 +57,19 @@ class GroupSizes:
         groups = self._counted.groupBy(self.keys).agg(parts).where("_parts > 1")
         return None if groups.isEmpty() else materialize(groups)
 
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+        """The rows of the ordinary groups, and those of the oversized ones if there are any."""
+        if self.oversized is None:
+            return rows, None
+        small = rows.join(self.oversized, self.keys, "left_anti")
+        large = rows.join(self.oversized, self.keys, "left_semi")
+        return small.select(rows.columns), large.select(rows.columns)
+
     def route(self, rows: DataFrame, ordinary: Step, oversized: Step) -> DataFrame:
         """Apply one step to the ordinary groups and an equivalent one to the oversized groups."""
         if self.oversized is None:
             return ordinary(rows)
-        stored = materialize(rows)
-        small, large = (
-            stored.join(self.oversized, self.keys, how).select(rows.columns)
-            for how in ("left_anti", "left_semi")
-        )
+        small, large = self.split(materialize(rows))
         return ordinary(small).unionByName(oversized(large))
 
     def join(self, rows: DataFrame, summary: DataFrame, how: str = "inner") -> DataFrame:

@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from dugout.functions.game import overall_pick
 from dugout.operators.columns import cast_columns, ids_as_text
+from dugout.operators.lookups import lookup
 from dugout.operators.ranking import Rank, RowNumber, TiedRank, with_ranks
-from dugout.operators.skew import GroupSizes
+from dugout.operators.skew import GroupSizes, shuffle_width
 from dugout.rules import LEAGUE, MANAGER, PICKS_PER_ROUND
 from dugout.sources.tables import CHOICES
+from dugout.storage import materialize
 
 CHOICE_COLUMNS = ["element", "entry", "entry_name", "round", "pick"]
 MEASURES = """position_points_rank pick_order position_pick_order points_vs_position_pick
@@ -23,11 +25,11 @@ def draft_board(choices: DataFrame, players: DataFrame) -> DataFrame:
     """Per league that drafted, a row for each choice of a catalogue player and each one left over.
 
     Most rows are players left over. They are generated in place from the league's set of drafted
-    players, rather than shuffled into an outer join.
+    players, rather than shuffled into an outer join. Those sets are spread over all tasks first, as
+    each turns into hundreds of rows.
     """
-    listed = players.selectExpr(
-        "season", "id AS player", "src_pos AS catalogue_pos", "element_type", "total_points"
-    )
+    ranked_by = ["id AS player", "src_pos AS catalogue_pos", "element_type", "total_points"]
+    listed = lookup(players.selectExpr("season", *ranked_by))
     drafted = (
         CHOICES.distinct(choices, *CHOICE_COLUMNS)
         .withColumnRenamed("src_pos", "choice_pos")
@@ -37,6 +39,7 @@ def draft_board(choices: DataFrame, players: DataFrame) -> DataFrame:
     left_over = (
         choices.groupBy(LEAGUE)
         .agg(F.collect_set("element").alias("taken"))
+        .repartition(shuffle_width(choices.sparkSession), "league_id")
         .join(listed, "season")
         .where("NOT array_contains(taken, player)")
         .drop("taken")
@@ -87,7 +90,8 @@ def published_board(
     """The published rows, with every column of ``players``, followed by ``BOARD_ORDER``."""
     player_columns = players.drop("season", "src_pos").columns
     details = players.drop("src_pos", "element_type", "total_points").withColumn("player", F.col("id"))
-    board = ranked_board(choices, players, picks_per_round).join(details, ["season", "player"])
+    ranked = materialize(ranked_board(choices, players, picks_per_round))
+    board = ranked.join(lookup(details), ["season", "player"])
     return ids_as_text(board, "element", "id").select(
         *LEAGUE, *CHOICE_COLUMNS, *player_columns, *MEASURES, *BOARD_ORDER
     )

@@ -7,6 +7,7 @@ from dugout.operators.columns import cast_columns, ids_as_text
 from dugout.operators.ranking import RowNumber, with_ranks
 from dugout.operators.series import spine
 from dugout.rules import GAMEWEEKS, LEAGUE, LEAGUE_WEEK
+from dugout.storage import materialize
 
 
 def name_entries(entries: DataFrame) -> DataFrame:
@@ -32,7 +33,7 @@ def team_spine(entries: DataFrame, gameweeks: int = GAMEWEEKS) -> DataFrame:
 
 def member_calendar(entries: DataFrame, gameweeks: int = GAMEWEEKS) -> DataFrame:
     """The published calendar, on which a dashboard hangs everything else about a team's week."""
-    weeks = team_spine(alphabetic_order(name_entries(entries)), gameweeks)
+    weeks = team_spine(materialize(alphabetic_order(name_entries(entries))), gameweeks)
     return ids_as_text(weeks, "entry_id").selectExpr(
         *LEAGUE_WEEK,
         "entry_id",

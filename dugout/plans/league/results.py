@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from dugout.functions.game import team_name
 from dugout.operators.columns import cast_columns
+from dugout.operators.lookups import lookup
 from dugout.operators.ranking import RowNumber, with_ranks
 from dugout.operators.series import number_runs
 from dugout.operators.skew import GroupSizes
@@ -167,7 +168,7 @@ def leaderboard(matches: DataFrame, entries: DataFrame) -> DataFrame:
             ((everyone - counted.over(in_season)) / everyone).alias("share_beaten"),
         )
     )
-    return totals.join(materialize(ranks), cell).select(
+    return totals.join(lookup(materialize(ranks)), cell).select(
         *TEAM, "points_for", "league_size", "season_rank", "size_rank", "share_beaten"
     )
 

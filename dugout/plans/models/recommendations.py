@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dugout.functions.totals import total
+from dugout.operators.lookups import lookup
 from dugout.operators.skew import GroupSizes
 from dugout.plans.models.training import LinearModel
 from dugout.plans.players.scoring import week_points
@@ -88,7 +89,9 @@ def _best_free(appeals: DataFrame, owned: DataFrame, top: int) -> DataFrame:
     )
     charts = charts.groupBy("season").agg(F.collect_list("by_appeal").alias("charts"))
     free = f"flatten(transform(charts, chart -> slice(array_except(chart, owned), 1, {top})))"
-    return owned.join(materialize(charts), "season").selectExpr(*LEAGUE, f"{free} AS free")
+    return owned.join(lookup(charts, no_larger_than=appeals), "season").selectExpr(
+        *LEAGUE, f"{free} AS free"
+    )
 
 
 def recommend(
@@ -116,7 +119,7 @@ def recommend(
     APPEAL_MODEL.fit(materialize(_examples(states, owned, requests, rehearsal)), model_path)
     now = F.col("gw") == cut_off
     appeals = APPEAL_MODEL.predict(states.where(now), model_path, "appeal")
-    appeals = appeals.select(*PLAYER, "role", "appeal")
+    appeals = materialize(appeals.select(*PLAYER, "role", "appeal"))
 
     habits = (
         requests.join(listed, PLAYER)
@@ -137,7 +140,7 @@ def recommend(
         .join(teams, _best_free(appeals, owned.where(now), top))
         .join(habits, ENTRY, "left")
         .withColumn("element", F.explode("free"))
-        .join(appeals, PLAYER)
+        .join(lookup(appeals), PLAYER)
         .withColumn("score", F.expr(f"appeal * ({taste})"))
         .select(*ENTRY, F.row_number().over(best_first).alias("place"), "element", "score")
         .where(F.col("place") <= top)

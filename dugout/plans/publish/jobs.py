@@ -22,7 +22,7 @@ from dugout.sinks.league_files import read_csv, read_json
 from dugout.sources.fetches import read_all_fetches
 from dugout.sources.landing import land
 from dugout.sources.tables import CLUBS, PLAYERS, read_tables
-from dugout.storage import materialize, output_folder, scratch_folder
+from dugout.storage import output_folder, scratch_folder
 
 
 def league_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -78,7 +78,7 @@ def csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
 def json_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the standings as JSON only, and read them back to show that order and nulls survive."""
     path = f"{output_folder(spark, out_dir)}/{STANDINGS.json_name}"
-    rows = materialize(Edition.of_folder(spark, data_dir).standings())
+    rows = Edition.of_folder(spark, data_dir).standings()
     STANDINGS.files(rows).write_json(path)
     return read_json(spark, path, rows.schema).select(
         *LEAGUE,

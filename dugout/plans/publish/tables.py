@@ -42,7 +42,10 @@ class Options:
 
 @dataclass(frozen=True)
 class Edition:
-    """The rows of the published tables, for one set of flat tables and options."""
+    """The rows of the published tables, for one set of flat tables and options.
+
+    Each table is read once per format, so whatever takes a large shuffle to build comes back stored.
+    """
 
     load: Callable[[Table], DataFrame]
     options: Options = Options()
@@ -63,17 +66,18 @@ class Edition:
         return member_calendar(self.load(ENTRIES), self.options.gameweeks)
 
     def standings(self) -> DataFrame:
-        return standings(*self._tables(MATCHES, ENTRIES))
+        return materialize(standings(*self._tables(MATCHES, ENTRIES)))
 
     def player_scores(self) -> DataFrame:
         return owned_scores(*self._tables(PICKS, ENTRIES, PLAYERS), self._weeks, self.options.starters)
 
     def earnings(self) -> DataFrame:
-        return league_earnings(*self._tables(PICKS, ENTRIES), self._weeks)
+        return league_earnings(*self._tables(PICKS, ENTRIES), self._weeks, self.options.gameweeks)
 
     def transfers(self) -> DataFrame:
         keep_lapsed = self.options.keep_lapsed_transfers
-        return published_transfers(*self._tables(REQUESTS, PLAYERS), self.earnings(), keep_lapsed)
+        requests, players = self._tables(REQUESTS, PLAYERS)
+        return materialize(published_transfers(requests, players, self.earnings(), keep_lapsed))
 
     def draft_board(self) -> DataFrame:
         return published_board(*self._tables(CHOICES, PLAYERS), self.options.picks_per_round)
@@ -101,7 +105,7 @@ class Publication:
 
     def publish(self, edition: Edition, out_dir: str, leagues: DataFrame | None = None) -> DataFrame:
         """Build the table once, write it in both formats and return its rows."""
-        rows = materialize(self.build(edition))
+        rows = self.build(edition)
         files = self.files(rows, leagues)
         run_together(
             rows.sparkSession,

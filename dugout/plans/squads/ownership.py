@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from dugout.functions.game import is_accepted
 from dugout.functions.totals import total
+from dugout.operators.lookups import lookup
 from dugout.plans.players.catalogue import player_dimension
 from dugout.plans.players.scoring import week_points, with_week_points
 from dugout.plans.squads.lineups import lineups, squads, unfold
@@ -136,9 +137,9 @@ def free_agents(
     best = F.posexplode(F.slice(F.array_except("by_merit", "owned"), 1, top))
     return (
         owned_in_league(picks)
-        .join(charts, ["season", "gw"])
+        .join(lookup(charts, no_larger_than=scorers), ["season", "gw"])
         .select(*LEAGUE_WEEK, best.alias("place", "element"))
-        .join(scorers, PLAYER_WEEK)
+        .join(lookup(scorers), PLAYER_WEEK)
         .selectExpr(*LEAGUE_WEEK, "element_type", "place + 1 AS place", "element", "web_name", "points")
     )
 

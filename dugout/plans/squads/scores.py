@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from dugout.functions.game import is_starter
 from dugout.operators.columns import ids_as_text
+from dugout.operators.lookups import lookup
 from dugout.plans.league.members import managed_entries, name_entries
 from dugout.plans.players import prices
 from dugout.plans.players.catalogue import player_dimension
@@ -49,29 +50,29 @@ def priced_weeks(
 def attach_manager(picks: DataFrame, entries: DataFrame) -> DataFrame:
     """Each pick of a league member once, with the team's and the manager's names.
 
-    Members are joined to whole line-ups, which are then unfolded, so no single picks are shuffled.
+    Members are joined to whole line-ups, which are stored in that compact form and unfolded on use.
     """
     folded = picks.groupBy(LINEUP).agg(F.collect_set(F.struct("element", "position")).alias("picks"))
     managers = managed_entries(name_entries(entries)).select(
         *ENTRY, "entry_name", "player_first_name", "player_last_name"
     )
-    return folded.join(managers, ENTRY).select("*", F.inline("picks")).drop("picks")
+    return materialize(folded.join(managers, ENTRY)).select("*", F.inline("picks")).drop("picks")
 
 
 def attach_owner(weeks: DataFrame, owned: DataFrame, leagues: DataFrame) -> DataFrame:
     """Every player-week in every league: once per pick of it, or with null owner if it has none."""
-    grid = leagues.select(LEAGUE).distinct().join(weeks, "season")
+    grid = leagues.select(LEAGUE).distinct().join(lookup(weeks), "season")
     return grid.join(owned, [*LEAGUE, "element", "gw"], "left")
 
 
 def owned_only(weeks: DataFrame, owned: DataFrame) -> DataFrame:
     """The rows of ``attach_owner`` that have an owner, found without building the others."""
-    return owned.join(weeks, PLAYER_WEEK)
+    return owned.join(lookup(weeks), PLAYER_WEEK)
 
 
 def attach_player(rows: DataFrame, players: DataFrame) -> DataFrame:
     """Add the player's names, playing position and club."""
-    return rows.join(player_dimension(players).drop("code"), PLAYER)
+    return rows.join(lookup(player_dimension(players).drop("code")), PLAYER)
 
 
 def lineup_status(picks: DataFrame, starters: int = STARTERS) -> DataFrame:

@@ -2,20 +2,21 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dugout.functions.game import is_accepted, is_waiver
 from dugout.functions.totals import points_in_span
 from dugout.operators.columns import cast_columns, ids_as_text
+from dugout.operators.lookups import lookup
 from dugout.operators.ranking import RowNumber, TiedRank, with_ranks
 from dugout.operators.skew import GroupSizes
 from dugout.plans.league.members import managed_entries
 from dugout.plans.players.catalogue import with_web_name
 from dugout.plans.players.scoring import with_scoring_weeks
-from dugout.plans.squads.lineups import squads
-from dugout.rules import ENTRY, LEAGUE, LEAGUE_WEEK, MANAGER, PLAYER_WEEK
+from dugout.rules import ENTRY, GAMEWEEKS, LEAGUE, MANAGER, PLAYER, PLAYER_WEEK
 from dugout.sources.tables import REQUESTS
+from dugout.storage import materialize
 
 TRANSFER_COLUMNS = """id element_in element_out entry event kind result web_name_x web_name_y
     total_points_in total_points_out""".split()
@@ -39,22 +40,34 @@ def transfer_names(
     return with_web_name(named, players, "element_out", name_out)
 
 
-def league_earnings(picks: DataFrame, entries: DataFrame, weeks: DataFrame) -> DataFrame:
-    """Per league and player ever held there, what their holders earned, as an array of (gw, points).
+def league_earnings(
+    picks: DataFrame, entries: DataFrame, weeks: DataFrame, gameweeks: int = GAMEWEEKS
+) -> DataFrame:
+    """Per league and player ever held there, what the holders ``earned`` in each gameweek.
 
     These are the sums of the published player scores, so every owner counts, the bench counts, and
-    a week counts once for each of its rows in ``weeks``.
+    a week counts once for each of its rows in ``weeks``. The weeks in which a team held a player are
+    gathered as the bits of one number, which drops repeats and leaves little to shuffle.
     """
-    worth = weeks.groupBy(PLAYER_WEEK).agg(F.sum("total_points").cast("long").alias("points"))
-    return (
-        squads(picks)
+    if gameweeks >= 64:
+        raise ValueError("A season can have at most 63 gameweeks.")
+
+    def by_gameweek(term: str) -> Column:
+        sums = (f"bigint(sum({term.format(gw=gw)}))" for gw in range(1, gameweeks + 1))
+        return F.expr(f"array({', '.join(sums)})")
+
+    worth = weeks.groupBy(PLAYER).agg(by_gameweek("if(gw = {gw}, total_points, 0)").alias("worth"))
+    return materialize(
+        picks.where(F.col("gw").between(1, gameweeks))
+        .groupBy(*ENTRY, "element")
+        .agg(F.expr("bit_or(shiftleft(1L, gw)) AS held"), F.max("gw").alias("last_held"))
         .join(managed_entries(entries), ENTRY, "left_semi")
-        .select(*LEAGUE_WEEK, F.explode("squad").alias("element"))
-        .join(worth, PLAYER_WEEK)
-        .groupBy(*LEAGUE_WEEK, "element")
-        .agg(F.sum("points").alias("points"))
+        .join(lookup(worth, no_larger_than=weeks), PLAYER)
         .groupBy(*LEAGUE, "element")
-        .agg(F.collect_list(F.struct("gw", "points")).alias("earned"))
+        .agg(
+            by_gameweek("getbit(held, {gw}) * worth[{gw} - 1]").alias("earned"),
+            F.max("last_held").alias("last_held"),
+        )
     )
 
 
@@ -66,15 +79,16 @@ def scores_since(
     The sum goes in ``total_points_<side>``. ``lapsed_<side>`` marks a player who was held in the
     league, but only before that week.
     """
-    earned = points_in_span("earned", F.col("event")).cast("double")
-    lapsed = F.expr("coalesce(array_max(earned.gw) < event, false)")
+    from_event_on = "slice(earned, greatest(event, 1), if(event IS NULL, 0, size(earned)))"
+    earned = F.expr(f"double(zeroifnull(aggregate({from_event_on}, 0L, (sum, week) -> sum + week)))")
+    lapsed = F.expr("coalesce(last_held < event, false)")
     for side in sides:
         player = f"element_{side}"
         transfers = (
             GroupSizes(requests, [*LEAGUE, player])
             .join(transfers, earnings.withColumnRenamed("element", player), "left")
             .withColumns({f"total_points_{side}": earned, f"lapsed_{side}": lapsed})
-            .drop("earned")
+            .drop("earned", "last_held")
         )
     return transfers
 

@@ -11,8 +11,9 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Most joins here feed an aggregation, where Spark would otherwise leave a skewed join alone.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A stored pick takes about two bytes, so even a small file is worth several tasks.
+    # Rows are mostly ids and compress to a few bytes, so even a megabyte is worth several tasks.
     "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Recording the Python call site of each expression takes longer than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
