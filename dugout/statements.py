@@ -27,6 +27,11 @@ def _needed_by(name: str) -> list[str]:
     return list(dict.fromkeys(needed))
 
 
+def has_statement(name: str) -> bool:
+    """Whether there is a statement of that name. Models and estimates have none."""
+    return name in _texts()
+
+
 def statement(name: str) -> str:
     """The named statement as one self-contained query."""
     parts = [f"{part} AS (\n{_texts()[part]})" for part in [*_needed_by(name), name]]
