@@ -47,14 +47,13 @@ def upsert_matches(table: KeyedTable, fetches: DataFrame) -> DataFrame:
 
 def append_requests(table: KeyedTable, fetches: DataFrame) -> DataFrame:
     """Add the requests at those places of a league's list that are not stored yet."""
-    stored = table.read()
-    unseen = feeds.requests(current(fetches), "fetched_at").join(stored, list(table.key), "left_anti")
-    return _commit(table, unseen.select(stored.columns), "is_new")
+    incoming = feeds.requests(current(fetches), "fetched_at")
+    return _commit(table, incoming.join(table.read(), list(table.key), "left_anti"), "is_new")
 
 
 def replace_score_weeks(table: KeyedTable, fetches: DataFrame) -> DataFrame:
     """Replace every gameweek that has refetched lines as a whole, so withdrawn points go too."""
-    lines = feeds.score_lines(current(fetches)).select(table.read().columns)
+    lines = feeds.score_lines(current(fetches))
     return _commit(table, lines.repartition(*table.key), "refetched")
 
 

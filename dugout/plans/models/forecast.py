@@ -50,10 +50,10 @@ def forecast_cases(score_lines: DataFrame, price_history: DataFrame) -> DataFram
     return with_price_in_force(known, price_history).withColumn("gw", F.col("gw") + 1)
 
 
-def forecast_points(score_lines: DataFrame, price_history: DataFrame, model_path: str) -> DataFrame:
+def forecast_points(score_lines: DataFrame, price_history: DataFrame, model_dir: str) -> DataFrame:
     """Learn from the earlier seasons and forecast every player-week of the latest."""
     past, latest = split_off_latest_season(materialize(forecast_cases(score_lines, price_history)))
-    MODEL.fit(past, model_path)
-    return MODEL.predict(latest, model_path, "predicted_points").selectExpr(
+    saved = MODEL.fit(past, model_dir)
+    return MODEL.predict(latest, saved, "predicted_points").selectExpr(
         "season", "gw", "element AS element_id", "actual_points", "predicted_points"
     )

@@ -59,11 +59,11 @@ def match_cases(matches: DataFrame) -> DataFrame:
     )
 
 
-def win_probabilities(matches: DataFrame, model_path: str) -> DataFrame:
+def win_probabilities(matches: DataFrame, model_dir: str) -> DataFrame:
     """Learn from earlier seasons, and rate the first side's chance in each match of the latest."""
     past, latest = split_off_latest_season(materialize(match_cases(matches)))
-    MATCH_MODEL.fit(past.where("first_won IS NOT NULL"), model_path)
-    rated = MATCH_MODEL.predict(latest, model_path, "win_probability")
+    saved = MATCH_MODEL.fit(past.where("first_won IS NOT NULL"), model_dir)
+    rated = MATCH_MODEL.predict(latest, saved, "win_probability")
     return rated.select(*MATCHES.key, "league_entry_2", "first_won", "win_probability")
 
 
@@ -91,9 +91,9 @@ def claim_cases(requests: DataFrame, entries: DataFrame) -> DataFrame:
     return claims.withColumn("accepted", is_accepted()).drop("priority")
 
 
-def claim_probabilities(requests: DataFrame, entries: DataFrame, model_path: str) -> DataFrame:
+def claim_probabilities(requests: DataFrame, entries: DataFrame, model_dir: str) -> DataFrame:
     """Learn from earlier seasons, and rate the chance of each waiver claim of the latest."""
     past, latest = split_off_latest_season(materialize(claim_cases(requests, entries)))
-    CLAIM_MODEL.fit(past, model_path)
-    rated = CLAIM_MODEL.predict(latest, model_path, "probability")
+    saved = CLAIM_MODEL.fit(past, model_dir)
+    rated = CLAIM_MODEL.predict(latest, saved, "probability")
     return rated.select(*REQUESTS.key, "entry", "event", "element_in", "accepted", "probability")

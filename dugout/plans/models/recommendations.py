@@ -99,7 +99,7 @@ def recommend(
     requests: DataFrame,
     players: DataFrame,
     score_lines: DataFrame,
-    model_path: str,
+    model_dir: str,
     cut_off: int = CUT_OFF,
     top: int = 10,
 ) -> DataFrame:
@@ -116,9 +116,9 @@ def recommend(
     owned = materialize(owned_in_league(picks.where(F.col("gw").isin(rehearsal, cut_off))))
     states = materialize(player_states(owned, requests, listed, score_lines))
 
-    APPEAL_MODEL.fit(materialize(_examples(states, owned, requests, rehearsal)), model_path)
+    saved = APPEAL_MODEL.fit(materialize(_examples(states, owned, requests, rehearsal)), model_dir)
     now = F.col("gw") == cut_off
-    appeals = APPEAL_MODEL.predict(states.where(now), model_path, "appeal")
+    appeals = APPEAL_MODEL.predict(states.where(now), saved, "appeal")
     appeals = materialize(appeals.select(*PLAYER, "role", "appeal"))
 
     habits = (

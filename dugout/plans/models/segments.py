@@ -55,10 +55,11 @@ def segment_managers(entries: DataFrame, requests: DataFrame, segments: int = 4)
     several starts, the one with the tightest clusters wins.
     """
     activity = materialize(market_activity(entries, requests))
-    if activity.isEmpty():
+    profiles = materialize(activity.groupBy(*_AXES).count())
+    if profiles.count() < 2:
         return activity.withColumn("segment", F.lit(0))
     point = _standardised_point(activity).alias("features")
-    points = materialize(activity.groupBy(*_AXES).count()).select(point, "count")
+    points = profiles.select(point, "count")
 
     def fit(seed: int) -> KMeansModel:
         return KMeans(k=segments, seed=seed, weightCol="count", maxIter=40, tol=0.005).fit(points)

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from datetime import UTC, datetime
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -35,8 +36,8 @@ class LinearModel:
     def _feature_columns(self) -> list[str]:
         return [f"zeroifnull(double({sql})) AS _{name}" for name, sql in self.features.items()]
 
-    def fit(self, cases: DataFrame, path: str) -> None:
-        """Learn from ``cases`` and save the model at ``path``.
+    def fit(self, cases: DataFrame, model_dir: str) -> str:
+        """Learn from ``cases``, save the model beside the earlier ones, and return its path.
 
         Two neutral cases, one with each of the labels 0 and 1, act as a weak prior. With them there
         is a finite model even if there is nothing to learn from, or only one outcome.
@@ -54,7 +55,9 @@ class LinearModel:
             VectorAssembler(inputCols=examples.columns[:-2], outputCol="features"),
             learner(regParam=_RIDGE, weightCol="weight"),
         ]
-        Pipeline(stages=stages).fit(examples.union(neutral)).write().overwrite().save(path)
+        path = f"{model_dir}/{datetime.now(UTC):%Y%m%dT%H%M%S.%fZ}"
+        Pipeline(stages=stages).fit(examples.union(neutral)).save(path)
+        return path
 
     def predict(self, cases: DataFrame, path: str, name: str) -> DataFrame:
         """Add the prediction of the model saved at ``path`` as the column ``name``."""

@@ -55,7 +55,7 @@ class KeyedTable:
         if not changes and not snapshots:
             return no_rows(self.spark, self.schema).withColumn(COMMIT, F.lit(0))
         kind, start = (_SNAPSHOT, snapshots[-1]) if snapshots else (COMMIT, changes[0])
-        base = self._scan(kind, [start]).drop(_SNAPSHOT)
+        base = self._scan(kind, [start])
         later = [number for number in changes if number > start]
         if not later:
             return base
@@ -78,8 +78,8 @@ class KeyedTable:
 
     def _scan(self, kind: str, numbers: Sequence[int]) -> DataFrame:
         folders = (f"{self.path}/{kind}={number}" for number in numbers)
-        reader = self.spark.read.schema(StructType(list(self.schema)).add(kind, "integer"))
-        return reader.option("basePath", self.path).parquet(*folders).select(*self.schema.names, kind)
+        reader = self.spark.read.schema(StructType(list(self.schema)).add(COMMIT, "integer"))
+        return reader.option("basePath", self.path).parquet(*folders).select(*self.schema.names, COMMIT)
 
     def _write(self, rows: DataFrame, kind: str, number: int) -> None:
         (

@@ -15,7 +15,8 @@ def _locate(spark: SparkSession, path: str):
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> str:
+    """The checkpoint folder of the session. Only a local session may do without one."""
     named = spark.conf.get(CHECKPOINT_DIR_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if named:
         return named.rstrip("/")
@@ -26,7 +27,7 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make a new folder under the session's checkpoint folder; it goes when the application ends."""
-    folder = f"{_shared_folder(spark)}/dugout-{label}-{uuid.uuid4().hex}"
+    folder = f"{shared_folder(spark)}/dugout-{label}-{uuid.uuid4().hex}"
     file_system, located = _locate(spark, folder)
     file_system.mkdirs(located)
     file_system.deleteOnExit(located)

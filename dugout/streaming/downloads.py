@@ -10,7 +10,7 @@ from dugout.rules import LEAGUE
 from dugout.sinks.keyed_table import KeyedTable
 from dugout.sources import feeds
 from dugout.sources.fetches import DOCUMENT, HTTP_OK, VERSION, current, newer_than_stored, unusable
-from dugout.streaming.runner import apply_batches, keep_current
+from dugout.streaming.runner import catch_up, keep_current
 
 # What the source means by its HTTP statuses.
 STATUSES = {"ok": HTTP_OK, "expired": 403, "not_found": 404, "throttled": 429}
@@ -30,7 +30,7 @@ def current_documents(fetches: DataFrame, work_dir: str) -> DataFrame:
             lambda: quarantine.commit(unusable(batch), number),
         )
 
-    apply_batches(fetches, work_dir, upsert)
+    catch_up(fetches, work_dir, upsert)
     return documents.read()
 
 
@@ -53,7 +53,7 @@ def live_scores(fetches: DataFrame, work_dir: str) -> DataFrame:
         fresh = newer_than_stored(current(batch), table.read(before=number), week)
         table.commit(_week_totals(fresh), number)
 
-    apply_batches(live, work_dir, replace_weeks)
+    catch_up(live, work_dir, replace_weeks)
     return table.read().where("element IS NOT NULL")
 
 

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dugout.functions.game import is_accepted, is_starter, is_waiver
-from dugout.rules import LEAGUE, MANAGER
-from dugout.sources.tables import PICKS, REQUESTS
-from dugout.streaming.runner import catch_up, keep_current
+from dugout.rules import LEAGUE, LINEUP, MANAGER
+from dugout.sources.tables import REQUESTS
+from dugout.streaming.runner import keep_current
 
 
 def player_demand(
@@ -63,21 +63,32 @@ def sittings(
     )
 
 
-def signing_starts(requests: DataFrame, picks: DataFrame, work_dir: str, weeks: int = 3) -> DataFrame:
-    """Append each start that a signing makes for the new team within its first ``weeks``.
+def signing_starts(
+    requests: DataFrame, picks: DataFrame, work_dir: str, weeks: int = 3
+) -> DataFrame:
+    """Add to a table each start that a signing makes for the new team within its first ``weeks``.
 
-    A signing is repeated for each of those weeks, which turns the range into an equality: a row
-    arriving on either side finds its partners with one lookup in the other side's state.
+    Both streams meet in one state row per line-up, which gathers its starters and the signings that
+    are new that week. A join of the streams would keep two state rows for every single pick.
     """
-    signings = REQUESTS.distinct(
-        requests.where(is_accepted()), "entry", "element_in", "event"
-    ).selectExpr("*", f"explode(sequence(event, event + {weeks - 1})) AS gw")
-    starts = PICKS.distinct(picks.where(is_starter()), "position").withColumnsRenamed(
-        {"entry_id": "entry", "element": "element_in"}
+    signings = requests.where(is_accepted() & F.isnotnull("entry")).selectExpr(
+        *LEAGUE,
+        "entry AS entry_id",
+        f"explode(sequence(event, event + {weeks - 1})) AS gw",
+        "struct(src_pos, element_in, event) AS signing",
     )
-    pairs = signings.join(starts, [*MANAGER, "element_in", "gw"]).select(
-        *LEAGUE, "src_pos", "gw", "entry", "element_in", "event", "position"
+    starters = picks.where(is_starter()).selectExpr(*LINEUP, "struct(element, position) AS starter")
+    pairs = (
+        signings.unionByName(starters, allowMissingColumns=True)
+        .groupBy(LINEUP)
+        .agg(
+            F.collect_set("signing").alias("signings"),
+            F.map_from_entries(F.collect_set("starter")).alias("slots"),
+        )
+        .select(*LINEUP, "slots", F.inline("signings"))
+        .withColumn("position", F.expr("slots[element_in]"))
+        .where("position IS NOT NULL")
+        .withColumnRenamed("entry_id", "entry")
+        .select(*REQUESTS.key, "gw", "entry", "element_in", "event", "position")
     )
-    path = f"{work_dir}/table"
-    catch_up(pairs.writeStream.format("parquet").option("path", path), work_dir)
-    return pairs.sparkSession.read.schema(pairs.schema).parquet(path)
+    return keep_current(pairs, [*REQUESTS.key, "gw"], work_dir)

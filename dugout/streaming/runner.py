@@ -4,7 +4,6 @@ import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from dugout.sinks.keyed_table import KeyedTable
 from dugout.sources.tables import Table
@@ -33,23 +32,19 @@ def follow(
     return reader.option("maxFilesPerTrigger", max(1, math.ceil(files / batches))).parquet(folder)
 
 
-def catch_up(writer: DataStreamWriter, work_dir: str) -> None:
-    """Process everything that has arrived since the last run in ``work_dir``, then stop."""
-    query = writer.option("checkpointLocation", f"{work_dir}/checkpoint").trigger(availableNow=True)
-    query.start().awaitTermination()
+def catch_up(stream: DataFrame, work_dir: str, apply: Callable[[DataFrame, int], None]) -> None:
+    """Process everything that has arrived since the last run in ``work_dir``, then stop.
 
-
-def apply_batches(stream: DataFrame, work_dir: str, apply: Callable[[DataFrame, int], None]) -> None:
-    """Catch up, handing each batch's new or changed rows and the batch's number to ``apply``.
-
-    A batch that was cut short comes again under the same number. So ``apply`` must commit under
-    that number and read its tables as they were before it.
+    ``apply`` gets each batch's new or changed rows and the batch's number. A batch that was cut
+    short comes again under the same number, so ``apply`` must commit under that number and read its
+    tables as they were before it.
     """
-    catch_up(stream.writeStream.outputMode("update").foreachBatch(apply), work_dir)
+    writer = stream.writeStream.outputMode("update").foreachBatch(apply).trigger(availableNow=True)
+    writer.start(checkpointLocation=f"{work_dir}/checkpoint").awaitTermination()
 
 
 def keep_current(totals: DataFrame, key: Sequence[str], work_dir: str) -> DataFrame:
     """Catch up a streaming aggregate, upserting the rows that change, and return the whole table."""
     table = KeyedTable(totals.sparkSession, f"{work_dir}/table", totals.schema, key)
-    apply_batches(totals, work_dir, table.commit)
+    catch_up(totals, work_dir, table.commit)
     return table.read()

@@ -11,7 +11,7 @@ from dugout.plans.players.scoring import week_points
 from dugout.rules import ENTRY, LEAGUE, PLAYER_WEEK, TEAM
 from dugout.sinks.keyed_table import KeyedTable
 from dugout.storage import materialize
-from dugout.streaming.runner import apply_batches, keep_current
+from dugout.streaming.runner import catch_up, keep_current
 
 
 def league_tables(matches: DataFrame, work_dir: str) -> DataFrame:
@@ -42,7 +42,7 @@ def league_tables(matches: DataFrame, work_dir: str) -> DataFrame:
         ranked = with_ranks(teams, LEAGUE, {"league_position": position})
         table.commit(cast_columns(ranked, "int", "league_position"), number)
 
-    apply_batches(records, work_dir, rerank)
+    catch_up(records, work_dir, rerank)
     return table.read()
 
 
