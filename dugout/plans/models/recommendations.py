@@ -12,7 +12,7 @@ from dugout.operators.lookups import lookup
 from dugout.operators.skew import GroupSizes
 from dugout.plans.models.training import LinearModel
 from dugout.plans.players.scoring import week_points
-from dugout.plans.squads.ownership import owned_in_league
+from dugout.plans.squads.ownership import owned_in_league, owning_leagues
 from dugout.rules import ENTRY, LEAGUE, PLAYER, PLAYER_WEEK, PLAYING_POSITIONS
 from dugout.sources.tables import REQUESTS
 from dugout.storage import materialize
@@ -42,8 +42,6 @@ def player_states(
 ) -> DataFrame:
     """Each listed player's form, ownership and demand as of each gameweek in ``owned``."""
     weeks = materialize(owned.groupBy("season", "gw").agg(F.count("*").alias("leagues")))
-    owning = owned.select("season", "gw", F.explode("owned").alias("element"))
-    owning = owning.groupBy(PLAYER_WEEK).agg(F.count("*").alias("owning"))
     asked = requests.groupBy(*PLAYER, "event").agg(F.count("*").alias("requests"))
     scored = week_points(score_lines).withColumnRenamed("gw", "event")
     recent = F.col("event") > F.col("gw") - HORIZON
@@ -60,7 +58,7 @@ def player_states(
         )
     )
     states = listed.join(weeks, "season").join(history, PLAYER_WEEK, "left")
-    return states.join(owning, PLAYER_WEEK, "left").fillna(0)
+    return states.join(owning_leagues(owned), PLAYER_WEEK, "left").fillna(0)
 
 
 def _examples(states: DataFrame, owned: DataFrame, requests: DataFrame, gw: int) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dugout.functions.game import is_starter
-from dugout.rules import LINEUP
+from dugout.rules import ENTRY, LINEUP
 
 
 def squads(picks: DataFrame) -> DataFrame:
@@ -33,3 +33,10 @@ def unfold(folded: DataFrame) -> DataFrame:
         .withColumn("started", F.expr("_place < size(starting)"))
         .drop("starting", "bench", "_place")
     )
+
+
+def distinct_starts(picks: DataFrame) -> DataFrame:
+    """Each starting pick once. They are shuffled as one row per team and player."""
+    stays = picks.where(is_starter()).groupBy(*ENTRY, "element")
+    weeks = stays.agg(F.collect_set("gw").alias("weeks"))
+    return weeks.select(*ENTRY, "element", F.explode("weeks").alias("gw"))

@@ -9,8 +9,7 @@ from dugout.operators.ranking import TiedRank, with_ranks
 from dugout.operators.skew import GroupSizes
 from dugout.plans.players.catalogue import with_player_fields
 from dugout.plans.players.prices import with_price_in_force
-from dugout.plans.squads.lineups import squads
-from dugout.plans.squads.points import starts_by_team
+from dugout.plans.squads.lineups import distinct_starts, squads
 from dugout.rules import ENTRY, LEAGUE_WEEK, LINEUP
 
 
@@ -39,7 +38,7 @@ def squad_costs(picks: DataFrame, price_history: DataFrame) -> DataFrame:
 def club_shares(picks: DataFrame, players: DataFrame, clubs: DataFrame) -> DataFrame:
     """The club that supplies most of each team's starts, and the Herfindahl index over clubs."""
     by_club = (
-        with_player_fields(starts_by_team(picks), players, "team AS club")
+        with_player_fields(distinct_starts(picks), players, "team AS club")
         .where("club IS NOT NULL")
         .groupBy(*ENTRY, "club")
         .agg(F.count("*").alias("n"))

@@ -83,17 +83,18 @@ def owned_in_league(picks: DataFrame) -> DataFrame:
     return picks.groupBy(LEAGUE_WEEK).agg(F.collect_set("element").alias("owned"))
 
 
+def owning_leagues(owned: DataFrame) -> DataFrame:
+    """The number of leagues ``owning`` each player each gameweek, from ``owned_in_league``."""
+    held = owned.select("season", "gw", F.explode("owned").alias("element"))
+    return held.groupBy(PLAYER_WEEK).agg(F.count("*").alias("owning"))
+
+
 def rates(picks: DataFrame) -> DataFrame:
     """How widely each player is owned and started across all leagues, week by week."""
-    folded = lineups(picks)
     by_team = (
-        unfold(folded)
+        unfold(lineups(picks))
         .groupBy(PLAYER_WEEK)
-        .agg(
-            F.count("*").alias("owners"),
-            F.count_if("started").alias("starters"),
-            F.count_distinct("league_id").alias("leagues"),
-        )
+        .agg(F.count("*").alias("owners"), F.count_if("started").alias("starters"))
     )
     earlier_week = F.lag("gw").over(Window.partitionBy("season").orderBy("gw"))
     weeks = (
@@ -104,6 +105,7 @@ def rates(picks: DataFrame) -> DataFrame:
     week_before = Window.partitionBy(PLAYER).orderBy("gw").rangeBetween(-1, -1)
     return (
         by_team.withColumn("owners_before", F.sum("owners").over(week_before))
+        .join(owning_leagues(owned_in_league(picks)), PLAYER_WEEK)
         .join(weeks, ["season", "gw"])
         .selectExpr(
             "season",
@@ -111,8 +113,8 @@ def rates(picks: DataFrame) -> DataFrame:
             "element",
             "owners",
             "starters",
-            "leagues",
-            "leagues / all_leagues AS owned_share",
+            "owning AS leagues",
+            "owning / all_leagues AS owned_share",
             "starters / owners AS start_share",
             "if(follows_on, owners - zeroifnull(owners_before), NULL) AS owners_change",
         )

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dugout.functions.game import is_accepted, is_starter
+from dugout.functions.game import is_accepted
 from dugout.functions.totals import total
 from dugout.plans.league.members import managed_entries
 from dugout.plans.league.sides import distinct_matches, stack_sides
 from dugout.plans.players.catalogue import with_player_fields, with_web_name
 from dugout.plans.players.scoring import with_week_points
-from dugout.plans.squads.lineups import lineups, squads, unfold
+from dugout.plans.squads.lineups import distinct_starts, lineups, unfold
 from dugout.rules import ENTRY, FREE_AGENT, LEAGUE, LEAGUE_WEEK, LINEUP, PLAYING_POSITIONS, TEAM, WAIVER
 
 
@@ -17,12 +17,6 @@ def _scored_picks(picks: DataFrame, score_lines: DataFrame) -> DataFrame:
     return with_week_points(unfold(lineups(picks)), score_lines)
 
 
-def starts_by_team(picks: DataFrame) -> DataFrame:
-    """Each starting pick once, with a team's whole season in one task."""
-    elevens = squads(picks.where(is_starter())).repartition(*ENTRY)
-    return elevens.select(*LINEUP, F.explode("squad").alias("element"))
-
-
 def weekly_points(picks: DataFrame, score_lines: DataFrame, players: DataFrame) -> DataFrame:
     """Each line-up's points from starters and bench, the former also by playing position."""
     scored = with_player_fields(_scored_picks(picks, score_lines), players, "element_type")
@@ -70,7 +64,7 @@ def top_scorers(
 ) -> DataFrame:
     """Each team's ``top`` players by the points they scored as its starters."""
     earned = (
-        with_week_points(starts_by_team(picks), score_lines)
+        with_week_points(distinct_starts(picks), score_lines)
         .groupBy(*ENTRY, "element")
         .agg(F.count("*").alias("starts"), F.sum("points").alias("points"))
     )
@@ -114,7 +108,7 @@ def by_acquisition(
     picks: DataFrame, choices: DataFrame, requests: DataFrame, score_lines: DataFrame
 ) -> DataFrame:
     """Split each team's starting points by how it last acquired the player who scored them."""
-    starts = with_week_points(starts_by_team(picks), score_lines).alias("pick")
+    starts = with_week_points(distinct_starts(picks), score_lines).alias("pick")
     same_player = " AND ".join(f"pick.{name} = got.{name}" for name in [*ENTRY, "element"])
     in_span = "(since IS NULL OR gw >= since) AND (until IS NULL OR gw < until)"
     return (
