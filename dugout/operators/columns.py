@@ -31,5 +31,5 @@ def require_rows(rows: DataFrame, what: str) -> DataFrame:
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
-    """A table that the optimizer knows to be empty, so that joins and unions with it cost nothing."""
+    """A table that the optimizer knows to be empty, so joins and unions with it cost nothing."""
     return spark.createDataFrame([], schema).where("false")

@@ -14,7 +14,7 @@ from dugout.storage import materialize
 def _pool_violators(
     points: DataFrame, group: Sequence[str], x: str, y: str, weight: str, name: str
 ) -> DataFrame:
-    """Merge neighbours until no pool's mean exceeds the one before, and add that mean as ``name``."""
+    """Merge neighbours until no pool's mean exceeds the one before; add that mean as ``name``."""
 
     def fit(curve: pd.DataFrame) -> pd.DataFrame:
         curve = curve.sort_values(x)

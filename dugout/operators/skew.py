@@ -39,7 +39,7 @@ def cut_into_ranges(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame
 
 
 class GroupSizes:
-    """Knows which values of ``keys`` have more rows than the group limit. Counts once, on first use.
+    """Knows which values of ``keys`` have more rows than the group limit. Counts on first use.
 
     ``counted`` need not be the rows that are processed later. Anything that grows in step with
     them will do, and the stored table they derive from is the cheapest to count.

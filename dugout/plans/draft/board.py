@@ -89,7 +89,8 @@ def published_board(
 ) -> DataFrame:
     """The published rows, with every column of ``players``, followed by ``BOARD_ORDER``."""
     player_columns = players.drop("season", "src_pos").columns
-    details = players.drop("src_pos", "element_type", "total_points").withColumn("player", F.col("id"))
+    details = players.withColumn("player", F.col("id"))
+    details = details.drop("src_pos", "element_type", "total_points")
     ranked = materialize(ranked_board(choices, players, picks_per_round))
     board = ranked.join(lookup(details), ["season", "player"])
     return ids_as_text(board, "element", "id").select(

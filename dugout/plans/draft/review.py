@@ -116,7 +116,8 @@ def hindsight(choices: DataFrame, players: DataFrame) -> DataFrame:
 
 def retention(choices: DataFrame, picks: DataFrame) -> DataFrame:
     """Per draft round and gameweek, the share of choices still in their team's line-up."""
-    drafted = CHOICES.distinct(choices.dropna(subset=["entry", "round"]), "entry", "round", "element")
+    complete = choices.dropna(subset=["entry", "round"])
+    drafted = CHOICES.distinct(complete, "entry", "round", "element")
     return (
         drafted.groupBy(*LEAGUE, F.col("entry").alias("entry_id"), "round", "element")
         .count()

@@ -35,7 +35,7 @@ def frequent_pairs(choices: DataFrame, one_in: int = 200) -> DataFrame:
         .join(seasons, "season")
         .where(f"squads >= 2 AND squads * {one_in} >= all_squads")
     )
-    first = frequent.selectExpr("season", "element AS element_a", "squads AS squads_a", "all_squads")
+    first = frequent.withColumnsRenamed({"element": "element_a", "squads": "squads_a"})
     second = frequent.selectExpr("season", "element AS element_b", "squads AS squads_b")
     return (
         members.withColumnRenamed("element", "element_a")
@@ -83,9 +83,9 @@ def _neighbours(selections: DataFrame, orderings: int) -> DataFrame:
     for side, order in (("below", F.asc("word")), ("above", F.desc("word"))):
         walk = shelf.orderBy(order)
         new_home = F.coalesce(F.lag("home").over(walk) != F.col("home"), F.lit(True))
-        spelled = spelled.withColumn(side, F.when(new_home, F.lag(itself).over(walk))).withColumn(
-            side, F.last(side, ignorenulls=True).over(walk.rowsBetween(Window.unboundedPreceding, 0))
-        )
+        passed = walk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        spelled = spelled.withColumn(side, F.when(new_home, F.lag(itself).over(walk)))
+        spelled = spelled.withColumn(side, F.last(side, ignorenulls=True).over(passed))
     return spelled.select(*_SELECTION, "home", F.explode(F.array("below", "above")).alias("other"))
 
 
@@ -93,8 +93,8 @@ def twins(choices: DataFrame, min_similarity: float = 0.4) -> DataFrame:
     """For each squad, a very similar one in another league, with their exact Jaccard similarity.
 
     Equal squads are first folded into one *selection*, which remembers its first and last holder.
-    That settles every squad with an exact copy elsewhere, however many copies there are. A selection
-    that only its ``home`` league holds takes the best of its neighbours.
+    That settles every squad with an exact copy elsewhere, however many copies there are. A
+    selection that only its ``home`` league holds takes the best of its neighbours.
     """
     squads = materialize(drafted_squads(choices))
     holder = F.struct("league_id", "entry")
@@ -113,7 +113,7 @@ def twins(choices: DataFrame, min_similarity: float = 0.4) -> DataFrame:
         .select(*_SELECTION, "best.*")
         .where(F.col("similarity") >= min_similarity)
     )
-    exact = selections.where("home IS NULL").selectExpr(*_SELECTION, "1d AS similarity", "first", "last")
+    exact = selections.where("home IS NULL").drop("home").withColumn("similarity", F.lit(1.0))
     return (
         GroupSizes(squads, _SELECTION)
         .join(squads, exact.unionByName(near), "left")

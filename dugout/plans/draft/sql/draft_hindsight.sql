@@ -11,6 +11,7 @@ SELECT c.season, c.league_id, c.src_pos, entry, c.element, chosen.total_points A
 FROM choices_once c
 JOIN eligible chosen ON chosen.season = c.season AND chosen.id = c.element
 JOIN eligible other ON other.season = c.season AND other.element_type = chosen.element_type
-LEFT JOIN first_taken f ON f.season = c.season AND f.league_id = c.league_id AND f.element = other.id
+LEFT JOIN first_taken f
+    ON f.season = c.season AND f.league_id = c.league_id AND f.element = other.id
 WHERE other.id = chosen.id OR went_at IS NULL OR went_at >= c.src_pos
 GROUP BY ALL

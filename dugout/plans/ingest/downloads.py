@@ -15,7 +15,7 @@ from dugout.storage import write_table
 
 
 def sort_fetches(fetches: DataFrame, out_dir: str) -> DataFrame:
-    """Write the current fetches and the unusable ones apart, and return a verdict on every fetch."""
+    """Write the current and the unusable fetches apart, and return a verdict on every fetch."""
     kept, set_aside = run_together(
         fetches.sparkSession,
         lambda: write_table(current(fetches), f"{out_dir}/current", "feed", "season"),
@@ -41,7 +41,8 @@ def needed_documents(fetches: DataFrame, gameweeks: int = GAMEWEEKS) -> DataFram
 
     def of(addresses: DataFrame, *needed: feeds.Feed) -> DataFrame:
         names = F.explode(F.lit([feed.name for feed in needed]))
-        return as_fetches(addresses.withColumn("feed", names), needed[0].table.name).select(DOCUMENT)
+        named = addresses.withColumn("feed", names)
+        return as_fetches(named, needed[0].table.name).select(DOCUMENT)
 
     return reduce(
         DataFrame.union,

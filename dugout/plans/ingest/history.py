@@ -43,9 +43,9 @@ def point_changes(fetches: DataFrame) -> DataFrame:
     """Each player whose gameweek points differ between a scoring fetch and the one before it."""
     week = list(feeds.LIVE.address)
     live = feeds.LIVE.addressed(fetches)
-    editions = materialize(
-        with_ranks(usable(live).distinct(), week, {"edition": RowNumber(VERSION)}, GroupSizes(live, week))
-    )
+    number = {"edition": RowNumber(VERSION)}
+    distinct = usable(live).distinct()
+    editions = materialize(with_ranks(distinct, week, number, GroupSizes(live, week)))
     # A line counts as new in its own edition and as old in the next, so no self-join is needed.
     compared = (
         feeds.score_lines(editions, "edition")

@@ -21,9 +21,10 @@ def _match_offenders(matches: DataFrame, entries: DataFrame) -> dict[str, DataFr
 
 
 def _pick_offenders(picks: DataFrame, entries: DataFrame, known: DataFrame) -> dict[str, DataFrame]:
+    slot = F.when(F.col("position").between(1, SQUAD_SIZE), F.col("position"))
     lineups = picks.groupBy(LINEUP).agg(
         F.collect_set("element").alias("squad"),
-        F.expr(f"collect_set(position) FILTER (WHERE position BETWEEN 1 AND {SQUAD_SIZE}) AS slots"),
+        F.collect_set(slot).alias("slots"),
     )
     ownerless = lineups.join(entries, ENTRY, "left_anti")
     owners = picks.groupBy(*LEAGUE_WEEK, "element").agg(
@@ -55,7 +56,7 @@ def violations(
     requests: DataFrame,
     players: DataFrame,
 ) -> DataFrame:
-    """One row per ``rule`` and thing that breaks it, whose key within the league is ``offender``."""
+    """One row per ``rule`` and thing that breaks it, with its key in the league as ``offender``."""
     known = players.selectExpr("season", "id AS element")
     offenders = {
         **_match_offenders(matches, entries),

@@ -102,7 +102,7 @@ def fetch_validation(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def refetch_plan(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """List the documents that are still missing, so that a restarted download fetches only those."""
+    """List the documents still missing, so that a restarted download fetches only those."""
     missing = downloads.missing_documents(read_all_fetches(spark, data_dir))
     return write_table(missing, f"{output_folder(spark, out_dir)}/refetch_plan")
 
@@ -126,7 +126,8 @@ def score_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 def integrity_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Count each league's broken links and odd line-ups, and list them in a side table."""
     tables = read_tables(spark, data_dir, ENTRIES, MATCHES, PICKS, CHOICES, REQUESTS, PLAYERS)
-    listed = write_table(integrity.violations(*tables), f"{output_folder(spark, out_dir)}/violations")
+    path = f"{output_folder(spark, out_dir)}/violations"
+    listed = write_table(integrity.violations(*tables), path)
     return listed.groupBy(*LEAGUE, "rule").agg(F.count("*").alias("violations"))
 
 
@@ -148,7 +149,8 @@ def _maintained(
 
 def matches_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge new results and score corrections into the stored matches."""
-    table = _maintained(MATCHES.read(spark, data_dir).distinct(), out_dir, MATCHES.name, MATCHES.key)
+    stored = MATCHES.read(spark, data_dir).distinct()
+    table = _maintained(stored, out_dir, MATCHES.name, MATCHES.key)
     merged = merging.upsert_matches(table, read_fetches(spark, data_dir, LEAGUE_PAYLOADS))
     return merged.select(*MATCHES.key, *MATCH_VALUES, "action")
 

@@ -126,9 +126,9 @@ def streaks(matches: DataFrame) -> DataFrame:
 
 def record_book(matches: DataFrame) -> DataFrame:
     """The side that holds each of a league's records; the earliest keeps a record that is tied."""
-    side = ["gw", "team", "opponent", "team_points", "opponent_points"]
+    side = "gw, team, opponent, team_points, opponent_points"
     holders = (
-        F.min(F.when(F.expr(competes), F.struct(F.expr(f"{measure} AS measure"), *side))).alias(name)
+        F.expr(f"min(struct({measure} AS measure, {side})) FILTER (WHERE {competes}) AS {name}")
         for name, (competes, measure) in _RECORDS.items()
     )
     return (
@@ -151,22 +151,24 @@ def leaderboard(matches: DataFrame, entries: DataFrame) -> DataFrame:
     managers = managed_entries(entries).selectExpr(*LEAGUE, "id AS team")
     league_sizes = managers.groupBy(LEAGUE).agg(F.count("*").alias("league_size"))
     scored = settled_sides(matches).groupBy(TEAM).agg(F.sum("team_points").alias("points_for"))
-    totals = materialize(GroupSizes(managers, LEAGUE).join(managers, league_sizes).join(scored, TEAM))
+    sized = GroupSizes(managers, LEAGUE).join(managers, league_sizes)
+    totals = materialize(sized.join(scored, TEAM))
 
     cell = ["season", "league_size", "points_for"]
     in_season = Window.partitionBy("season").orderBy(F.desc("points_for"))
     in_class = Window.partitionBy("season", "league_size").orderBy(F.desc("points_for"))
     counted = F.sum("count")
     everyone = counted.over(in_season.rangeBetween(_FIRST, _LAST))
-    ranks = (
-        totals.groupBy(cell)
-        .count()
-        .select(
-            *cell,
-            (F.zeroifnull(counted.over(in_season.rangeBetween(_FIRST, -1))) + 1).alias("season_rank"),
-            (F.zeroifnull(counted.over(in_class.rangeBetween(_FIRST, -1))) + 1).alias("size_rank"),
-            ((everyone - counted.over(in_season)) / everyone).alias("share_beaten"),
-        )
+    season_rank, size_rank = (
+        F.zeroifnull(counted.over(window.rangeBetween(_FIRST, -1))) + 1
+        for window in (in_season, in_class)
+    )
+    histogram = totals.groupBy(cell).count()
+    ranks = histogram.select(
+        *cell,
+        season_rank.alias("season_rank"),
+        size_rank.alias("size_rank"),
+        ((everyone - counted.over(in_season)) / everyone).alias("share_beaten"),
     )
     return totals.join(lookup(materialize(ranks)), cell).select(
         *TEAM, "points_for", "league_size", "season_rank", "size_rank", "share_beaten"

@@ -17,7 +17,8 @@ def distinct_matches(matches: DataFrame) -> DataFrame:
 
 def is_settled() -> Column:
     """Whether a match is over and has both scores."""
-    return F.expr("finished AND isnotnull(league_entry_1_points) AND isnotnull(league_entry_2_points)")
+    scored = F.isnotnull("league_entry_1_points") & F.isnotnull("league_entry_2_points")
+    return F.col("finished") & scored
 
 
 def stack_sides(matches: DataFrame, *keep: str) -> DataFrame:

@@ -35,7 +35,8 @@ def forecast_cases(score_lines: DataFrame, price_history: DataFrame) -> DataFram
         F.count_distinct("fixture_seq").alias("fixtures"),
     )
     in_order = Window.partitionBy(PLAYER).orderBy("gw")
-    so_far, recent = in_order.rowsBetween(Window.unboundedPreceding, -1), in_order.rowsBetween(-4, -1)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    recent = in_order.rowsBetween(-4, -1)
     known = weeks.select(
         *PLAYER,
         (F.col("gw") - 1).alias("gw"),

@@ -76,8 +76,10 @@ def claim_cases(requests: DataFrame, entries: DataFrame) -> DataFrame:
     """
     week = [*LEAGUE, "event"]
     waivers = requests.where(is_waiver()).dropna(subset=["entry", "event", "result"])
-    once = REQUESTS.distinct(waivers, "entry", "event", "element_in", "element_out", "result", "added")
-    claims = once.join(entries.selectExpr(*LEAGUE, "entry_id AS entry", "waiver_pick"), MANAGER, "left")
+    details = ["entry", "event", "element_in", "element_out", "result", "added"]
+    once = REQUESTS.distinct(waivers, *details)
+    waiver_picks = entries.selectExpr(*LEAGUE, "entry_id AS entry", "waiver_pick")
+    claims = once.join(waiver_picks, MANAGER, "left")
 
     sizes, by_time = GroupSizes(waivers, week), TiedRank("added", ascending=True)
     claims = sizes.join(claims, once.groupBy(week).agg(F.count("*").alias("crowd")))

@@ -62,7 +62,7 @@ def player_states(
 
 
 def _examples(states: DataFrame, owned: DataFrame, requests: DataFrame, gw: int) -> DataFrame:
-    """Per player, the leagues where they were free in ``gw`` that did and did not ask afterwards."""
+    """Per player, the leagues where they were free in ``gw`` that did and did not ask later."""
     askers = (
         requests.where(F.col("event") > gw)
         .groupBy(LEAGUE)

@@ -46,10 +46,13 @@ def crosswalk(players: DataFrame, classic_players: DataFrame) -> DataFrame:
     name = ["season", "first_name", "second_name"]
 
     def folded(rows: DataFrame) -> DataFrame:
-        return rows.select("season", "id", *(F.lower(F.trim(part)).alias(part) for part in name[1:]))
+        parts = (F.lower(F.trim(part)).alias(part) for part in ("first_name", "second_name"))
+        return rows.select("season", "id", *parts)
 
     priced = folded(classic_players)
-    by_name = priced.groupBy(name).agg(F.count("*").alias("namesakes"), F.min("id").alias("only_id"))
+    by_name = priced.groupBy(name).agg(
+        F.count("*").alias("namesakes"), F.min("id").alias("only_id")
+    )
     return (
         folded(players)
         .join(priced.withColumn("same_id", F.lit(True)), [*name, "id"], "left")

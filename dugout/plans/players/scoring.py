@@ -59,7 +59,8 @@ def dense_week_stats(
     score_lines: DataFrame, players: DataFrame, gameweeks: int = GAMEWEEKS
 ) -> DataFrame:
     """Every catalogue player's points and appearance in every gameweek."""
-    totals = played_label(player_week_totals(known_score_lines(distinct_lines(score_lines), players)))
+    lines = known_score_lines(distinct_lines(score_lines), players)
+    totals = played_label(player_week_totals(lines))
     weeks = densify_scores(player_spine(players, gameweeks), totals)
     return weeks.withColumn("total_points", F.col("total_points").cast("double"))
 
@@ -75,7 +76,9 @@ def with_week_points(rows: DataFrame, score_lines: DataFrame) -> DataFrame:
     return rows.join(week_points(score_lines), PLAYER_WEEK, "left").fillna(0, ["points"])
 
 
-def with_scoring_weeks(rows: DataFrame, score_lines: DataFrame, player: str, name: str) -> DataFrame:
+def with_scoring_weeks(
+    rows: DataFrame, score_lines: DataFrame, player: str, name: str
+) -> DataFrame:
     """Add the season of the player in column ``player`` as an array of (gw, points).
 
     A sum over any span of weeks then needs neither a range join nor a shuffle of the rows.

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,7 +32,7 @@ from dugout.storage import materialize
 
 @dataclass(frozen=True)
 class Options:
-    """Choices that change the published numbers. The defaults are what existing dashboards expect."""
+    """Choices that change the published numbers. Existing dashboards expect the defaults."""
 
     gameweeks: int = GAMEWEEKS
     starters: int = STARTERS
@@ -44,14 +45,14 @@ class Options:
 class Edition:
     """The rows of the published tables, for one set of flat tables and options.
 
-    Each table is read once per format, so whatever takes a large shuffle to build comes back stored.
+    Each table is read once per format, so whatever takes a large shuffle comes back stored.
     """
 
     load: Callable[[Table], DataFrame]
     options: Options = Options()
 
     @classmethod
-    def of_folder(cls, spark: SparkSession, data_dir: str, options: Options = Options()) -> "Edition":
+    def of_folder(cls, spark: SparkSession, data_dir: str, options: Options = Options()) -> Self:
         return cls(lambda table: table.read(spark, data_dir), options)
 
     def _tables(self, *tables: Table) -> list[DataFrame]:
@@ -69,7 +70,8 @@ class Edition:
         return materialize(standings(*self._tables(MATCHES, ENTRIES)))
 
     def player_scores(self) -> DataFrame:
-        return owned_scores(*self._tables(PICKS, ENTRIES, PLAYERS), self._weeks, self.options.starters)
+        picks, entries, players = self._tables(PICKS, ENTRIES, PLAYERS)
+        return owned_scores(picks, entries, players, self._weeks, self.options.starters)
 
     def earnings(self) -> DataFrame:
         return league_earnings(*self._tables(PICKS, ENTRIES), self._weeks, self.options.gameweeks)
@@ -103,7 +105,9 @@ class Publication:
         titled = self.titled(rows)
         return LeagueFiles(titled, self.order, titled.drop(*LEAGUE, *self.hidden).columns, leagues)
 
-    def publish(self, edition: Edition, out_dir: str, leagues: DataFrame | None = None) -> DataFrame:
+    def publish(
+        self, edition: Edition, out_dir: str, leagues: DataFrame | None = None
+    ) -> DataFrame:
         """Build the table once, write it in both formats and return its rows."""
         rows = self.build(edition)
         files = self.files(rows, leagues)

@@ -16,9 +16,8 @@ from dugout.storage import materialize
 def spells(picks: DataFrame, score_lines: DataFrame) -> DataFrame:
     """Each unbroken stay of a player with a team. A week without a line-up breaks nothing."""
     in_order = Window.partitionBy(ENTRY).orderBy("gw")
-    known_weeks = lineups(picks).withColumns(
-        {"week_no": F.row_number().over(in_order), "is_latest": F.lead("gw").over(in_order).isNull()}
-    )
+    week_no, is_latest = F.row_number().over(in_order), F.lead("gw").over(in_order).isNull()
+    known_weeks = lineups(picks).withColumns({"week_no": week_no, "is_latest": is_latest})
     # The count of known weeks without the player stands still for as long as a spell lasts.
     weeks_held = F.row_number().over(Window.partitionBy(*ENTRY, "element").orderBy("gw"))
     held = unfold(known_weeks).withColumn("weeks_without", F.col("week_no") - weeks_held)
@@ -142,7 +141,8 @@ def free_agents(
         .join(lookup(charts, no_larger_than=scorers), ["season", "gw"])
         .select(*LEAGUE_WEEK, best.alias("place", "element"))
         .join(lookup(scorers), PLAYER_WEEK)
-        .selectExpr(*LEAGUE_WEEK, "element_type", "place + 1 AS place", "element", "web_name", "points")
+        .withColumn("place", F.col("place") + 1)
+        .select(*LEAGUE_WEEK, "element_type", "place", "element", "web_name", "points")
     )
 
 

@@ -10,7 +10,16 @@ from dugout.plans.league.sides import distinct_matches, stack_sides
 from dugout.plans.players.catalogue import with_player_fields, with_web_name
 from dugout.plans.players.scoring import with_week_points
 from dugout.plans.squads.lineups import distinct_starts, lineups, unfold
-from dugout.rules import ENTRY, FREE_AGENT, LEAGUE, LEAGUE_WEEK, LINEUP, PLAYING_POSITIONS, TEAM, WAIVER
+from dugout.rules import (
+    ENTRY,
+    FREE_AGENT,
+    LEAGUE,
+    LEAGUE_WEEK,
+    LINEUP,
+    PLAYING_POSITIONS,
+    TEAM,
+    WAIVER,
+)
 
 
 def _scored_picks(picks: DataFrame, score_lines: DataFrame) -> DataFrame:
@@ -94,7 +103,8 @@ def _acquisitions(choices: DataFrame, requests: DataFrame) -> DataFrame:
         )
         .select(*held, "since", "src_pos", "source")
     )
-    drafted = choices.selectExpr(*LEAGUE, "entry AS entry_id", "element", "src_pos", "'draft' AS source")
+    drafted = choices.withColumnRenamed("entry", "entry_id")
+    drafted = drafted.select(*held, "src_pos", F.lit("draft").alias("source"))
     return (
         signings.unionByName(drafted, allowMissingColumns=True)
         .where("entry_id IS NOT NULL")

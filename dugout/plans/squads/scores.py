@@ -52,7 +52,8 @@ def attach_manager(picks: DataFrame, entries: DataFrame) -> DataFrame:
 
     Members are joined to whole line-ups, which are stored in that compact form and unfolded on use.
     """
-    folded = picks.groupBy(LINEUP).agg(F.collect_set(F.struct("element", "position")).alias("picks"))
+    pick = F.struct("element", "position")
+    folded = picks.groupBy(LINEUP).agg(F.collect_set(pick).alias("picks"))
     managers = managed_entries(name_entries(entries)).select(
         *ENTRY, "entry_name", "player_first_name", "player_last_name"
     )

@@ -1,7 +1,8 @@
 -- uses: scored_picks
 WITH by_role AS (
     SELECT season, league_id, entry_id, gw, sum(if(started, points, 0)) AS actual,
-        coalesce(list_sum(list(points ORDER BY points DESC)[1:count(*) FILTER (started)]), 0) AS best
+        count(*) FILTER (started) AS places,
+        coalesce(list_sum(list(points ORDER BY points DESC)[1:places]), 0) AS best
     FROM scored_picks
     GROUP BY season, league_id, entry_id, gw, element_type
 ), by_week AS (

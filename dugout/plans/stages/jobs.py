@@ -310,7 +310,8 @@ def transfer_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _valued(spark: SparkSession, data_dir: str, *valued_sides: str) -> DataFrame:
-    requests, earnings = REQUESTS.read(spark, data_dir), Edition.of_folder(spark, data_dir).earnings()
+    requests = REQUESTS.read(spark, data_dir)
+    earnings = Edition.of_folder(spark, data_dir).earnings()
     return values.scores_since(values.number_transfers(requests), earnings, requests, valued_sides)
 
 

@@ -19,11 +19,14 @@ def with_parents(requests: DataFrame) -> DataFrame:
     """Each accepted transfer with its ``parent``: the latest that signed the player it lets go."""
     accepted = requests.where(is_accepted() & F.isnotnull("entry"))
     transfers = REQUESTS.distinct(accepted, "entry", "element_in", "element_out")
-    moves = transfers.selectExpr(
-        "*", "stack(2, element_out, false, NULL, element_in, true, src_pos) AS (element, arrives, parent)"
-    )
+    departure_and_arrival = """stack(2, element_out, false, NULL, element_in, true, src_pos)
+        AS (element, arrives, parent)"""
     latest_arrival = running_max(
-        moves, [*MANAGER, "element"], ["src_pos", "arrives"], "parent", GroupSizes(accepted, MANAGER)
+        transfers.selectExpr("*", departure_and_arrival),
+        group=[*MANAGER, "element"],
+        order=["src_pos", "arrives"],
+        name="parent",
+        sizes=GroupSizes(accepted, MANAGER),
     )
     return latest_arrival.where("NOT arrives").drop("element", "arrives")
 

@@ -109,7 +109,8 @@ def swap_rank(requests: DataFrame, damping: float = 0.85) -> DataFrame:
     Players who were never dropped pass their score on to everyone evenly. That only scales all
     scores by one factor, so it is left out while solving and made up for by normalising.
     """
-    swaps = materialize(_swap_counts(requests.where(is_accepted()).where("element_in != element_out")))
+    accepted = requests.where(is_accepted()).where("element_in != element_out")
+    swaps = materialize(_swap_counts(accepted))
     tallies = (
         swaps.unpivot(["season", "requests"], ["element_in", "element_out"], "side", "element")
         .groupBy(PLAYER)

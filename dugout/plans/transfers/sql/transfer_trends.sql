@@ -7,7 +7,8 @@ WITH moves AS (
     FROM moves GROUP BY ALL
 )
 SELECT c.season, event, chart,
-    (row_number() OVER (PARTITION BY c.season, event, chart ORDER BY n DESC, element))::INT AS place,
+    (row_number() OVER (PARTITION BY c.season, event, chart ORDER BY n DESC, element))::INT
+        AS place,
     element, coalesce(web_name, 'Unknown') AS web_name, adds, drops
 FROM (SELECT *, unnest(['added', 'dropped']) AS chart, unnest([adds, drops]) AS n FROM counts) c
 LEFT JOIN players p ON p.season = c.season AND id = element

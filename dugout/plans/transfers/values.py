@@ -14,7 +14,7 @@ from dugout.operators.skew import GroupSizes
 from dugout.plans.league.members import managed_entries
 from dugout.plans.players.catalogue import with_web_name
 from dugout.plans.players.scoring import with_scoring_weeks
-from dugout.rules import ENTRY, GAMEWEEKS, LEAGUE, MANAGER, PLAYER, PLAYER_WEEK
+from dugout.rules import ENTRY, GAMEWEEKS, LEAGUE, MANAGER, PLAYER
 from dugout.sources.tables import REQUESTS
 from dugout.storage import materialize
 
@@ -28,7 +28,8 @@ _SIDES = ("in", "out")
 def number_transfers(requests: DataFrame) -> DataFrame:
     """Each request once, with ``id`` counting a league's requests from 1 in the order settled."""
     once = REQUESTS.distinct(requests, *_DESCRIPTION, "element_in", "element_out")
-    numbered = with_ranks(once, LEAGUE, {"id": RowNumber(["src_pos"])}, GroupSizes(requests, LEAGUE))
+    number = {"id": RowNumber(["src_pos"])}
+    numbered = with_ranks(once, LEAGUE, number, GroupSizes(requests, LEAGUE))
     return cast_columns(numbered, "int", "id").drop("src_pos")
 
 
@@ -46,8 +47,8 @@ def league_earnings(
     """Per league and player ever held there, what the holders ``earned`` in each gameweek.
 
     These are the sums of the published player scores, so every owner counts, the bench counts, and
-    a week counts once for each of its rows in ``weeks``. The weeks in which a team held a player are
-    gathered as the bits of one number, which drops repeats and leaves little to shuffle.
+    a week counts once for each of its rows in ``weeks``. The weeks in which a team held a player
+    are gathered as the bits of one number, which drops repeats and leaves little to shuffle.
     """
     if gameweeks >= 64:
         raise ValueError("A season can have at most 63 gameweeks.")
@@ -80,7 +81,7 @@ def scores_since(
     league, but only before that week.
     """
     from_event_on = "slice(earned, greatest(event, 1), if(event IS NULL, 0, size(earned)))"
-    earned = F.expr(f"double(zeroifnull(aggregate({from_event_on}, 0L, (sum, week) -> sum + week)))")
+    earned = F.expr(f"zeroifnull(aggregate({from_event_on}, 0d, (sum, week) -> sum + week))")
     lapsed = F.expr("coalesce(last_held < event, false)")
     for side in sides:
         player = f"element_{side}"

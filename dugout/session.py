@@ -14,6 +14,13 @@ SETTINGS = {
     # Rows are mostly ids and compress to a few bytes, so even a megabyte is worth several tasks.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # The streams keep state for a whole season, which need not fit in memory.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A refresh compiles several hundred classes and uses many of them more than once.
+    "spark.sql.codegen.cache.maxEntries": "5000",
     # Recording the Python call site of each expression takes longer than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -59,7 +59,7 @@ class KeyedTable:
         later = [number for number in changes if number > start]
         if not later:
             return base
-        # Only the keys of the later commits are aggregated; the base is merely checked against them.
+        # Only the later commits' keys are aggregated; the base is merely checked against them.
         updates = self._scan(COMMIT, later)
         key = F.struct(*self.key).alias("_key")
         newest = updates.groupBy(*self.key).agg(F.max(COMMIT).alias("_newest"))
@@ -79,7 +79,8 @@ class KeyedTable:
     def _scan(self, kind: str, numbers: Sequence[int]) -> DataFrame:
         folders = (f"{self.path}/{kind}={number}" for number in numbers)
         reader = self.spark.read.schema(StructType(list(self.schema)).add(COMMIT, "integer"))
-        return reader.option("basePath", self.path).parquet(*folders).select(*self.schema.names, COMMIT)
+        stored = reader.option("basePath", self.path).parquet(*folders)
+        return stored.select(*self.schema.names, COMMIT)
 
     def _write(self, rows: DataFrame, kind: str, number: int) -> None:
         (

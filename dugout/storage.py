@@ -26,7 +26,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Make a new folder under the session's checkpoint folder; it goes when the application ends."""
+    """Make a new folder under the session's checkpoint folder, kept until the application ends."""
     folder = f"{shared_folder(spark)}/dugout-{label}-{uuid.uuid4().hex}"
     file_system, located = _locate(spark, folder)
     file_system.mkdirs(located)

@@ -76,7 +76,7 @@ def hourly_health(fetches: DataFrame, work_dir: str) -> DataFrame:
         .agg(
             total("count").alias("fetches"),
             *(total("count", status == code).alias(name) for name, code in STATUSES.items()),
-            total("count", status.isNull() | ~status.isin(*STATUSES.values())).alias("other_failures"),
+            total("count", ~F.zeroifnull(status).isin(*STATUSES.values())).alias("other_failures"),
             F.count("locked_out").alias("leagues_locked_out"),
         )
     )

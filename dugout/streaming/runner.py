@@ -44,7 +44,7 @@ def catch_up(stream: DataFrame, work_dir: str, apply: Callable[[DataFrame, int],
 
 
 def keep_current(totals: DataFrame, key: Sequence[str], work_dir: str) -> DataFrame:
-    """Catch up a streaming aggregate, upserting the rows that change, and return the whole table."""
+    """Catch up a streaming aggregate, upserting the rows that change; return the whole table."""
     table = KeyedTable(totals.sparkSession, f"{work_dir}/table", totals.schema, key)
     catch_up(totals, work_dir, table.commit)
     return table.read()

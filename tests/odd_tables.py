@@ -189,16 +189,21 @@ class _Inventor(Random):
 
     def season_fetches(self):
         def live():
-            return {"elements": {p: {"explain": [[f, 7] for f in self.fixtures()]} for p in PLAYER_IDS}}
+            explained = {p: [[lines, 7] for lines in self.fixtures()] for p in PLAYER_IDS}
+            return {"elements": {p: {"explain": fixtures} for p, fixtures in explained.items()}}
 
         clubs = [{"id": 1, "short_name": "ABC"}, {"short_name": "no id"}]
-        yield from self.attempts("catalogue", lambda: {"elements": self.players(), "teams": clubs}, 0)
+        yield from self.attempts(
+            "catalogue", lambda: {"elements": self.players(), "teams": clubs}, failing=0
+        )
         yield from self.attempts("classic", lambda: {"elements": self.classic_players()}, 0)
         for gw in (None, *range(1, 39)):
             body = live if gw in (None, *WEEKS) else lambda: {"elements": self.choice(([], {}))}
             yield from self.attempts("live", body, 0, gw=gw)
         for player in (None, *PLAYER_IDS):
-            yield from self.attempts("history", lambda: {"history": self.prices()}, element_id=player)
+            yield from self.attempts(
+                "history", lambda: {"history": self.prices()}, element_id=player
+            )
 
     def league_tables(self, size):
         ids = [next(self.ids) for _ in range(size)]
@@ -232,7 +237,8 @@ def odd_rows(seed):
         for league, size in zip(LEAGUES, (8, 4, 2)):
             parts += [(league, table, part) for table, part in inventor.league_tables(size)]
         for league, table, part in parts:
-            rows.setdefault(table, []).extend({**r, "season": season, "league_id": league} for r in part)
+            scope = {"season": season, "league_id": league}
+            rows.setdefault(table, []).extend(row | scope for row in part)
     never_repeated = {tables.ENTRIES, tables.PLAYERS, tables.CLUBS, tables.CLASSIC_PLAYERS}
     for table, items in rows.items():
         inventor.shuffle(items)

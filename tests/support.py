@@ -29,7 +29,7 @@ def at(minutes):
 
 
 def _arrow(table, rows):
-    """Rows default to league 1 of 2030, are numbered in order, and are null where nothing is said."""
+    """Rows default to league 1 of 2030, are numbered in order, and are otherwise null."""
     columns = (column.split() for column in table.schema.split(","))
     schema = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in columns])
     shared = {"season": 2030, "league_id": 1, "fetched_at": at(0), "fixture_seq": 0}

@@ -15,7 +15,8 @@ def test_list_names_every_job(capsys):
 
 def test_run_saves_a_jobs_rows(spark, odd_tables, tmp_path):
     assert main(["run", "league_records", odd_tables, "--save", f"{tmp_path}/rows"]) == 0
-    assert spark.read.parquet(f"{tmp_path}/rows").count() == len(stated(odd_tables, "league_records"))
+    saved = spark.read.parquet(f"{tmp_path}/rows")
+    assert saved.count() == len(stated(odd_tables, "league_records"))
 
 
 @pytest.mark.parametrize(

@@ -28,7 +28,8 @@ def test_colley_ratings_satisfy_every_teams_equation(spark, folder):
     for (team,), sides in matches.items():
         row, results = rated[team], Counter(side["team_result"] for side in sides)
         met = sum(rated[side["opponent"]]["rating"] for side in sides)
-        assert (row["played"], row["won"], row["lost"]) == (len(sides), results["Win"], results["Lose"])
+        assert row["played"] == len(sides)
+        assert (row["won"], row["lost"]) == (results["Win"], results["Lose"])
         assert row["schedule_strength"] == pytest.approx(met / len(sides))
         balance = 1 + (row["won"] - row["lost"]) / 2 + met
         assert (2 + len(sides)) * row["rating"] == pytest.approx(balance, rel=1e-10)
@@ -45,11 +46,13 @@ def test_swap_rank_equals_dense_power_iteration(spark, folder):
         for swap in swaps[season]:
             weights[place[swap["element_in"]], place[swap["element_out"]]] += 1
         dropped = weights.sum(axis=0)
-        flow, score = np.where(dropped > 0, weights / np.maximum(dropped, 1), 1 / n), np.full(n, 1 / n)
+        flow = np.where(dropped > 0, weights / np.maximum(dropped, 1), 1 / n)
+        score = np.full(n, 1 / n)
         for _ in range(300):
             score = 0.15 / n + 0.85 * flow @ score
         assert [row["score"] for row in rows] == pytest.approx(score, rel=1e-10)
-        assert [(row["signed"], row["dropped"]) for row in rows] == list(zip(weights.sum(1), dropped))
+        assert [row["signed"] for row in rows] == list(weights.sum(axis=1))
+        assert [row["dropped"] for row in rows] == list(dropped)
 
 
 def test_quantiles_are_scores_at_nearly_the_right_rank(spark, folder):
@@ -58,11 +61,13 @@ def test_quantiles_are_scores_at_nearly_the_right_rank(spark, folder):
     assert len(rows) == len(weeks)
     for row in rows:
         scores = np.array([side["team_points"] for side in weeks[row["season"], row["gw"]]])
-        assert (row["score_count"], row["lowest"], row["highest"]) == (len(scores), min(scores), max(scores))
+        assert row["score_count"] == len(scores)
+        assert (row["lowest"], row["highest"]) == (min(scores), max(scores))
         for percent in (10, 50, 90, 99):
             value = row[f"p{percent}"]
             assert value in scores
-            assert (scores < value).mean() - 0.005 <= percent / 100 <= (scores <= value).mean() + 0.005
+            assert (scores < value).mean() <= percent / 100 + 0.005
+            assert (scores <= value).mean() >= percent / 100 - 0.005
 
 
 def test_owner_estimates_are_close_to_the_true_counts(spark, folder):
@@ -107,12 +112,17 @@ def crowded_drafts(tmp_path):
 @pytest.mark.parametrize("drafts", ["odd_tables", "large_tables", "crowded_drafts"])
 def test_twins_are_real_and_nearly_always_close_to_the_best(request, spark, drafts):
     folder = request.getfixturevalue(drafts)
-    drafted = grouped(query(folder, "FROM draft_choices WHERE entry NOTNULL"), "season league_id entry")
+    choices = query(folder, "FROM draft_choices WHERE entry IS NOT NULL")
+    drafted = grouped(choices, "season league_id entry")
     rows = dicts(similar_squads(spark, folder))
     assert len(rows) == len(drafted)
     close = []
     for (season,), found in grouped(rows, "season").items():
-        squads = {key[1:]: {c["element"] for c in own} for key, own in drafted.items() if key[0] == season}
+        squads = {
+            key[1:]: {choice["element"] for choice in made}
+            for key, made in drafted.items()
+            if key[0] == season
+        }
         for row in found:
             own = squads[row["league_id"], row["entry"]]
             others = ((key, squad) for key, squad in squads.items() if key[0] != row["league_id"])

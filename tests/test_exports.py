@@ -48,12 +48,13 @@ def test_files_keep_order_and_text_however_a_league_is_split(spark, tmp_path, ro
 
     from_csv = read_csv(session, f"{tmp_path}/csv", rows.schema).where("league_id = 1")
     from_json = read_json(session, f"{tmp_path}/json", rows.schema).where("league_id = 1")
-    assert tuples(from_csv, "record_no name") == [(n, name or None) for n, name in enumerate(NAMES, 1)]
+    assert tuples(from_csv, "record_no name") == list(enumerate((n or None for n in NAMES), 1))
     assert tuples(from_json, "record_no name") == list(enumerate(NAMES, 1))
 
 
 def test_a_rerun_replaces_only_its_own_leagues_even_with_nothing(spark, tmp_path):
-    first = named(spark, 1, ["old"]).union(named(spark, 2, ["kept"])).union(named(spark, 3, ["gone"]))
+    first = named(spark, 1, ["old"]).union(named(spark, 2, ["kept"]))
+    first = first.union(named(spark, 3, ["gone"]))
     write_both(first, tmp_path)
     write_both(named(spark, 1, ["new"]), tmp_path, leagues=first.where("league_id != 2"))
     assert [league_files(tmp_path / "csv", league) for league in (1, 2, 3)] == [
@@ -64,6 +65,13 @@ def test_a_rerun_replaces_only_its_own_leagues_even_with_nothing(spark, tmp_path
     assert league_files(tmp_path / "json", 3) == ["[]\n"]
 
 
+def test_a_table_without_any_league_reads_back_empty(spark, tmp_path):
+    rows = named(spark, 1, [])
+    write_both(rows, tmp_path)
+    assert read_csv(spark, f"{tmp_path}/csv", rows.schema).isEmpty()
+    assert read_json(spark, f"{tmp_path}/json", rows.schema).isEmpty()
+
+
 def test_a_failed_write_leaves_the_earlier_files(spark, tmp_path):
     write_both(named(spark, 1, ["old"]), tmp_path)
     failing = named(spark, 1, ["new", "new"]).withColumn(

@@ -52,7 +52,8 @@ def test_loaded_tables_replace_earlier_ones_and_feed_other_jobs(spark, odd_table
     table = league_table(spark, str(tmp_path))
     assert table.count() == len(stated(odd_tables, "read_entries"))
 
-    broken = [r for r in stated(odd_tables, "judged_fetches") if r["defect"] and r["feed"] == "details"]
+    details = (row for row in stated(odd_tables, "judged_fetches") if row["feed"] == "details")
+    broken = [row for row in details if row["defect"]]
     quarantine = spark.read.parquet(f"{tmp_path}/quarantine/{ENTRIES.name}")
     assert tuples(quarantine, "fetch_id verdict body") == sorted(
         (row["fetch_id"], row["verdict"], row["body"]) for row in broken

@@ -75,10 +75,12 @@ def scrambled_from(rows, week_column, week, column, replacement):
 
 def test_forecast_features_ignore_their_own_week_and_later_ones(spark, odd_tables):
     lines, prices = tables.read_tables(spark, odd_tables, tables.SCORE_LINES, tables.PRICE_HISTORY)
-    other_lines = scrambled_from(scrambled_from(lines, "gw", 3, "points", "50"), "gw", 3, "value", "1")
+    other_lines = scrambled_from(lines, "gw", 3, "points", "50")
+    other_lines = scrambled_from(other_lines, "gw", 3, "value", "1")
+    other_prices = scrambled_from(prices, "round", 3, "value", "9")
     cases = (
         forecast.forecast_cases(*inputs).where("gw <= 3").drop("actual_points")
-        for inputs in ((lines, prices), (other_lines, scrambled_from(prices, "round", 3, "value", "9")))
+        for inputs in ((lines, prices), (other_lines, other_prices))
     )
     assert_same_rows(*map(dicts, cases))
 
@@ -87,7 +89,10 @@ def test_match_features_ignore_unsettled_and_later_matches(spark, odd_tables):
     matches = tables.MATCHES.read(spark, odd_tables)
     score = "if(event >= 5 OR finished IS NOT TRUE, 99, league_entry_1_points)"
     other = matches.withColumn("league_entry_1_points", F.expr(score))
-    cases = (outcomes.match_cases(m).where("event <= 5").drop("first_won") for m in (matches, other))
+    cases = (
+        outcomes.match_cases(played).where("event <= 5").drop("first_won")
+        for played in (matches, other)
+    )
     assert_same_rows(*map(dicts, cases))
 
 
@@ -110,7 +115,9 @@ def test_recommendations_ignore_everything_after_the_cut_off(spark, odd_tables,
         players.select("season", "id", "element_type", "team"),
         lines.where("gw <= 25"),
     ]
-    advice = (recommendations.recommend(*inputs, f"{tmp_path}/model") for inputs in (everything, known_then))
+    advice = (
+        recommendations.recommend(*inputs, str(tmp_path)) for inputs in (everything, known_then)
+    )
     assert_same_rows(*map(dicts, advice))
 
 

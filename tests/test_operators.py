@@ -23,8 +23,9 @@ def session(request, spark):
 def lopsided(session):
     """Rows of which most are in one group, with a null part of the key, ties and null values."""
     random = Random(1)
+    leagues, values = [0] * 20 + [1, 2], [None, 1, 1, 2, 7]
     rows = [
-        (random.choice([0] * 20 + [1, 2]), random.choice([None, 1]), n, random.choice([None, 1, 1, 2, 7]))
+        (random.choice(leagues), random.choice([None, 1]), n, random.choice(values))
         for n in range(300)
     ]
     return session.createDataFrame(rows, "league int, part int, n int, value int")
@@ -68,7 +69,8 @@ def test_salted_join_spreads_a_hot_key_and_keeps_every_row_once(spark):
     names = session.createDataFrame([(0, "open"), (1, "small")], "league int, name string")
     joined = GroupSizes(rows, ["league"]).join(rows, names, "left")
     assert tuples(joined, "n name") == tuples(rows.join(names, "league", "left"), "n name")
-    assert joined.select("name", F.spark_partition_id()).distinct().where("name = 'open'").count() > 2
+    tasks = joined.select("name", F.spark_partition_id()).distinct()
+    assert tasks.where("name = 'open'").count() > 2
 
 
 def test_lookup_is_broadcast_only_within_the_limit(spark, capsys):
@@ -89,7 +91,8 @@ def test_fixed_points_solve_the_linear_system(session):
     nodes = session.createDataFrame(nodes, "league int, node long, constant double")
     links = session.createDataFrame(links, "league int, node long, source long, weight double")
     solved = solve_by_group(nodes, links, GroupSizes(links, ["league"]), best_momentum(0.5))
-    assert [row[-1] for row in tuples(solved, "league node value")] == pytest.approx(expected, 1e-11)
+    values = [value for *_, value in tuples(solved, "league node value")]
+    assert values == pytest.approx(expected, rel=1e-11)
 
 
 def test_isotonic_fit_follows_the_min_max_formula(session):

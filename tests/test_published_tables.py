@@ -34,7 +34,7 @@ def league(spark):
             (3, False, 2, 0, 3, 0),
         ),
         tables.PLAYERS: ("id web_name", (10, "Ten"), (20, "Twenty"), (30, "Thirty")),
-        tables.CLASSIC_PLAYERS: ("id first_name second_name", (10, "A", "Ten"), (20, "B", "Twenty")),
+        tables.CLASSIC_PLAYERS: ("id first_name second_name", (10, "A", "B"), (20, "C", "D")),
         tables.SCORE_LINES: (
             "gw element_id fixture_seq stat value points",
             (1, 10, 0, "minutes", 90, 2),
@@ -75,7 +75,8 @@ def test_calendar_orders_names_by_code_point_in_every_week(league):
 
 def test_standings_pause_at_missing_scores_and_count_unplayed_matches_as_draws(league):
     table = order_standings(standings(league[tables.MATCHES], league[tables.ENTRIES]))
-    shown = "team_name team_result cumulative_result_points cumulative_team_points gw_team_points_rank"
+    shown = """team_name team_result cumulative_result_points cumulative_team_points
+        gw_team_points_rank"""
     assert [tuple(row.values()) for row in dicts(table.select(shown.split()))] == [
         ("Zebras", "Win", 3, 50, 1.0),
         ("Average", "Draw", 1, 40, 3.0),

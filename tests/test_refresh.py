@@ -46,7 +46,8 @@ def expected_tables(payloads, flat_folder):
 
 def expected_report(payloads, published):
     optional = ("lineups", "history")
-    lacking = grouped((r for r in stated(payloads, "refetch_plan") if r["feed"] not in optional), LEAGUE)
+    missing = (row for row in stated(payloads, "refetch_plan") if row["feed"] not in optional)
+    lacking = grouped(missing, LEAGUE)
     players = grouped(stated(payloads, "read_players"), "season")
     for season, league in grouped(stated(payloads, "judged_fetches"), LEAGUE):
         if league is None:
@@ -58,7 +59,8 @@ def expected_report(payloads, published):
         for name, (*outputs, points) in FILES.items():
             contents += [(output, published[name][season, league], points) for output in outputs]
         for output, rows, points in contents:
-            yield season, league, output, "written", len(rows), sum(r.get(points) or 0 for r in rows)
+            points_sum = sum(row.get(points) or 0 for row in rows)
+            yield season, league, output, "written", len(rows), points_sum
 
 
 @pytest.fixture(scope="module")
@@ -101,7 +103,8 @@ def test_both_formats_hold_the_published_rows(refreshed, published, name):
 
 def test_files_are_in_reading_order(refreshed, odd_tables):
     out, report = refreshed
-    catalogue = {(p["season"], str(p["id"])): p["src_pos"] for p in stated(odd_tables, "read_players")}
+    players = stated(odd_tables, "read_players")
+    catalogue = {(row["season"], str(row["id"])): row["src_pos"] for row in players}
     orders = {
         "gw_and_team.json": lambda _, r: (r["gw"], r["alphabetic_order"]),
         "matches.json": lambda _, r: (r["gw"], r["league_position"]),

@@ -27,7 +27,8 @@ def results_after_each_delivery(spark, tmp_path_factory):
             deliver(data, table, part(rows))
         runs = (lambda job=job: dicts(job(spark, data, out)) for job in STREAMS)
         actual = run_together(spark, *runs)
-        results.append({job: (rows, stated(data, job.__name__)) for job, rows in zip(STREAMS, actual)})
+        expected = (stated(data, job.__name__) for job in STREAMS)
+        results.append(dict(zip(STREAMS, zip(actual, expected))))
     return results
 
 
