@@ -93,12 +93,12 @@ def stack_sides(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def match_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each side with its result."""
+    """Each side of a match with its result."""
     return sides.match_outcomes(stack_sides(spark, data_dir))
 
 
 def match_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each side with its margin and league points."""
+    """Each side of a match with its margin and league points."""
     return sides.match_points(match_outcomes(spark, data_dir))
 
 
@@ -108,7 +108,7 @@ def attach_both_sides(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each side with its team's points for, points against and league points so far."""
+    """Each side of a match with its team's points for, points against and league points so far."""
     return standings.running_totals(attach_both_sides(spark, data_dir))
 
 
@@ -166,27 +166,27 @@ def known_score_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def played_flag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Those lines, with a flag on the ones that show time on the pitch."""
+    """Catalogue players' score lines, with a flag on those that show time on the pitch."""
     return scoring.played_flag(known_score_lines(spark, data_dir))
 
 
 def player_week_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Those lines summed per player and gameweek."""
+    """Catalogue players' score lines summed per player and gameweek."""
     return scoring.player_week_totals(known_score_lines(spark, data_dir))
 
 
 def played_label(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weekly totals, with the appearance as 'yes' or 'no'."""
+    """Players' weekly totals, with the appearance as 'yes' or 'no'."""
     return scoring.played_label(player_week_totals(spark, data_dir))
 
 
 def densify_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weekly totals, with a row of nulls for each week without lines."""
+    """Players' weekly totals, with a row of nulls for each week without lines."""
     return scoring.densify_scores(player_spine(spark, data_dir), played_label(spark, data_dir))
 
 
 def score_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weekly totals, with no points and no appearance for each week without lines."""
+    """Players' weekly totals, with no points and no appearance in weeks without lines."""
     return scores.score_defaults(densify_scores(spark, data_dir))
 
 
@@ -226,12 +226,12 @@ def _members_picks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lineup_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each of those picks started or sat on the bench."""
+    """Whether each pick of a league member started or sat on the bench."""
     return scores.lineup_status(_members_picks(spark, data_dir))
 
 
 def attach_player(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Those picks whose player is in the catalogue, with the player's names, position and club."""
+    """Members' picks of catalogue players, with the player's names, position and club."""
     return scores.attach_player(_members_picks(spark, data_dir), PLAYERS.read(spark, data_dir))
 
 
