@@ -29,13 +29,21 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle by ``keys`` over all tasks, for rows that cause far more work than their size says.
+
+    Adaptive execution goes by bytes, and would merge such rows into a few tasks.
+    """
+    return rows.repartition(shuffle_width(rows.sparkSession), *keys)
+
+
 def cut_into_ranges(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
     """Add ``_range``, which rises with ``order`` and divides the rows into even shares.
 
     The boundaries come from a sample, so the result is stored: every use must see the same ones.
     """
-    spread = rows.repartitionByRange(shuffle_width(rows.sparkSession), *order)
-    return materialize(spread.withColumn("_range", F.spark_partition_id()))
+    ranges = rows.repartitionByRange(shuffle_width(rows.sparkSession), *order)
+    return materialize(ranges.withColumn("_range", F.spark_partition_id()))
 
 
 class GroupSizes:

@@ -7,7 +7,7 @@ from dugout.functions.game import overall_pick
 from dugout.operators.columns import cast_columns, ids_as_text
 from dugout.operators.lookups import lookup
 from dugout.operators.ranking import Rank, RowNumber, TiedRank, with_ranks
-from dugout.operators.skew import GroupSizes, shuffle_width
+from dugout.operators.skew import GroupSizes, spread
 from dugout.rules import LEAGUE, MANAGER, PICKS_PER_ROUND
 from dugout.sources.tables import CHOICES
 from dugout.storage import materialize
@@ -25,8 +25,7 @@ def draft_board(choices: DataFrame, players: DataFrame) -> DataFrame:
     """Per league that drafted, a row for each choice of a catalogue player and each one left over.
 
     Most rows are players left over. They are generated in place from the league's set of drafted
-    players, rather than shuffled into an outer join. Those sets are spread over all tasks first, as
-    each turns into hundreds of rows.
+    players, rather than shuffled into an outer join.
     """
     ranked_by = ["id AS player", "src_pos AS catalogue_pos", "element_type", "total_points"]
     listed = lookup(players.selectExpr("season", *ranked_by))
@@ -36,10 +35,9 @@ def draft_board(choices: DataFrame, players: DataFrame) -> DataFrame:
         .withColumn("player", F.col("element"))
         .join(listed, ["season", "player"])
     )
+    drafts = choices.groupBy(LEAGUE).agg(F.collect_set("element").alias("taken"))
     left_over = (
-        choices.groupBy(LEAGUE)
-        .agg(F.collect_set("element").alias("taken"))
-        .repartition(shuffle_width(choices.sparkSession), "league_id")
+        spread(drafts, "league_id")
         .join(listed, "season")
         .where("NOT array_contains(taken, player)")
         .drop("taken")

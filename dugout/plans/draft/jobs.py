@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from dugout.plans.draft import board, review, similarity
-from dugout.sources.tables import CHOICES, PICKS, PLAYERS, read_tables
+from dugout.sources.tables import CHOICES, ENTRIES, MATCHES, PICKS, PLAYERS, read_tables
 
 
 def average_draft_position(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,6 +31,11 @@ def draft_slot_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return review.slot_curve(*read_tables(spark, data_dir, CHOICES, PLAYERS))
 
 
+def draft_seat_advantage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the draft order is fair: results by the place a team had in the first round."""
+    return review.seat_results(*read_tables(spark, data_dir, CHOICES, MATCHES, ENTRIES))
+
+
 def co_drafted_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of players that managers draft together, and how far beyond chance that is."""
     return similarity.frequent_pairs(CHOICES.read(spark, data_dir))

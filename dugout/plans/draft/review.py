@@ -7,9 +7,10 @@ from dugout.functions.game import overall_pick
 from dugout.functions.totals import total
 from dugout.operators.isotonic import fit_non_increasing
 from dugout.operators.skew import GroupSizes
+from dugout.plans.league.results import current_table
 from dugout.plans.players.catalogue import with_player_fields
 from dugout.plans.squads.lineups import squads
-from dugout.rules import ENTRY, LEAGUE, PLAYER
+from dugout.rules import ENTRY, LEAGUE, PLAYER, TEAM
 from dugout.sources.tables import CHOICES
 from dugout.storage import materialize
 
@@ -129,3 +130,26 @@ def retention(choices: DataFrame, picks: DataFrame) -> DataFrame:
         )
         .withColumn("held_share", F.expr("held / observed"))
     )
+
+
+def seat_results(choices: DataFrame, matches: DataFrame, entries: DataFrame) -> DataFrame:
+    """How teams fare by their pick in the first draft round, over all leagues of a season."""
+    seats = (
+        _placed(choices)
+        .where("round = 1")
+        .groupBy(*LEAGUE, F.col("entry").alias("entry_id"))
+        .agg(F.min("pick").alias("seat"))
+    )
+    return (
+        current_table(matches, entries)
+        .where("played > 0")
+        .join(entries.selectExpr(*ENTRY, "id AS team"), TEAM)
+        .join(seats, ENTRY)
+        .groupBy("season", "seat")
+        .agg(
+            F.count("*").alias("teams"),
+            F.expr("count_if(league_position = 1) AS leaders"),
+            F.expr("sum(won) / sum(played) AS win_share"),
+            F.expr("sum(points_for) / sum(played) AS mean_score"),
+        )
+    )

@@ -168,7 +168,7 @@ def score_weeks_replace(
 ) -> DataFrame:
     """Replace refetched gameweeks of the stored score lines, and total the result per player."""
     week = ["season", "gw"]
-    stored = SCORE_LINES.read(spark, data_dir).distinct().repartition(*week)
+    stored = SCORE_LINES.read(spark, data_dir).distinct()
     table = _maintained(stored, out_dir, SCORE_LINES.name, week, partition_by=week)
     merged = merging.replace_score_weeks(table, read_fetches(spark, data_dir, SEASON_PAYLOADS))
     return merged.groupBy(*week, "element_id").agg(

@@ -53,8 +53,7 @@ def append_requests(table: KeyedTable, fetches: DataFrame) -> DataFrame:
 
 def replace_score_weeks(table: KeyedTable, fetches: DataFrame) -> DataFrame:
     """Replace every gameweek that has refetched lines as a whole, so withdrawn points go too."""
-    lines = feeds.score_lines(current(fetches))
-    return _commit(table, lines.repartition(*table.key), "refetched")
+    return _commit(table, feeds.score_lines(current(fetches)), "refetched")
 
 
 def merge_catalogue(table: KeyedTable, fetches: DataFrame) -> DataFrame:

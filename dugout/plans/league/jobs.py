@@ -22,6 +22,11 @@ def league_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return results.current_table(*read_tables(spark, data_dir, MATCHES, ENTRIES))
 
 
+def title_race(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who can still win each league, given the matches that are left, and who already has."""
+    return results.title_outlook(MATCHES.read(spark, data_dir))
+
+
 def head_to_head_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's record against each of its rivals."""
     return results.head_to_head(MATCHES.read(spark, data_dir))

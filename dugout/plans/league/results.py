@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dugout.functions.game import team_name
+from dugout.functions.totals import total
 from dugout.operators.columns import cast_columns
 from dugout.operators.lookups import lookup
 from dugout.operators.ranking import RowNumber, with_ranks
 from dugout.operators.series import number_runs
 from dugout.operators.skew import GroupSizes
 from dugout.plans.league.members import managed_entries
-from dugout.plans.league.sides import record_totals, settled_sides
+from dugout.plans.league.sides import record_totals, scored_sides, settled_sides
 from dugout.plans.league.standings import week_sizes
 from dugout.rules import DRAW, LEAGUE, LEAGUE_WEEK, LOSE, RESULT_POINTS, TEAM, WIN
 from dugout.storage import materialize
@@ -46,6 +47,32 @@ def current_table(matches: DataFrame, entries: DataFrame) -> DataFrame:
     return cast_columns(ranked, "int", "league_position")
 
 
+def title_outlook(matches: DataFrame) -> DataFrame:
+    """Whether each team has 'clinched' its league, is 'eliminated', or is still 'open'.
+
+    Every unsettled match counts as still to be won, and tie-breaks are left open. Only a league's
+    best totals matter, so they are aggregated rather than ranked.
+    """
+    sides = scored_sides(matches).withColumn("earned", F.expr("if(finished, result_points, NULL)"))
+    teams = materialize(
+        sides.groupBy(TEAM)
+        .agg(
+            total("earned").alias("league_points"),
+            F.count_if(F.isnull("earned")).alias("remaining"),
+        )
+        .withColumn("max_points", F.expr(f"league_points + {RESULT_POINTS[WIN]} * remaining"))
+    )
+    sizes = GroupSizes(teams, LEAGUE)
+    led = sizes.join(teams, teams.groupBy(LEAGUE).agg(F.max("league_points").alias("lead")))
+    field = led.groupBy(LEAGUE).agg(F.expr("count_if(max_points >= lead) AS contenders"))
+    return sizes.join(led, field).selectExpr(
+        *teams.columns,
+        "lead - league_points AS points_behind",
+        """CASE WHEN max_points < lead THEN 'eliminated'
+            WHEN contenders = 1 THEN 'clinched' ELSE 'open' END AS outlook""",
+    )
+
+
 def head_to_head(matches: DataFrame) -> DataFrame:
     """Each team's record against each opponent it has met."""
     return (

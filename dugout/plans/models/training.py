@@ -4,12 +4,10 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _RIDGE = 1e-3
@@ -33,8 +31,8 @@ class LinearModel:
     logistic: bool = False
     weight: str = "1"
 
-    def _feature_columns(self) -> list[str]:
-        return [f"zeroifnull(double({sql})) AS _{name}" for name, sql in self.features.items()]
+    def _values(self) -> Column:
+        return F.array(*(F.expr(f"zeroifnull(double({sql}))") for sql in self.features.values()))
 
     def fit(self, cases: DataFrame, model_dir: str) -> str:
         """Learn from ``cases``, save the model beside the earlier ones, and return its path.
@@ -42,25 +40,23 @@ class LinearModel:
         Two neutral cases, one with each of the labels 0 and 1, act as a weak prior. With them there
         is a finite model even if there is nothing to learn from, or only one outcome.
         """
-        examples = cases.selectExpr(
-            *self._feature_columns(),
-            f"double({self.label}) AS label",
-            f"double({self.weight}) AS weight",
+        examples = cases.select(
+            self._values().alias("values"),
+            F.expr(f"double({self.label}) AS label"),
+            F.expr(f"double({self.weight}) AS weight"),
         )
         neutral = cases.sparkSession.range(2, numPartitions=1).selectExpr(
-            *("0d" for _ in self.features), "double(id)", "1d"
+            f"array_repeat(0d, {len(self.features)})", "double(id)", "1d"
         )
+        training = examples.union(neutral).withColumn("features", array_to_vector(F.col("values")))
         learner = LogisticRegression if self.logistic else LinearRegression
-        stages = [
-            VectorAssembler(inputCols=examples.columns[:-2], outputCol="features"),
-            learner(regParam=_RIDGE, weightCol="weight"),
-        ]
         path = f"{model_dir}/{datetime.now(UTC):%Y%m%dT%H%M%S.%fZ}"
-        Pipeline(stages=stages).fit(examples.union(neutral)).save(path)
+        learner(regParam=_RIDGE, weightCol="weight").fit(training).save(path)
         return path
 
     def predict(self, cases: DataFrame, path: str, name: str) -> DataFrame:
         """Add the prediction of the model saved at ``path`` as the column ``name``."""
-        scored = PipelineModel.load(path).transform(cases.selectExpr("*", *self._feature_columns()))
+        model = (LogisticRegressionModel if self.logistic else LinearRegressionModel).load(path)
+        scored = model.transform(cases.withColumn("features", array_to_vector(self._values())))
         prediction = vector_to_array("probability")[1] if self.logistic else F.col("prediction")
         return scored.select(*cases.columns, prediction.alias(name))

@@ -23,6 +23,12 @@ def price_records(price_history: DataFrame, classic_players: DataFrame) -> DataF
     return named.withColumn("price", price_in_millions()).drop("value")
 
 
+def under_catalogue_ids(records: DataFrame, links: DataFrame) -> DataFrame:
+    """Give price records to the catalogue players that a ``crosswalk`` links them to."""
+    linked = links.selectExpr("season", "classic_id AS element", "id")
+    return records.join(linked, PLAYER).withColumn("element", F.col("id")).drop("id")
+
+
 def closing_records(price_history: DataFrame) -> DataFrame:
     """The price history with only the last record of each player and gameweek."""
     return price_history.groupBy("season", "element_id", "round").agg(

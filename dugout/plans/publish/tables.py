@@ -11,6 +11,8 @@ from dugout.concurrency import run_together
 from dugout.plans.draft.board import BOARD_ORDER, published_board
 from dugout.plans.league.members import member_calendar
 from dugout.plans.league.standings import STANDINGS_ORDER, standings
+from dugout.plans.players import prices
+from dugout.plans.players.catalogue import crosswalk
 from dugout.plans.squads.scores import SCORE_ORDER, owned_scores, priced_weeks
 from dugout.plans.transfers.values import league_earnings, published_transfers
 from dugout.rules import GAMEWEEKS, LEAGUE, PICKS_PER_ROUND, STARTERS
@@ -38,6 +40,7 @@ class Options:
     starters: int = STARTERS
     picks_per_round: int = PICKS_PER_ROUND
     one_price_per_week: bool = False
+    link_prices_by_name: bool = False
     keep_lapsed_transfers: bool = False
 
 
@@ -58,10 +61,19 @@ class Edition:
     def _tables(self, *tables: Table) -> list[DataFrame]:
         return [self.load(table) for table in tables]
 
+    def price_records(self) -> DataFrame:
+        players, priced, history = self._tables(PLAYERS, CLASSIC_PLAYERS, PRICE_HISTORY)
+        if self.options.one_price_per_week:
+            history = prices.closing_records(history)
+        records = prices.price_records(history, priced)
+        if self.options.link_prices_by_name:
+            records = prices.under_catalogue_ids(records, crosswalk(players, priced))
+        return records
+
     @cached_property
-    def _weeks(self) -> DataFrame:
-        season = self._tables(PLAYERS, SCORE_LINES, PRICE_HISTORY, CLASSIC_PLAYERS)
-        return priced_weeks(*season, self.options.gameweeks, self.options.one_price_per_week)
+    def weeks(self) -> DataFrame:
+        players, score_lines = self._tables(PLAYERS, SCORE_LINES)
+        return priced_weeks(players, score_lines, self.price_records(), self.options.gameweeks)
 
     def calendar(self) -> DataFrame:
         return member_calendar(self.load(ENTRIES), self.options.gameweeks)
@@ -71,10 +83,10 @@ class Edition:
 
     def player_scores(self) -> DataFrame:
         picks, entries, players = self._tables(PICKS, ENTRIES, PLAYERS)
-        return owned_scores(picks, entries, players, self._weeks, self.options.starters)
+        return owned_scores(picks, entries, players, self.weeks, self.options.starters)
 
     def earnings(self) -> DataFrame:
-        return league_earnings(*self._tables(PICKS, ENTRIES), self._weeks, self.options.gameweeks)
+        return league_earnings(*self._tables(PICKS, ENTRIES), self.weeks, self.options.gameweeks)
 
     def transfers(self) -> DataFrame:
         keep_lapsed = self.options.keep_lapsed_transfers

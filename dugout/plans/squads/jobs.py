@@ -54,6 +54,11 @@ def squad_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return ownership.changes(*read_tables(spark, data_dir, PICKS, REQUESTS))
 
 
+def abandoned_teams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each team has gone untouched, flagging those whose manager seems to have left."""
+    return ownership.idleness(*read_tables(spark, data_dir, PICKS, REQUESTS))
+
+
 def player_ownership_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How widely each player is owned and started across all leagues, week by week."""
     return ownership.rates(PICKS.read(spark, data_dir))

@@ -73,6 +73,28 @@ def changes(picks: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
+def idleness(picks: DataFrame, requests: DataFrame, patience: int = 6) -> DataFrame:
+    """When each manager last changed a line-up or asked for a player, and how long ago that is.
+
+    A team counts as ``abandoned`` after ``patience`` gameweeks of neither.
+    """
+    selection = F.struct(F.sort_array("starting"), F.sort_array("bench"))
+    before = F.lag(selection).over(Window.partitionBy(ENTRY).orderBy("gw"))
+    teams = (
+        lineups(picks)
+        .withColumn("changed", ~selection.eqNullSafe(before))
+        .groupBy(ENTRY)
+        .agg(F.max("gw").alias("last_gw"), F.expr("max(if(changed, gw, NULL)) AS last_change_gw"))
+    )
+    asked = requests.groupBy(*LEAGUE, F.col("entry").alias("entry_id")).agg(
+        F.max("event").alias("last_request_gw")
+    )
+    idle_weeks = F.expr("greatest(last_gw - greatest(last_change_gw, last_request_gw), 0)")
+    return teams.join(asked, ENTRY, "left").withColumns(
+        {"idle_weeks": idle_weeks, "abandoned": idle_weeks >= patience}
+    )
+
+
 def owned_in_league(picks: DataFrame) -> DataFrame:
     """The set of players ``owned`` in each league and gameweek.
 

@@ -27,23 +27,15 @@ def score_defaults(weeks: DataFrame) -> DataFrame:
 
 
 def priced_weeks(
-    players: DataFrame,
-    score_lines: DataFrame,
-    price_history: DataFrame,
-    classic_players: DataFrame,
-    gameweeks: int = GAMEWEEKS,
-    one_price_per_week: bool = False,
+    players: DataFrame, score_lines: DataFrame, records: DataFrame, gameweeks: int = GAMEWEEKS
 ) -> DataFrame:
-    """Score and price of every catalogue player in every gameweek.
+    """Score and price of every catalogue player in every gameweek, from the price ``records``.
 
     All leagues share these rows, so they are worked out once per season and stored. A week with two
-    price records has two rows, each with the whole week's points, unless ``one_price_per_week``.
+    price records has two rows, each with the whole week's points.
     """
-    if one_price_per_week:
-        price_history = prices.closing_records(price_history)
     stats = dense_week_stats(score_lines, players, gameweeks)
     stats = score_defaults(stats).select(*PLAYER_WEEK, "total_points", "minutes_played")
-    records = prices.price_records(price_history, classic_players)
     return materialize(prices.carry_price_forward(prices.attach_price(stats, records)))
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dugout.operators.columns import no_rows
+from dugout.operators.skew import spread
 from dugout.storage import matching_paths
 
 COMMIT = "commit"
@@ -83,6 +84,8 @@ class KeyedTable:
         return stored.select(*self.schema.names, COMMIT)
 
     def _write(self, rows: DataFrame, kind: str, number: int) -> None:
+        if self.partition_by:
+            rows = spread(rows, *self.partition_by)
         (
             rows.write.mode("overwrite")
             .option("partitionOverwriteMode", "static")

@@ -129,6 +129,16 @@ def test_options_count_each_week_once_and_keep_lapsed_transfers(league):
     ]
 
 
+def test_prices_can_follow_names_instead_of_ids(spark, league):
+    names = [(10, "c", "d"), (20, "E", "F")]
+    swapped = frame(spark, tables.PLAYERS, "id first_name second_name", *names)
+    edition = Edition((league | {tables.PLAYERS: swapped}).get, Options(link_prices_by_name=True))
+    assert set(tuples(edition.player_scores(), "number player_name price")) == {
+        ("10", "C D", 4.5),
+        ("20", None, None),
+    }
+
+
 def test_draft_board_breaks_ties_by_catalogue_order_and_averages_tied_picks(spark):
     catalogue = [(4, 100, 1), (3, 80, 1), (2, 80, 1), (1, 50, 1)]
     players = frame(spark, tables.PLAYERS, "id total_points element_type", *catalogue)
