@@ -1,4 +1,4 @@
-"""The command line: refresh the published files, run any one job, or list the jobs."""
+"""The command line: refresh or bundle the published files, run any one job, or list the jobs."""
 
 import argparse
 import inspect
@@ -9,6 +9,7 @@ from itertools import groupby
 from pyspark.sql import functions as F
 
 from dugout.jobs import JOBS, subject, writes_files
+from dugout.plans.publish.bundle import bundle_league
 from dugout.plans.publish.refresh import refresh
 from dugout.plans.publish.tables import Options
 from dugout.rules import LEAGUE
@@ -17,10 +18,11 @@ from dugout.sources.landing import LAYOUTS
 
 
 def _list(_: argparse.Namespace) -> int:
+    lines = []
     for heading, jobs in groupby(JOBS.values(), subject):
-        print(f"{heading}:")
-        for job in jobs:
-            print(f"  {job.__name__:28}{inspect.getdoc(job).splitlines()[0]}")
+        lines.append(f"{heading}:")
+        lines += [f"  {job.__name__:28}{inspect.getdoc(job).splitlines()[0]}" for job in jobs]
+    print("\n".join(lines))
     return 0
 
 
@@ -44,6 +46,11 @@ def _refresh(args: argparse.Namespace) -> int:
     return 0 if written and not failed else 1
 
 
+def _bundle(args: argparse.Namespace) -> int:
+    bundle_league(build_session(args.master), args.out, args.season, args.league_id, args.target)
+    return 0
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="dugout", description=__doc__)
     parser.add_argument("--master", help="Spark master; leave out under spark-submit")
@@ -67,6 +74,13 @@ def _parser() -> argparse.ArgumentParser:
     for field in fields(Options):
         kind = {"action": "store_true"} if field.type is bool else {"type": field.type}
         update.add_argument(f"--{field.name.replace('_', '-')}", default=field.default, **kind)
+
+    bundle = commands.add_parser("bundle", help="copy one league's files to their plain names")
+    bundle.set_defaults(action=_bundle)
+    bundle.add_argument("out", help="folder of the published files")
+    bundle.add_argument("season", type=int)
+    bundle.add_argument("league_id", type=int)
+    bundle.add_argument("target", help="folder that gets matches.csv, matches.json and the others")
     return parser
 
 

@@ -57,6 +57,7 @@ def _elo_in_tasks(games: DataFrame, k: float) -> DataFrame:
 
 
 def _elo_by_joins(games: DataFrame, k: float) -> DataFrame:
+    """One pass per gameweek, which reads only that week's games and stores every team's rating."""
     games = materialize(games, "gw")
     weeks = sorted(row.gw for row in games.select("gw").distinct().collect())
     ratings = materialize(games.select(TEAM).distinct().withColumn("rating", F.lit(ELO_START)))

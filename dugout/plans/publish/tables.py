@@ -159,3 +159,7 @@ DRAFT_BOARD = Publication(
 )
 PUBLICATIONS = (CALENDAR, STANDINGS, PLAYER_SCORES, TRANSFERS, DRAFT_BOARD)
 BOOTSTRAP_NAME = "bootstrap.json"
+OUTPUTS = [
+    *(name for table in PUBLICATIONS for name in (table.csv_name, table.json_name)),
+    BOOTSTRAP_NAME,
+]

@@ -60,3 +60,10 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
     file_system, located = _locate(spark, pattern)
     return [status.getPath().toString() for status in file_system.globStatus(located) or []]
+
+
+def copy_file(spark: SparkSession, source: str, target: str) -> None:
+    """Copy one file, from any file system to any other."""
+    files, settings = spark._jvm.org.apache.hadoop.fs.FileUtil, spark._jsc.hadoopConfiguration()
+    delete_source = False
+    files.copy(*_locate(spark, source), *_locate(spark, target), delete_source, settings)

@@ -15,7 +15,7 @@ BACKFILL_BATCHES = 3
 def follow(
     spark: SparkSession, table: Table, data_dir: str, work_dir: str, batches: int = BACKFILL_BATCHES
 ) -> DataFrame:
-    """A stored table as a stream, which takes in what is there in about ``batches`` batches.
+    """A stored table as a stream, which spreads its present files over ``batches`` or more.
 
     A table that is a folder is followed in place, so a later run picks up the files added since. A
     table that is a single file cannot grow or be read in parts; it is cut up once, in ``work_dir``.
@@ -29,7 +29,7 @@ def follow(
             writer.parquet(folder, mode="overwrite")
     files = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
     reader = spark.readStream.schema(table.schema)
-    return reader.option("maxFilesPerTrigger", max(1, math.ceil(files / batches))).parquet(folder)
+    return reader.option("maxFilesPerTrigger", max(1, files // batches)).parquet(folder)
 
 
 def catch_up(stream: DataFrame, work_dir: str, apply: Callable[[DataFrame, int], None]) -> None:

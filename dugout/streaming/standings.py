@@ -1,4 +1,8 @@
-"""Streams that keep league tables and managers' points current."""
+"""Streams that keep league tables and managers' points current.
+
+A team's state is the set of its matches or picks, which a season bounds. The set absorbs repeats,
+already before the shuffle, and the state store holds one row per team instead of one per input row.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,7 +10,7 @@ from pyspark.sql import functions as F
 from dugout.functions.game import is_starter
 from dugout.operators.columns import cast_columns
 from dugout.operators.ranking import RowNumber, with_ranks
-from dugout.plans.league.sides import record_totals, settled_sides
+from dugout.plans.league.sides import is_settled, match_outcomes, match_points, stack_sides
 from dugout.plans.players.scoring import week_points
 from dugout.rules import ENTRY, LEAGUE, PLAYER_WEEK, TEAM
 from dugout.sinks.keyed_table import KeyedTable
@@ -16,15 +20,17 @@ from dugout.streaming.runner import catch_up, keep_current
 
 def league_tables(matches: DataFrame, work_dir: str) -> DataFrame:
     """Keep each team's record and position. A batch ranks only the leagues it has results for."""
-    totals = record_totals()
+    sides = match_points(match_outcomes(stack_sides(matches.where(is_settled()))))
+    side = F.struct("gw", "opponent", "team_points", "result_points")
     records = (
-        settled_sides(matches)
-        .groupBy(TEAM)
-        .agg(
-            totals["played"],
-            totals["points_for"],
-            totals["league_points"],
-            F.max("gw").alias("last_gw"),
+        sides.groupBy(TEAM)
+        .agg(F.collect_set(side).alias("sides"))
+        .selectExpr(
+            *TEAM,
+            "bigint(size(sides)) AS played",
+            "aggregate(sides, 0L, (sum, side) -> sum + side.team_points) AS points_for",
+            "aggregate(sides, 0L, (sum, side) -> sum + side.result_points) AS league_points",
+            "array_max(sides.gw) AS last_gw",
         )
     )
     schema = records.withColumn("league_position", F.lit(0)).schema
@@ -47,11 +53,7 @@ def league_tables(matches: DataFrame, work_dir: str) -> DataFrame:
 
 
 def manager_points(picks: DataFrame, score_lines: DataFrame, work_dir: str) -> DataFrame:
-    """Keep each team's season points from starters and bench, scored against stored lines.
-
-    A team's state is the set of its picks, which a season bounds. The set absorbs repeats, so the
-    state store holds one row per team instead of one per pick.
-    """
+    """Keep each team's season points from starters and bench, scored against stored lines."""
     pick = F.struct("gw", "element", is_starter().alias("started"), "points")
     held = (
         picks.join(materialize(week_points(score_lines)), PLAYER_WEEK, "left")

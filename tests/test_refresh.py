@@ -119,6 +119,18 @@ def test_files_are_in_reading_order(refreshed, odd_tables):
             assert places == sorted(places)
 
 
+def test_a_bundle_has_a_leagues_files_under_their_plain_names(refreshed, tmp_path):
+    out, report = refreshed
+    season, league = written_leagues(report)[0]
+    assert main(["bundle", str(out), str(season), str(league), str(tmp_path)]) == 0
+    names = {row["output"] for row in report} - {"none"}
+    assert {file.name for file in tmp_path.glob("[!.]*")} == names and len(names) == 11
+    bundled = (tmp_path / "transfers.json").read_text(encoding="utf-8")
+    assert [bundled] == league_files(out / "transfers.json", league, season)
+    with pytest.raises(ValueError, match="has 0 files"):
+        main(["bundle", str(out), str(season), "999", str(tmp_path)])
+
+
 def test_a_rerun_replaces_a_league_while_a_failed_one_keeps_its_files(
     spark, odd_tables, refreshed, tmp_path, capsys
 ):
