@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dugout.operators.skew import GroupSizes
+from dugout.operators.skew import GroupSizes, spread
 from dugout.rules import MANAGER, PLAYER
 from dugout.storage import materialize
 
@@ -74,7 +74,8 @@ def _neighbours(selections: DataFrame, orderings: int) -> DataFrame:
     squads share, the likelier they begin alike and end up side by side (an LSH forest).
     """
     spelled = (
-        selections.withColumn("ordering", F.explode(F.sequence(F.lit(1), F.lit(orderings))))
+        spread(selections, *_SELECTION)
+        .withColumn("ordering", F.explode(F.sequence(F.lit(1), F.lit(orderings))))
         .withColumn("word", F.expr("sort_array(transform(squad, p -> hash(p, ordering)))"))
         .withColumn("shelf", F.hash(F.slice("word", 1, 2)))
     )

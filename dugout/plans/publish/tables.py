@@ -3,6 +3,7 @@
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
+from threading import Lock
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,6 +54,7 @@ class Edition:
 
     load: Callable[[Table], DataFrame]
     options: Options = Options()
+    _building_weeks: Lock = field(default_factory=Lock, init=False, repr=False)
 
     @classmethod
     def of_folder(cls, spark: SparkSession, data_dir: str, options: Options = Options()) -> Self:
@@ -71,10 +73,15 @@ class Edition:
         return records
 
     @cached_property
-    def weeks(self) -> DataFrame:
+    def _weeks(self) -> DataFrame:
         players, score_lines = self._tables(PLAYERS, SCORE_LINES)
         return priced_weeks(players, score_lines, self.price_records(), self.options.gameweeks)
 
+    def weeks(self) -> DataFrame:
+        """The seasons' player-weeks. Tables that are built side by side share them."""
+        with self._building_weeks:
+            return self._weeks
+
     def calendar(self) -> DataFrame:
         return member_calendar(self.load(ENTRIES), self.options.gameweeks)
 
@@ -83,10 +90,10 @@ class Edition:
 
     def player_scores(self) -> DataFrame:
         picks, entries, players = self._tables(PICKS, ENTRIES, PLAYERS)
-        return owned_scores(picks, entries, players, self.weeks, self.options.starters)
+        return owned_scores(picks, entries, players, self.weeks(), self.options.starters)
 
     def earnings(self) -> DataFrame:
-        return league_earnings(*self._tables(PICKS, ENTRIES), self.weeks, self.options.gameweeks)
+        return league_earnings(*self._tables(PICKS, ENTRIES), self.weeks(), self.options.gameweeks)
 
     def transfers(self) -> DataFrame:
         keep_lapsed = self.options.keep_lapsed_transfers
@@ -99,9 +106,14 @@ class Edition:
 
 @dataclass(frozen=True)
 class Publication:
-    """One published table. ``hidden`` columns only order it, and ``titles`` rename in the files."""
+    """One published table, with files for each league that appears in ``source``.
+
+    ``hidden`` columns only order the rows, and ``titles`` are the names that columns have in the
+    files. ``points_column`` is summed when the files are checked.
+    """
 
     build: Callable[[Edition], DataFrame]
+    source: Table
     csv_name: str
     json_name: str
     order: Sequence[str]
@@ -120,9 +132,9 @@ class Publication:
     def publish(
         self, edition: Edition, out_dir: str, leagues: DataFrame | None = None
     ) -> DataFrame:
-        """Build the table once, write it in both formats and return its rows."""
+        """Write both formats and return the rows. ``leagues`` overrides ``source``."""
         rows = self.build(edition)
-        files = self.files(rows, leagues)
+        files = self.files(rows, edition.load(self.source) if leagues is None else leagues)
         run_together(
             rows.sparkSession,
             lambda: files.write_csv(f"{out_dir}/{self.csv_name}"),
@@ -132,29 +144,45 @@ class Publication:
 
 
 CALENDAR = Publication(
-    Edition.calendar, "gw_and_team.csv", "gw_and_team.json", ["gw", "alphabetic_order"]
+    Edition.calendar,
+    source=ENTRIES,
+    csv_name="gw_and_team.csv",
+    json_name="gw_and_team.json",
+    order=["gw", "alphabetic_order"],
 )
 STANDINGS = Publication(
-    Edition.standings, "matches.csv", "matches.json", STANDINGS_ORDER, "team_points"
+    Edition.standings,
+    source=MATCHES,
+    csv_name="matches.csv",
+    json_name="matches.json",
+    order=STANDINGS_ORDER,
+    points_column="team_points",
 )
 PLAYER_SCORES = Publication(
     Edition.player_scores,
-    "player_scores.csv",
-    "player_scores.json",
-    SCORE_ORDER,
-    "total_points",
+    source=PICKS,
+    csv_name="player_scores.csv",
+    json_name="player_scores.json",
+    order=SCORE_ORDER,
+    points_column="total_points",
     hidden=["catalogue_pos", "price_pos"],
     titles={"player_name": "Player Name", "price": "Price"},
 )
 TRANSFERS = Publication(
-    Edition.transfers, "transfers.csv", "transfers.json", ["id"], "total_points_in"
+    Edition.transfers,
+    source=REQUESTS,
+    csv_name="transfers.csv",
+    json_name="transfers.json",
+    order=["id"],
+    points_column="total_points_in",
 )
 DRAFT_BOARD = Publication(
     Edition.draft_board,
-    "original_draft_picks.csv",
-    "draft_picks.json",
-    BOARD_ORDER,
-    "total_points",
+    source=CHOICES,
+    csv_name="original_draft_picks.csv",
+    json_name="draft_picks.json",
+    order=BOARD_ORDER,
+    points_column="total_points",
     hidden=BOARD_ORDER,
 )
 PUBLICATIONS = (CALENDAR, STANDINGS, PLAYER_SCORES, TRANSFERS, DRAFT_BOARD)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from dugout.functions.game import is_starter
 from dugout.operators.columns import ids_as_text
 from dugout.operators.lookups import lookup
+from dugout.operators.skew import spread
 from dugout.plans.league.members import managed_entries, name_entries
 from dugout.plans.players import prices
 from dugout.plans.players.catalogue import player_dimension
@@ -54,7 +55,7 @@ def attach_manager(picks: DataFrame, entries: DataFrame) -> DataFrame:
 
 def attach_owner(weeks: DataFrame, owned: DataFrame, leagues: DataFrame) -> DataFrame:
     """Every player-week in every league: once per pick of it, or with null owner if it has none."""
-    grid = leagues.select(LEAGUE).distinct().join(lookup(weeks), "season")
+    grid = spread(leagues.select(LEAGUE).distinct(), "league_id").join(lookup(weeks), "season")
     return grid.join(owned, [*LEAGUE, "element", "gw"], "left")
 
 

@@ -7,11 +7,12 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from dugout.plans.publish.jobs import match_standings
 from dugout.sinks.bootstrap import write_bootstrap
 from dugout.sinks.league_files import LeagueFiles, read_csv, read_json
-from dugout.sources.tables import CLUBS, PLAYERS
+from dugout.sources.tables import CLUBS, ENTRIES, MATCHES, PLAYERS
 from tests.odd_tables import ODD_NAMES
-from tests.support import frame, league_files, limited, tuples
+from tests.support import frame, league_files, limited, store, tuples
 
 SCHEMA = "season int, league_id bigint, n int, name string"
 NAMES = [*ODD_NAMES, None, '"', '""', "long " * 5000]
@@ -65,6 +66,15 @@ def test_a_rerun_replaces_only_its_own_leagues_even_with_nothing(spark, tmp_path
     assert league_files(tmp_path / "json", 3) == ["[]\n"]
 
 
+def test_publishing_empties_the_files_of_a_league_whose_rows_are_gone(spark, tmp_path):
+    store(tmp_path, MATCHES, [{"event": 1, "league_entry_1": 1, "league_entry_2": 2}])
+    for members, sides in (([1, 2], 2), ([1], 0)):
+        store(tmp_path, ENTRIES, [{"id": member} for member in members])
+        match_standings(spark, str(tmp_path), f"{tmp_path}/site")
+        (array,) = league_files(tmp_path / "site/matches.json")
+        assert len(json.loads(array)) == sides
+
+
 def test_a_table_without_any_league_reads_back_empty(spark, tmp_path):
     rows = named(spark, 1, [])
     write_both(rows, tmp_path)
