@@ -50,18 +50,20 @@ class GroupSizes:
     """Knows which values of ``keys`` have more rows than the group limit. Counts on first use.
 
     ``counted`` need not be the rows that are processed later. Anything that grows in step with
-    them will do, and the stored table they derive from is the cheapest to count.
+    them will do, and the stored table they derive from is the cheapest to count. If its rows are
+    counts already, ``weight`` names the column that holds them.
     """
 
-    def __init__(self, counted: DataFrame, keys: Sequence[str]):
+    def __init__(self, counted: DataFrame, keys: Sequence[str], weight: str | None = None):
         self.keys = list(keys)
         self.limit = group_limit(counted.sparkSession)
-        self._counted = counted
+        self._counted, self._weight = counted, weight
 
     @cached_property
     def oversized(self) -> DataFrame | None:
         """The oversized keys, with the number of ``_parts`` each needs; None if there are none."""
-        parts = F.ceil(F.count("*") / self.limit).alias("_parts")
+        size = F.sum(self._weight) if self._weight else F.count("*")
+        parts = F.ceil(size / self.limit).alias("_parts")
         groups = self._counted.groupBy(self.keys).agg(parts).where("_parts > 1")
         return None if groups.isEmpty() else materialize(groups)
 
