@@ -11,11 +11,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dugout.operators.lookups import lookup
 from dugout.operators.skew import GroupSizes, cut_into_ranges
 from dugout.storage import materialize
 
 Order = Sequence[str | Column]
 
+# A group's share of one range. The group's keys are joined as a struct, in which nulls are equal.
+_PIECE = ["_group", "_range"]
+
 
 @dataclass(frozen=True)
 class _Fold:
@@ -34,17 +38,16 @@ def _fold_in_ranges(
 ) -> DataFrame:
     """Replace the column ``name`` with its running aggregate, spreading each group over tasks."""
     cut = cut_into_ranges(rows, [*group, *order]).withColumn("_group", F.struct(*group))
-    piece = ["_group", "_range"]
     earlier = Window.partitionBy("_group").orderBy("_range")
     earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
     carried = (
-        cut.groupBy(piece)
+        cut.groupBy(_PIECE)
         .agg(fold.aggregate(name).alias(name))
-        .select(*piece, fold.aggregate(name).over(earlier).alias("_carried"))
+        .select(*_PIECE, fold.aggregate(name).over(earlier).alias("_carried"))
     )
-    so_far = Window.partitionBy(piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(_PIECE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        cut.join(carried, piece)
+        cut.join(carried, _PIECE)
         .withColumn(name, fold.aggregate(name).over(so_far))
         .withColumn(name, F.coalesce(fold.combine(F.col("_carried"), F.col(name)), name))
         .select(rows.columns)
@@ -67,16 +70,25 @@ class RowNumber:
         return rows.withColumn(name, F.when(self._counts(), number))
 
     def by_ranges(self, rows: DataFrame, group: Sequence[str], name: str) -> DataFrame:
-        ones = rows.withColumn(name, self._counts().cast("long"))
-        numbered = _fold_in_ranges(ones, group, self.order, name, _SUM)
-        return numbered.withColumn(name, F.when(self._counts(), F.col(name)))
+        pool = [*group, self._counts()]
+        cut = cut_into_ranges(rows, [*pool, *self.order], serial="_serial")
+        cut = cut.withColumn("_group", F.struct(*pool))
+        last_number = F.sum("rows").over(Window.partitionBy("_group").orderBy("_range"))
+        shifts = (
+            cut.groupBy(_PIECE)
+            .agg(F.count("*").alias("rows"), F.max("_serial").alias("last_serial"))
+            .select(*_PIECE, (last_number - F.col("last_serial")).alias("_shift"))
+        )
+        number = F.when(self._counts(), F.expr("_serial + _shift")).alias(name)
+        return cut.join(lookup(materialize(shifts)), _PIECE).select(*rows.columns, number)
 
 
 @dataclass(frozen=True)
 class TiedRank:
     """Ranks by one column, highest first by default. Null values get null.
 
-    Equal values share the best of their places, or the mean of them if ``average`` is set.
+    Equal values share the best of their places, or the mean of them if ``average`` is set. In an
+    oversized group only the distinct values are ranked, and the rows then look their place up.
     """
 
     value: str
@@ -96,15 +108,14 @@ class TiedRank:
         return rows.withColumn(name, self._shared(first_place, F.count("*").over(window)))
 
     def by_ranges(self, rows: DataFrame, group: Sequence[str], name: str) -> DataFrame:
-        stored = materialize(rows)
-        ties = stored.groupBy(*group, self.value).agg(F.count("*").alias("_tied"))
-        ties = ties.withColumn("_last", F.col("_tied"))
+        ties = materialize(rows.groupBy(*group, self.value).agg(F.count("*").alias("_tied")))
         tie = F.struct(*group, self.value).alias("_tie")
-        places = _fold_in_ranges(ties, group, [self._order()], "_last", _SUM).select(
+        counted = ties.withColumn("_last", F.col("_tied"))
+        places = _fold_in_ranges(counted, group, [self._order()], "_last", _SUM).select(
             tie, self._shared(F.expr("_last - _tied + 1"), F.col("_last")).alias(name)
         )
-        keyed = stored.select("*", tie)
-        return GroupSizes(keyed, ["_tie"]).join(keyed, places).drop("_tie")
+        sizes = GroupSizes(ties.select(tie, "_tied"), ["_tie"], weight="_tied")
+        return sizes.join(rows.select("*", tie), materialize(places), "left").drop("_tie")
 
 
 Rank = RowNumber | TiedRank

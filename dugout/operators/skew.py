@@ -37,12 +37,18 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(shuffle_width(rows.sparkSession), *keys)
 
 
-def cut_into_ranges(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
+def cut_into_ranges(
+    rows: DataFrame, order: Sequence[str | Column], serial: str | None = None
+) -> DataFrame:
     """Add ``_range``, which rises with ``order`` and divides the rows into even shares.
 
-    The boundaries come from a sample, so the result is stored: every use must see the same ones.
+    The column ``serial``, if named, counts up by one through a range's rows in that order. The
+    boundaries come from a sample, so the result is stored: every use must see the same ones.
     """
     ranges = rows.repartitionByRange(shuffle_width(rows.sparkSession), *order)
+    if serial:
+        ranges = ranges.sortWithinPartitions(*order)
+        ranges = ranges.withColumn(serial, F.monotonically_increasing_id())
     return materialize(ranges.withColumn("_range", F.spark_partition_id()))
 
 
