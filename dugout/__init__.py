@@ -1,3 +1 @@
 """Spark analytics for head-to-head fantasy football draft leagues."""
-
-__version__ = "0.1.0"

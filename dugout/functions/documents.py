@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 _STRICT_SYNTAX = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# A key that no document has. Spark forgives errors in a field it reads, but not in one it skips.
+_SEAL = "__end_of_document__"
+
 
 def is_json_object(text: str) -> Column:
     """Whether the column holds exactly one well-formed JSON object. Never null.
@@ -14,9 +17,9 @@ def is_json_object(text: str) -> Column:
     text is one whole value. The seal is the text's own hash, which the text cannot contain.
     """
     seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit("["), text, F.lit(',{"seal":"'), seal, F.lit('"}]'))
-    items = F.from_json(sealed, "array<struct<seal: string>>", _STRICT_SYNTAX)
-    return F.coalesce(F.col(text).rlike(r"^\s*\{") & (F.get(items, 1).seal == seal), F.lit(False))
+    sealed = F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":"'), seal, F.lit('"}]'))
+    items = F.from_json(sealed, f"array<struct<{_SEAL}: string>>", _STRICT_SYNTAX)
+    return F.coalesce(F.col(text).rlike(r"^\s*\{") & (F.get(items, 1)[_SEAL] == seal), F.lit(False))
 
 
 def to_json_record(*columns: str | Column) -> Column:

@@ -7,40 +7,72 @@ from dugout.sources.tables import CHOICES, ENTRIES, MATCHES, PICKS, PLAYERS, rea
 
 
 def average_draft_position(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each player goes in the draft across all leagues, by every league's real size."""
+    """Where each player goes in the draft across all leagues, by every league's real size.
+
+    A league's size is taken to be its highest pick within a round. ``drafted_share`` is the
+    fraction of the season's drafts in which the player went; the median is exact.
+    """
     return review.average_positions(CHOICES.read(spark, data_dir))
 
 
 def draft_grades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each manager's draft graded within the league, with their best steal and worst bust."""
+    """Each manager's draft graded within the league, with their best steal and worst bust.
+
+    A pick's gain is how many places higher the player ranks by points than by draft order, among
+    all players of that position. Managers are ranked by the sum of their gains.
+    """
     return board.grades(*read_tables(spark, data_dir, CHOICES, PLAYERS))
 
 
 def draft_hindsight(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every pick, the best player of that position still available, and the points missed."""
+    """For every pick, the best player of that position still available, and the points missed.
+
+    Best means most season points. The player who was chosen counts as available, so
+    ``points_missed`` is 0 for a perfect pick.
+    """
     return review.hindsight(*read_tables(spark, data_dir, CHOICES, PLAYERS))
 
 
 def draft_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of each draft round's picks still with the team that made them, week by week."""
+    """The share of each draft round's picks still with the team that made them, week by week.
+
+    A pick is ``observed`` in the weeks for which its team has a line-up, and ``held`` if the player
+    is in it, even after a spell away.
+    """
     return review.retention(*read_tables(spark, data_dir, CHOICES, PICKS))
 
 
 def draft_slot_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each overall pick is worth in season points, as a curve that never rises."""
+    """What each overall pick is worth in season points, as a curve that never rises.
+
+    ``mean_points`` is the raw average per season and pick. ``expected_points`` smooths it by
+    isotonic regression, so that an earlier pick is never worth less.
+    """
     return review.slot_curve(*read_tables(spark, data_dir, CHOICES, PLAYERS))
 
 
 def draft_seat_advantage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the draft order is fair: results by the place a team had in the first round."""
+    """Whether the draft order is fair: results by the place a team had in the first round.
+
+    One row per season and ``seat``. ``leaders`` counts the teams from that seat that top their
+    league's table.
+    """
     return review.seat_results(*read_tables(spark, data_dir, CHOICES, MATCHES, ENTRIES))
 
 
 def co_drafted_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of players that managers draft together, and how far beyond chance that is."""
+    """Pairs of players that managers draft together, and how far beyond chance that is.
+
+    A pair needs two squads and half a percent of its season's. A ``lift`` above 1 means that the
+    two go together more often than their popularity alone would explain.
+    """
     return similarity.frequent_pairs(CHOICES.read(spark, data_dir))
 
 
 def similar_squads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each drafted squad, a near twin in another league to compare results with."""
+    """For each drafted squad, a near twin in another league to compare results with.
+
+    Similarity is shared players over all players of the two squads. It is exact, but the search is
+    not, and may settle for a runner-up. The twin is null if none reaches 0.4.
+    """
     return similarity.twins(CHOICES.read(spark, data_dir))

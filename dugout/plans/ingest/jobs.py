@@ -97,34 +97,58 @@ def read_price_history(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def fetch_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Judge every fetch, quarantine the bad ones and keep one current response per document."""
+    """Judge every fetch, quarantine the bad ones and keep one current response per document.
+
+    One row per fetch, however often it was delivered. A usable one is 'current' or 'superseded';
+    any other is 'no_response', 'http_error', 'empty' or 'malformed'.
+    """
     return downloads.sort_fetches(read_all_fetches(spark, data_dir), output_folder(spark, out_dir))
 
 
 def refetch_plan(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """List the documents still missing, so that a restarted download fetches only those."""
+    """List the documents still missing, so that a restarted download fetches only those.
+
+    What is needed follows from what has come in: a league's details name its teams, and the priced
+    game's list names its players. Each row has the attempts so far and the status of the last.
+    """
     missing = downloads.missing_documents(read_all_fetches(spark, data_dir))
     return write_table(missing, f"{output_folder(spark, out_dir)}/refetch_plan")
 
 
 def catalogue_field_presence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show schema drift: which of the exported player fields each catalogue response really has."""
+    """Show schema drift: which of the exported player fields each catalogue response really has.
+
+    One row per usable response and field. ``present_count`` counts the players that have the key,
+    ``filled_count`` those that also have a value.
+    """
     return downloads.field_presence(read_fetches(spark, data_dir, SEASON_PAYLOADS))
 
 
 def team_name_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep every name that a team has had, with the period in which it was valid."""
+    """Keep every name that a team has had, with the period in which it was valid.
+
+    Names are compared exactly, and one that comes back starts a new version. ``valid_to`` is null
+    for the name in use.
+    """
     periods = history.name_periods(read_fetches(spark, data_dir, LEAGUE_PAYLOADS))
     return write_table(periods, f"{output_folder(spark, out_dir)}/team_name_history")
 
 
 def score_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how players' gameweek points changed from one fetch of the scores to the next."""
+    """Show how players' gameweek points changed from one fetch of the scores to the next.
+
+    One row per fetch and player whose total moved. A player without lines has 0 points, so
+    withdrawn points show up too.
+    """
     return history.point_changes(read_fetches(spark, data_dir, SEASON_PAYLOADS))
 
 
 def integrity_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Count each league's broken links and odd line-ups, and list them in a side table."""
+    """Count each league's broken links and odd line-ups, and list them in a side table.
+
+    These are the rows that publishing would drop or multiply without a word. There is one result
+    row per league and rule that it breaks.
+    """
     tables = read_tables(spark, data_dir, ENTRIES, MATCHES, PICKS, CHOICES, REQUESTS, PLAYERS)
     path = f"{output_folder(spark, out_dir)}/violations"
     listed = write_table(integrity.violations(*tables), path)
@@ -148,7 +172,11 @@ def _maintained(
 
 
 def matches_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge new results and score corrections into the stored matches."""
+    """Merge new results and score corrections into the stored matches.
+
+    A stored match changes only if a later fetch shows it differently, and none is ever removed.
+    ``action`` says whether this run 'inserted' or 'updated' a match or left it 'unchanged'.
+    """
     stored = MATCHES.read(spark, data_dir).distinct()
     table = _maintained(stored, out_dir, MATCHES.name, MATCHES.key)
     merged = merging.upsert_matches(table, read_fetches(spark, data_dir, LEAGUE_PAYLOADS))
@@ -156,7 +184,11 @@ def matches_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def transfers_append(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Add only the new end of each league's ever-growing transfer list to the stored requests."""
+    """Add only the new end of each league's ever-growing transfer list to the stored requests.
+
+    A request is known by its place in the list, so the same swap asked for twice stays two
+    requests. ``is_new`` marks those that this run added.
+    """
     stored = REQUESTS.read(spark, data_dir).distinct()
     table = _maintained(stored, out_dir, REQUESTS.name, REQUESTS.key)
     merged = merging.append_requests(table, read_fetches(spark, data_dir, LEAGUE_PAYLOADS))
@@ -166,7 +198,11 @@ def transfers_append(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def score_weeks_replace(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Replace refetched gameweeks of the stored score lines, and total the result per player."""
+    """Replace refetched gameweeks of the stored score lines, and total the result per player.
+
+    A week is replaced as a whole, which is the only way for withdrawn points to disappear. A
+    response without lines replaces nothing. ``origin`` is 'refetched' or 'stored'.
+    """
     week = ["season", "gw"]
     stored = SCORE_LINES.read(spark, data_dir).distinct()
     table = _maintained(stored, out_dir, SCORE_LINES.name, week, partition_by=week)
@@ -181,7 +217,11 @@ def score_weeks_replace(
 def player_catalogue_merge(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Merge the newest catalogue into the stored players, keeping those who have left."""
+    """Merge the newest catalogue into the stored players, keeping those who have left.
+
+    Old transfers and line-ups still name such players. ``action`` is 'inserted', 'updated',
+    'departed' or 'unchanged'.
+    """
     table = _maintained(PLAYERS.read(spark, data_dir), out_dir, PLAYERS.name, PLAYERS.key)
     merged = merging.merge_catalogue(table, read_fetches(spark, data_dir, SEASON_PAYLOADS))
     return merged.select(*PLAYERS.key, *merging.TRACKED_PLAYER_FIELDS, "action")
@@ -190,7 +230,11 @@ def player_catalogue_merge(
 def standings_incremental(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Refresh the stored standings of the leagues that have new details, and of no others."""
+    """Refresh the stored standings of the leagues that have new details, and of no others.
+
+    A league is recomputed from its first week, so a corrected score carries through to all later
+    totals. ``rebuilt`` marks the rows that this run computed.
+    """
     first_rows = merging.unversioned(standings(*read_tables(spark, data_dir, MATCHES, ENTRIES)))
     table = _maintained(first_rows, out_dir, "standings", LEAGUE)
     return merging.rebuild_standings(table, read_fetches(spark, data_dir, LEAGUE_PAYLOADS)).select(

@@ -13,60 +13,106 @@ def weekly_standings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def position_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each team's weeks on top, its best and worst position, and its biggest climb and fall."""
+    """Each team's weeks on top, its best and worst position, and its biggest climb and fall.
+
+    Positions are those of the published standings, taken in the weeks whose match is finished.
+    """
     return position_paths(weekly_standings(spark, data_dir))
 
 
 def league_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every league's current table. Unlike the standings, it leaves out unplayed matches."""
+    """Every league's current table. Unlike the standings, it leaves out unplayed matches.
+
+    Every member has a row, with zeros until it has played. The order is league points, points
+    scored, name and id, so positions are never shared.
+    """
     return results.current_table(*read_tables(spark, data_dir, MATCHES, ENTRIES))
 
 
 def title_race(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Who can still win each league, given the matches that are left, and who already has."""
+    """Who can still win each league, given the matches that are left, and who already has.
+
+    ``max_points`` assumes that a team wins all its unsettled matches. It is 'eliminated' if even
+    that falls short of the leader, who has 'clinched' once everyone else is.
+    """
     return results.title_outlook(MATCHES.read(spark, data_dir))
 
 
 def head_to_head_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each team's record against each of its rivals."""
+    """Each team's record against each of its rivals.
+
+    Settled matches only. Every pair that has met appears twice, once from each side.
+    ``best_margin`` is negative for a team that lost every meeting.
+    """
     return results.head_to_head(MATCHES.read(spark, data_dir))
 
 
 def all_play_luck(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The league points each team has, against those it would expect from playing everyone."""
+    """The league points each team has, against those it would expect from playing everyone.
+
+    Each settled score is compared with all others of its league and week. A team with more
+    ``league_points`` than ``expected_points`` has been lucky with its schedule.
+    """
     return results.all_play(MATCHES.read(spark, data_dir))
 
 
 def team_form(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each team's form over its last five matches, after every match."""
+    """Each team's form over its last five matches, after every match.
+
+    ``form`` spells the settled results oldest first, as in 'WWDLW'. It is shorter until the team
+    has played five.
+    """
     return results.recent_form(MATCHES.read(spark, data_dir))
 
 
 def result_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every team's winning, drawing and losing streaks."""
+    """Every team's winning, drawing and losing streaks.
+
+    One row per run of equal results, single matches included. A week without a settled match does
+    not end a run. ``is_current`` marks each team's latest.
+    """
     return results.streaks(MATCHES.read(spark, data_dir))
 
 
 def league_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each league's highest and lowest score, biggest win and highest losing score."""
+    """Each league's highest and lowest score, biggest win and highest losing score.
+
+    One row per league and record, with the match that set it. The earliest keeps a tied record.
+    """
     return results.record_book(MATCHES.read(spark, data_dir))
 
 
 def season_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All managers of a season ranked by points, overall and among leagues of the same size."""
+    """All managers of a season ranked by points, overall and among leagues of the same size.
+
+    Only managed teams with a settled match take part, and ties share a rank. ``share_beaten`` is
+    the fraction of them who scored fewer points.
+    """
     return results.leaderboard(*read_tables(spark, data_dir, MATCHES, ENTRIES))
 
 
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What counts as a poor, a typical and a great score in each gameweek, across all leagues."""
+    """What counts as a poor, a typical and a great score in each gameweek, across all leagues.
+
+    The count and the extremes are exact. The percentiles come from a sketch and are off by at most
+    0.01% in rank.
+    """
     return results.score_quantiles(MATCHES.read(spark, data_dir))
 
 
 def elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weekly power ratings that reward beating strong teams."""
+    """Weekly power ratings that reward beating strong teams.
+
+    Teams start at 1500, and what one side of a settled match gains the other loses. One row per
+    team and week played, with the rating before and after.
+    """
     return ratings.elo(MATCHES.read(spark, data_dir))
 
 
 def schedule_adjusted_strength(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ratings from results alone, corrected for the opponents that each team happened to meet."""
+    """Ratings from results alone, corrected for the opponents that each team happened to meet.
+
+    These are Colley ratings, which average 0.5 in every league. ``schedule_strength`` is the mean
+    rating of a team's opponents over its settled matches.
+    """
     return ratings.colley(MATCHES.read(spark, data_dir))

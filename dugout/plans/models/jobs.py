@@ -23,7 +23,11 @@ from dugout.storage import output_folder
 def player_points_forecast(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Forecast the latest season's player-weeks from each player's earlier weeks and prices."""
+    """Forecast the latest season's player-weeks from each player's earlier weeks and prices.
+
+    A linear regression is learned from the seasons before. Each row has the forecast beside the
+    points that were really scored.
+    """
     tables = read_tables(spark, data_dir, SCORE_LINES, PRICE_HISTORY)
     return forecast.forecast_points(*tables, f"{output_folder(spark, out_dir)}/models/points")
 
@@ -31,7 +35,11 @@ def player_points_forecast(
 def match_win_probability(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Give each match of the latest season, played or not, the chance that its first side wins."""
+    """Give each match of the latest season, played or not, the chance that its first side wins.
+
+    A logistic regression on both teams' earlier scores is learned from the seasons before. A draw
+    is not a win, and ``first_won`` is null until a match is settled.
+    """
     matches = MATCHES.read(spark, data_dir)
     return outcomes.win_probabilities(matches, f"{output_folder(spark, out_dir)}/models/matches")
 
@@ -39,19 +47,31 @@ def match_win_probability(
 def waiver_success_model(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Give each waiver claim of the latest season its chance, as seen before it was settled."""
+    """Give each waiver claim of the latest season its chance, as seen before it was settled.
+
+    A logistic regression is learned from the seasons before. It sees who else wants the player, the
+    waiver order and the manager's other claims, but none of the week's results.
+    """
     tables = read_tables(spark, data_dir, REQUESTS, ENTRIES)
     return outcomes.claim_probabilities(*tables, f"{output_folder(spark, out_dir)}/models/claims")
 
 
 def manager_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sort managers into four kinds of market activity, from absent (0) to hyperactive (3)."""
+    """Sort managers into four kinds of market activity, from absent (0) to hyperactive (3).
+
+    The segments are k-means clusters over waiver claims, free-agent requests, active weeks and the
+    last active week.
+    """
     return segments.segment_managers(*read_tables(spark, data_dir, ENTRIES, REQUESTS))
 
 
 def free_agent_recommendations(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Recommend ten players who are free in gameweek 25 to each manager."""
+    """Recommend ten players who are free in gameweek 25 to each manager.
+
+    Players are scored by form and by demand in all leagues, and weighted towards the positions that
+    the manager tends to ask for. Nothing after that gameweek is used.
+    """
     tables = read_tables(spark, data_dir, PICKS, REQUESTS, PLAYERS, SCORE_LINES)
     return recommendations.recommend(*tables, f"{output_folder(spark, out_dir)}/models/appeal")

@@ -20,15 +20,27 @@ def player_week_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weekly_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One price per priced player and gameweek, carried over gaps, with the weekly change."""
+    """One price per priced player and gameweek, carried over gaps, with the weekly change.
+
+    A week's last record counts, and nothing is filled in before a player's first. ``price_round``
+    is the gameweek that the price comes from.
+    """
     return prices.price_calendar(*read_tables(spark, data_dir, CLASSIC_PLAYERS, PRICE_HISTORY))
 
 
 def player_season_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each player's season points per 90 minutes and per price, and the gap to the catalogue."""
+    """Each player's season points per 90 minutes and per price, and the gap to the catalogue.
+
+    Points and minutes are summed from the score lines. ``catalogue_gap`` is what the catalogue's
+    own total has beyond them.
+    """
     return scoring.season_value(*read_tables(spark, data_dir, PLAYERS, SCORE_LINES, PRICE_HISTORY))
 
 
 def player_id_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each player's id in the priced game, found by name, to show where prices go astray."""
+    """Each player's id in the priced game, found by name, to show where prices go astray.
+
+    The verdict is 'same_id', 'other_id', 'ambiguous' among namesakes, or 'unmatched'. Only the
+    first two give a ``classic_id``.
+    """
     return catalogue.crosswalk(*read_tables(spark, data_dir, PLAYERS, CLASSIC_PLAYERS))

@@ -26,39 +26,70 @@ from dugout.storage import output_folder, scratch_folder
 
 
 def league_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Turn the logged responses into every league's eleven files, and report what they hold."""
+    """Turn the logged responses into every league's eleven files, and report what they hold.
+
+    Lands the responses and runs ``refresh``. The report has a row per league and file, with the
+    records and points read back from it, or a single 'failed' row for a league that lacks a
+    required document.
+    """
     landing = scratch_folder(spark, "landing")
     land(read_all_fetches(spark, data_dir), landing)
     return refresh(spark, landing, output_folder(spark, out_dir))
 
 
 def gw_and_team(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Publish the calendar of every member by gameweek, with the members' alphabetic order."""
+    """Publish the calendar of every member by gameweek, with the members' alphabetic order.
+
+    Weeks that were never played are included, so that a chart has an unbroken axis. A member
+    without a name is called 'Average'.
+    """
     return CALENDAR.publish(Edition.of_folder(spark, data_dir), output_folder(spark, out_dir))
 
 
 def match_standings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Publish both sides of every match with running totals, league position and score ranks."""
+    """Publish both sides of every match with running totals, league position and score ranks.
+
+    Results go by the scores alone, so an unplayed 0-0 is a draw. A missing score makes the result
+    'Unknown' and leaves that week's totals null. Positions are never shared; score ranks average
+    their ties.
+    """
     return STANDINGS.publish(Edition.of_folder(spark, data_dir), output_folder(spark, out_dir))
 
 
 def player_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Publish who held each player each gameweek, with slot, score and the price then known."""
+    """Publish who held each player each gameweek, with slot, score and the price then known.
+
+    Only members' picks of catalogue players appear. ``status`` tells starters from the bench, and
+    ``minutes_played`` whether the player was on the pitch. A week with two price records gives the
+    pick two rows.
+    """
     return PLAYER_SCORES.publish(Edition.of_folder(spark, data_dir), output_folder(spark, out_dir))
 
 
 def transfer_values(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Publish each transfer request with what both players went on to earn in that league."""
+    """Publish each transfer request with what both players went on to earn in that league.
+
+    Denied requests are valued too. Only weeks in which someone in the league held the player count.
+    Ids are given before incomplete and lapsed requests are left out, so they have gaps.
+    """
     return TRANSFERS.publish(Edition.of_folder(spark, data_dir), output_folder(spark, out_dir))
 
 
 def draft_picks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Publish each league's draft board: draft slots against season points, by playing position."""
+    """Publish each league's draft board: draft slots against season points, by playing position.
+
+    Every catalogue player is on every league's board, drafted or not. A positive gap between two
+    ranks means that the player did better than their slot promised.
+    """
     return DRAFT_BOARD.publish(Edition.of_folder(spark, data_dir), output_folder(spark, out_dir))
 
 
 def bootstrap_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Publish each season's document of players and clubs, and list its items as read back."""
+    """Publish each season's document of players and clubs, and list its items as read back.
+
+    Players are in catalogue order with their ids as text; clubs are in id order. ``field_names``
+    shows each item's keys as written.
+    """
     path = f"{output_folder(spark, out_dir)}/{BOOTSTRAP_NAME}"
     players, clubs = read_tables(spark, data_dir, PLAYERS, CLUBS)
     write_bootstrap(players, clubs, path, seasons=players)

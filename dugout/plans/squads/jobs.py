@@ -18,67 +18,119 @@ from dugout.sources.tables import (
 
 
 def team_week_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each team's weekly points from starters and bench, and from each playing position."""
+    """Each team's weekly points from starters and bench, and from each playing position.
+
+    The positions split the starters' points only. ``other_points`` takes those of players whose
+    position is not known, so that the parts add up.
+    """
     return points.weekly_points(*read_tables(spark, data_dir, PICKS, SCORE_LINES, PLAYERS))
 
 
 def bench_regret(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The points each manager left on the bench, given the formations they chose."""
+    """The points each manager left on the bench, given the formations they chose.
+
+    The best line-up starts as many players of each playing position as the real one did, but the
+    highest scorers. ``perfect_weeks`` counts the weeks in which nothing was lost.
+    """
     return points.regret(*read_tables(spark, data_dir, PICKS, SCORE_LINES, PLAYERS))
 
 
 def team_top_scorers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three players who scored most for each team as its starters."""
+    """The three players who scored most for each team as its starters.
+
+    Ties go to the lower player id. ``team_points`` covers all the team's starters, so a player's
+    share can be read off.
+    """
     return points.top_scorers(*read_tables(spark, data_dir, PICKS, SCORE_LINES, PLAYERS))
 
 
 def points_by_acquisition(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each team's points from drafted players, waiver claims, free agents and all others."""
+    """Each team's points from drafted players, waiver claims, free agents and all others.
+
+    A start is credited to the latest accepted transfer that had brought the player in by that week,
+    failing that to the draft, and failing that to 'other'.
+    """
     tables = read_tables(spark, data_dir, PICKS, CHOICES, REQUESTS, SCORE_LINES)
     return points.by_acquisition(*tables)
 
 
 def match_score_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each reported match score equals what the team's starting eleven scored."""
+    """Whether each reported match score equals what the team's starting eleven scored.
+
+    One row per managed side of a finished match. The verdict is 'equal', 'differs', or 'no_lineup'
+    if the team's picks for that week are missing.
+    """
     tables = read_tables(spark, data_dir, MATCHES, ENTRIES, PICKS, SCORE_LINES)
     return points.reconcile_scores(*tables)
 
 
 def ownership_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Who held which player from when to when, and what the stay earned."""
+    """Who held which player from when to when, and what the stay earned.
+
+    A spell ends at a line-up without the player, but not at a missing line-up. ``points`` counts
+    starts only, and ``is_open`` marks spells that reach the team's latest line-up.
+    """
     return ownership.spells(*read_tables(spark, data_dir, PICKS, SCORE_LINES))
 
 
 def squad_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Week-to-week arrivals and departures, flagging those that no accepted transfer explains."""
+    """Week-to-week arrivals and departures, flagging those that no accepted transfer explains.
+
+    Each line-up is compared with the team's previous one. A change is ``explained`` if an accepted
+    request for that player took effect between the two.
+    """
     return ownership.changes(*read_tables(spark, data_dir, PICKS, REQUESTS))
 
 
 def abandoned_teams(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long each team has gone untouched, flagging those whose manager seems to have left."""
+    """How long each team has gone untouched, flagging those whose manager seems to have left.
+
+    Changing who starts or sits counts as activity, and so does any transfer request. Six gameweeks
+    without either make a team ``abandoned``.
+    """
     return ownership.idleness(*read_tables(spark, data_dir, PICKS, REQUESTS))
 
 
 def player_ownership_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How widely each player is owned and started across all leagues, week by week."""
+    """How widely each player is owned and started across all leagues, week by week.
+
+    ``owned_share`` is by leagues, so an open league counts once; ``start_share`` is by owners.
+    ``owners_change`` is null if the week before has no line-ups at all.
+    """
     return ownership.rates(PICKS.read(spark, data_dir))
 
 
 def best_free_agents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three best unowned players per playing position in every league and gameweek."""
+    """The three best unowned players per playing position in every league and gameweek.
+
+    Players compete on that week's points and need at least one score line in it. A player on
+    anyone's bench is not free.
+    """
     return ownership.free_agents(*read_tables(spark, data_dir, PICKS, SCORE_LINES, PLAYERS))
 
 
 def squad_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each squad would cost each gameweek, and how that ranks in its league."""
+    """What each squad would cost each gameweek, and how that ranks in its league.
+
+    Each player, on the bench too, costs their latest price up to that week. ``unpriced`` counts
+    those who have none yet. Equal values share a rank.
+    """
     return makeup.squad_costs(*read_tables(spark, data_dir, PICKS, PRICE_HISTORY))
 
 
 def club_reliance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The real club each manager leans on most, and how concentrated their starters are."""
+    """The real club each manager leans on most, and how concentrated their starters are.
+
+    ``concentration`` is the sum of the clubs' squared shares of a team's starts: 1 if all come from
+    one club.
+    """
     return makeup.club_shares(*read_tables(spark, data_dir, PICKS, PLAYERS, CLUBS))
 
 
 def approx_distinct_owners(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roughly how many different managers and leagues held each player in a season."""
+    """Roughly how many different managers and leagues held each player in a season.
+
+    The counts come from sketches and are typically within about 1%. The first and last gameweek are
+    exact.
+    """
     return ownership.distinct_owners(PICKS.read(spark, data_dir))

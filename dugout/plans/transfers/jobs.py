@@ -13,45 +13,79 @@ def valued_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def manager_transfer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each league's managers by the net points of their transfers, with the best and the worst."""
+    """Each league's managers by the net points of their transfers, with the best and the worst.
+
+    Accepted transfers count, at their published values. ``best_id`` and ``worst_id`` are ids in the
+    published transfers, and equal totals share a rank.
+    """
     return values.manager_summary(valued_transfers(spark, data_dir), REQUESTS.read(spark, data_dir))
 
 
 def transfer_values_complete(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every request valued by its players' own scores: none is dropped, no week counts twice."""
+    """Every request valued by its players' own scores: none is dropped, no week counts twice.
+
+    Points run from the request's gameweek to the end of the season, whoever held the players. They
+    are null for a request without a gameweek.
+    """
     return values.rest_of_season(*read_tables(spark, data_dir, REQUESTS, SCORE_LINES, PLAYERS))
 
 
 def transfer_points_while_held(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each accepted transfer judged only over the weeks in which the manager kept the signing."""
+    """Each accepted transfer judged only over the weeks in which the manager kept the signing.
+
+    Both players' points run from the transfer's gameweek up to, but not including, ``released_gw``.
+    That is null for a signing who was never let go.
+    """
     return values.while_held(*read_tables(spark, data_dir, REQUESTS, SCORE_LINES))
 
 
 def contested_waivers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Players claimed by several managers in one week: who won, and what the player scored next."""
+    """Players claimed by several managers in one week: who won, and what the player scored next.
+
+    ``winner`` is null if every claim failed. ``next_points`` covers the claim's gameweek and the
+    three after it.
+    """
     return market.waiver_battles(*read_tables(spark, data_dir, REQUESTS, SCORE_LINES))
 
 
 def transfer_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten most signed and ten most dropped players of each gameweek, across all leagues."""
+    """The ten most signed and ten most dropped players of each gameweek, across all leagues.
+
+    Accepted requests count. The two charts are called 'added' and 'dropped', and each row shows
+    both counts.
+    """
     return market.weekly_charts(*read_tables(spark, data_dir, REQUESTS, PLAYERS))
 
 
 def transfer_outcome_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Request volume and acceptance by season, kind and playing position, with all subtotals."""
+    """Request volume and acceptance by season, kind and playing position, with all subtotals.
+
+    ``depth`` is the number of labels in force; the others read 'all'. The position is that of the
+    incoming player, and ``managers`` is an exact count at every depth.
+    """
     return market.outcome_rollup(*read_tables(spark, data_dir, REQUESTS, PLAYERS))
 
 
 def frequent_swaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The player-for-player swaps that make up at least one in 2,000 of a season's requests."""
+    """The player-for-player swaps that make up at least one in 2,000 of a season's requests.
+
+    Requests of every kind and result count, and the counts are exact.
+    """
     return market.common_swaps(REQUESTS.read(spark, data_dir))
 
 
 def player_swap_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Players ranked by being signed in place of players who are themselves sought after."""
+    """Players ranked by being signed in place of players who are themselves sought after.
+
+    ``score`` is the PageRank over a season's accepted swaps, so a season's scores add up to 1.
+    """
     return market.swap_rank(REQUESTS.read(spark, data_dir))
 
 
 def transfer_chains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each signing traced back, swap by swap, to the player who first held that squad place."""
+    """Each signing traced back, swap by swap, to the player who first held that squad place.
+
+    One row per accepted transfer. ``depth`` is its place in the chain, from 1, and ``is_last``
+    means that the signing was not swapped on.
+    """
     return chains.trace(REQUESTS.read(spark, data_dir))

@@ -26,7 +26,11 @@ from dugout.streaming.runner import follow
 def stream_current_documents(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Keep the current response of every league document as fetches arrive."""
+    """Keep the current response of every league document as fetches arrive.
+
+    A failed or older fetch never displaces a newer usable one. Unusable fetches go to a quarantine
+    table with their reason.
+    """
     work_dir = f"{output_folder(spark, out_dir)}/current_documents"
     fetches = as_fetches(follow(spark, LEAGUE_PAYLOADS, data_dir, work_dir), LEAGUE_PAYLOADS.name)
     size = F.octet_length("body").cast("long").alias("body_bytes")
@@ -35,7 +39,11 @@ def stream_current_documents(
 
 
 def stream_live_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep players' gameweek points current through provisional, settled and corrected scores."""
+    """Keep players' gameweek points current through provisional, settled and corrected scores.
+
+    A newer scoring document replaces its whole week. ``fetch_id`` names the one that a row comes
+    from.
+    """
     work_dir = f"{output_folder(spark, out_dir)}/live_scores"
     fetches = as_fetches(follow(spark, SEASON_PAYLOADS, data_dir, work_dir), SEASON_PAYLOADS.name)
     return downloads.live_scores(fetches, work_dir).selectExpr(
@@ -46,7 +54,11 @@ def stream_live_scores(spark: SparkSession, data_dir: str, out_dir: str | None =
 def stream_fetch_health(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Watch the download hour by hour for expired logins, throttling and outages."""
+    """Watch the download hour by hour for expired logins, throttling and outages.
+
+    One row per feed and UTC hour, with its fetches counted by HTTP status. ``leagues_locked_out``
+    counts the leagues that met an expired login.
+    """
     work_dir = f"{output_folder(spark, out_dir)}/fetch_health"
     return downloads.hourly_health(follow(spark, LEAGUE_PAYLOADS, data_dir, work_dir), work_dir)
 
@@ -54,7 +66,10 @@ def stream_fetch_health(
 def stream_league_table(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Keep every league's table current as match results arrive."""
+    """Keep every league's table current as match results arrive.
+
+    Settled matches count. Teams are ordered by league points, points scored and id.
+    """
     work_dir = f"{output_folder(spark, out_dir)}/league_table"
     return standings.league_tables(follow(spark, MATCHES, data_dir, work_dir), work_dir)
 
@@ -62,7 +77,11 @@ def stream_league_table(
 def stream_manager_points(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Keep each manager's season points current as line-ups arrive."""
+    """Keep each manager's season points current as line-ups arrive.
+
+    Picks are scored against the stored score lines, which are taken to be final. A line-up may
+    arrive in pieces.
+    """
     work_dir = f"{output_folder(spark, out_dir)}/manager_points"
     picks = follow(spark, PICKS, data_dir, work_dir)
     return standings.manager_points(picks, SCORE_LINES.read(spark, data_dir), work_dir)
@@ -71,7 +90,10 @@ def stream_manager_points(
 def stream_player_demand(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Track how often each player is requested across all leagues, in sliding one-day windows."""
+    """Track how often each player is requested across all leagues, in sliding one-day windows.
+
+    A window starts every six hours from midnight UTC, so a request counts in four of them.
+    """
     work_dir = f"{output_folder(spark, out_dir)}/player_demand"
     return market.player_demand(follow(spark, REQUESTS, data_dir, work_dir), work_dir)
 
@@ -79,7 +101,11 @@ def stream_player_demand(
 def stream_transfer_sessions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Group each manager's requests into sittings, which end after half an hour of quiet."""
+    """Group each manager's requests into sittings, which end after half an hour of quiet.
+
+    Requests are placed by when they were made, so one that arrives late can join two sittings into
+    one.
+    """
     work_dir = f"{output_folder(spark, out_dir)}/transfer_sessions"
     return market.sittings(follow(spark, REQUESTS, data_dir, work_dir), work_dir)
 
@@ -87,7 +113,10 @@ def stream_transfer_sessions(
 def stream_signing_starts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Match transfers with line-ups, to see if new signings start in their first three weeks."""
+    """Match transfers with line-ups, to see if new signings start in their first three weeks.
+
+    One row per accepted transfer and such start. It does not matter which of the two arrives first.
+    """
     work_dir = f"{output_folder(spark, out_dir)}/signing_starts"
     requests, picks = (follow(spark, table, data_dir, work_dir) for table in (REQUESTS, PICKS))
     return market.signing_starts(requests, picks, work_dir)

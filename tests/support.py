@@ -74,6 +74,12 @@ def limited(spark, group_rows):
     return session
 
 
+def physical_plan(rows):
+    """How Spark would compute a DataFrame, in full."""
+    explain = rows.sparkSession._jvm.PythonSQLUtils.explainString
+    return explain(rows._jdf.queryExecution(), "formatted")
+
+
 def dicts(rows):
     """A DataFrame's rows."""
     return rows.toArrow().to_pylist()

@@ -15,7 +15,7 @@ from tests.odd_tables import ODD_NAMES
 from tests.support import frame, league_files, limited, store, tuples
 
 SCHEMA = "season int, league_id bigint, n int, name string"
-NAMES = [*ODD_NAMES, None, '"', '""', "long " * 5000]
+NAMES = [*ODD_NAMES, None, '"', '""', '"\0"', "long " * 5000]
 
 
 def named(session, league_id, names):

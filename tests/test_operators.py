@@ -12,7 +12,7 @@ from dugout.operators.isotonic import fit_non_increasing
 from dugout.operators.lookups import lookup
 from dugout.operators.ranking import RowNumber, TiedRank, running_max, with_ranks
 from dugout.operators.skew import GroupSizes, cut_into_ranges
-from tests.support import dicts, grouped, limited, tuples
+from tests.support import dicts, grouped, limited, physical_plan, tuples
 
 
 @pytest.fixture(scope="module", params=[10_000, 20], ids=["ordinary", "oversized"])
@@ -73,10 +73,9 @@ def test_salted_join_spreads_a_hot_key_and_keeps_every_row_once(spark):
     assert tasks.where("name = 'open'").count() > 2
 
 
-def test_lookup_is_broadcast_only_within_the_limit(spark, capsys):
+def test_lookup_is_broadcast_only_within_the_limit(spark):
     for session, strategy in ((spark, "BroadcastHashJoin"), (limited(spark, 5), "SortMergeJoin")):
-        session.range(10).join(lookup(session.range(100)), "id").explain()
-        assert strategy in capsys.readouterr().out
+        assert strategy in physical_plan(session.range(10).join(lookup(session.range(100)), "id"))
 
 
 def test_fixed_points_solve_the_linear_system(session):

@@ -16,7 +16,8 @@ OBJECTS = ["{}", ' \n{"a": {"b": [1, null]}}\n', '{"a": 1, "a": 2}', '{"seal": {
 NOT_OBJECTS = [
     *(None, "", "  ", "null", "7", '"text"', "[]", "[{}]", "<html>"),
     *("{", '{"a": "cut', '{"a": [1, 2}', '{"a": 1,}', '{"a": 1 "b": 2}', '{"a": tru}'),
-    *("{} x", "{}{}", "{},{}", "{}]", '{},{"seal":"0"}]', '{"a": ['),
+    *("{} x", "{}{}", "{},{}", "{}]", '{},{"__end_of_document__":"0"}]', '{"a": ['),
+    *('{"seal": {]"c": []}}', '{"a": {\f"c": []}}'),
     *("{'a': 1}", "{a: 1}", '{"a": NaN}', '{"a": 01}', '{"a": "\t"}', '{"a": "\\x"}', "{/**/}"),
 ]
 
