@@ -10,6 +10,8 @@ from dugout.rules import LEAGUE, LINEUP, MANAGER
 from dugout.sources.tables import REQUESTS
 from dugout.streaming.runner import keep_current
 
+_REQUESTS_PER_STATE_ROW = 4096
+
 
 def player_demand(
     requests: DataFrame, work_dir: str, length: str = "24 hours", every: str = "6 hours"
@@ -37,28 +39,34 @@ def sittings(
     a sitting, so sittings are runs of slots. A late request updates one slot, whichever sittings it
     joins, and the number of slots is bounded by the calendar however busy a manager is.
     """
-    slots = (
-        REQUESTS.distinct(requests.where("entry IS NOT NULL"), "entry", "added", "result")
-        .groupBy(*MANAGER, F.window("added", f"{gap.total_seconds()} seconds"))
+    # A slot's requests are kept as sets, which absorb repeats. Blocks of places bound their size.
+    block = F.expr(f"src_pos div {_REQUESTS_PER_STATE_ROW}").alias("block")
+    place = F.col("src_pos")
+    blocks = (
+        requests.where("entry IS NOT NULL")
+        .groupBy(*MANAGER, F.window("added", f"{gap.total_seconds()} seconds"), block)
         .agg(
             F.min("added").alias("first_added"),
             F.max("added").alias("last_added"),
-            F.count("*").alias("requests"),
-            F.count_if(is_accepted()).alias("accepted"),
+            F.size(F.collect_set(place)).alias("requests"),
+            F.size(F.collect_set(F.when(is_accepted(), place))).alias("accepted"),
         )
     )
+    merged = [
+        F.min("first_added").alias("first_added"),
+        F.max("last_added").alias("last_added"),
+        F.sum("requests").alias("requests"),
+        F.sum("accepted").alias("accepted"),
+    ]
     in_order = Window.partitionBy(MANAGER).orderBy("first_added")
     return (
-        keep_current(slots, [*MANAGER, "window"], work_dir)
+        keep_current(blocks, [*MANAGER, "window", "block"], work_dir)
+        .groupBy(*MANAGER, "window")
+        .agg(*merged)
         .withColumn("after_pause", F.col("first_added") > F.lag("last_added").over(in_order) + gap)
         .withColumn("sitting", F.count_if("after_pause").over(in_order))
         .groupBy(*MANAGER, "sitting")
-        .agg(
-            F.min("first_added").alias("first_added"),
-            F.max("last_added").alias("last_added"),
-            F.sum("requests").alias("requests"),
-            F.sum("accepted").alias("accepted"),
-        )
+        .agg(*merged)
         .drop("sitting")
     )
 

@@ -65,3 +65,10 @@ def test_a_late_request_joins_two_sittings(spark, tmp_path):
 
     assert after((0, 1, at(0)), (1, 1, at(60))) == [(at(0), 1), (at(60), 1)]
     assert after((2, 1, at(30)), (3, 1, at(90.001))) == [(at(0), 3), (at(90.001), 1)]
+
+
+def test_requests_far_apart_in_the_list_still_share_a_sitting(spark, tmp_path):
+    requests = [(0, 1, at(1)), (10**6, 1, at(2)), (1, 1, at(29)), (10**7, 1, at(58))]
+    deliver(tmp_path, REQUESTS, records("src_pos entry added", *requests, *requests))
+    sittings = jobs.stream_transfer_sessions(spark, str(tmp_path))
+    assert tuples(sittings, "first_added last_added requests") == [(at(1), at(58), 4)]
