@@ -8,7 +8,7 @@ DEFAULT_BROADCAST_LIMIT = 1_000_000
 
 
 def lookup(rows: DataFrame, no_larger_than: DataFrame | None = None) -> DataFrame:
-    """Mark the small side of an inner join: broadcast within the limit, sort-merged beyond it.
+    """Mark the small side of a join: broadcast within the limit, sort-merged beyond it.
 
     Spark's own estimates ignore what ``explode`` multiplies, so left alone it may take unfolded
     line-ups for the smaller side. ``no_larger_than`` names a stored table whose row count bounds

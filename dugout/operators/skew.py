@@ -11,6 +11,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dugout.operators.lookups import lookup
 from dugout.storage import materialize
 
 GROUP_LIMIT_SETTING = "spark.dugout.maxGroupRows"
@@ -71,7 +72,7 @@ class GroupSizes:
         size = F.sum(self._weight) if self._weight else F.count("*")
         parts = F.ceil(size / self.limit).alias("_parts")
         groups = self._counted.groupBy(self.keys).agg(parts).where("_parts > 1")
-        return None if groups.isEmpty() else materialize(groups)
+        return None if groups.isEmpty() else lookup(materialize(groups))
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
         """The rows of the ordinary groups, and those of the oversized ones if there are any."""

@@ -35,7 +35,12 @@ from dugout.storage import materialize
 
 @dataclass(frozen=True)
 class Options:
-    """Choices that change the published numbers. Existing dashboards expect the defaults."""
+    """Choices that change the published numbers. Existing dashboards expect the defaults.
+
+    ``one_price_per_week`` keeps only a week's last price record, so that no week counts twice.
+    ``link_prices_by_name`` finds a player's prices by name instead of by id.
+    ``keep_lapsed_transfers`` also publishes requests whose player was held only before them.
+    """
 
     gameweeks: int = GAMEWEEKS
     starters: int = STARTERS

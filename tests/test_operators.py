@@ -1,5 +1,6 @@
 """The general operators against brute force, on both their ordinary and their oversized paths."""
 
+from collections import Counter
 from random import Random
 
 import numpy as np
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from dugout.operators.fixed_point import best_momentum, solve_by_group
 from dugout.operators.isotonic import fit_non_increasing
-from dugout.operators.lookups import lookup
+from dugout.operators.lookups import BROADCAST_LIMIT_SETTING, lookup
 from dugout.operators.ranking import RowNumber, TiedRank, running_max, with_ranks
 from dugout.operators.skew import GroupSizes, cut_into_ranges
 from tests.support import dicts, grouped, limited, physical_plan, tuples
@@ -73,6 +74,17 @@ def test_salted_join_spreads_a_hot_key_and_keeps_every_row_once(spark):
     assert tasks.where("name = 'open'").count() > 2
 
 
+def test_splitting_off_oversized_groups_does_not_shuffle_them_by_their_key(spark):
+    session = limited(spark, group_rows=20)
+    session.conf.unset(BROADCAST_LIMIT_SETTING)
+    rows = lopsided(session)
+    small, large = GroupSizes(rows, ["league"]).split(rows)
+    counts = Counter(tuples(rows, "league"))
+    assert Counter(tuples(small, "league")) == {key: n for key, n in counts.items() if n <= 20}
+    assert Counter(tuples(large, "league")) == {key: n for key, n in counts.items() if n > 20}
+    assert "hashpartitioning" not in physical_plan(small.union(large))
+
+
 def test_lookup_is_broadcast_only_within_the_limit(spark):
     for session, strategy in ((spark, "BroadcastHashJoin"), (limited(spark, 5), "SortMergeJoin")):
         assert strategy in physical_plan(session.range(10).join(lookup(session.range(100)), "id"))
