@@ -89,13 +89,17 @@ class GroupSizes:
         small, large = self.split(materialize(rows))
         return ordinary(small).unionByName(oversized(large))
 
-    def join(self, rows: DataFrame, summary: DataFrame, how: str = "inner") -> DataFrame:
+    def join(
+        self, rows: DataFrame, summary: DataFrame, how: str = "inner", also_on: Sequence[str] = ()
+    ) -> DataFrame:
         """Join ``rows`` to a summary of their groups, salting the oversized ones.
 
-        ``how`` may be any join that keeps no unmatched summary rows.
+        ``how`` may be any join that keeps no unmatched summary rows. ``also_on`` names further
+        columns that must be equal.
         """
+        keys = [*self.keys, *also_on]
         if self.oversized is None:
-            return rows.join(summary, self.keys, how)
+            return rows.join(summary, keys, how)
         parts = F.coalesce("_parts", F.lit(1))
         salted = rows.join(self.oversized, self.keys, "left").withColumn(
             "_salt", F.pmod(F.xxhash64(*rows.columns), parts)
@@ -103,4 +107,4 @@ class GroupSizes:
         copies = summary.join(self.oversized, self.keys, "left").withColumn(
             "_salt", F.explode(F.sequence(F.lit(0), parts - 1))
         )
-        return salted.join(copies, [*self.keys, "_salt"], how).drop("_parts", "_salt")
+        return salted.join(copies, [*keys, "_salt"], how).drop("_parts", "_salt")

@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from contextlib import closing
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,3 +68,16 @@ def copy_file(spark: SparkSession, source: str, target: str) -> None:
     files, settings = spark._jvm.org.apache.hadoop.fs.FileUtil, spark._jsc.hadoopConfiguration()
     delete_source = False
     files.copy(*_locate(spark, source), *_locate(spark, target), delete_source, settings)
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file."""
+    file_system, located = _locate(spark, path)
+    with closing(file_system.create(located)) as stream:
+        stream.write(content)
+
+
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """``path`` made absolute and given its file system's scheme."""
+    file_system, located = _locate(spark, path)
+    return file_system.makeQualified(located).toString()
