@@ -11,7 +11,6 @@ from datetime import UTC, datetime
 from itertools import chain
 from urllib.parse import quote
 
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,8 +18,10 @@ from pyspark.sql import functions as F
 from dugout.llm.batches import map_to_rows, slices, tuples
 from dugout.llm.columns import or_empty
 from dugout.llm.warc_format import Archive, DamagedArchive, Record, encode_record
+from dugout.operators.lookups import lookup
 from dugout.operators.skew import GroupSizes, spread
 from dugout.storage import matching_paths, materialize, qualified_path
+from dugout.task_files import create_file, open_file
 
 MIN_REVISIT_BYTES = 100
 RECORD_SCHEMA = """path string, offset long, record_type string, record_id string, page_id long,
@@ -61,8 +62,8 @@ def write_archives(
     def write(batches):
         members = (_member(*row, date) for row in tuples(slices(batches, "payload")))
         if first := next(members, None):
-            name = f"part-{TaskContext.get().partitionId():05d}.warc.gz"
-            yield f"{folder}/{name}", _write_file(folder, name, chain([first], members))
+            path = f"{folder}/part-{TaskContext.get().partitionId():05d}.warc.gz"
+            yield path, _write_file(path, chain([first], members))
 
     rows = pages.select(
         F.col("page_id").cast("long"), "url", or_empty("html").cast("binary").alias("payload")
@@ -85,8 +86,7 @@ def read_archives(
 
     def read(batches):
         for path, size, start in tuples(batches):
-            file_system, located = _locate(path)
-            with file_system.open_input_file(located) as file:
+            with open_file(path) as file:
                 try:
                     for record in Archive(file, size).records(start, start + step, skip_damage):
                         yield path, *_columns(record)
@@ -120,11 +120,7 @@ def _revisits(rows: DataFrame, min_bytes: int) -> DataFrame:
     digests = materialize(large.select("page_id", "digest").distinct())
     originals = digests.groupBy("digest").agg(F.min("page_id").alias("original"))
     matched = GroupSizes(digests, ["digest"]).join(digests, originals)
-    return materialize(matched.where("page_id != original"))
-
-
-def _locate(path: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", path), safe=":/@"))
+    return lookup(materialize(matched.where("page_id != original")))
 
 
 def _record_id(page_id: int | None, digest: str) -> str:
@@ -154,15 +150,12 @@ def _member(
     return encode_record(fields, _HTTP_HEADER % len(payload) + (b"" if is_revisit else payload))
 
 
-def _write_file(folder: str, name: str, members: Iterable[bytes]) -> int:
-    file_system, located = _locate(folder)
-    file_system.create_dir(located)
-    unfinished, count = f"{located}/.{uuid.uuid4().hex}.unfinished", 0
-    with file_system.open_output_stream(unfinished, buffer_size=1 << 20) as file:
+def _write_file(path: str, members: Iterable[bytes]) -> int:
+    count = 0
+    with create_file(path) as file:
         for member in members:
             file.write(member)
             count += 1
-    file_system.move(unfinished, f"{located}/{name}")
     return count
 
 
