@@ -1,9 +1,10 @@
 """Finding the documents that hold benchmark items, even in pieces and in another order.
 
-A *seed* is a run of as many tokens as the shortest tile. Documents and items are joined on their
-seeds; a pair whose shared seeds could cover enough of the item is then tiled. A bit filter of
-bounded size keeps nearly all the corpus's seeds out of that join, and the benchmark may be of any
-size.
+A *seed* is a run of as many tokens as the shortest tile, and a tile consists of seeds that both
+sides have. So the corpus is read once and reduced to *excerpts*: the tokens under those seeds that
+pass a bit filter of the benchmark's, whose size is bounded. Excerpts and items are then joined on
+their seeds, and a pair whose shared seeds could cover enough of the item is tiled. No text is
+shuffled, and the benchmark may be of any size.
 """
 
 from dataclasses import dataclass
@@ -11,10 +12,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dugout.llm.batches import map_to_columns, map_to_rows, slices
+from dugout.llm.batches import map_to_columns, map_to_rows, slices, tuples
 from dugout.llm.tiling import greedy_tiles
 from dugout.llm.words import Ragged, hash_shingles, hash_words
 from dugout.operators.lookups import lookup
@@ -54,17 +56,23 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap
     are ignored. ``text_hash`` tells apart rows with the same or no id. Repeated rows count once,
     and null or empty texts match nothing.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
-    items = benchmark.select(F.col("item_id").cast("long"), "text").distinct()
-    texts = texts.withColumn("doc", _row_hash("doc_id"))
-    items = materialize(items.withColumn("item", _row_hash("item_id")))
+    width = overlap.min_tile
+    items = materialize(_excerpts(benchmark, "item_id", "item", width).distinct())
+    item_seeds, presumed = _telling_seeds(_seeds(items, "item", "tokens"), overlap)
+    seed_filter = docs.sparkSession.sparkContext.broadcast(_build_filter(_seeds(items)))
+    excerpts = materialize(_excerpts(docs, "doc_id", "doc", width, seed_filter))
 
-    candidates = materialize(_candidates(texts, items, overlap))
-    wording = items.select("item", "item_id", F.col("text").alias("item_text"))
-    suspects = texts.join(candidates, "doc")
-    pairs = GroupSizes(candidates, ["item"]).join(suspects, wording)
-    tiled = _tile_pairs(spread(pairs, "doc", "item"), overlap.min_tile)
-    return tiled.where(F.col("coverage") >= overlap.min_coverage).distinct()
+    doc_seeds = materialize(_seeds(excerpts, "doc").select("doc", "seed").distinct())
+    shared = GroupSizes(doc_seeds, ["seed"]).join(doc_seeds, lookup(item_seeds))
+    pairs = shared.groupBy("doc", "item", "tokens").agg(F.collect_set("place").alias("shared"))
+    reach = _touched(F.concat("shared", F.coalesce("presumed", F.array())), width)
+    promising = pairs.join(presumed, "item", "left").where(reach >= overlap.min_coverage)
+    candidates = materialize(promising.select("doc", "item"))
+
+    suspects = excerpts.drop("tokens", "seeds").distinct().join(candidates, "doc")
+    wording = items.selectExpr("item", "item_id", "hashes AS item_hashes")
+    tiled = _tile_pairs(GroupSizes(candidates, ["item"]).join(suspects, wording), width)
+    return tiled.where(F.col("coverage") >= overlap.min_coverage)
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
@@ -77,6 +85,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Over
     leaks = find_leaks(docs, benchmark, overlap).groupBy(F.col("doc_id").alias("leaking"))
     leaks = leaks.agg(F.count("*").alias("n_items"), best.alias("best"))
     ids = docs.select(F.col("doc_id").cast("long")).distinct()
+    leaks = leaks.hint("shuffle_hash")
     return ids.join(leaks, F.col("doc_id").eqNullSafe(F.col("leaking")), "left").select(
         "doc_id",
         F.col("best").isNotNull().alias("contaminated"),
@@ -93,7 +102,7 @@ def drop_contaminated(
     """The rows of ``docs`` that hold no item, unchanged, repeated ones included."""
     leaking = materialize(find_leaks(docs, benchmark, overlap).select("text_hash").distinct())
     rows = docs.select(_row_hash("doc_id").alias("text_hash"), F.struct("*").alias("row"))
-    return rows.join(leaking, "text_hash", "left_anti").select("row.*")
+    return rows.join(lookup(leaking), "text_hash", "left_anti").select("row.*")
 
 
 def tokenize(texts: pa.Array) -> Ragged:
@@ -106,21 +115,48 @@ def _row_hash(id_column: str) -> Column:
     return F.xxhash64(F.col(id_column).cast("long"), "text")
 
 
-def _seeds(texts: DataFrame, key: str, width: int, seed_filter=None) -> DataFrame:
-    """The seeds of each text that pass the broadcast filter, with their places."""
+def _excerpts(
+    texts: DataFrame, id_column: str, key: str, width: int, seed_filter: Broadcast | None = None
+) -> DataFrame:
+    """Per text with ``seeds`` that pass the filter: those, and the tokens under them.
+
+    ``key`` names the row, ``tokens`` counts all its tokens, and ``places`` and ``hashes`` list the
+    kept.
+    """
 
-    def find(batches):
+    def reduce_texts(batches):
         for batch in slices(batches):
             tokens = tokenize(batch["text"])
             seeds = hash_shingles(tokens, width)
-            passing = _pass(seeds.values, seed_filter.value) if seed_filter else slice(None)
-            at = np.arange(len(seeds.values))[passing]
+            at = _passing(seeds.values, seed_filter and seed_filter.value)
             rows = np.searchsorted(seeds.bounds, at, "right") - 1
-            places, hashes = at - seeds.bounds[rows], seeds.values[at].view(np.int64)
-            yield batch[key].take(rows), tokens.sizes[rows], places, hashes
+            whole = tokens.sizes[rows] >= width
+            at, rows = at[whole], rows[whole]
+            starts = at - seeds.bounds[rows] + tokens.bounds[rows]
+            kept = np.unique(starts[:, None] + np.arange(width))
+            owners, found = np.searchsorted(tokens.bounds, kept, "right") - 1, np.unique(rows)
+            yield (
+                *batch.select([id_column, key]).take(found).columns,
+                tokens.sizes[found],
+                _lists(seeds.values[at], rows, found),
+                _lists(kept - tokens.bounds[owners], owners, found),
+                _lists(tokens.values[kept], owners, found),
+            )
+
+    schema = f"""{id_column} long, {key} long, tokens long, seeds array<long>, places array<long>,
+        hashes array<long>"""
+    keyed = texts.select(id_column, _row_hash(id_column).alias(key), "text")
+    return map_to_columns(keyed, reduce_texts, schema)
+
+
+def _lists(values: np.ndarray, owners: np.ndarray, found: np.ndarray) -> pa.Array:
+    bounds = np.append(np.searchsorted(owners, found), len(values))
+    return pa.LargeListArray.from_arrays(bounds, values.view(np.int64))
 
-    schema = f"{key} long, tokens long, place long, seed long"
-    return map_to_columns(texts.select(key, "text"), find, schema).where(F.col("tokens") >= width)
+
+def _seeds(excerpts: DataFrame, *keep: str) -> DataFrame:
+    """One row per ``seed``. Where no filter was applied, ``place`` is that of its first token."""
+    return excerpts.select(*keep, F.posexplode("seeds").alias("place", "seed"))
 
 
 def _build_filter(seeds: DataFrame) -> np.ndarray:
@@ -133,48 +169,50 @@ def _build_filter(seeds: DataFrame) -> np.ndarray:
     return bitmap
 
 
-def _pass(seeds: np.ndarray, bitmap: np.ndarray) -> np.ndarray:
+def _passing(seeds: np.ndarray, bitmap: np.ndarray | None) -> np.ndarray:
+    if bitmap is None:
+        return np.arange(len(seeds))
     words = bitmap[(seeds >> 6).view(np.int64) & (len(bitmap) - 1)]
-    return (words >> (seeds & 63)) & 1 == 1
+    return np.flatnonzero((words >> (seeds & 63)) & 1)
+
 
+def _touched(places: Column, width: int) -> Column:
+    """The share of an item's ``tokens`` that lie under its seeds at these places."""
+    runs = F.transform(places, lambda place: F.sequence(place, place + width - 1))
+    return F.size(F.array_distinct(F.flatten(runs))) / F.col("tokens")
 
-def _candidates(texts: DataFrame, items: DataFrame, overlap: Overlap) -> DataFrame:
-    """The pairs whose shared seeds touch enough of the item's tokens. Tiles cover no others."""
 
-    def touched(places: Column) -> Column:
-        runs = F.transform(places, lambda place: F.sequence(place, place + overlap.min_tile - 1))
-        return F.size(F.array_distinct(F.flatten(runs))) / F.col("tokens")
+def _telling_seeds(seeds: DataFrame, overlap: Overlap) -> tuple[DataFrame, DataFrame]:
+    """The items' seeds to join on, and per item the places of those ``presumed`` to be shared.
 
-    item_seeds = materialize(_seeds(items, "item", overlap.min_tile))
-    holders = item_seeds.groupBy("seed").agg(F.count_distinct("item").alias("holders"))
+    An item's common seeds are presumed if they alone do not cover enough of it. That loses no pair,
+    and spares the join every document with the same wording.
+    """
+    holders = seeds.groupBy("seed").agg(F.count_distinct("item").alias("holders"))
     common = holders.where(F.col("holders") > _COMMON_SEED_ITEMS).select("seed")
-    # An item's common seeds are taken as shared, unjoined, if they alone do not cover enough of it.
-    presumed = GroupSizes(item_seeds, ["seed"]).join(item_seeds, common).groupBy("item", "tokens")
-    presumed = presumed.agg(F.collect_set("place").alias("presumed"))
-    presumed = presumed.where(touched(F.col("presumed")) < overlap.min_coverage).drop("tokens")
-    presumed = materialize(presumed)
+    presumed = materialize(
+        GroupSizes(seeds, ["seed"])
+        .join(seeds, common)
+        .groupBy("item", "tokens")
+        .agg(F.collect_set("place").alias("presumed"))
+        .where(_touched(F.col("presumed"), overlap.min_tile) < overlap.min_coverage)
+        .drop("tokens")
+    )
     spared = presumed.select("item", F.explode("presumed").alias("place"))
-    telling = materialize(item_seeds.join(spared, ["item", "place"], "left_anti"))
-
-    seed_filter = texts.sparkSession.sparkContext.broadcast(_build_filter(telling))
-    doc_seeds = _seeds(texts, "doc", overlap.min_tile, seed_filter).select("doc", "seed")
-    doc_seeds = materialize(doc_seeds.distinct())
-    shared = GroupSizes(doc_seeds, ["seed"]).join(doc_seeds, lookup(telling))
-    pairs = shared.groupBy("doc", "item", "tokens").agg(F.collect_set("place").alias("places"))
-    places = F.concat("places", F.coalesce("presumed", F.array()))
-    promising = pairs.join(presumed, "item", "left").where(touched(places) >= overlap.min_coverage)
-    return promising.select("doc", "item")
+    return materialize(seeds.join(spared, ["item", "place"], "left_anti")), presumed
 
 
 def _tile_pairs(pairs: DataFrame, min_tile: int) -> DataFrame:
     def tile(batches):
-        for batch in slices(batches):
-            names = zip(*(batch[name].to_pylist() for name in ("doc_id", "doc", "item_id")))
-            items, docs = tokenize(batch["item_text"]), tokenize(batch["text"])
-            for name, item, doc in zip(names, items, docs):
-                tiles = sorted(greedy_tiles(item, doc, min_tile))
-                yield *name, sum(tile.length for tile in tiles) / len(item), tiles
+        for *names, places, hashes, item in tuples(batches):
+            # A token that matches nothing stands wherever the excerpt skips some.
+            gaps = np.flatnonzero(np.diff(places) > 1) + 1
+            places, excerpt = np.insert(places, gaps, -1), np.insert(hashes, gaps, 0)
+            tiles = greedy_tiles(np.array(item).view(np.uint64), excerpt.view(np.uint64), min_tile)
+            placed = sorted((here, places[there].item(), length) for here, there, length in tiles)
+            yield *names, sum(tile.length for tile in tiles) / len(item), placed
 
     schema = """doc_id long, text_hash long, item_id long, coverage double,
         tiles array<struct<item_start: long, doc_start: long, length: long>>"""
-    return map_to_rows(pairs, tile, schema)
+    columns = "doc_id", "doc", "item_id", "places", "hashes", "item_hashes"
+    return map_to_rows(spread(pairs, "doc", "item").select(*columns), tile, schema)
