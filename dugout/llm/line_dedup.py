@@ -53,13 +53,14 @@ def strip_lines(
     ``n_lines`` before and ``n_dropped``. A null or empty text is one empty line and stays as it is.
     So does the text of a row without an id. A text that loses every line becomes empty.
     """
+    # Both joins' smaller sides grow with the corpus, so they are shuffled at every size.
     common = materialize(index.entries().where(F.col("n_docs") >= min_docs))
     sizes = GroupSizes(common, ["line_hash"], "n_docs")
-    repeats = sizes.join(lines, common.drop("n_docs")).where("doc_id != owner")
+    repeats = sizes.join(lines, common.drop("n_docs").hint("shuffle_hash")).where("doc_id != owner")
     drops = repeats.groupBy("doc_id", "text_hash").agg(F.collect_set("position").alias("dropped"))
 
     rows = docs.select(*_row_key(), F.struct("*").alias("doc"))
-    rows = rows.join(materialize(drops), ["doc_id", "text_hash"], "left")
+    rows = rows.join(materialize(drops).hint("shuffle_hash"), ["doc_id", "text_hash"], "left")
     rows = rows.select("doc", "dropped", _lines("doc.text").alias("lines"))
     positions = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
     shortened = F.array_join(F.transform(positions, lambda at: F.col("lines")[at]), "\n")
