@@ -46,6 +46,8 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?"""
 # Class names like has-sidebar or tag-cookies describe the page, not the element.
 _MODIFIER = re.compile(r"(?<!\S)(?:has|with|no|is|tag|category|layout)[-_]\S*")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+_FORM = re.compile(r"<form\b", re.IGNORECASE)
+_HEADLINE_OR_FORM_END = re.compile(r"<(?:(h1)|/form)\b", re.IGNORECASE)
 _LETTERS = re.compile("[a-z]+")
 
 
@@ -73,6 +75,7 @@ class Block:
 def text_blocks(markup: str) -> list[Block]:
     """The page's non-empty blocks in order, without comments, scripts, styles and controls."""
     page, at, unclosed = _Page(), 0, set()
+    page_form = _page_form(markup)
     while found := _MARKUP.search(markup, at):
         if found.start() > at:
             page.add_text(markup[at : found.start()])
@@ -82,7 +85,7 @@ def text_blocks(markup: str) -> list[Block]:
         if tag in BLOCK_TAGS and closing:
             page.close(tag)
         elif tag in BLOCK_TAGS:
-            page.open(tag, attributes)
+            page.open(tag, attributes, wraps_page=found.start() == page_form)
         elif tag == "a":
             page.set_link(not closing and "href" in attributes.lower())
         elif tag == "br":
@@ -101,6 +104,13 @@ def text_blocks(markup: str) -> list[Block]:
     return page.blocks
 
 
+def _page_form(markup: str) -> int | None:
+    """Where the first form starts, if it holds a headline: some sites wrap whole pages in one."""
+    form = _FORM.search(markup)
+    inside = form and _HEADLINE_OR_FORM_END.search(markup, form.end())
+    return form.start() if inside and inside[1] else None
+
+
 class _Page:
     """The open elements and the unfinished block, while a page is read."""
 
@@ -129,14 +139,14 @@ class _Page:
                 self.blocks.append(Block(text, self._link_chars, self._element))
             self._pieces, self._link_chars = [], 0
 
-    def open(self, tag: str, attributes: str) -> None:
+    def open(self, tag: str, attributes: str, wraps_page: bool) -> None:
         self.end_block()
         while self._element.tag == "p" or self._element.tag in _ENDED_BY.get(tag, ()):
             self._leave()
         parent = self._element
         name, is_furniture = _describe(tag, attributes)
         # An article's own header holds its headline, and nothing around <main> makes it furniture.
-        if tag == "header" and parent.in_article:
+        if (tag == "header" and parent.in_article) or wraps_page:
             is_furniture = False
         in_furniture = is_furniture or (parent.in_furniture and tag != "main")
         path = self._paths.setdefault((parent.path, name, in_furniture), len(self._paths) + 1)
