@@ -65,7 +65,7 @@ class ByteCnn:
         owners = np.repeat(np.arange(len(counts)), counts)
         numbers = np.arange(len(owners)) - (np.cumsum(counts) - counts)[owners]
         starts = bounds[owners] + np.minimum(numbers * CHUNK_STRIDE, slack[owners])
-        limits, symbols = bounds[owners + 1], _symbols(data, bounds)
+        limits, symbols = bounds[owners + 1], symbols_of(data, bounds)
         votes = np.empty(len(owners))
         for first in range(0, len(owners), _CHUNKS_AT_ONCE):
             some = slice(first, first + _CHUNKS_AT_ONCE)
@@ -145,7 +145,7 @@ def fit(texts: Sequence[bytes], labels: Sequence[int], training: Training = Trai
 
     sizes = np.array([len(text) for text in texts])
     limits, slack = np.cumsum(sizes), np.maximum(sizes - CHUNK_BYTES, 0)
-    symbols = _symbols(np.frombuffer(b"".join(texts), np.uint8), np.append(0, limits))
+    symbols = symbols_of(np.frombuffer(b"".join(texts), np.uint8), np.append(0, limits))
     optimizer = _Adam(list(vars(network).values()), training.weight_decay)
     for step in range(training.steps):
         drawn = np.concatenate([random.choice(s, training.texts_per_step // 2) for s in by_label])
@@ -156,7 +156,7 @@ def fit(texts: Sequence[bytes], labels: Sequence[int], training: Training = Trai
     return network
 
 
-def _symbols(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+def symbols_of(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """A row of the embedding table for each byte, and one for padding after the last.
 
     A byte echoes if the run that it starts also starts within reach before it, in the same text.
