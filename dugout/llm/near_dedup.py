@@ -52,7 +52,7 @@ def near_duplicates(
     originals, copy_links = _fold_copies(sketches.where("doc_id IS NOT NULL AND n_shingles > 0"))
 
     members = _deal(_neighbourhoods(originals, similarity), ["anchor"], block_documents)
-    links = _links_in_tiles(_block_tiles(members).join(texts, "doc_id"), similarity)
+    links = _links_in_tiles(_with_text(_block_tiles(members), texts), similarity)
     roots = connected_components(copy_links.unionByName(links))
 
     crowds = members.where("blocks > 1")
@@ -77,8 +77,9 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     dropped = materialize(near_duplicates(docs, similarity).where("NOT kept").select("doc_id"))
     named = docs.where("doc_id IS NOT NULL").select("doc_id", F.struct("*").alias("row"))
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("row.text")))
-    kept = named.join(dropped, "doc_id", "left_anti").withColumn("place", place).where("place = 1")
-    return kept.select("row.*").union(docs.where("doc_id IS NULL"))
+    kept = named.join(dropped.hint("shuffle_hash"), "doc_id", "left_anti")
+    once = kept.withColumn("place", place).where("place = 1")
+    return once.select("row.*").union(docs.where("doc_id IS NULL"))
 
 
 def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -96,7 +97,7 @@ def _fold_copies(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The sketches of the first document with each set, and links to these from the others."""
     matched = _with_first(sketches.select("set_digest", "doc_id"), "set_digest")
     copies = materialize(matched.where("doc_id != first"))
-    originals = sketches.join(copies, ["doc_id", "set_digest"], "left_anti")
+    originals = sketches.join(copies.hint("shuffle_hash"), ["doc_id", "set_digest"], "left_anti")
     return originals, copies.selectExpr("doc_id AS node", "first AS root")
 
 
@@ -139,6 +140,11 @@ def _block_tiles(members: DataFrame) -> DataFrame:
     return seated.select(tile, "doc_id", F.col("doc_id").alias("component"))
 
 
+def _with_text(rows: DataFrame, texts: DataFrame) -> DataFrame:
+    """Candidates grow with the corpus, so they are never broadcast. Hashing spares the sort."""
+    return texts.join(rows.hint("shuffle_hash"), "doc_id")
+
+
 def _with_component(rows: DataFrame, roots: DataFrame) -> DataFrame:
     found = rows.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     return found.withColumn("component", F.coalesce("root", "doc_id")).drop("root")
@@ -191,7 +197,7 @@ def _stray_tiles(
 
     Blocks of the crowd's largest component get negative numbers, and never meet one another.
     """
-    members = materialize(materialize(_unsettled(crowds, roots)).join(texts, "doc_id"))
+    members = materialize(_with_text(_unsettled(crowds, roots), texts))
     seats = members.groupBy("anchor", "doc_id", "component").agg(
         F.sum("places").alias("places"), F.count("*").alias("texts")
     )
