@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dugout.operators.skew import GroupSizes
+from dugout.operators.skew import shuffle_width
 from dugout.storage import materialize
 
 
@@ -32,8 +32,11 @@ def _lowest_roots(links: DataFrame) -> DataFrame:
 
 
 def _skip_to_grandparents(links: DataFrame) -> DataFrame:
+    """Point each node at its root's lowest root. One root may have most nodes, hence the salt."""
+    salted = links.withColumn("salt", F.pmod("node", shuffle_width(links.sparkSession)))
     above = _lowest_roots(links).withColumnRenamed("node", "root")
-    joined = GroupSizes(links, ["root"]).join(links, above, "left")
+    wanted = salted.select("root", "salt").distinct().join(above, "root")
+    joined = salted.join(wanted, ["root", "salt"], "left")
     return joined.select("node", F.coalesce("lowest", "root").alias("root"))
 
 
