@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -16,5 +17,6 @@ def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     Returns their results in order. A failure is raised once every action has ended.
     """
     with ThreadPoolExecutor(max_workers=len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        inheriting = (inheritable_thread_target(spark)(action) for action in actions)
+        running = [pool.submit(copy_context().run, action) for action in inheriting]
     return [action.result() for action in running]

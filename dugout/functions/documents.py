@@ -1,5 +1,7 @@
 """Expressions over JSON text."""
 
+import json
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,3 +27,19 @@ def is_json_object(text: str) -> Column:
 def to_json_record(*columns: str | Column) -> Column:
     """The columns as the text of one JSON object, with nulls written out."""
     return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
+
+
+def json_value(value: Column | str) -> Column:
+    """A value as JSON text; null becomes the text ``null``."""
+    listed = F.to_json(F.array(value))
+    return F.substring(listed, 2, F.length(listed) - 2)
+
+
+def json_member(name: str) -> Column:
+    """A column as a member of a JSON object, under its own name."""
+    return F.concat(F.lit(f"{json.dumps(name)}:"), json_value(name))
+
+
+def json_object(members: Column) -> Column:
+    """An array of members as the text of one JSON object. A null member is left out."""
+    return F.concat(F.lit("{"), F.array_join(members, ","), F.lit("}"))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from dugout.functions.game import overall_pick
 from dugout.operators.columns import cast_columns, ids_as_text
+from dugout.operators.folding import Folded
 from dugout.operators.lookups import lookup
 from dugout.operators.ranking import Rank, RowNumber, TiedRank, with_ranks
 from dugout.operators.skew import GroupSizes, spread
@@ -84,16 +85,17 @@ def ranked_board(
 
 def published_board(
     choices: DataFrame, players: DataFrame, picks_per_round: int = PICKS_PER_ROUND
-) -> DataFrame:
-    """The published rows, with every column of ``players``, followed by ``BOARD_ORDER``."""
-    player_columns = players.drop("season", "src_pos").columns
+) -> Folded:
+    """The published rows, with every column of ``players``, followed by those that order them."""
+    published = [*LEAGUE, *CHOICE_COLUMNS, *players.drop("season", "src_pos").columns, *MEASURES]
     details = players.withColumn("player", F.col("id"))
-    details = details.drop("src_pos", "element_type", "total_points")
-    ranked = materialize(ranked_board(choices, players, picks_per_round))
-    board = ranked.join(lookup(details), ["season", "player"])
-    return ids_as_text(board, "element", "id").select(
-        *LEAGUE, *CHOICE_COLUMNS, *player_columns, *MEASURES, *BOARD_ORDER
-    )
+    details = lookup(details.drop("src_pos", "element_type", "total_points"))
+
+    def unfold(ranked: DataFrame) -> DataFrame:
+        board = ids_as_text(ranked.join(details, ["season", "player"]), "element", "id")
+        return board.select(*published, *ranked.drop(*published).columns)
+
+    return Folded(materialize(ranked_board(choices, players, picks_per_round)), unfold)
 
 
 def grades(choices: DataFrame, players: DataFrame) -> DataFrame:

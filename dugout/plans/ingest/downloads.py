@@ -10,16 +10,17 @@ from dugout.operators.series import spine
 from dugout.rules import ENTRY, GAMEWEEKS, LEAGUE
 from dugout.sinks.bootstrap import PLAYER_FIELDS
 from dugout.sources import feeds
-from dugout.sources.fetches import DOCUMENT, VERSION, as_fetches, current, defect, unusable, usable
+from dugout.sources.fetches import DOCUMENT, VERSION, as_fetches, current, defect, sift, usable
 from dugout.storage import write_table
 
 
 def sort_fetches(fetches: DataFrame, out_dir: str) -> DataFrame:
     """Write the current and the unusable fetches apart, and return a verdict on every fetch."""
+    documents, unusable = sift(fetches)
     kept, set_aside = run_together(
         fetches.sparkSession,
-        lambda: write_table(current(fetches), f"{out_dir}/current", "feed", "season"),
-        lambda: write_table(unusable(fetches), f"{out_dir}/quarantine/fetches"),
+        lambda: write_table(documents, f"{out_dir}/current", "feed", "season"),
+        lambda: write_table(unusable, f"{out_dir}/quarantine/fetches"),
     )
     fetch = ["source", "fetch_id"]
     verdicts = set_aside.select(*fetch, "verdict").union(kept.select(*fetch, F.lit("current")))

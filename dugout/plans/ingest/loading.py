@@ -10,7 +10,7 @@ from dugout.concurrency import run_together
 from dugout.operators.columns import require_rows
 from dugout.sources import feeds, tables
 from dugout.sources.feeds import Feed
-from dugout.sources.fetches import current, unusable
+from dugout.sources.fetches import sift
 from dugout.sources.tables import Table
 from dugout.storage import materialize, write_table
 
@@ -36,16 +36,16 @@ class Loader:
 
         If the table may not be empty but would be, ValueError is raised and the old one stays.
         """
-        fetches = self.relevant(fetches)
+        documents, unusable = sift(self.relevant(fetches))
 
         def store() -> DataFrame:
-            rows = self.parse(current(fetches))
+            rows = self.parse(documents)
             if not self.may_be_empty:
                 rows = require_rows(materialize(rows), self.table.name.replace("_", " "))
             return write_table(rows, self.table.path(out_dir))
 
         def set_aside() -> DataFrame:
-            return write_table(unusable(fetches), f"{out_dir}/quarantine/{self.table.name}")
+            return write_table(unusable, f"{out_dir}/quarantine/{self.table.name}")
 
         return run_together(fetches.sparkSession, store, set_aside)[0]
 

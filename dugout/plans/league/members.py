@@ -1,9 +1,12 @@
 """League members and their calendar."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from dugout.functions.game import team_name
 from dugout.operators.columns import cast_columns, ids_as_text
+from dugout.operators.folding import Folded
 from dugout.operators.ranking import RowNumber, with_ranks
 from dugout.operators.series import spine
 from dugout.rules import GAMEWEEKS, LEAGUE, LEAGUE_WEEK
@@ -31,17 +34,26 @@ def team_spine(entries: DataFrame, gameweeks: int = GAMEWEEKS) -> DataFrame:
     return spine(entries, "gw", gameweeks)
 
 
-def member_calendar(entries: DataFrame, gameweeks: int = GAMEWEEKS) -> DataFrame:
-    """The published calendar, on which a dashboard hangs everything else about a team's week."""
-    weeks = team_spine(materialize(alphabetic_order(name_entries(entries))), gameweeks)
-    return ids_as_text(weeks, "entry_id").selectExpr(
-        *LEAGUE_WEEK,
-        "entry_id",
-        "entry_name AS team_name",
-        "id AS team",
-        "player_first_name AS team_player_first_name",
-        "player_last_name AS team_player_last_name",
-        "short_name",
-        "waiver_pick",
-        "alphabetic_order",
-    )
+def member_calendar(
+    entries: DataFrame, gameweeks: int = GAMEWEEKS, keep: Sequence[str] = ()
+) -> Folded:
+    """The published calendar, on which a dashboard hangs everything else about a team's week.
+
+    The columns of ``entries`` that ``keep`` names follow the published ones.
+    """
+
+    def unfold(members: DataFrame) -> DataFrame:
+        return ids_as_text(team_spine(members, gameweeks), "entry_id").selectExpr(
+            *LEAGUE_WEEK,
+            "entry_id",
+            "entry_name AS team_name",
+            "id AS team",
+            "player_first_name AS team_player_first_name",
+            "player_last_name AS team_player_last_name",
+            "short_name",
+            "waiver_pick",
+            "alphabetic_order",
+            *keep,
+        )
+
+    return Folded(materialize(alphabetic_order(name_entries(entries))), unfold, str(gameweeks))

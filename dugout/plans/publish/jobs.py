@@ -3,26 +3,55 @@
 Each writes under ``out_dir``. Without one it is a trial run into scratch space.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dugout.plans.publish.changes import changes_since
 from dugout.plans.publish.refresh import refresh
+from dugout.plans.publish.source_fields import publish_with_extras
 from dugout.plans.publish.tables import (
-    BOOTSTRAP_NAME,
     CALENDAR,
     DRAFT_BOARD,
     PLAYER_SCORES,
     STANDINGS,
     TRANSFERS,
     Edition,
+    Publication,
 )
 from dugout.rules import LEAGUE
 from dugout.sinks.bootstrap import read_bootstrap, write_bootstrap
-from dugout.sinks.league_files import read_csv, read_json
-from dugout.sources.fetches import read_all_fetches
+from dugout.sinks.league_files import number_records, scan_csv, scan_json_objects
+from dugout.sinks.site import Site
+from dugout.sources import feeds
+from dugout.sources.fetches import current, read_all_fetches
 from dugout.sources.landing import land
-from dugout.sources.tables import CLUBS, PLAYERS, read_tables
-from dugout.storage import output_folder, scratch_folder
+from dugout.sources.tables import CLUBS, PLAYERS
+from dugout.storage import materialize, output_folder, scratch_folder
+
+
+def _publish(
+    table: Publication,
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None,
+    only: str | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    site = Site(spark, output_folder(spark, out_dir))
+    return table.publish(Edition.of_folder(spark, data_dir), site, only)
+
+
+def _publish_bootstrap(players: DataFrame, clubs: DataFrame, out_dir: str | None) -> DataFrame:
+    site = Site(players.sparkSession, output_folder(players.sparkSession, out_dir))
+    files = write_bootstrap(players, clubs, site.new_version(), seasons=players)
+    site.commit(files)
+    return read_bootstrap(files)
+
+
+def _documents(spark: SparkSession, data_dir: str, *wanted: feeds.Feed) -> DataFrame:
+    names = [feed.name for feed in wanted]
+    return materialize(current(read_all_fetches(spark, data_dir).where(F.col("feed").isin(names))))
 
 
 def league_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -43,7 +72,7 @@ def gw_and_team(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     Weeks that were never played are included, so that a chart has an unbroken axis. A member
     without a name is called 'Average'.
     """
-    return CALENDAR.publish(Edition.of_folder(spark, data_dir), output_folder(spark, out_dir))
+    return _publish(CALENDAR, spark, data_dir, out_dir)[0]
 
 
 def match_standings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -53,7 +82,7 @@ def match_standings(spark: SparkSession, data_dir: str, out_dir: str | None = No
     'Unknown' and leaves that week's totals null. Positions are never shared; score ranks average
     their ties.
     """
-    return STANDINGS.publish(Edition.of_folder(spark, data_dir), output_folder(spark, out_dir))
+    return _publish(STANDINGS, spark, data_dir, out_dir)[0]
 
 
 def player_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -63,7 +92,7 @@ def player_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None
     ``minutes_played`` whether the player was on the pitch. A week with two price records gives the
     pick two rows.
     """
-    return PLAYER_SCORES.publish(Edition.of_folder(spark, data_dir), output_folder(spark, out_dir))
+    return _publish(PLAYER_SCORES, spark, data_dir, out_dir)[0]
 
 
 def transfer_values(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -72,7 +101,7 @@ def transfer_values(spark: SparkSession, data_dir: str, out_dir: str | None = No
     Denied requests are valued too. Only weeks in which someone in the league held the player count.
     Ids are given before incomplete and lapsed requests are left out, so they have gaps.
     """
-    return TRANSFERS.publish(Edition.of_folder(spark, data_dir), output_folder(spark, out_dir))
+    return _publish(TRANSFERS, spark, data_dir, out_dir)[0]
 
 
 def draft_picks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -81,44 +110,73 @@ def draft_picks(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     Every catalogue player is on every league's board, drafted or not. A positive gap between two
     ranks means that the player did better than their slot promised.
     """
-    return DRAFT_BOARD.publish(Edition.of_folder(spark, data_dir), output_folder(spark, out_dir))
+    return _publish(DRAFT_BOARD, spark, data_dir, out_dir)[0]
 
 
 def bootstrap_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish each season's document of players and clubs, and list its items as read back.
 
     Players are in catalogue order with their ids as text; clubs are in id order. ``field_names``
-    shows each item's keys as written.
+    shows each item's keys as written, which leave out a field that the table has no column for.
+    """
+    players, clubs = PLAYERS.read_present(spark, data_dir), CLUBS.read(spark, data_dir)
+    return _publish_bootstrap(players, clubs, out_dir).drop("null_fields")
+
+
+def bootstrap_from_catalogue(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Publish each season's document straight from its catalogue, with the fields that were sent.
+
+    A player field that no player of the season's current catalogue has, not even as null, is left
+    out. The items are listed as read back, with the number of ``null_fields`` in each.
+    """
+    catalogues = _documents(spark, data_dir, feeds.CATALOGUE)
+    players = feeds.players(catalogues).join(feeds.sent_player_fields(catalogues), "season", "left")
+    return _publish_bootstrap(players, feeds.clubs(catalogues), out_dir)
+
+
+def publish_source_fields(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Publish calendar and draft board from the responses, passing on fields that no schema names.
+
+    A name that both a choice and a player have is written twice, with ``_x`` and ``_y``. One row
+    per record read back from the JSON files, with its non-null ``extras`` as name=value.
     """
-    path = f"{output_folder(spark, out_dir)}/{BOOTSTRAP_NAME}"
-    players, clubs = read_tables(spark, data_dir, PLAYERS, CLUBS)
-    write_bootstrap(players, clubs, path, seasons=players)
-    return read_bootstrap(spark, path)
+    documents = _documents(spark, data_dir, feeds.DETAILS, feeds.CHOICES, feeds.CATALOGUE)
+    return publish_with_extras(documents, Site(spark, output_folder(spark, out_dir)))
+
+
+def refresh_changes(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, moment: datetime | None = None
+) -> DataFrame:
+    """Count and store the records that each league's five tables have gained and lost.
+
+    The comparison is with what the responses from before ``moment`` would publish, by default the
+    New Year (UTC) in the middle of each season.
+    """
+    new_year = F.expr("make_timestamp(season + 1, 1, 1, 0, 0, 0, 'UTC')")
+    fetches = read_all_fetches(spark, data_dir)
+    return changes_since(fetches, moment or new_year, output_folder(spark, out_dir))
 
 
 def csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the calendar as CSV only, and read it back to show that order and text survive."""
-    path = f"{output_folder(spark, out_dir)}/{CALENDAR.csv_name}"
-    rows = Edition.of_folder(spark, data_dir).calendar()
-    CALENDAR.files(rows).write_csv(path)
-    return read_csv(spark, path, rows.schema).select(
-        *LEAGUE, "record_no", "gw", "team", "entry_id", "team_name", "waiver_pick"
-    )
+    rows, files = _publish(CALENDAR, spark, data_dir, out_dir, only=CALENDAR.csv_name)
+    shown = rows.select("gw", "team", "entry_id", "team_name", "waiver_pick").schema
+    return number_records(scan_csv(files, shown)).select(*LEAGUE, "record_no", *shown.names)
 
 
 def json_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the standings as JSON only, and read them back to show that order and nulls survive."""
-    path = f"{output_folder(spark, out_dir)}/{STANDINGS.json_name}"
-    rows = Edition.of_folder(spark, data_dir).standings()
-    STANDINGS.files(rows).write_json(path)
-    return read_json(spark, path, rows.schema).select(
-        *LEAGUE,
-        "record_no",
-        F.size("field_names").alias("field_count"),
-        "gw",
-        "team",
-        "team_entry_id",
-        "team_name",
-        "team_points",
-        "gw_team_points_rank",
+    rows, files = _publish(STANDINGS, spark, data_dir, out_dir, only=STANDINGS.json_name)
+    shown = ["gw", "team", "team_entry_id", "team_name", "team_points", "gw_team_points_rank"]
+    records = scan_json_objects(files).withColumns(
+        {
+            "field_count": F.size(F.json_object_keys("text")),
+            "record": F.from_json("text", rows.select(shown).schema),
+        }
     )
+    numbered = number_records(records.drop("text"))
+    return numbered.select(*LEAGUE, "record_no", "field_count", "record.*")

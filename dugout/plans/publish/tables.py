@@ -8,7 +8,7 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dugout.concurrency import run_together
+from dugout.operators.folding import Folded
 from dugout.plans.draft.board import BOARD_ORDER, published_board
 from dugout.plans.league.members import member_calendar
 from dugout.plans.league.standings import STANDINGS_ORDER, standings
@@ -17,7 +17,10 @@ from dugout.plans.players.catalogue import crosswalk
 from dugout.plans.squads.scores import SCORE_ORDER, owned_scores, priced_weeks
 from dugout.plans.transfers.values import league_earnings, published_transfers
 from dugout.rules import GAMEWEEKS, LEAGUE, PICKS_PER_ROUND, STARTERS
-from dugout.sinks.league_files import LeagueFiles
+from dugout.sinks.bootstrap import BOOTSTRAP_NAME
+from dugout.sinks.formats import FileFormat, csv_format, json_format
+from dugout.sinks.league_files import write_league_files
+from dugout.sinks.site import Site
 from dugout.sources.tables import (
     CHOICES,
     CLASSIC_PLAYERS,
@@ -54,7 +57,7 @@ class Options:
 class Edition:
     """The rows of the published tables, for one set of flat tables and options.
 
-    Each table is read once per format, so whatever takes a large shuffle comes back stored.
+    Each table comes back stored in its most compact form.
     """
 
     load: Callable[[Table], DataFrame]
@@ -87,25 +90,26 @@ class Edition:
         with self._building_weeks:
             return self._weeks
 
-    def calendar(self) -> DataFrame:
+    def calendar(self) -> Folded:
         return member_calendar(self.load(ENTRIES), self.options.gameweeks)
 
-    def standings(self) -> DataFrame:
-        return materialize(standings(*self._tables(MATCHES, ENTRIES)))
+    def standings(self) -> Folded:
+        return Folded(materialize(standings(*self._tables(MATCHES, ENTRIES))))
 
-    def player_scores(self) -> DataFrame:
+    def player_scores(self) -> Folded:
         picks, entries, players = self._tables(PICKS, ENTRIES, PLAYERS)
         return owned_scores(picks, entries, players, self.weeks(), self.options.starters)
 
     def earnings(self) -> DataFrame:
         return league_earnings(*self._tables(PICKS, ENTRIES), self.weeks(), self.options.gameweeks)
 
-    def transfers(self) -> DataFrame:
+    def transfers(self) -> Folded:
         keep_lapsed = self.options.keep_lapsed_transfers
         requests, players = self._tables(REQUESTS, PLAYERS)
-        return materialize(published_transfers(requests, players, self.earnings(), keep_lapsed))
+        transfers = published_transfers(requests, players, self.earnings(), keep_lapsed)
+        return Folded(materialize(transfers))
 
-    def draft_board(self) -> DataFrame:
+    def draft_board(self) -> Folded:
         return published_board(*self._tables(CHOICES, PLAYERS), self.options.picks_per_round)
 
 
@@ -117,7 +121,7 @@ class Publication:
     files. ``points_column`` is summed when the files are checked.
     """
 
-    build: Callable[[Edition], DataFrame]
+    build: Callable[[Edition], Folded]
     source: Table
     csv_name: str
     json_name: str
@@ -126,26 +130,31 @@ class Publication:
     hidden: Sequence[str] = ()
     titles: Mapping[str, str] = field(default_factory=dict)
 
-    def titled(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumnsRenamed(dict(self.titles))
+    @property
+    def name(self) -> str:
+        return self.json_name.removesuffix(".json")
 
-    def files(self, rows: DataFrame, leagues: DataFrame | None = None) -> LeagueFiles:
-        """Lay out the result of ``build`` as per-league files."""
-        titled = self.titled(rows)
-        return LeagueFiles(titled, self.order, titled.drop(*LEAGUE, *self.hidden).columns, leagues)
+    def formats(self, table: Folded, only: str | None = None) -> list[FileFormat]:
+        """Both formats of the result of ``build``, or ``only`` the one with that file name."""
+        fields = table.rows.drop(*LEAGUE, *self.hidden).schema
+        spellings = {self.csv_name: csv_format, self.json_name: json_format}
+        names = [only] if only else spellings
+        return [spellings[name](name, fields, self.titles) for name in names]
 
-    def publish(
-        self, edition: Edition, out_dir: str, leagues: DataFrame | None = None
+    def write(
+        self, table: Folded, version: str, leagues: DataFrame, only: str | None = None
     ) -> DataFrame:
-        """Write both formats and return the rows. ``leagues`` overrides ``source``."""
-        rows = self.build(edition)
-        files = self.files(rows, edition.load(self.source) if leagues is None else leagues)
-        run_together(
-            rows.sparkSession,
-            lambda: files.write_csv(f"{out_dir}/{self.csv_name}"),
-            lambda: files.write_json(f"{out_dir}/{self.json_name}"),
-        )
-        return rows.drop(*self.hidden)
+        """Write the result of ``build`` into a site's version, and return the list of files."""
+        return write_league_files(table, self.order, self.formats(table, only), version, leagues)
+
+    def publish(
+        self, edition: Edition, site: Site, only: str | None = None
+    ) -> tuple[DataFrame, DataFrame]:
+        """Write the table and make its files the current ones. Return its rows and those files."""
+        table = self.build(edition)
+        files = self.write(table, site.new_version(), edition.load(self.source), only)
+        site.commit(files)
+        return table.rows.drop(*self.hidden), files
 
 
 CALENDAR = Publication(
@@ -191,7 +200,6 @@ DRAFT_BOARD = Publication(
     hidden=BOARD_ORDER,
 )
 PUBLICATIONS = (CALENDAR, STANDINGS, PLAYER_SCORES, TRANSFERS, DRAFT_BOARD)
-BOOTSTRAP_NAME = "bootstrap.json"
 OUTPUTS = [
     *(name for table in PUBLICATIONS for name in (table.csv_name, table.json_name)),
     BOOTSTRAP_NAME,

@@ -5,13 +5,24 @@ from pyspark.sql import functions as F
 
 from dugout.functions.game import is_starter
 from dugout.operators.columns import ids_as_text
+from dugout.operators.folding import Folded
 from dugout.operators.lookups import lookup
 from dugout.operators.skew import spread
 from dugout.plans.league.members import managed_entries, name_entries
 from dugout.plans.players import prices
 from dugout.plans.players.catalogue import player_dimension
 from dugout.plans.players.scoring import dense_week_stats
-from dugout.rules import ENTRY, GAMEWEEKS, LEAGUE, LINEUP, PLAYER, PLAYER_WEEK, STARTERS
+from dugout.plans.squads.ownership import owned_in_league
+from dugout.rules import (
+    ENTRY,
+    GAMEWEEKS,
+    LEAGUE,
+    LEAGUE_WEEK,
+    LINEUP,
+    PLAYER,
+    PLAYER_WEEK,
+    STARTERS,
+)
 from dugout.storage import materialize
 
 SCORE_COLUMNS = """team_id entry_name player_first_name player_last_name gw number position
@@ -40,23 +51,42 @@ def priced_weeks(
     return materialize(prices.carry_price_forward(prices.attach_price(stats, records)))
 
 
-def attach_manager(picks: DataFrame, entries: DataFrame) -> DataFrame:
-    """Each pick of a league member once, with the team's and the manager's names.
-
-    Members are joined to whole line-ups, which are stored in that compact form and unfolded on use.
-    """
+def managed_lineups(picks: DataFrame, entries: DataFrame) -> DataFrame:
+    """Each line-up of a league member with the set of its ``picks``, and the names, stored."""
     pick = F.struct("element", "position")
     folded = picks.groupBy(LINEUP).agg(F.collect_set(pick).alias("picks"))
     managers = managed_entries(name_entries(entries)).select(
         *ENTRY, "entry_name", "player_first_name", "player_last_name"
     )
-    return materialize(folded.join(managers, ENTRY)).select("*", F.inline("picks")).drop("picks")
+    return materialize(folded.join(managers, ENTRY))
+
+
+def _each_pick(lineups: DataFrame) -> DataFrame:
+    return lineups.select("*", F.inline("picks")).drop("picks")
+
+
+def attach_manager(picks: DataFrame, entries: DataFrame) -> DataFrame:
+    """Each pick of a league member once, with the team's and the manager's names."""
+    return _each_pick(managed_lineups(picks, entries))
 
 
 def attach_owner(weeks: DataFrame, owned: DataFrame, leagues: DataFrame) -> DataFrame:
-    """Every player-week in every league: once per pick of it, or with null owner if it has none."""
-    grid = spread(leagues.select(LEAGUE).distinct(), "league_id").join(lookup(weeks), "season")
-    return grid.join(owned, [*LEAGUE, "element", "gw"], "left")
+    """Every player-week in every league: once per pick of it, or with null owner if it has none.
+
+    ``owned`` holds picks of these leagues only. Most rows have no owner. They are generated in
+    place from what a league held each week, rather than shuffled into an outer join.
+    """
+    by_week = F.map_from_entries(F.collect_list(F.struct("gw", "owned"))).alias("held")
+    held = owned_in_league(owned).groupBy(LEAGUE).agg(by_week)
+    unowned = (
+        spread(leagues.select(LEAGUE).distinct().join(held, LEAGUE, "left"), "league_id")
+        .join(lookup(weeks.select("season", "gw").distinct()), "season")
+        .selectExpr(*LEAGUE_WEEK, "coalesce(held[gw], array()) AS held")
+        .join(lookup(weeks), ["season", "gw"])
+        .where("NOT array_contains(held, element)")
+        .select(*LEAGUE, "element", "gw", *weeks.drop(*PLAYER_WEEK).columns)
+    )
+    return unowned.unionByName(owned_only(weeks, owned), allowMissingColumns=True)
 
 
 def owned_only(weeks: DataFrame, owned: DataFrame) -> DataFrame:
@@ -80,9 +110,14 @@ def owned_scores(
     players: DataFrame,
     weeks: DataFrame,
     starters: int = STARTERS,
-) -> DataFrame:
+) -> Folded:
     """The published rows, followed by the columns that only order them. See ``priced_weeks``."""
-    owned = attach_player(owned_only(weeks, attach_manager(picks, entries)), players)
-    published = ids_as_text(lineup_status(owned, starters), "entry_id", "element")
-    renamed = published.withColumnsRenamed({"entry_id": "team_id", "element": "number"})
-    return renamed.select(*LEAGUE, *SCORE_COLUMNS, "catalogue_pos", "price_pos")
+    described = lookup(attach_player(weeks, players), no_larger_than=weeks)
+
+    def unfold(lineups: DataFrame) -> DataFrame:
+        owned = lineup_status(_each_pick(lineups).join(described, PLAYER_WEEK), starters)
+        published = ids_as_text(owned, "entry_id", "element")
+        renamed = published.withColumnsRenamed({"entry_id": "team_id", "element": "number"})
+        return renamed.select(*LEAGUE, *SCORE_COLUMNS, "catalogue_pos", "price_pos")
+
+    return Folded(managed_lineups(picks, entries), unfold, "size(picks)")

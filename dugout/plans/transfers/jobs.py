@@ -9,7 +9,7 @@ from dugout.sources.tables import PLAYERS, REQUESTS, SCORE_LINES, read_tables
 
 def valued_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request with what both players earned afterwards: the published rows, without files."""
-    return Edition.of_folder(spark, data_dir).transfers()
+    return Edition.of_folder(spark, data_dir).transfers().rows
 
 
 def manager_transfer_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,16 +4,20 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dugout.operators.columns import no_rows
-from dugout.operators.skew import spread
+from dugout.operators.skew import GroupSizes
+from dugout.rules import LEAGUE
 from dugout.storage import matching_paths
 
 COMMIT = "commit"
 _SNAPSHOT = "snapshot"
+_BUCKET = "league_bucket"
+# Leagues with neighbouring ids share a bucket, so a small table has few and a large one 1024.
+_BUCKET_OF_LEAGUE = "int(pmod(league_id DIV 1024, 1024))"
 
 
 @dataclass(frozen=True)
@@ -24,6 +28,9 @@ class KeyedTable:
     as successful. So an update costs as much as its own rows, a stop midway leaves the table as it
     was, and writing a commit again is harmless. Every ``snapshot_every`` commits the whole table is
     saved, which keeps reads short; older folders are then free to be expired.
+
+    With ``by_league`` the files are partitioned by season and a bucket of leagues, so that a few
+    leagues can be read without the rest. Set ``large_keys`` if one key may have very many rows.
     """
 
     spark: SparkSession
@@ -32,6 +39,8 @@ class KeyedTable:
     key: Sequence[str]
     partition_by: Sequence[str] = ()
     snapshot_every: int = 20
+    by_league: bool = False
+    large_keys: bool = False
 
     def commit(self, rows: DataFrame, number: int | None = None) -> int:
         """Store ``rows`` as the given commit, by default the next, and return its number."""
@@ -50,45 +59,57 @@ class KeyedTable:
         """The table as it is now, or as it was ahead of the commit ``before``."""
         return self.read_with_commits(before).drop(COMMIT)
 
-    def read_with_commits(self, before: int | None = None) -> DataFrame:
+    def read_around(self, rows: DataFrame, before: int | None = None) -> DataFrame:
+        """Like ``read``, but only the seasons and buckets that hold the leagues of ``rows``."""
+        wanted = F.collect_set("season"), F.collect_set(F.expr(_BUCKET_OF_LEAGUE))
+        seasons, buckets = rows.select(LEAGUE).agg(*wanted).first()
+        partitions = F.col("season").isin(seasons) & F.col(_BUCKET).isin(buckets)
+        return self.read_with_commits(before, partitions).drop(COMMIT)
+
+    def read_with_commits(
+        self, before: int | None = None, partitions: Column | str = "true"
+    ) -> DataFrame:
         """Like ``read``, with the number of the commit that stored each row."""
         changes, snapshots = self._finished(COMMIT, before), self._finished(_SNAPSHOT, before)
         if not changes and not snapshots:
             return no_rows(self.spark, self.schema).withColumn(COMMIT, F.lit(0))
         kind, start = (_SNAPSHOT, snapshots[-1]) if snapshots else (COMMIT, changes[0])
-        base = self._scan(kind, [start])
+        base = self._scan(kind, [start], partitions)
         later = [number for number in changes if number > start]
         if not later:
             return base
         # Only the later commits' keys are aggregated; the base is merely checked against them.
-        updates = self._scan(COMMIT, later)
+        updates = self._scan(COMMIT, later, partitions)
         key = F.struct(*self.key).alias("_key")
         newest = updates.groupBy(*self.key).agg(F.max(COMMIT).alias("_newest"))
-        return (
-            base.unionByName(updates)
-            .select("*", key)
-            .join(newest.select(key, "_newest"), "_key", "left")
-            .where(f"_newest IS NULL OR _newest = `{COMMIT}`")
-            .drop("_key", "_newest")
-        )
+        rows, newest = base.unionByName(updates).select("*", key), newest.select(key, "_newest")
+        if self.large_keys:
+            rows = GroupSizes(rows, ["_key"]).join(rows, newest, "left")
+        else:
+            rows = rows.join(newest, "_key", "left")
+        return rows.where(f"_newest IS NULL OR _newest = `{COMMIT}`").drop("_key", "_newest")
 
     def _finished(self, kind: str, before: int | None = None) -> list[int]:
         markers = matching_paths(self.spark, f"{self.path}/{kind}=*/_SUCCESS")
         numbers = (int(re.search(r"=(\d+)/_SUCCESS$", marker)[1]) for marker in markers)
         return sorted(number for number in numbers if before is None or number < before)
 
-    def _scan(self, kind: str, numbers: Sequence[int]) -> DataFrame:
+    def _scan(self, kind: str, numbers: Sequence[int], partitions: Column | str) -> DataFrame:
         folders = (f"{self.path}/{kind}={number}" for number in numbers)
-        reader = self.spark.read.schema(StructType(list(self.schema)).add(COMMIT, "integer"))
-        stored = reader.option("basePath", self.path).parquet(*folders)
-        return stored.select(*self.schema.names, COMMIT)
+        schema = StructType(list(self.schema)).add(COMMIT, "integer").add(_BUCKET, "integer")
+        stored = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+        return stored.where(partitions).select(*self.schema.names, COMMIT)
 
     def _write(self, rows: DataFrame, kind: str, number: int) -> None:
-        if self.partition_by:
-            rows = spread(rows, *self.partition_by)
+        partition_by = ["season", _BUCKET] if self.by_league else list(self.partition_by)
+        if self.by_league:
+            rows = rows.withColumn(_BUCKET, F.expr(_BUCKET_OF_LEAGUE))
+        if partition_by:
+            # Unlike a plain shuffle by these columns, this splits a partition that is too large.
+            rows = rows.hint("rebalance", *partition_by)
         (
             rows.write.mode("overwrite")
             .option("partitionOverwriteMode", "static")
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .parquet(f"{self.path}/{kind}={number}", partitionBy=list(self.partition_by))
+            .parquet(f"{self.path}/{kind}={number}", partitionBy=partition_by)
         )

@@ -3,7 +3,7 @@
 Every function takes fetches of any feeds, keeps those of its own and parses just the list it needs
 with a declared schema. A list that is absent, null or empty gives no rows, unknown fields are
 ignored, and ``src_pos`` is an item's place in its list, from 0. Further columns of the fetch that
-are named in ``keep`` are passed on.
+are named in ``keep`` are passed on, and ``fields`` replaces the declared schema of the items.
 """
 
 from dataclasses import dataclass
@@ -66,63 +66,119 @@ def body_field(name: str, data_type: str) -> Column:
     return F.from_json("body", f"{name} {data_type}")[name]
 
 
-def _items(
-    fetches: DataFrame, feed: Feed, list_name: str, fields: str, keep: tuple[str, ...] = ()
-) -> DataFrame:
-    items = F.posexplode(body_field(list_name, f"array<struct<{fields}>>"))
-    return (
-        feed.addressed(fetches)
-        .select(*feed.address, *keep, items.alias("src_pos", "item"))
-        .select(*feed.address, "src_pos", "item.*", *keep)
-    )
+@dataclass(frozen=True)
+class ItemList:
+    """A top-level list in a feed's documents, with the declared fields of its items."""
+
+    feed: Feed
+    name: str
+    fields: str
+
+    def items(self, fetches: DataFrame, *keep: str, fields: str | None = None) -> DataFrame:
+        """One row per item, with the declared fields or those of the schema ``fields``."""
+        if self.feed.name in fetches.columns and fields is None:
+            listed = F.col(self.feed.name)[self.name]
+        else:
+            listed = body_field(self.name, f"array<struct<{fields or self.fields}>>")
+        rows = self._explode(fetches, listed, "item", *keep)
+        return rows.select(*self.feed.address, "src_pos", "item.*", *keep)
+
+    def texts(self, fetches: DataFrame) -> DataFrame:
+        """One row per item, with its JSON as ``text``."""
+        return self._explode(fetches, body_field(self.name, "array<string>"), "text")
+
+    def _explode(self, fetches: DataFrame, listed: Column, name: str, *keep: str) -> DataFrame:
+        items = F.posexplode(listed).alias("src_pos", name)
+        return self.feed.addressed(fetches).select(*self.feed.address, *keep, items)
+
+
+ENTRY_LIST = ItemList(DETAILS, "league_entries", ENTRY_FIELDS)
+MATCH_LIST = ItemList(DETAILS, "matches", MATCH_FIELDS)
+PICK_LIST = ItemList(LINEUPS, "picks", PICK_FIELDS)
+CHOICE_LIST = ItemList(CHOICES, "choices", CHOICE_FIELDS)
+REQUEST_LIST = ItemList(TRANSACTIONS, "transactions", REQUEST_FIELDS)
+PLAYER_LIST = ItemList(CATALOGUE, "elements", PLAYER_FIELDS)
+CLUB_LIST = ItemList(CATALOGUE, "teams", CLUB_FIELDS)
+CLASSIC_LIST = ItemList(CLASSIC, "elements", CLASSIC_FIELDS)
+PRICE_LIST = ItemList(HISTORY, "history", PRICE_FIELDS)
+_LISTS_BY_FEED = (
+    (ENTRY_LIST, MATCH_LIST),
+    (PICK_LIST,),
+    (CHOICE_LIST,),
+    (REQUEST_LIST,),
+    (PLAYER_LIST, CLUB_LIST),
+    (CLASSIC_LIST,),
+    (PRICE_LIST,),
+)
+
+
+def parse_lists(fetches: DataFrame) -> DataFrame:
+    """Replace each body by all its lists, parsed in one go, in a column named after the feed.
+
+    The readers of lists take the result in place of fetches, and then parse nothing.
+    """
+    parsed = {}
+    for lists in _LISTS_BY_FEED:
+        feed = lists[0].feed.name
+        schema = ", ".join(f"{each.name} array<struct<{each.fields}>>" for each in lists)
+        parsed[feed] = F.when(F.col("feed") == feed, F.from_json("body", schema))
+    return fetches.withColumns(parsed).drop("body")
 
 
-def entries(fetches: DataFrame, *keep: str) -> DataFrame:
+def entries(fetches: DataFrame, *keep: str, fields: str | None = None) -> DataFrame:
     """One row per league member."""
-    return _items(fetches, DETAILS, "league_entries", ENTRY_FIELDS, keep)
+    return ENTRY_LIST.items(fetches, *keep, fields=fields)
 
 
-def matches(fetches: DataFrame, *keep: str) -> DataFrame:
-    """One row per match, played or not. The feed's own verdict on the winner is not read."""
-    return _items(fetches, DETAILS, "matches", MATCH_FIELDS, keep)
+def matches(fetches: DataFrame, *keep: str, fields: str | None = None) -> DataFrame:
+    """One row per match, played or not. The feed's own verdict on the winner is not declared."""
+    return MATCH_LIST.items(fetches, *keep, fields=fields)
 
 
-def picks(fetches: DataFrame, *keep: str) -> DataFrame:
+def picks(fetches: DataFrame, *keep: str, fields: str | None = None) -> DataFrame:
     """One row per team, gameweek and player in its line-up."""
-    return _items(fetches, LINEUPS, "picks", PICK_FIELDS, keep)
+    return PICK_LIST.items(fetches, *keep, fields=fields)
 
 
-def choices(fetches: DataFrame, *keep: str) -> DataFrame:
+def choices(fetches: DataFrame, *keep: str, fields: str | None = None) -> DataFrame:
     """One row per draft pick, in the order made."""
-    return _items(fetches, CHOICES, "choices", CHOICE_FIELDS, keep)
+    return CHOICE_LIST.items(fetches, *keep, fields=fields)
 
 
-def requests(fetches: DataFrame, *keep: str) -> DataFrame:
+def requests(fetches: DataFrame, *keep: str, fields: str | None = None) -> DataFrame:
     """One row per transfer request, in the order settled."""
-    rows = _items(fetches, TRANSACTIONS, "transactions", REQUEST_FIELDS, keep)
+    rows = REQUEST_LIST.items(fetches, *keep, fields=fields)
+    if "added" not in rows.columns:
+        return rows
     return rows.withColumn("added", F.col("added").try_cast("timestamp"))
 
 
-def players(fetches: DataFrame) -> DataFrame:
+def players(fetches: DataFrame, fields: str | None = None) -> DataFrame:
     """One row per player in a season's catalogue."""
-    return _items(fetches, CATALOGUE, "elements", PLAYER_FIELDS)
+    return PLAYER_LIST.items(fetches, fields=fields)
+
+
+def sent_player_fields(fetches: DataFrame) -> DataFrame:
+    """Per season, the keys that at least one player of the catalogue has, as ``sent_fields``."""
+    keys = PLAYER_LIST.texts(fetches).select("season", F.explode(F.json_object_keys("text")))
+    return keys.groupBy("season").agg(F.collect_set("col").alias("sent_fields"))
 
 
 def clubs(fetches: DataFrame) -> DataFrame:
     """One row per club that has an id."""
-    return _items(fetches, CATALOGUE, "teams", CLUB_FIELDS).where("id IS NOT NULL").drop("src_pos")
+    return CLUB_LIST.items(fetches).where("id IS NOT NULL").drop("src_pos")
 
 
 def classic_players(fetches: DataFrame) -> DataFrame:
     """One row per player of the priced game, with the full name."""
-    rows = _items(fetches, CLASSIC, "elements", CLASSIC_FIELDS).drop("src_pos")
+    rows = CLASSIC_LIST.items(fetches).drop("src_pos")
     return rows.withColumn("player_name", full_name())
 
 
 def price_history(fetches: DataFrame) -> DataFrame:
     """One row per price record of a player whom the priced game lists. Needs both their feeds."""
     listed = classic_players(fetches).selectExpr("season", "id AS element_id", "player_name")
-    records = _items(fetches, HISTORY, "history", PRICE_FIELDS).join(listed, list(HISTORY.address))
+    records = PRICE_LIST.items(fetches).join(listed, list(HISTORY.address))
     price = price_in_millions().alias("price")
     return records.select(*HISTORY.address, "src_pos", "player_name", "round", "value", price)
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from dugout.functions.documents import is_json_object
 from dugout.sources.tables import LEAGUE_PAYLOADS, SEASON_PAYLOADS, Table
+from dugout.storage import materialize
 
 HTTP_OK = 200
 
@@ -80,13 +81,26 @@ def unusable(fetches: DataFrame) -> DataFrame:
     return fetches.withColumn("verdict", defect()).where("verdict IS NOT NULL").distinct()
 
 
-def current(fetches: DataFrame) -> DataFrame:
-    """Each document's newest usable fetch. Tasks shuffle only their best one per document."""
-    newest_first = Window.partitionBy(DOCUMENT).orderBy(*map(F.desc, VERSION))
-    ranked = usable(fetches).withColumn("_age", F.row_number().over(newest_first))
+def newest(fetches: DataFrame, *apart: str | Column) -> DataFrame:
+    """Each document's newest fetch. Tasks shuffle only their best one per document."""
+    newest_first = Window.partitionBy(*DOCUMENT, *apart).orderBy(*map(F.desc, VERSION))
+    ranked = fetches.withColumn("_age", F.row_number().over(newest_first))
     return ranked.where("_age = 1").drop("_age")
 
 
+def current(fetches: DataFrame) -> DataFrame:
+    """Each document's newest usable fetch."""
+    return newest(usable(fetches))
+
+
+def sift(fetches: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``current`` and the ``unusable`` fetches, stored, with every body checked only once."""
+    judged = fetches.withColumn("verdict", defect())
+    each_failure = F.when(F.isnotnull("verdict"), F.col("fetch_id"))
+    kept = materialize(newest(judged, "verdict", each_failure), "feed")
+    return kept.where("verdict IS NULL").drop("verdict"), kept.where("verdict IS NOT NULL")
+
+
 def newer_than_stored(fetches: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """The fetches that are newer than the one from which the stored rows of their key came."""
     versions = stored.select(F.struct(*key).alias("_key"), F.struct(*VERSION).alias("_version"))

@@ -20,6 +20,12 @@ class Table:
         """Scan the table, copies included. It may be one file or a folder, partitioned or not."""
         return spark.read.schema(self.schema).parquet(self.path(data_dir))
 
+    def read_present(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """Like ``read``, but a declared column that no file has is left out instead of null."""
+        present = spark.read.option("mergeSchema", True).parquet(self.path(data_dir)).columns
+        rows = self.read(spark, data_dir)
+        return rows.select([name for name in rows.columns if name in present])
+
     def distinct(self, rows: DataFrame, *columns: str) -> DataFrame:
         """The key and the given columns, each row once. Copies collapse before the shuffle."""
         return rows.select(*self.key, *columns).distinct()

@@ -2,13 +2,17 @@
 
 import tempfile
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
 
+_temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
+
 
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system that serves ``path``, and the path as an object of that API."""
@@ -46,7 +50,23 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     This cuts lineage in a way that survives the loss of executors. It also tells Spark the true
     size of the rows, so a join broadcasts them when they fit and shuffles them when they do not.
     """
-    return write_table(rows, f"{scratch_folder(rows.sparkSession, 'stage')}/rows", *partition_by)
+    folder = _temporary_folder.get() or scratch_folder(rows.sparkSession, "stage")
+    return write_table(rows, f"{folder}/{uuid.uuid4().hex}", *partition_by)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Free whatever ``materialize`` writes inside this block as soon as the block ends."""
+    folder = scratch_folder(spark, "temporary")
+    outer = _temporary_folder.set(folder)
+    try:
+        yield
+    finally:
+        _temporary_folder.reset(outer)
+        file_system, located = _locate(spark, folder)
+        recursively = True
+        file_system.delete(located, recursively)
+        file_system.cancelDeleteOnExit(located)
 
 
 def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
@@ -63,11 +83,11 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(located) or []]
 
 
-def copy_file(spark: SparkSession, source: str, target: str) -> None:
-    """Copy one file, from any file system to any other."""
-    files, settings = spark._jvm.org.apache.hadoop.fs.FileUtil, spark._jsc.hadoopConfiguration()
-    delete_source = False
-    files.copy(*_locate(spark, source), *_locate(spark, target), delete_source, settings)
+def size_and_time(spark: SparkSession, path: str) -> tuple[int, int]:
+    """The bytes in a file or under a folder, and when that file or folder was last changed."""
+    file_system, located = _locate(spark, path)
+    size = file_system.getContentSummary(located).getLength()
+    return size, file_system.getFileStatus(located).getModificationTime()
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:

@@ -134,7 +134,15 @@ def assert_same_rows(actual, expected):
         ), f"{got} != {wanted}"
 
 
-def league_files(path, league_id=1, season=2030):
-    """The texts of a league's published files, in order."""
-    files = sorted(Path(path, f"season={season}", f"league_id={league_id}").glob("part-*"))
-    return [file.read_bytes().decode() for file in files]
+def current_paths(site, output, league_id=1, season=2030):
+    """The files that a site's manifest names for a league, in order, found without Spark."""
+    newest = f"""SELECT path FROM '{site}/manifest/commit=*/*.parquet'
+        WHERE (season, output) = ({season}, '{output}') AND league_id IS NOT DISTINCT FROM ?
+        QUALIFY commit = max(commit) OVER () ORDER BY part"""
+    with duckdb.connect() as database:
+        return [Path(site, path) for (path,) in database.execute(newest, [league_id]).fetchall()]
+
+
+def league_files(site, output, league_id=1, season=2030):
+    """The texts of a league's current files, in order."""
+    return [path.read_bytes().decode() for path in current_paths(site, output, league_id, season)]

@@ -7,12 +7,16 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from dugout.plans.publish.jobs import match_standings
-from dugout.sinks.bootstrap import write_bootstrap
-from dugout.sinks.league_files import LeagueFiles, read_csv, read_json
-from dugout.sources.tables import CLUBS, ENTRIES, MATCHES, PLAYERS
+from dugout.operators.folding import Folded
+from dugout.plans.publish import jobs
+from dugout.plans.publish.bundle import bundle_league
+from dugout.plans.publish.tables import OUTPUTS
+from dugout.sinks.formats import csv_format, json_format
+from dugout.sinks.league_files import number_records, scan_csv, scan_json, write_league_files
+from dugout.sinks.site import Site
+from dugout.sources.tables import CLUBS, ENTRIES, LEAGUE_PAYLOADS, MATCHES, PLAYERS, SEASON_PAYLOADS
 from tests.odd_tables import ODD_NAMES
-from tests.support import frame, league_files, limited, store, tuples
+from tests.support import current_paths, fetch, frame, league_files, limited, store, tuples
 
 SCHEMA = "season int, league_id bigint, n int, name string"
 NAMES = [*ODD_NAMES, None, '"', '""', '"\0"', "long " * 5000]
@@ -23,10 +27,19 @@ def named(session, league_id, names):
     return session.createDataFrame(rows[::-1], SCHEMA)
 
 
-def write_both(rows, folder, leagues=None):
-    files = LeagueFiles(rows, ["n"], leagues=leagues)
-    files.write_csv(f"{folder}/csv")
-    files.write_json(f"{folder}/json")
+def write(rows, folder, leagues=None, outputs=("t.csv", "t.json")):
+    site, fields = Site(rows.sparkSession, str(folder)), rows.select("n", "name").schema
+    spelling = {"csv": csv_format, "json": json_format}
+    formats = [spelling[name.split(".")[1]](name, fields, {}) for name in outputs]
+    site.commit(write_league_files(Folded(rows), ["n"], formats, site.new_version(), leagues))
+    return site, fields
+
+
+def read_back(site, fields):
+    return [
+        number_records(scan(site.files().where(F.col("output") == name), fields))
+        for name, scan in (("t.csv", scan_csv), ("t.json", scan_json))
+    ]
 
 
 def parse_csv(text):
@@ -36,67 +49,112 @@ def parse_csv(text):
 @pytest.mark.parametrize("rows_per_file", [1000, 3])
 def test_files_keep_order_and_text_however_a_league_is_split(spark, tmp_path, rows_per_file):
     session = limited(spark, rows_per_file)
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
     rows = named(session, 1, NAMES).union(named(session, 2, ["a", "b", "c"]))
-    write_both(rows, tmp_path)
+    from_csv, from_json = read_back(*write(rows, tmp_path, leagues=rows))
 
-    sheets = [parse_csv(text) for text in league_files(tmp_path / "csv")]
-    arrays = [json.loads(text) for text in league_files(tmp_path / "json")]
+    sheets = [parse_csv(text) for text in league_files(tmp_path, "t.csv")]
+    arrays = [json.loads(text) for text in league_files(tmp_path, "t.json")]
     assert all(sheet[0] == ["n", "name"] for sheet in sheets)
     assert [name for sheet in sheets for _, name in sheet[1:]] == [name or "" for name in NAMES]
     assert sum(arrays, []) == [{"n": n, "name": name} for n, name in enumerate(NAMES)]
-    assert all(len(array) <= rows_per_file for array in arrays)
-    assert len(league_files(tmp_path / "csv", 2)) == len(league_files(tmp_path / "json", 2)) == 1
+    assert all(0 < len(array) <= rows_per_file for array in arrays)
+    assert [path.name for path in current_paths(tmp_path, "t.csv", 2)] == ["t.csv"]
 
-    from_csv = read_csv(session, f"{tmp_path}/csv", rows.schema).where("league_id = 1")
-    from_json = read_json(session, f"{tmp_path}/json", rows.schema).where("league_id = 1")
+    from_csv, from_json = (records.where("league_id = 1") for records in (from_csv, from_json))
     assert tuples(from_csv, "record_no name") == list(enumerate((n or None for n in NAMES), 1))
     assert tuples(from_json, "record_no name") == list(enumerate(NAMES, 1))
 
 
+def test_a_split_league_is_bundled_into_the_files_of_an_unsplit_one(spark, tmp_path):
+    write(named(spark, 1, NAMES), tmp_path / "whole", outputs=OUTPUTS)
+    write(named(limited(spark, 4), 1, NAMES), tmp_path / "split", outputs=OUTPUTS)
+    bundle_league(spark, f"{tmp_path}/split", 2030, 1, f"{tmp_path}/bundle")
+    for name in OUTPUTS:
+        assert len(current_paths(tmp_path / "split", name)) > 1
+        bundled = (tmp_path / "bundle" / name).read_bytes().decode()
+        assert [bundled] == league_files(tmp_path / "whole", name)
+
+
 def test_a_rerun_replaces_only_its_own_leagues_even_with_nothing(spark, tmp_path):
     first = named(spark, 1, ["old"]).union(named(spark, 2, ["kept"]))
     first = first.union(named(spark, 3, ["gone"]))
-    write_both(first, tmp_path)
-    write_both(named(spark, 1, ["new"]), tmp_path, leagues=first.where("league_id != 2"))
-    assert [league_files(tmp_path / "csv", league) for league in (1, 2, 3)] == [
+    write(first, tmp_path)
+    write(named(spark, 1, ["new"]), tmp_path, leagues=first.where("league_id != 2"))
+    assert [league_files(tmp_path, "t.csv", league) for league in (1, 2, 3)] == [
         ["n,name\n0,new\n"],
         ["n,name\n0,kept\n"],
         ["n,name\n"],
     ]
-    assert league_files(tmp_path / "json", 3) == ["[]\n"]
+    assert league_files(tmp_path, "t.json", 3) == ["[]\n"]
 
 
 def test_publishing_empties_the_files_of_a_league_whose_rows_are_gone(spark, tmp_path):
     store(tmp_path, MATCHES, [{"event": 1, "league_entry_1": 1, "league_entry_2": 2}])
     for members, sides in (([1, 2], 2), ([1], 0)):
         store(tmp_path, ENTRIES, [{"id": member} for member in members])
-        match_standings(spark, str(tmp_path), f"{tmp_path}/site")
-        (array,) = league_files(tmp_path / "site/matches.json")
+        jobs.match_standings(spark, str(tmp_path), f"{tmp_path}/site")
+        (array,) = league_files(tmp_path / "site", "matches.json")
         assert len(json.loads(array)) == sides
 
 
 def test_a_table_without_any_league_reads_back_empty(spark, tmp_path):
-    rows = named(spark, 1, [])
-    write_both(rows, tmp_path)
-    assert read_csv(spark, f"{tmp_path}/csv", rows.schema).isEmpty()
-    assert read_json(spark, f"{tmp_path}/json", rows.schema).isEmpty()
+    assert all(records.isEmpty() for records in read_back(*write(named(spark, 1, []), tmp_path)))
 
 
 def test_a_failed_write_leaves_the_earlier_files(spark, tmp_path):
-    write_both(named(spark, 1, ["old"]), tmp_path)
+    write(named(spark, 1, ["old"]), tmp_path)
     failing = named(spark, 1, ["new", "new"]).withColumn(
         "name", F.expr("if(n = 1, raise_error('stopped'), name)")
     )
     with pytest.raises(Exception, match="stopped"):
-        write_both(failing, tmp_path)
-    assert league_files(tmp_path / "csv") == ["n,name\n0,old\n"]
+        write(failing, tmp_path)
+    assert league_files(tmp_path, "t.csv") == ["n,name\n0,old\n"]
 
 
-def test_bootstrap_has_text_ids_explicit_nulls_and_only_the_fields_it_was_given(spark, tmp_path):
+def test_bootstrap_has_text_ids_explicit_nulls_and_only_the_tables_columns(spark, tmp_path):
     players = frame(spark, PLAYERS, "id web_name", (10, None), (9, "Nine"))
     players = players.select("web_name", "code", "id", "season", "src_pos")
-    write_bootstrap(players, frame(spark, CLUBS, "id"), str(tmp_path), seasons=players)
-    (file,) = (tmp_path / "season=2030").glob("part-*")
-    assert file.read_text() == (
+    players.write.parquet(PLAYERS.path(tmp_path))
+    store(tmp_path, CLUBS, [])
+    items = jobs.bootstrap_export(spark, str(tmp_path), f"{tmp_path}/site")
+    assert tuples(items, "field_names") == [("id,web_name",)] * 2
+    assert league_files(tmp_path / "site", "bootstrap.json", league_id=None) == [
         '{"elements":[{"id":"10","web_name":null},{"id":"9","web_name":"Nine"}],"teams":[]}\n'
-    )
+    ]
+
+
+@pytest.mark.parametrize("group_rows", [1000, 2])
+def test_undeclared_fields_are_passed_on_with_their_types(spark, tmp_path, group_rows):
+    member = {"id": 1, "entry_name": "A", "joined_time": "x", "team": 0, "Id": "7", "a,b": None}
+    other = {"id": 2, "entry_name": "B", "kit": {"z": [1.0, "é\n"], "a": True}}
+    choice = {"element": 10, "round": 1, "id": 500, "note": 'say "hi"', "pick_order": 9}
+    players = [{"id": 10, "round": 3, "note": 0.5}, {"id": 11, "news": ""}]
+    responses = [
+        fetch("details", json.dumps({"league_entries": [member, other]}, indent=1), minute=1),
+        fetch("details", {"league_entries": [{"id": 1, "superseded": 1}]}),
+        fetch("choices", {"choices": [choice]}),
+        fetch("choices", {"choices": [{"element": 11}]}, league_id=2),
+        fetch("choices", {}, league_id=3),
+    ]
+    store(tmp_path, LEAGUE_PAYLOADS, responses)
+    store(tmp_path, SEASON_PAYLOADS, [fetch("catalogue", {"elements": players})])
+    site = tmp_path / "site"
+    rows = jobs.publish_source_fields(limited(spark, group_rows), str(tmp_path), str(site))
+    shown = "league_id output record_no item_id field_count extras"
+    assert tuples(rows.where("record_no <= 2"), shown) == [
+        (1, "draft_picks", 1, 10, 37, 'id_x=500;note_x=say "hi";note_y=0.5;round_y=3'),
+        (1, "draft_picks", 2, 11, 37, "news="),
+        (1, "gw_and_team", 1, 1, 12, "Id=7"),
+        (1, "gw_and_team", 2, 2, 12, 'kit={"z":[1.0,"é\\n"],"a":true}'),
+        (2, "draft_picks", 1, 10, 35, "note=0.5;round_y=3"),
+        (2, "draft_picks", 2, 11, 35, "news="),
+    ]
+    first, second, *_ = json.loads(league_files(site, "gw_and_team.json")[0])
+    assert (first["Id"], first["kit"], first["team"], second["kit"]) == ("7", None, 1, other["kit"])
+    assert parse_csv(league_files(site, "gw_and_team.csv")[0])[0] == list(first)
+    header, drafted, _ = parse_csv(league_files(site, "original_draft_picks.csv")[0])
+    wanted = {"id_x": "500", "id_y": "10", "round_x": "1", "note_x": 'say "hi"', "news": ""}
+    assert wanted.items() <= dict(zip(header, drafted)).items()
+    assert league_files(site, "draft_picks.json", 3) == ["[]\n"]
+    assert len(parse_csv(league_files(site, "original_draft_picks.csv", 3)[0])[0]) == 32

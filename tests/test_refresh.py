@@ -3,17 +3,29 @@
 import csv
 import io
 import json
+import shutil
 from collections import Counter
-from pathlib import Path
 
 import pytest
 
 from dugout.cli import main
-from dugout.plans.publish.jobs import league_refresh
+from dugout.plans.publish.jobs import league_refresh, refresh_changes
+from dugout.plans.publish.refresh import read_quarantine, read_report
 from dugout.sources import tables
 from dugout.sources.fetches import read_all_fetches, read_fetches
 from dugout.sources.landing import land
-from tests.support import assert_same_rows, dicts, fetch, grouped, league_files, stated, store
+from tests.support import (
+    assert_same_rows,
+    at,
+    current_paths,
+    dicts,
+    fetch,
+    grouped,
+    league_files,
+    stated,
+    store,
+    tuples,
+)
 
 READERS = {
     tables.ENTRIES: "read_entries",
@@ -89,7 +101,7 @@ def test_the_report_agrees_with_sql_over_the_payloads(refreshed, odd_tables, pub
 def test_both_formats_hold_the_published_rows(refreshed, published, name):
     out, report = refreshed
     for season, league in written_leagues(report):
-        (sheet,), (array,) = (league_files(out / file, league, season) for file in FILES[name][:2])
+        (sheet,), (array,) = (league_files(out, file, league, season) for file in FILES[name][:2])
         expected = [
             {TITLES.get(column, column): value for column, value in list(row.items())[2:]}
             for row in published[name][season, league]
@@ -114,7 +126,7 @@ def test_files_are_in_reading_order(refreshed, odd_tables):
     }
     for season, league in written_leagues(report):
         for file, order in orders.items():
-            (array,) = league_files(out / file, league, season)
+            (array,) = league_files(out, file, league, season)
             places = [order(season, record) for record in json.loads(array)]
             assert places == sorted(places)
 
@@ -126,32 +138,72 @@ def test_a_bundle_has_a_leagues_files_under_their_plain_names(refreshed, tmp_pat
     names = {row["output"] for row in report} - {"none"}
     assert {file.name for file in tmp_path.glob("[!.]*")} == names and len(names) == 11
     bundled = (tmp_path / "transfers.json").read_text(encoding="utf-8")
-    assert [bundled] == league_files(out / "transfers.json", league, season)
+    assert [bundled] == league_files(out, "transfers.json", league, season)
     with pytest.raises(ValueError, match="has 0 files"):
         main(["bundle", str(out), str(season), "999", str(tmp_path)])
 
 
-def test_a_rerun_replaces_a_league_while_a_failed_one_keeps_its_files(
+def test_a_refresh_of_some_leagues_leaves_all_others_alone(
     spark, odd_tables, refreshed, tmp_path, capsys
 ):
-    season = written_leagues(refreshed[1])[0][0]
-    emptied = [fetch(feed, {}, season=season) for feed in ("details", "choices", "transactions")]
-    locked_out = [fetch("details", "", status=403, season=season, league_id=n) for n in (2, 3)]
-    store(tmp_path, tables.LEAGUE_PAYLOADS, emptied + locked_out)
-    landing, out = f"{tmp_path}/landing", tmp_path / "site"
+    (season, emptied), (_, failing), *_ = written_leagues(refreshed[1])
+    required = ("details", "choices", "transactions")
+    responses = [fetch(feed, {}, season=season, league_id=emptied) for feed in required]
+    for league in (failing, 99):
+        responses.append(fetch("details", "", status=403, season=season, league_id=league))
+    store(tmp_path, tables.LEAGUE_PAYLOADS, responses)
+    landing, out = f"{tmp_path}/landing", str(shutil.copytree(refreshed[0], tmp_path / "site"))
     land(read_fetches(spark, str(tmp_path), tables.LEAGUE_PAYLOADS), landing)
     land(read_all_fetches(spark, odd_tables).where("league_id IS NULL"), landing)
-    for league in (1, 2):
-        earlier = Path(out, "matches.json", f"season={season}", f"league_id={league}", "part-0")
-        earlier.parent.mkdir(parents=True)
-        earlier.write_text('[{"gw": 1}]')
+    # Deliberately cut off for the test.
+    current_paths(out, "matches.json", failing, season)[0].write_text('[{"gw": ')
+    chosen = f"season = {season} AND league_id IN ({emptied}, {failing})"
+    ledgers = (read_report, read_quarantine)
+    others = [dicts(read(spark, out).where(f"NOT ({chosen})")) for read in ledgers]
 
-    assert main(["refresh", landing, str(out), "--league-ids", "1", "2"]) == 1
+    assert main(["refresh", landing, out, "--league-ids", str(emptied), str(failing)]) == 1
     assert "published: 1. Failed: 1." in capsys.readouterr().out
-    assert league_files(out / "matches.json", 1, season) == ["[]\n"]
-    assert league_files(out / "matches.json", 2, season) == ['[{"gw": 1}]']
-    quarantine = dicts(spark.read.parquet(f"{out}/quarantine/fetches").dropna(subset="league_id"))
-    assert [(row["league_id"], row["verdict"]) for row in quarantine] == [(2, "http_error")]
+    assert league_files(out, "matches.json", emptied, season) == ["[]\n"]
+    assert league_files(out, "matches.json", failing, season) == ['[{"gw": ']
+    quarantine = read_quarantine(spark, out).where(chosen)
+    assert tuples(quarantine, "league_id verdict") == [(failing, "http_error")]
+    for read, before in zip(ledgers, others):
+        assert before
+        assert_same_rows(dicts(read(spark, out).where(f"NOT ({chosen})")), before)
+
+
+def test_changes_pair_off_equal_records_and_leave_the_rest(spark, tmp_path):
+    def details(name, **where):
+        members = [{"id": 1, "entry_id": 5, "entry_name": name}, {"id": 2, "entry_name": "Z"}]
+        return fetch("details", {"league_entries": members}, **where)
+
+    def prices(count, minute):
+        history = {"history": [{"round": 1, "value": 50}] * count}
+        return fetch("history", history, minute, element_id=10)
+
+    late = {"league_id": 2, "minute": 10}
+    own = [fetch(feed, {}, **where) for feed in ("choices", "transactions") for where in ({}, late)]
+    own += [details("A"), details("A", **late), details("A", league_id=3)]
+    own.append(fetch("lineups", {"picks": [{"element": 10}]}, entry_id=5, gw=1))
+    own += [fetch("choices", {"choices": [{"element": 10, "pick": n}]}, n) for n in (5, 15)]
+    scores = {"elements": {"10": {"explain": [[[{"stat": "minutes", "points": 2}], 1]]}}}
+    shared = [fetch(feed, {"elements": [{"id": 10}]}) for feed in ("catalogue", "classic")]
+    shared += [prices(1, 0), prices(3, 20), *(fetch("live", scores, gw=gw) for gw in range(1, 39))]
+    store(tmp_path, tables.LEAGUE_PAYLOADS, own)
+    store(tmp_path, tables.SEASON_PAYLOADS, shared)
+
+    changes = refresh_changes(spark, str(tmp_path), f"{tmp_path}/out", moment=at(10))
+    rows = tuples(changes, "league_id output was_published old_rows new_rows added removed")
+    assert len(rows) == 10 and [row for row in rows if row[4]] == [
+        (1, "draft_picks", True, 1, 1, 1, 1),
+        (1, "gw_and_team", True, 76, 76, 0, 0),
+        (1, "player_scores", True, 1, 3, 2, 0),
+        (2, "gw_and_team", False, 0, 76, 76, 0),
+    ]
+    assert [path.name for path in (tmp_path / "out").iterdir()] == ["changes"]
+    picks = spark.read.parquet(f"{tmp_path}/out/changes/draft_picks")
+    assert tuples(picks, "change pick") == [("added", 15), ("removed", 5)]
+    assert spark.read.parquet(f"{tmp_path}/out/changes/player_scores").count() == 2
 
 
 def test_nothing_is_published_for_a_season_without_score_lines(spark, tmp_path):
@@ -161,4 +213,4 @@ def test_nothing_is_published_for_a_season_without_score_lines(spark, tmp_path):
     store(tmp_path, tables.SEASON_PAYLOADS, [fetch("catalogue", {}), fetch("classic", {}), *weeks])
     (row,) = dicts(league_refresh(spark, str(tmp_path), f"{tmp_path}/site"))
     assert tuple(row.values()) == (2030, 1, "none", "failed", None, None)
-    assert not list(tmp_path.glob("site/*/season=*"))
+    assert not list(tmp_path.glob("site/versions/*/*"))

@@ -3,7 +3,10 @@
 import re
 
 from dugout.plans.ingest.jobs import catalogue_field_presence
+from dugout.plans.publish.tables import PLAYER_SCORES, Edition
 from dugout.plans.squads.jobs import best_free_agents, team_week_points
+from dugout.plans.stages.jobs import attach_owner
+from dugout.sinks.league_files import spelt_records
 from dugout.sources import feeds
 from dugout.sources.fetches import current, read_all_fetches
 from dugout.sources.landing import land, read_landing
@@ -21,6 +24,25 @@ def test_weekly_points_shuffle_picks_once_and_after_folding_them(spark, small_ta
     assert "partial_collect_set" in plan
 
 
+def shuffled_columns(rows):
+    """For each shuffle in a plan, the names of the columns that it moves."""
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", physical_plan(rows))
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+
+def test_published_scores_shuffle_picks_once_and_only_folded(spark, small_tables):
+    scores = Edition.of_folder(spark, small_tables).player_scores()
+    formats = PLAYER_SCORES.formats(scores)
+    moved = shuffled_columns(spelt_records(scores, PLAYER_SCORES.order, formats, scores.compact))
+    assert sum("picks" in columns for columns in moved) == 1
+    assert not any({"position", "number", "web_name"} & columns for columns in moved)
+
+
+def test_player_weeks_without_an_owner_are_never_shuffled(spark, small_tables):
+    moved = shuffled_columns(attach_owner(spark, small_tables))
+    assert not any({"league_id", "element"} <= columns for columns in moved)
+
+
 def test_feed_and_status_filters_reach_the_scan(spark, small_tables):
     plan = physical_plan(catalogue_field_presence(spark, small_tables))
     assert "EqualTo(feed,catalogue)" in plan and "EqualTo(http_status,200)" in plan

@@ -5,8 +5,9 @@ from types import SimpleNamespace
 
 import pytest
 
+from dugout.concurrency import run_together
 from dugout.sinks.keyed_table import KeyedTable
-from dugout.storage import CHECKPOINT_DIR_SETTING, materialize, shared_folder
+from dugout.storage import CHECKPOINT_DIR_SETTING, materialize, shared_folder, temporary_tables
 from tests.support import tuples
 
 
@@ -32,6 +33,17 @@ def test_materialized_rows_are_files_in_the_shared_folder(spark):
     assert all(shared_folder(spark) in file for file in stored.inputFiles())
 
 
+def test_temporary_tables_go_when_their_block_ends_and_others_stay(spark):
+    def stored_file():
+        return Path(materialize(spark.range(1)).inputFiles()[0].removeprefix("file://"))
+
+    before = stored_file()
+    with temporary_tables(spark):
+        inside = [stored_file(), *run_together(spark, stored_file)]
+        assert all(file.exists() for file in inside)
+    assert before.exists() and stored_file().exists() and not any(file.exists() for file in inside)
+
+
 @pytest.fixture
 def rows(spark):
     return lambda *values: spark.createDataFrame(list(values), "key int, value string")
@@ -65,3 +77,14 @@ def test_reads_start_from_the_latest_snapshot(table, rows):
     merged = table.read_with_commits()
     assert tuples(merged, "key value commit") == [(1, "c", 2), (2, "b", 1), (3, "d", 3)]
     assert {Path(file).parent.name for file in merged.inputFiles()} == {"snapshot=2", "commit=3"}
+
+
+def test_reading_around_some_leagues_opens_only_their_buckets(spark, tmp_path):
+    keys = [(1, 5), (1, 6), (1, 5000), (2, 5)]
+    leagues = spark.createDataFrame(keys, "season int, league_id long")
+    table = KeyedTable(spark, str(tmp_path), leagues.schema, leagues.columns, by_league=True)
+    table.commit(leagues)
+    for other in ("season=1/league_bucket=4", "season=2/league_bucket=0"):
+        next(tmp_path.glob(f"commit=0/{other}/*.parquet")).write_text("damaged for the test")
+    around = table.read_around(leagues.where("league_id = 6"))
+    assert tuples(around, "season league_id") == [(1, 5), (1, 6)]
