@@ -9,7 +9,15 @@ from dugout.plans.players.scoring import played_label, player_week_totals
 from dugout.rules import LEAGUE
 from dugout.sinks.keyed_table import KeyedTable
 from dugout.sources import feeds
-from dugout.sources.fetches import DOCUMENT, HTTP_OK, VERSION, current, newer_than_stored, unusable
+from dugout.sources.fetches import (
+    DOCUMENT,
+    HTTP_OK,
+    VERSION,
+    current,
+    newer_than_stored,
+    sift,
+    unusable,
+)
 from dugout.streaming.runner import catch_up, keep_current
 
 # What the source means by its HTTP statuses.
@@ -19,15 +27,16 @@ STATUSES = {"ok": HTTP_OK, "expired": 403, "not_found": 404, "throttled": 429}
 def current_documents(fetches: DataFrame, work_dir: str) -> DataFrame:
     """Keep each document's newest usable fetch in a table, and the unusable ones in another."""
     spark = fetches.sparkSession
-    documents = KeyedTable(spark, f"{work_dir}/table", fetches.schema, DOCUMENT)
+    documents = KeyedTable(spark, f"{work_dir}/table", fetches.schema, DOCUMENT, by_league=True)
     quarantine = KeyedTable(spark, f"{work_dir}/quarantine", unusable(fetches).schema, ["fetch_id"])
 
     def upsert(batch: DataFrame, number: int) -> None:
-        fresh = newer_than_stored(current(batch), documents.read(before=number), DOCUMENT)
+        arrived, failed = sift(batch)
+        fresh = newer_than_stored(arrived, documents.read_around(arrived, number), DOCUMENT)
         run_together(
             spark,
             lambda: documents.commit(fresh, number),
-            lambda: quarantine.commit(unusable(batch), number),
+            lambda: quarantine.commit(failed, number),
         )
 
     catch_up(fetches, work_dir, upsert)

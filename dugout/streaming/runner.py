@@ -7,29 +7,35 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dugout.sinks.keyed_table import KeyedTable
 from dugout.sources.tables import Table
-from dugout.storage import matching_paths
+from dugout.storage import matching_paths, size_and_time, temporary_tables
 
 BACKFILL_BATCHES = 3
+BATCH_LIMIT_SETTING = "spark.dugout.maxBatchBytes"
+DEFAULT_BATCH_LIMIT = 64 << 30
 
 
 def follow(
     spark: SparkSession, table: Table, data_dir: str, work_dir: str, batches: int = BACKFILL_BATCHES
 ) -> DataFrame:
-    """A stored table as a stream, which spreads its present files over ``batches`` or more.
+    """A stored table as a stream. A batch has at most a share of its bytes, within a fixed limit.
 
     A table that is a folder is followed in place, so a later run picks up the files added since. A
-    table that is a single file cannot grow or be read in parts; it is cut up once, in ``work_dir``.
+    single file cannot be read in parts; it is cut up in ``work_dir``, and again whenever it has
+    changed. Its rows are then delivered once more, which no stream counts twice.
     """
-    folder = table.path(data_dir)
-    if not matching_paths(spark, f"{folder}/*"):
-        folder = f"{work_dir}/backlog/{table.name}"
-        if not matching_paths(spark, f"{folder}/_SUCCESS"):
+    present = followed = table.path(data_dir)
+    if not matching_paths(spark, f"{present}/*"):
+        backlog = f"{work_dir}/backlog/{table.name}"
+        size, changed_at = size_and_time(spark, present)
+        present, followed = f"{backlog}/{changed_at}-{size}", f"{backlog}/*"
+        if not matching_paths(spark, f"{present}/_SUCCESS"):
             rows = table.read(spark, data_dir)
             writer = rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches))
-            writer.parquet(folder, mode="overwrite")
-    files = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
+            writer.parquet(present, mode="overwrite")
+    limit = int(spark.conf.get(BATCH_LIMIT_SETTING, str(DEFAULT_BATCH_LIMIT)))
+    share = size_and_time(spark, present)[0] // batches + 1
     reader = spark.readStream.schema(table.schema)
-    return reader.option("maxFilesPerTrigger", max(1, files // batches)).parquet(folder)
+    return reader.option("maxBytesPerTrigger", min(share, limit)).parquet(followed)
 
 
 def catch_up(stream: DataFrame, work_dir: str, apply: Callable[[DataFrame, int], None]) -> None:
@@ -37,9 +43,15 @@ def catch_up(stream: DataFrame, work_dir: str, apply: Callable[[DataFrame, int],
 
     ``apply`` gets each batch's new or changed rows and the batch's number. A batch that was cut
     short comes again under the same number, so ``apply`` must commit under that number and read its
-    tables as they were before it.
+    tables as they were before it. What it materializes is freed when the batch is done.
     """
-    writer = stream.writeStream.outputMode("update").foreachBatch(apply).trigger(availableNow=True)
+
+    def process(batch: DataFrame, number: int) -> None:
+        with temporary_tables(stream.sparkSession):
+            apply(batch, number)
+
+    writer = stream.writeStream.outputMode("update").foreachBatch(process)
+    writer = writer.trigger(availableNow=True)
     writer.start(checkpointLocation=f"{work_dir}/checkpoint").awaitTermination()
 
 

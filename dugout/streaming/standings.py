@@ -1,71 +1,101 @@
 """Streams that keep league tables and managers' points current.
 
-A team's state is the set of its matches or picks, which a season bounds. The set absorbs repeats,
-already before the shuffle, and the state store holds one row per team instead of one per input row.
+A team's stored row holds the newest version of each of its matches or picks, which a season bounds.
+So a repeat counts once, a correction replaces what it corrects, and an older fetch never wins. A
+batch reads only the buckets of the leagues that it has rows for.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dugout.functions.game import is_starter
 from dugout.operators.columns import cast_columns
 from dugout.operators.ranking import RowNumber, with_ranks
+from dugout.operators.skew import GroupSizes
 from dugout.plans.league.sides import is_settled, match_outcomes, match_points, stack_sides
 from dugout.plans.players.scoring import week_points
 from dugout.rules import ENTRY, LEAGUE, PLAYER_WEEK, TEAM
 from dugout.sinks.keyed_table import KeyedTable
 from dugout.storage import materialize
-from dugout.streaming.runner import catch_up, keep_current
+from dugout.streaming.runner import catch_up
+
+
+def _fold(rows: DataFrame, team: list[str], key: Column, *values: str | Column) -> DataFrame:
+    """One row per team with its ``versions``. The set drops repeats before the shuffle."""
+    version = F.struct(key.alias("key"), "fetched_at", *values)
+    return rows.groupBy(team).agg(F.collect_set(version).alias("versions"))
+
+
+def _keep_newest(arrived: DataFrame, stored: DataFrame, team: list[str]) -> DataFrame:
+    """One row per team of either side, with only the last fetched of the ``versions`` of a key."""
+    pooled = F.sort_array(F.flatten(F.collect_list("versions")), asc=False)
+    teams = arrived.union(stored.select(arrived.columns)).groupBy(team).agg(pooled.alias("pooled"))
+    firsts = "filter(pooled, (version, n) -> if(n = 0, true, pooled[n - 1].key != version.key))"
+    return teams.selectExpr(*team, f"{firsts} AS versions")
 
 
 def league_tables(matches: DataFrame, work_dir: str) -> DataFrame:
-    """Keep each team's record and position. A batch ranks only the leagues it has results for."""
-    sides = match_points(match_outcomes(stack_sides(matches.where(is_settled()))))
-    side = F.struct("gw", "opponent", "team_points", "result_points")
-    records = (
-        sides.groupBy(TEAM)
-        .agg(F.collect_set(side).alias("sides"))
-        .selectExpr(
+    """Keep each team's record and position. A batch ranks only the leagues it has matches for."""
+
+    def fold(batch: DataFrame) -> DataFrame:
+        sides = stack_sides(batch.withColumn("settled", is_settled()), "settled", "fetched_at")
+        sides = match_points(match_outcomes(sides))
+        return _fold(sides, TEAM, F.col("gw"), "settled", "team_points", "result_points")
+
+    def records(teams: DataFrame) -> DataFrame:
+        settled = F.expr("filter(versions, side -> side.settled)")
+        return teams.withColumn("sides", settled).selectExpr(
             *TEAM,
             "bigint(size(sides)) AS played",
             "aggregate(sides, 0L, (sum, side) -> sum + side.team_points) AS points_for",
             "aggregate(sides, 0L, (sum, side) -> sum + side.result_points) AS league_points",
-            "array_max(sides.gw) AS last_gw",
+            "array_max(sides.key) AS last_gw",
+            "versions",
         )
-    )
-    schema = records.withColumn("league_position", F.lit(0)).schema
-    table = KeyedTable(matches.sparkSession, f"{work_dir}/table", schema, TEAM)
-
-    def rerank(changed: DataFrame, number: int) -> None:
-        changed = materialize(changed)
-        rivals = (
-            table.read(before=number)
-            .join(changed.select(LEAGUE).distinct(), LEAGUE, "left_semi")
-            .join(changed, TEAM, "left_anti")
-        )
-        teams = changed.unionByName(rivals.select(changed.columns))
-        position = RowNumber([F.desc("league_points"), F.desc("points_for"), "team"])
-        ranked = with_ranks(teams, LEAGUE, {"league_position": position})
+
+    schema = records(fold(matches)).withColumn("league_position", F.lit(0)).schema
+    table = KeyedTable(matches.sparkSession, f"{work_dir}/table", schema, TEAM, by_league=True)
+
+    def rerank(batch: DataFrame, number: int) -> None:
+        arrived = materialize(fold(batch))
+        stored = table.read_around(arrived, before=number)
+        sizes = GroupSizes(stored.select(LEAGUE).union(arrived.select(LEAGUE)), LEAGUE)
+        rivals = sizes.join(stored, arrived.select(LEAGUE).distinct(), "left_semi")
+        order = [F.desc("league_points"), F.desc("points_for"), "team"]
+        position = {"league_position": RowNumber(order, among=F.col("played") > 0)}
+        ranked = with_ranks(records(_keep_newest(arrived, rivals, TEAM)), LEAGUE, position, sizes)
         table.commit(cast_columns(ranked, "int", "league_position"), number)
 
-    catch_up(records, work_dir, rerank)
-    return table.read()
+    catch_up(matches, work_dir, rerank)
+    return table.read().where("played > 0").drop("versions")
 
 
 def manager_points(picks: DataFrame, score_lines: DataFrame, work_dir: str) -> DataFrame:
     """Keep each team's season points from starters and bench, scored against stored lines."""
-    pick = F.struct("gw", "element", is_starter().alias("started"), "points")
-    held = (
-        picks.join(materialize(week_points(score_lines)), PLAYER_WEEK, "left")
-        .fillna(0, ["points"])
-        .groupBy(ENTRY)
-        .agg(F.collect_set(pick).alias("picks"))
-    )
-    totals = held.selectExpr(
-        *ENTRY,
-        "bigint(size(array_distinct(picks.gw))) AS weeks",
-        "array_max(picks.gw) AS last_gw",
-        "aggregate(picks, 0L, (sum, p) -> sum + if(p.started, p.points, 0)) AS starter_points",
-        "aggregate(picks, 0L, (sum, p) -> sum + if(p.started, 0, p.points)) AS bench_points",
-    )
-    return keep_current(totals, ENTRY, work_dir)
+    points = materialize(week_points(score_lines))
+
+    def fold(batch: DataFrame) -> DataFrame:
+        scored = batch.join(points, PLAYER_WEEK, "left").fillna(0, ["points"])
+        started = is_starter().alias("started")
+        return _fold(scored, ENTRY, F.struct("gw", "element"), started, "points")
+
+    def totals(teams: DataFrame) -> DataFrame:
+        return teams.selectExpr(
+            *ENTRY,
+            "bigint(size(array_distinct(versions.key.gw))) AS weeks",
+            "array_max(versions.key.gw) AS last_gw",
+            "aggregate(versions, 0L, (s, p) -> s + if(p.started, p.points, 0)) AS starter_points",
+            "aggregate(versions, 0L, (s, p) -> s + if(p.started, 0, p.points)) AS bench_points",
+            "versions",
+        )
+
+    schema = totals(fold(picks)).schema
+    table = KeyedTable(picks.sparkSession, f"{work_dir}/table", schema, ENTRY, by_league=True)
+
+    def update(batch: DataFrame, number: int) -> None:
+        arrived = materialize(fold(batch))
+        stored = table.read_around(arrived, before=number).join(arrived, ENTRY, "left_semi")
+        table.commit(totals(_keep_newest(arrived, stored, ENTRY)), number)
+
+    catch_up(picks, work_dir, update)
+    return table.read().drop("versions")

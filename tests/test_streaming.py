@@ -6,10 +6,11 @@ from pyspark.errors import StreamingQueryException
 from dugout.concurrency import run_together
 from dugout.jobs import JOBS, subject
 from dugout.sinks.keyed_table import KeyedTable
-from dugout.sources.tables import PLAYERS, REQUESTS, SCORE_LINES
+from dugout.sources.tables import MATCHES, PICKS, PLAYERS, REQUESTS, SCORE_LINES
 from dugout.streaming import jobs
+from dugout.streaming.runner import BATCH_LIMIT_SETTING, catch_up, follow
 from tests.odd_tables import odd_rows
-from tests.support import assert_same_rows, at, deliver, dicts, records, stated, tuples
+from tests.support import assert_same_rows, at, deliver, dicts, records, stated, store, tuples
 
 STREAMS = [job for job in JOBS.values() if subject(job) == "streaming"]
 
@@ -57,6 +58,43 @@ def test_a_batch_that_was_stored_but_not_confirmed_counts_once(
     assert_same_rows(dicts(job(spark, odd_tables, str(tmp_path))), stated(odd_tables, job.__name__))
 
 
+def test_a_one_file_table_is_read_again_once_it_has_been_rewritten(spark, tmp_path):
+    requests = odd_rows(seed=2)[REQUESTS]
+    for known in (requests[:5], requests):
+        store(tmp_path, REQUESTS, known)
+        demand = jobs.stream_player_demand(spark, str(tmp_path), f"{tmp_path}/out")
+        assert_same_rows(dicts(demand), stated(tmp_path, "stream_player_demand"))
+
+
+def test_a_corrected_score_replaces_the_old_one_and_an_older_fetch_does_not(spark, tmp_path):
+    match = {"event": 1, "finished": True, "league_entry_1": 1, "league_entry_2": 2}
+    for points, minute in ((50, 1), (52, 3), (40, 2)):
+        scores = {"league_entry_1_points": points, "league_entry_2_points": 51}
+        deliver(tmp_path, MATCHES, [match | scores | {"fetched_at": at(minute)}])
+    table = jobs.stream_league_table(spark, str(tmp_path))
+    shown = "team played points_for league_points league_position"
+    assert tuples(table, shown) == [(1, 1, 52, 3, 1), (2, 1, 51, 0, 2)]
+
+
+def test_a_pick_that_is_moved_to_the_bench_counts_only_there(spark, tmp_path):
+    store(tmp_path, SCORE_LINES, [{"element_id": 7, "gw": 1, "stat": "minutes", "points": 2}])
+    for pick in records("position fetched_at", (1, at(0)), (12, at(1))):
+        deliver(tmp_path, PICKS, [pick | {"entry_id": 1, "gw": 1, "element": 7}])
+    totals = jobs.stream_manager_points(spark, str(tmp_path))
+    assert tuples(totals, "starter_points bench_points") == [(0, 2)]
+
+
+def test_batches_stay_within_the_byte_limit(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(BATCH_LIMIT_SETTING, "1")
+    for place in range(6):
+        deliver(tmp_path, REQUESTS, [{"src_pos": place}])
+    sizes, work_dir = [], f"{tmp_path}/out"
+    stream = follow(session, REQUESTS, str(tmp_path), work_dir)
+    catch_up(stream, work_dir, lambda batch, _: sizes.append(batch.count()))
+    assert sizes == [1] * 6
+
+
 def test_a_late_request_joins_two_sittings(spark, tmp_path):
     def after(*requests):
         deliver(tmp_path, REQUESTS, records("src_pos entry added", *requests))
