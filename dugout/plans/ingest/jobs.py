@@ -156,16 +156,12 @@ def integrity_audit(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def _maintained(
-    first_rows: DataFrame,
-    out_dir: str | None,
-    name: str,
-    key: Sequence[str],
-    partition_by: Sequence[str] = (),
+    first_rows: DataFrame, out_dir: str | None, name: str, key: Sequence[str], **layout
 ) -> KeyedTable:
     """The table that a merge keeps up to date. The first run starts it with ``first_rows``."""
     spark = first_rows.sparkSession
     path = f"{output_folder(spark, out_dir)}/{name}"
-    table = KeyedTable(spark, path, first_rows.schema, key, partition_by)
+    table = KeyedTable(spark, path, first_rows.schema, key, **layout)
     if not table.exists():
         table.commit(first_rows)
     return table
@@ -204,7 +200,7 @@ def score_weeks_replace(
     response without lines replaces nothing. ``origin`` is 'refetched' or 'stored'.
     """
     week = ["season", "gw"]
-    stored = SCORE_LINES.read(spark, data_dir).distinct()
+    stored = merging.unversioned(SCORE_LINES.read(spark, data_dir).distinct())
     table = _maintained(stored, out_dir, SCORE_LINES.name, week, partition_by=week)
     merged = merging.replace_score_weeks(table, read_fetches(spark, data_dir, SEASON_PAYLOADS))
     return merged.groupBy(*week, "element_id").agg(
@@ -236,7 +232,7 @@ def standings_incremental(
     totals. ``rebuilt`` marks the rows that this run computed.
     """
     first_rows = merging.unversioned(standings(*read_tables(spark, data_dir, MATCHES, ENTRIES)))
-    table = _maintained(first_rows, out_dir, "standings", LEAGUE)
+    table = _maintained(first_rows, out_dir, "standings", LEAGUE, large_keys=True)
     return merging.rebuild_standings(table, read_fetches(spark, data_dir, LEAGUE_PAYLOADS)).select(
         *LEAGUE,
         *STANDINGS_ORDER,

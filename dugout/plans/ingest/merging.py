@@ -52,8 +52,13 @@ def append_requests(table: KeyedTable, fetches: DataFrame) -> DataFrame:
 
 
 def replace_score_weeks(table: KeyedTable, fetches: DataFrame) -> DataFrame:
-    """Replace every gameweek that has refetched lines as a whole, so withdrawn points go too."""
-    return _commit(table, feeds.score_lines(current(fetches)), "refetched")
+    """Replace each gameweek with lines in a newer fetch as a whole, so withdrawn points go too.
+
+    Every line records its fetch, and is ``refetched`` if it has one.
+    """
+    live = current(feeds.LIVE.only(fetches))
+    table.commit(feeds.score_lines(newer_than_stored(live, table.read(), table.key), *VERSION))
+    return table.read().withColumn("refetched", F.isnotnull("fetch_id"))
 
 
 def merge_catalogue(table: KeyedTable, fetches: DataFrame) -> DataFrame:

@@ -46,6 +46,36 @@ def test_standings_follow_corrections_ignore_older_details_and_can_become_empty(
     assert after({}, minute=6) == []
 
 
+def test_a_week_is_rewritten_only_for_a_newer_fetch(spark, tmp_path):
+    def after(points, minute):
+        body = {"elements": {"7": {"explain": [[[{"stat": "minutes", "points": points}], 1]]}}}
+        store(tmp_path, SEASON_PAYLOADS, [fetch("live", body, minute, gw=1)])
+        weeks = jobs.score_weeks_replace(spark, str(tmp_path), f"{tmp_path}/out")
+        return tuples(weeks, "total_points origin")
+
+    store(tmp_path, SCORE_LINES, [{"element_id": 7, "gw": 1, "stat": "minutes", "points": 1}])
+    assert after(2, minute=5) == after(2, minute=5) == after(9, minute=4) == [(2, "refetched")]
+    assert len(list(tmp_path.glob("out/score_lines/commit=*/season=*"))) == 2
+
+
+def test_validation_stores_the_current_and_the_unusable_fetches(spark, tmp_path):
+    responses = [fetch("details", {"n": n}, n) for n in (1, 2)]
+    responses += [fetch("details", "{", 3), fetch("choices", None, status=None)]
+    store(tmp_path, LEAGUE_PAYLOADS, [*responses, responses[2] | {"fetch_id": 2}])
+    store(tmp_path, SEASON_PAYLOADS, [])
+    verdicts = jobs.fetch_validation(spark, str(tmp_path), f"{tmp_path}/out")
+    assert tuples(verdicts, "fetch_id deliveries verdict") == [
+        (0, 1, "superseded"),
+        (1, 1, "current"),
+        (2, 2, "malformed"),
+        (3, 1, "no_response"),
+    ]
+    kept = spark.read.parquet(f"{tmp_path}/out/current/feed=details/season=2030")
+    assert tuples(kept, "body") == [('{"n": 2}',)]
+    quarantine = spark.read.parquet(f"{tmp_path}/out/quarantine/fetches")
+    assert tuples(quarantine, "verdict body") == [("malformed", "{"), ("no_response", None)]
+
+
 def test_loaded_tables_replace_earlier_ones_and_feed_other_jobs(spark, odd_tables, tmp_path):
     for load in (jobs.read_entries, jobs.read_matches, jobs.read_entries):
         load(spark, odd_tables, str(tmp_path))
