@@ -309,22 +309,23 @@ def transfer_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return values.transfer_names(transfers, players, "name_in", "name_out")
 
 
-def _valued(spark: SparkSession, data_dir: str, *valued_sides: str) -> DataFrame:
-    requests = REQUESTS.read(spark, data_dir)
-    earnings = Edition.of_folder(spark, data_dir).earnings()
-    return values.scores_since(values.number_transfers(requests), earnings, requests, valued_sides)
+def _requests_and_earnings(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return REQUESTS.read(spark, data_dir), Edition.of_folder(spark, data_dir).earnings()
 
 
 def points_in(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each request's incoming player earned in the league from that week on."""
-    return _valued(spark, data_dir, "in").select(*LEAGUE, "id", "element_in", "total_points_in")
+    """What the incoming player earned, for the complete requests whose signing had not lapsed."""
+    valued = values.points_in(*_requests_and_earnings(spark, data_dir))
+    return valued.select(*LEAGUE, "id", "element_in", "total_points_in")
 
 
 def points_out(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each request's outgoing player earned in the league from that week on."""
-    return _valued(spark, data_dir, "out").select(*LEAGUE, "id", "element_out", "total_points_out")
+    """What the outgoing player earned, for the requests that are published."""
+    valued = values.points_out(*_requests_and_earnings(spark, data_dir))
+    return valued.select(*LEAGUE, "id", "element_out", "total_points_out")
 
 
 def scores_since(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request with both sums, and the lapsed players that keep some from being published."""
-    return _valued(spark, data_dir, "in", "out")
+    requests, earnings = _requests_and_earnings(spark, data_dir)
+    return values.scores_since(values.number_transfers(requests), earnings, requests)

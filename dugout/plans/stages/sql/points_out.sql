@@ -1,2 +1,3 @@
--- uses: scores_since
-SELECT season, league_id, id, element_out, total_points_out FROM scores_since
+-- uses: valued_transfers
+SELECT season, league_id, id, element_out::BIGINT AS element_out, total_points_out
+FROM valued_transfers

@@ -94,6 +94,22 @@ def scores_since(
     return transfers
 
 
+def points_in(requests: DataFrame, earnings: DataFrame, keep_lapsed: bool = False) -> DataFrame:
+    """The numbered requests with what their incoming player earned from that week on.
+
+    Incomplete requests are left out, and unless ``keep_lapsed`` those whose player has lapsed.
+    """
+    complete = number_transfers(requests).dropna(subset=_DESCRIPTION)
+    valued = scores_since(complete, earnings, requests, ["in"])
+    return valued if keep_lapsed else valued.where("NOT lapsed_in")
+
+
+def points_out(requests: DataFrame, earnings: DataFrame, keep_lapsed: bool = False) -> DataFrame:
+    """The rows of ``points_in``, valued and thinned in the same way by their outgoing player."""
+    valued = scores_since(points_in(requests, earnings, keep_lapsed), earnings, requests, ["out"])
+    return valued if keep_lapsed else valued.where("NOT lapsed_out")
+
+
 def published_transfers(
     requests: DataFrame, players: DataFrame, earnings: DataFrame, keep_lapsed: bool = False
 ) -> DataFrame:
@@ -102,10 +118,7 @@ def published_transfers(
     Ids are given first. Then incomplete requests are left out, and, unless ``keep_lapsed``, those
     with a player whom the league held only before the transfer.
     """
-    complete = number_transfers(requests).dropna(subset=_DESCRIPTION)
-    transfers = scores_since(complete, earnings, requests)
-    if not keep_lapsed:
-        transfers = transfers.where("NOT (lapsed_in OR lapsed_out)")
+    transfers = points_out(requests, earnings, keep_lapsed)
     named = transfer_names(transfers, players, "web_name_x", "web_name_y")
     return ids_as_text(named, "element_in", "element_out").select(*LEAGUE, *TRANSFER_COLUMNS)
 

@@ -7,6 +7,7 @@ from dugout.plans.league.members import member_calendar
 from dugout.plans.league.standings import order_standings, standings
 from dugout.plans.players.jobs import player_week_stats
 from dugout.plans.publish.tables import Edition, Options
+from dugout.plans.transfers.values import points_in, points_out
 from dugout.sources import tables
 from tests.support import dicts, frame, store, tuples
 
@@ -66,7 +67,7 @@ def league(spark):
 
 
 def test_calendar_orders_names_by_code_point_in_every_week(league):
-    calendar = member_calendar(league[tables.ENTRIES])
+    calendar = member_calendar(league[tables.ENTRIES]).rows
     order = [(1, "Average", None), (2, "Bees", "103"), (3, "Zebras", "101"), (4, "ants", "102")]
     assert tuples(calendar, "gw alphabetic_order team_name entry_id") == [
         (gw, *member) for gw in range(1, 39) for member in order
@@ -94,7 +95,7 @@ def test_standings_pause_at_missing_scores_and_count_unplayed_matches_as_draws(l
 
 
 def test_player_scores_carry_prices_forward_and_repeat_a_week_per_price_record(league):
-    scores = Edition(league.get).player_scores()
+    scores = Edition(league.get).player_scores().rows
     assert tuples(scores, "gw number team_id status total_points minutes_played price") == [
         (1, "10", "101", "played", 6.0, "yes", None),
         (2, "20", "101", "played", 0.0, "no", 4.5),
@@ -105,7 +106,7 @@ def test_player_scores_carry_prices_forward_and_repeat_a_week_per_price_record(l
 
 
 def test_transfers_count_held_weeks_and_leave_out_lapsed_and_incomplete_requests(league):
-    transfers = Edition(league.get).transfers()
+    transfers = Edition(league.get).transfers().rows
     assert tuples(transfers, "id web_name_x total_points_in total_points_out") == [
         (1, "Ten", 6.0, 0.0),
         (3, "Thirty", 0.0, 12.0),
@@ -113,15 +114,25 @@ def test_transfers_count_held_weeks_and_leave_out_lapsed_and_incomplete_requests
     ]
 
 
+def test_each_side_leaves_out_its_own_lapsed_players(spark, league):
+    swaps = [(101, 3, 10, 30), (101, 3, 20, 30), (101, 3, 10, 20), (101, None, 10, 30)]
+    swaps += [(None, 1, 10, 30)]
+    columns = "entry event element_in element_out kind result"
+    requests = frame(spark, tables.REQUESTS, columns, *((*swap, "w", "a") for swap in swaps))
+    earnings = Edition(league.get).earnings()
+    assert tuples(points_in(requests, earnings), "id total_points_in") == [(1, 6.0), (3, 6.0)]
+    assert tuples(points_out(requests, earnings), "id total_points_out") == [(1, 0.0)]
+
+
 def test_options_count_each_week_once_and_keep_lapsed_transfers(league):
     options = Options(gameweeks=3, starters=12, one_price_per_week=True, keep_lapsed_transfers=True)
     edition = Edition(league.get, options)
-    assert tuples(edition.player_scores(), "gw status price") == [
+    assert tuples(edition.player_scores().rows, "gw status price") == [
         (1, "played", None),
         (2, "played", 4.5),
         (3, "played", 5.6),
     ]
-    assert tuples(edition.transfers(), "id total_points_in total_points_out") == [
+    assert tuples(edition.transfers().rows, "id total_points_in total_points_out") == [
         (1, 3.0, 0.0),
         (2, 3.0, 0.0),
         (3, 0.0, 9.0),
@@ -133,7 +144,7 @@ def test_prices_can_follow_names_instead_of_ids(spark, league):
     names = [(10, "c", "d"), (20, "E", "F")]
     swapped = frame(spark, tables.PLAYERS, "id first_name second_name", *names)
     edition = Edition((league | {tables.PLAYERS: swapped}).get, Options(link_prices_by_name=True))
-    assert set(tuples(edition.player_scores(), "number player_name price")) == {
+    assert set(tuples(edition.player_scores().rows, "number player_name price")) == {
         ("10", "C D", 4.5),
         ("20", None, None),
     }
@@ -144,13 +155,13 @@ def test_draft_board_breaks_ties_by_catalogue_order_and_averages_tied_picks(spar
     players = frame(spark, tables.PLAYERS, "id total_points element_type", *catalogue)
     picks = [(3, 1, 10, "x"), (2, 2, 1, "x"), (1, 1, 1, "x")]
     choices = frame(spark, tables.CHOICES, "element round pick entry_name", *picks)
-    assert tuples(published_board(choices, players), " ".join(["id", *MEASURES])) == [
+    assert tuples(published_board(choices, players).rows, " ".join(["id", *MEASURES])) == [
         ("1", 3, 1, 1, -2, 3, 4, -3, 3),
         ("2", 2, 10, 2.5, 0.5, 2, 3, -0.5, 2),
         ("3", 1, 10, 2.5, 1.5, 1, 2, 0.5, 1),
         ("4", None, None, None, None, None, 1, None, None),
     ]
-    ten_teams = published_board(choices, players, picks_per_round=10)
+    ten_teams = published_board(choices, players, picks_per_round=10).rows
     assert tuples(ten_teams, "pick_order") == [(None,), (1,), (10,), (11,)]
 
 
