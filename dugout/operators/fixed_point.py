@@ -1,19 +1,23 @@
 """Values that depend on one another along the links of a graph, solved for many graphs at once."""
 
 import math
-from collections.abc import Sequence
+from collections import deque
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dugout.operators.lookups import broadcast_limit
 from dugout.operators.skew import GroupSizes
 from dugout.storage import materialize
 
 TOLERANCE = 1e-13
 MAX_STEPS = 10_000
 _STEPS_PER_CHECKPOINT = 10
+_STEPS_MIXED = 20
 _DIVERGED = f"The values did not settle within {MAX_STEPS} steps."
 
 
@@ -31,16 +35,64 @@ def solve_by_group(
     ``source`` and ``weight``. The weights must form a contraction. Returns the keys, ``node`` and
     ``value``, stored. An ordinary group is iterated inside one task, an oversized one by joins.
     """
-    own_terms = nodes.withColumns({"source": F.col("node"), "weight": F.lit(0.0)})
-    terms = own_terms.unionByName(links.withColumn("constant", F.lit(0.0)))
     solved = sizes.route(
-        terms,
+        _terms(nodes, links),
         lambda small: _solve_in_tasks(small, sizes.keys, momentum),
         lambda large: _solve_by_joins(large, sizes.keys, momentum),
     )
     return materialize(solved)
 
 
+def solve_shared(nodes: DataFrame, links: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Like ``solve_by_group``, for a few graphs whose links are many but whose nodes are few.
+
+    The links stay spread over the cluster, and each step broadcasts the vector of values. Its steps
+    are combined by Anderson's method, which needs far fewer of them. Nodes beyond the broadcast
+    limit are solved by joins.
+    """
+    spark, node = nodes.sparkSession, [*group, "node"]
+    nodes = materialize(nodes)
+    if nodes.count() > broadcast_limit(spark):
+        return materialize(_solve_by_joins(_terms(nodes, links), group, momentum=0.0))
+    known = nodes.toArrow().sort_by([(name, "ascending") for name in node])
+    places, constant = np.arange(len(known)), known["constant"].to_numpy()
+
+    def table(**columns: np.ndarray) -> DataFrame:
+        return spark.createDataFrame(pa.table(columns))
+
+    numbered = F.broadcast(table(**{name: known[name] for name in node}, place=places))
+    links = materialize(
+        links.join(numbered.toDF(*node, "target"), node)
+        .join(numbered.toDF(*group, "source", "place"), [*group, "source"])
+        .select("target", "place", "weight")
+    )
+
+    def step(value: np.ndarray) -> np.ndarray:
+        flows = links.join(F.broadcast(table(place=places, value=value)), "place").groupBy("target")
+        inflow = flows.agg(F.expr("sum(weight * value) AS flow")).toArrow()
+        return constant + np.bincount(inflow["target"], inflow["flow"], len(constant))
+
+    return table(**{name: known[name] for name in node}, value=_accelerated(step, constant))
+
+
+def _accelerated(step: Callable[[np.ndarray], np.ndarray], value: np.ndarray) -> np.ndarray:
+    """The fixed point of ``step``. Each guess mixes recent steps so that their errors cancel."""
+    results, errors = deque(maxlen=_STEPS_MIXED), deque(maxlen=_STEPS_MIXED)
+    for _ in range(MAX_STEPS):
+        results.append(step(value))
+        errors.append(results[-1] - value)
+        if np.all(np.abs(errors[-1]) <= TOLERANCE * np.maximum(np.abs(value), 1)):
+            return results[-1]
+        mixture = np.linalg.lstsq(np.diff(errors, axis=0).T, errors[-1])[0]
+        value = results[-1] - mixture @ np.diff(results, axis=0)
+    raise ArithmeticError(_DIVERGED)
+
+
+def _terms(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    own_terms = nodes.withColumns({"source": F.col("node"), "weight": F.lit(0.0)})
+    return own_terms.unionByName(links.withColumn("constant", F.lit(0.0)))
+
+
 def _solve_in_tasks(terms: DataFrame, group: Sequence[str], momentum: float) -> DataFrame:
     def solve(key: tuple, graph: pd.DataFrame) -> pd.DataFrame:
         nodes, target = np.unique(graph["node"], return_inverse=True)

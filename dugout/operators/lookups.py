@@ -1,12 +1,17 @@
 """Broadcasting small tables, but only after counting them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_SETTING = "spark.dugout.maxBroadcastRows"
 DEFAULT_BROADCAST_LIMIT = 1_000_000
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most rows that may be broadcast."""
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
 def lookup(rows: DataFrame, no_larger_than: DataFrame | None = None) -> DataFrame:
     """Mark the small side of a join: broadcast within the limit, sort-merged beyond it.
 
@@ -14,6 +19,6 @@ def lookup(rows: DataFrame, no_larger_than: DataFrame | None = None) -> DataFram
     line-ups for the smaller side. ``no_larger_than`` names a stored table whose row count bounds
     that of ``rows``, which saves computing them just to count them.
     """
-    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    limit = broadcast_limit(rows.sparkSession)
     counted = rows if no_larger_than is None else no_larger_than
     return F.broadcast(rows) if counted.count() <= limit else rows.hint("merge")

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from dugout.functions.game import is_accepted, is_waiver
 from dugout.functions.totals import points_in_span
-from dugout.operators.fixed_point import solve_by_group
-from dugout.operators.skew import GroupSizes
+from dugout.operators.fixed_point import solve_shared
 from dugout.plans.players.catalogue import with_player_fields, with_web_name
 from dugout.plans.players.scoring import with_scoring_weeks
 from dugout.rules import LEAGUE, MANAGER, PLAYER
@@ -124,7 +123,7 @@ def swap_rank(requests: DataFrame, damping: float = 0.85) -> DataFrame:
         "season", "element_in AS node", "element_out AS source", "weight"
     )
     nodes = tallies.selectExpr("season", "element AS node", "1d AS constant")
-    solved = solve_by_group(nodes, links, GroupSizes(swaps, ["season"]))
+    solved = solve_shared(nodes, links, ["season"])
     score = F.col("value") / F.sum("value").over(Window.partitionBy("season"))
     scores = solved.select("season", F.col("node").alias("element"), score.alias("score"))
     return tallies.join(scores, PLAYER)
