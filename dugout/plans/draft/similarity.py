@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dugout.operators.skew import GroupSizes, spread
@@ -10,6 +10,13 @@ from dugout.rules import MANAGER, PLAYER
 from dugout.storage import materialize
 
 _SELECTION = ["season", "squad"]
+_SHELF = ["season", "tree", "shelf"]
+
+# In each tree, a squad is spelt as a word of so many MinHashes, of which it keeps so many bits.
+_LETTERS = 7
+_LETTER_BITS = 9
+# The letters that two squads must share to stand side by side among some hundred thousand.
+_DECIDING_LETTERS = 5
 
 
 def drafted_squads(choices: DataFrame) -> DataFrame:
@@ -59,43 +66,63 @@ def frequent_pairs(choices: DataFrame, one_in: int = 200) -> DataFrame:
     )
 
 
-def orderings_needed(selections: int) -> int:
-    """How many orderings find a squad that is half the same among so many different ones.
+def trees_needed(recall: float, similarity: float) -> int:
+    """How many trees bring two squads of this similarity together with the given probability."""
+    return math.ceil(math.log1p(-recall) / math.log1p(-(similarity**_DECIDING_LETTERS)))
 
-    As in all locality-sensitive hashing, this grows with a small power of the number searched.
-    """
-    return math.ceil(12 * max(selections, 1) ** 0.2)
+
+def _word() -> Column:
+    minima = (f"array_min(transform(squad, p -> xxhash64(p, tree, {n})))" for n in range(_LETTERS))
+    letters = (
+        f"shiftleft({minimum} & {(1 << _LETTER_BITS) - 1}, {_LETTER_BITS * n})"
+        for n, minimum in enumerate(minima)
+    )
+    return F.expr(" | ".join(letters))
 
 
-def _neighbours(selections: DataFrame, orderings: int) -> DataFrame:
-    """Each selection with, per ordering, the closest one from another league on either side.
+def _shelve(words: DataFrame) -> DataFrame:
+    """Add ``shelf``. A tree is one shelf, and a crowded shelf is split by one more letter.
 
-    An ordering renames all players by a hash and sorts the squads like words. The more players two
-    squads share, the likelier they begin alike and end up side by side (an LSH forest).
+    If whole words leave a crowd, its squads are nearly equal and any share of them will do.
     """
-    spelled = (
-        spread(selections, *_SELECTION)
-        .withColumn("ordering", F.explode(F.sequence(F.lit(1), F.lit(orderings))))
-        .withColumn("word", F.expr("sort_array(transform(squad, p -> hash(p, ordering)))"))
-        .withColumn("shelf", F.hash(F.slice("word", 1, 2)))
-    )
-    shelf = Window.partitionBy("season", "ordering", "shelf")
-    itself = F.struct("squad", "first", "last")
-    for side, order in (("below", F.asc("word")), ("above", F.desc("word"))):
-        walk = shelf.orderBy(order)
+    words = words.withColumn("shelf", F.lit(0).cast("long"))
+    for dropped in reversed(range(-1, _LETTERS)):
+        crowded = GroupSizes(words, _SHELF).oversized
+        if crowded is None:
+            break
+        prefix = F.shiftright("word", _LETTER_BITS * max(dropped, 0))
+        finer = F.xxhash64("shelf", prefix if dropped >= 0 else F.pmod("id", "_parts"))
+        shelf = F.when(F.isnull("_parts"), F.col("shelf")).otherwise(finer)
+        words = words.join(crowded, _SHELF, "left").withColumn("shelf", shelf).drop("_parts")
+    return words
+
+
+def _neighbours(selections: DataFrame, trees: int) -> DataFrame:
+    """The ids of each selection and of the closest ``other`` from another league, on either side.
+
+    The more players two squads share, the likelier their words begin alike and end up side by side
+    when a tree is sorted (an LSH forest). Only ids travel, a fixed number for each squad.
+    """
+    copies = spread(selections, "id").withColumn("tree", F.expr(f"explode(sequence(1, {trees}))"))
+    words = copies.select("season", "tree", "id", "home", _word().alias("word"))
+    words = _shelve(materialize(words))
+    for side, order in (("below", F.asc), ("above", F.desc)):
+        walk = Window.partitionBy(_SHELF).orderBy(order("word"), order("id"))
         new_home = F.coalesce(F.lag("home").over(walk) != F.col("home"), F.lit(True))
         passed = walk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        spelled = spelled.withColumn(side, F.when(new_home, F.lag(itself).over(walk)))
-        spelled = spelled.withColumn(side, F.last(side, ignorenulls=True).over(passed))
-    return spelled.select(*_SELECTION, "home", F.explode(F.array("below", "above")).alias("other"))
+        words = words.withColumn(side, F.when(new_home, F.lag("id").over(walk)))
+        words = words.withColumn(side, F.last(side, ignorenulls=True).over(passed))
+    other = F.explode(F.array_compact(F.array("below", "above"))).alias("other")
+    return materialize(words.where("home IS NOT NULL").select("id", other).distinct())
 
 
-def twins(choices: DataFrame, min_similarity: float = 0.4) -> DataFrame:
+def twins(choices: DataFrame, min_similarity: float = 0.4, recall: float = 0.95) -> DataFrame:
     """For each squad, a very similar one in another league, with their exact Jaccard similarity.
 
     Equal squads are first folded into one *selection*, which remembers its first and last holder.
     That settles every squad with an exact copy elsewhere, however many copies there are. A
-    selection that only its ``home`` league holds takes the best of its neighbours.
+    selection that only its ``home`` league holds takes the best of its neighbours. ``recall`` is
+    the share of twins with a similarity of one half that the search is sized to find.
     """
     squads = materialize(drafted_squads(choices))
     holder = F.struct("league_id", "entry")
@@ -103,18 +130,21 @@ def twins(choices: DataFrame, min_similarity: float = 0.4) -> DataFrame:
         squads.groupBy(_SELECTION)
         .agg(F.min(holder).alias("first"), F.max(holder).alias("last"))
         .withColumn("home", F.expr("if(first.league_id = last.league_id, first.league_id, NULL)"))
+        .withColumn("id", F.xxhash64(*_SELECTION))
     )
-    largest = selections.groupBy("season").count().agg(F.max("count")).first()[0] or 0
-    jaccard = "size(array_intersect(squad, other.squad)) / size(array_union(squad, other.squad))"
+    pairs = _neighbours(selections, trees_needed(recall, similarity=0.5))
+    others = selections.selectExpr("id AS other", "squad AS other_squad", "first", "last")
+    jaccard = "size(array_intersect(squad, other_squad)) / size(array_union(squad, other_squad))"
     near = (
-        _neighbours(selections, orderings_needed(largest))
-        .where("home IS NOT NULL AND other IS NOT NULL")
+        GroupSizes(pairs, ["other"])
+        .join(pairs, others)
+        .join(selections.select("id", *_SELECTION), "id")
         .groupBy(_SELECTION)
-        .agg(F.expr(f"max(struct({jaccard} AS similarity, other.first, other.last)) AS best"))
+        .agg(F.expr(f"max(struct({jaccard} AS similarity, first, last)) AS best"))
         .select(*_SELECTION, "best.*")
         .where(F.col("similarity") >= min_similarity)
     )
-    exact = selections.where("home IS NULL").drop("home").withColumn("similarity", F.lit(1.0))
+    exact = selections.where("home IS NULL").drop("home", "id").withColumn("similarity", F.lit(1.0))
     return (
         GroupSizes(squads, _SELECTION)
         .join(squads, exact.unionByName(near), "left")

@@ -5,15 +5,27 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from dugout.plans.draft.jobs import similar_squads
+from dugout.plans.draft.similarity import twins
 from dugout.plans.league.jobs import approx_score_quantiles, schedule_adjusted_strength
 from dugout.plans.squads.jobs import approx_distinct_owners
 from dugout.plans.squads.ownership import distinct_owners
 from dugout.plans.transfers.chains import trace
 from dugout.plans.transfers.jobs import player_swap_rank
 from dugout.sources.tables import CHOICES, REQUESTS
-from tests.support import dicts, frame, grouped, query, stated, store, tuples
+from tests.support import (
+    assert_same_rows,
+    dicts,
+    frame,
+    grouped,
+    limited,
+    query,
+    stated,
+    store,
+    tuples,
+)
 
 
 @pytest.fixture(params=["odd_tables", "medium_tables"])
@@ -109,12 +121,36 @@ def crowded_drafts(tmp_path):
     return str(tmp_path)
 
 
-@pytest.mark.parametrize("drafts", ["odd_tables", "large_tables", "crowded_drafts"])
-def test_twins_are_real_and_nearly_always_close_to_the_best(request, spark, drafts):
+def test_unfinished_drafts_find_their_twins_whatever_other_seasons_hold(spark, crowded_drafts):
+    short = [(1000, n, n) for n in range(40)]
+    short += [(1001, n, n + k) for n in range(40) for k in (0, 50)]
+    season = frame(spark, CHOICES, "league_id entry element", *short)
+    season = season.union(CHOICES.read(spark, crowded_drafts))
+    alone = dicts(twins(season))
+    assert [row["similarity"] for row in alone if row["league_id"] >= 1000] == [0.5] * 80
+    other = season.withColumns({"season": F.lit(2031), "entry": F.col("src_pos") % 999})
+    assert_same_rows(dicts(twins(season.union(other)).where("season = 2030")), alone)
+
+
+def test_colley_ratings_are_the_same_when_solved_by_joins(spark, odd_tables):
+    by_joins = schedule_adjusted_strength(limited(spark, group_rows=3), odd_tables)
+    assert_same_rows(dicts(by_joins), dicts(schedule_adjusted_strength(spark, odd_tables)))
+
+
+@pytest.mark.parametrize(
+    ("drafts", "group_rows"),
+    [
+        ("odd_tables", 10**6),
+        ("large_tables", 10**6),
+        ("crowded_drafts", 10**6),
+        ("crowded_drafts", 60),
+    ],
+)
+def test_twins_are_real_and_nearly_always_close_to_the_best(request, spark, drafts, group_rows):
     folder = request.getfixturevalue(drafts)
     choices = query(folder, "FROM draft_choices WHERE entry IS NOT NULL")
     drafted = grouped(choices, "season league_id entry")
-    rows = dicts(similar_squads(spark, folder))
+    rows = dicts(similar_squads(limited(spark, group_rows), folder))
     assert len(rows) == len(drafted)
     close = []
     for (season,), found in grouped(rows, "season").items():
