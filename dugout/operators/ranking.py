@@ -152,9 +152,29 @@ def running_max(
     rows: DataFrame, group: Sequence[str], order: Order, name: str, sizes: GroupSizes | None = None
 ) -> DataFrame:
     """Replace the column ``name`` with its greatest value so far in the group."""
+    return _running(rows, group, order, name, _MAX, sizes or GroupSizes(rows, group))
+
+
+def running_sum(rows: DataFrame, group: Sequence[str], order: Order, name: str) -> DataFrame:
+    """Replace the column ``name`` with its sum so far in the group."""
+    return _running(rows, group, order, name, _SUM, GroupSizes(rows, group))
+
+
+def _running(
+    rows: DataFrame, group: Sequence[str], order: Order, name: str, fold: _Fold, sizes: GroupSizes
+) -> DataFrame:
     so_far = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return (sizes or GroupSizes(rows, group)).route(
+    return sizes.route(
         rows,
-        lambda small: small.withColumn(name, F.max(name).over(so_far)),
-        lambda large: _fold_in_ranges(large, group, order, name, _MAX),
+        lambda small: small.withColumn(name, fold.aggregate(name).over(so_far)),
+        lambda large: _fold_in_ranges(large, group, order, name, fold),
     )
+
+
+def medians(histogram: DataFrame, group: Sequence[str], value: str, name: str) -> DataFrame:
+    """Each group's exact median, from one row per distinct ``value`` with its ``count``."""
+    totals = histogram.groupBy(*group).agg(F.sum("count").alias("_total"))
+    counted = running_sum(histogram.withColumn("_last", F.col("count")), group, [value], "_last")
+    placed = GroupSizes(histogram, group).join(counted, totals)
+    middle = placed.where("2 * _last >= _total AND 2 * (_last - count) <= _total")
+    return middle.groupBy(*group).agg(F.avg(value).alias(name))

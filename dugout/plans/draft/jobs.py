@@ -55,7 +55,8 @@ def draft_seat_advantage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the draft order is fair: results by the place a team had in the first round.
 
     One row per season and ``seat``. ``leaders`` counts the teams from that seat that top their
-    league's table.
+    league's table. Low seats also occur in small leagues, which are easier to lead, so compare it
+    with ``expected_leaders``, the number that chance alone would give.
     """
     return review.seat_results(*read_tables(spark, data_dir, CHOICES, MATCHES, ENTRIES))
 

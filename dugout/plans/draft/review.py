@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from dugout.functions.game import overall_pick
 from dugout.functions.totals import total
 from dugout.operators.isotonic import fit_non_increasing
+from dugout.operators.ranking import medians
 from dugout.operators.skew import GroupSizes
 from dugout.plans.league.results import current_table
 from dugout.plans.players.catalogue import with_player_fields
@@ -31,18 +32,18 @@ def with_overall_pick(choices: DataFrame) -> DataFrame:
 def average_positions(choices: DataFrame) -> DataFrame:
     """How often and how early each player was drafted, over all leagues of a season."""
     drafts = _placed(choices).groupBy("season").agg(F.count_distinct("league_id").alias("drafts"))
+    histogram = materialize(with_overall_pick(choices).groupBy(*PLAYER, "overall_pick").count())
+    leagues = _placed(choices).groupBy(PLAYER).agg(F.count_distinct("league_id").alias("leagues"))
     positions = (
-        with_overall_pick(choices)
-        .groupBy(PLAYER)
+        histogram.groupBy(PLAYER)
         .agg(
-            F.count("*").alias("times_drafted"),
-            F.count_distinct("league_id").alias("leagues"),
+            F.sum("count").alias("times_drafted"),
             F.min("overall_pick").alias("earliest"),
             F.max("overall_pick").alias("latest"),
-            F.avg("overall_pick").alias("mean_pick"),
-            # Spark keeps a count per distinct pick number for this, not the picks themselves.
-            F.median("overall_pick").alias("median_pick"),
+            F.expr("sum(double(overall_pick) * count) / sum(count) AS mean_pick"),
         )
+        .join(leagues, PLAYER)
+        .join(medians(histogram, PLAYER, "overall_pick", "median_pick"), PLAYER)
     )
     earliest_first = Window.partitionBy("season").orderBy("mean_pick", "element")
     return positions.join(drafts, "season").select(
@@ -140,15 +141,18 @@ def seat_results(choices: DataFrame, matches: DataFrame, entries: DataFrame) ->
         .groupBy(*LEAGUE, F.col("entry").alias("entry_id"))
         .agg(F.min("pick").alias("seat"))
     )
+    playing = materialize(current_table(matches, entries).where("played > 0"))
+    fields = playing.groupBy(LEAGUE).agg(F.count("*").alias("field"))
     return (
-        current_table(matches, entries)
-        .where("played > 0")
+        GroupSizes(playing, LEAGUE)
+        .join(playing, fields)
         .join(entries.selectExpr(*ENTRY, "id AS team"), TEAM)
         .join(seats, ENTRY)
         .groupBy("season", "seat")
         .agg(
             F.count("*").alias("teams"),
             F.expr("count_if(league_position = 1) AS leaders"),
+            F.expr("sum(1 / field) AS expected_leaders"),
             F.expr("sum(won) / sum(played) AS win_share"),
             F.expr("sum(points_for) / sum(played) AS mean_score"),
         )
