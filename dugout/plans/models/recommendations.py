@@ -13,7 +13,7 @@ from dugout.operators.skew import GroupSizes
 from dugout.plans.models.training import LinearModel
 from dugout.plans.players.scoring import week_points
 from dugout.plans.squads.ownership import owned_in_league, owning_leagues
-from dugout.rules import ENTRY, LEAGUE, PLAYER, PLAYER_WEEK, PLAYING_POSITIONS
+from dugout.rules import ENTRY, LEAGUE, LEAGUE_WEEK, PLAYER, PLAYER_WEEK, PLAYING_POSITIONS
 from dugout.sources.tables import REQUESTS
 from dugout.storage import materialize
 
@@ -61,19 +61,24 @@ def player_states(
     return states.join(owning_leagues(owned), PLAYER_WEEK, "left").fillna(0)
 
 
-def _examples(states: DataFrame, owned: DataFrame, requests: DataFrame, gw: int) -> DataFrame:
-    """Per player, the leagues where they were free in ``gw`` that did and did not ask later."""
+def training_examples(
+    states: DataFrame, owned: DataFrame, requests: DataFrame, last_gw: int
+) -> DataFrame:
+    """Per player and gameweek up to ``last_gw``, how many leagues did and did not ask for them.
+
+    Only leagues in which the player was free count, and only the next ``HORIZON`` weeks' requests.
+    """
     askers = (
-        requests.where(F.col("event") > gw)
-        .groupBy(LEAGUE)
+        requests.withColumn("gw", F.expr(f"explode(sequence(event - {HORIZON}, event - 1))"))
+        .groupBy(LEAGUE_WEEK)
         .agg(F.collect_set("element").alias("asked"))
-        .join(owned.where(F.col("gw") == gw), LEAGUE)
-        .select("season", F.explode(F.array_except("asked", "owned")).alias("element"))
-        .groupBy(PLAYER)
+        .join(owned, LEAGUE_WEEK)
+        .select("season", "gw", F.explode(F.array_except("asked", "owned")).alias("element"))
+        .groupBy(PLAYER_WEEK)
         .agg(F.count("*").alias("asking"))
     )
     outcomes = "stack(2, true, asking, false, leagues - owning - asking) AS (was_asked, times)"
-    known = states.where(F.col("gw") == gw).join(askers, PLAYER, "left").fillna(0)
+    known = states.where(F.col("gw") <= last_gw).join(askers, PLAYER_WEEK, "left").fillna(0)
     return known.selectExpr("*", outcomes).where("times > 0")
 
 
@@ -103,18 +108,18 @@ def recommend(
 ) -> DataFrame:
     """The ``top`` free agents for each team with a line-up in gameweek ``cut_off``.
 
-    Nothing after that week is used. Appeal is learned by standing ``HORIZON`` weeks earlier and
-    looking at what was requested between then and the cut-off.
+    Nothing after that week is used. Appeal is learned from every earlier gameweek whose next
+    ``HORIZON`` weeks are known by then.
     """
-    rehearsal = cut_off - HORIZON
     listed = players.selectExpr("season", "id AS element", "zeroifnull(element_type) AS role")
     requests = REQUESTS.distinct(
         requests.where(F.col("event") <= cut_off), "entry", "event", "element_in"
     ).withColumnsRenamed({"entry": "entry_id", "element_in": "element"})
-    owned = materialize(owned_in_league(picks.where(F.col("gw").isin(rehearsal, cut_off))))
+    owned = materialize(owned_in_league(picks.where(F.col("gw").between(1, cut_off))))
     states = materialize(player_states(owned, requests, listed, score_lines))
 
-    saved = APPEAL_MODEL.fit(materialize(_examples(states, owned, requests, rehearsal)), model_dir)
+    examples = training_examples(states, owned, requests, last_gw=cut_off - HORIZON)
+    saved = APPEAL_MODEL.fit(materialize(examples), model_dir)
     now = F.col("gw") == cut_off
     appeals = APPEAL_MODEL.predict(states.where(now), saved, "appeal")
     appeals = materialize(appeals.select(*PLAYER, "role", "appeal"))

@@ -1,5 +1,6 @@
 """Clustering managers by how they use the transfer market."""
 
+import warnings
 from functools import partial
 
 from pyspark.ml.clustering import KMeans, KMeansModel
@@ -48,11 +49,14 @@ def _standardised_point(activity: DataFrame) -> Column:
     return array_to_vector(F.array(*scaled))
 
 
-def segment_managers(entries: DataFrame, requests: DataFrame, segments: int = 4) -> DataFrame:
+def segment_managers(
+    entries: DataFrame, requests: DataFrame, segments: int = 4, max_iterations: int = 200
+) -> DataFrame:
     """Each manager's activity and k-means ``segment``, numbered from the least active up.
 
     Many managers act alike, so k-means runs on the distinct points, weighted by their managers. Of
-    several starts, the one with the tightest clusters wins.
+    several starts, the one with the tightest clusters wins. A warning is given if it was still
+    moving after ``max_iterations``.
     """
     activity = materialize(market_activity(entries, requests))
     profiles = materialize(activity.groupBy(*_AXES).count())
@@ -62,10 +66,13 @@ def segment_managers(entries: DataFrame, requests: DataFrame, segments: int = 4)
     points = profiles.select(point, "count")
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=segments, seed=seed, weightCol="count", maxIter=40, tol=0.005).fit(points)
+        means = KMeans(k=segments, seed=seed, weightCol="count", maxIter=max_iterations, tol=0.005)
+        return means.fit(points)
 
     fits = run_together(activity.sparkSession, *(partial(fit, seed) for seed in _SEEDS))
     best = min(fits, key=lambda model: model.summary.trainingCost)
+    if best.summary.numIter >= max_iterations:
+        warnings.warn(f"k-means stopped at {max_iterations} iterations.", RuntimeWarning, 2)
     levels = [centre.sum() for centre in best.clusterCenters()]
     by_activity = sorted(range(len(levels)), key=levels.__getitem__)
     segment = F.array_position(F.lit(by_activity), F.col("prediction")) - 1

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from dugout.plans.models import forecast, jobs, outcomes, recommendations
 from dugout.plans.models.segments import segment_managers
 from dugout.plans.models.training import LinearModel
+from dugout.plans.squads.ownership import owned_in_league
 from dugout.sources import tables
-from tests.support import assert_same_rows, dicts, frame, grouped, query, tuples
+from tests.support import assert_same_rows, dicts, frame, grouped, limited, query, tuples
 
 
 def area_under_roc(labels, scores):
@@ -140,6 +141,29 @@ def test_every_odd_case_of_the_latest_season_gets_a_number(spark, odd_tables, jo
     assert np.isfinite(predictions).all()
 
 
+@pytest.mark.parametrize("job", [jobs.waiver_success_model, jobs.free_agent_recommendations])
+def test_predictions_are_the_same_when_leagues_are_oversized(spark, odd_tables, job):
+    plain, spread_out = (job(session, odd_tables) for session in (spark, limited(spark, 3)))
+    columns = " ".join(plain.columns)
+    expected = [pytest.approx(row, 1e-4) for row in tuples(plain, columns)]
+    assert tuples(spread_out, columns) == expected
+
+
+def test_every_week_with_a_known_outcome_gives_training_examples(spark):
+    picks = frame(spark, tables.PICKS, "entry_id gw element", *((1, gw, 1) for gw in range(1, 9)))
+    requests = frame(spark, tables.REQUESTS, "event element_in", (6, 2))
+    requests, owned = requests.withColumnRenamed("element_in", "element"), owned_in_league(picks)
+    states = owned.selectExpr("season", "gw", "2L AS element", "1L AS leagues", "0L AS owning")
+    examples = recommendations.training_examples(states, owned, requests, last_gw=6)
+    assert tuples(examples, "gw was_asked") == [(gw, 2 <= gw <= 5) for gw in range(1, 7)]
+
+
+def test_clustering_warns_when_it_is_cut_short(spark, small_tables):
+    entries, requests = tables.read_tables(spark, small_tables, tables.ENTRIES, tables.REQUESTS)
+    with pytest.warns(RuntimeWarning, match="stopped at 1 iterations"):
+        segment_managers(entries, requests, max_iterations=1)
+
+
 @pytest.mark.parametrize("logistic", [False, True])
 def test_a_model_without_training_cases_predicts_the_prior(spark, tmp_path, logistic):
     model, cases = LinearModel({"x": "id"}, "id > 0", logistic), spark.range(2)
