@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dugout.plans.league import ratings, results
+from dugout.plans.league import projection, ratings, results
 from dugout.plans.league.standings import position_paths, standings
 from dugout.sources.tables import ENTRIES, MATCHES, read_tables
 
@@ -32,10 +32,20 @@ def league_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def title_race(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who can still win each league, given the matches that are left, and who already has.
 
-    ``max_points`` assumes that a team wins all its unsettled matches. It is 'eliminated' if even
-    that falls short of the leader, who has 'clinched' once everyone else is.
+    One row per member. ``max_points`` assumes that it wins all its unfinished matches. It is
+    'eliminated' if even that falls short of the leader, who has 'clinched' once everyone else is.
+    When no match remains, the table's tie-breaks decide.
     """
-    return results.title_outlook(MATCHES.read(spark, data_dir))
+    return results.title_outlook(*read_tables(spark, data_dir, MATCHES, ENTRIES))
+
+
+def season_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's title chance, expected league points and expected place at the season's end.
+
+    The remaining matches are played out many times, with each side's score drawn from its own
+    scores so far. Leagues without a settled match are left out. A rerun gives the same rows.
+    """
+    return projection.project_season(*read_tables(spark, data_dir, MATCHES, ENTRIES))
 
 
 def head_to_head_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dugout.functions.game import team_name
-from dugout.functions.totals import total
 from dugout.operators.columns import cast_columns
 from dugout.operators.lookups import lookup
 from dugout.operators.ranking import RowNumber, with_ranks
@@ -30,16 +29,23 @@ _RECORDS = {
 _QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
+def among_members(sides: DataFrame, entries: DataFrame) -> DataFrame:
+    """The sides of those matches that two members of the league play."""
+    for side in ("opponent", "team"):
+        members = entries.selectExpr(*LEAGUE, f"id AS {side}")
+        sides = sides.join(members, members.columns, "left_semi")
+    return sides
+
+
+def remaining_sides(matches: DataFrame, entries: DataFrame) -> DataFrame:
+    """Both sides of the members' matches that are not known to be finished."""
+    return among_members(scored_sides(matches.where("finished IS NOT TRUE")), entries)
+
+
 def current_table(matches: DataFrame, entries: DataFrame) -> DataFrame:
     """One row per member with its record and position. Matches against non-members do not count."""
     totals = record_totals()
-    opponents = entries.selectExpr(*LEAGUE, "id AS opponent")
-    records = (
-        settled_sides(matches)
-        .join(opponents, opponents.columns, "left_semi")
-        .groupBy(TEAM)
-        .agg(*totals.values())
-    )
+    records = among_members(settled_sides(matches), entries).groupBy(TEAM).agg(*totals.values())
     members = entries.select(*LEAGUE, F.col("id").alias("team"), team_name().alias("team_name"))
     table = members.join(records, TEAM, "left").fillna(0, list(totals))
     position = RowNumber([F.desc("league_points"), F.desc("points_for"), "team_name", "team"])
@@ -47,30 +53,31 @@ def current_table(matches: DataFrame, entries: DataFrame) -> DataFrame:
     return cast_columns(ranked, "int", "league_position")
 
 
-def title_outlook(matches: DataFrame) -> DataFrame:
-    """Whether each team has 'clinched' its league, is 'eliminated', or is still 'open'.
+def title_outlook(matches: DataFrame, entries: DataFrame) -> DataFrame:
+    """Whether each member has 'clinched' its league, is 'eliminated', or is still 'open'.
 
-    Every unsettled match counts as still to be won, and tie-breaks are left open. Only a league's
-    best totals matter, so they are aggregated rather than ranked.
+    The points are those of ``current_table``, and every remaining match counts as still to be won.
+    While a league has such a match, tie-breaks are left open; after that its table decides.
     """
-    sides = scored_sides(matches).withColumn("earned", F.expr("if(finished, result_points, NULL)"))
+    to_play = remaining_sides(matches, entries).groupBy(TEAM).agg(F.count("*").alias("remaining"))
     teams = materialize(
-        sides.groupBy(TEAM)
-        .agg(
-            total("earned").alias("league_points"),
-            F.count_if(F.isnull("earned")).alias("remaining"),
-        )
+        current_table(matches, entries)
+        .select(*TEAM, "league_points", "league_position")
+        .join(to_play, TEAM, "left")
+        .fillna(0, ["remaining"])
         .withColumn("max_points", F.expr(f"league_points + {RESULT_POINTS[WIN]} * remaining"))
     )
-    sizes = GroupSizes(teams, LEAGUE)
-    led = sizes.join(teams, teams.groupBy(LEAGUE).agg(F.max("league_points").alias("lead")))
-    field = led.groupBy(LEAGUE).agg(F.expr("count_if(max_points >= lead) AS contenders"))
-    return sizes.join(led, field).selectExpr(
-        *teams.columns,
-        "lead - league_points AS points_behind",
-        """CASE WHEN max_points < lead THEN 'eliminated'
-            WHEN contenders = 1 THEN 'clinched' ELSE 'open' END AS outlook""",
+    leagues = teams.groupBy(LEAGUE).agg(
+        F.max("league_points").alias("lead"),
+        F.expr("max(if(league_position > 1, max_points, NULL)) AS best_chase"),
+        F.expr("max(remaining) = 0 AS is_over"),
     )
+    outlook = """CASE WHEN is_over OR best_chase < lead
+            THEN if(league_position = 1, 'clinched', 'eliminated')
+        WHEN max_points < lead THEN 'eliminated' ELSE 'open' END AS outlook"""
+    shown = teams.drop("league_position").columns
+    compared = GroupSizes(teams, LEAGUE).join(teams, leagues)
+    return compared.selectExpr(*shown, "lead - league_points AS points_behind", outlook)
 
 
 def head_to_head(matches: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dugout.plans.squads import makeup, ownership, points
+from dugout.plans.squads import makeup, ownership, points, trades
 from dugout.sources.tables import (
     CHOICES,
     CLUBS,
@@ -82,6 +82,15 @@ def squad_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return ownership.changes(*read_tables(spark, data_dir, PICKS, REQUESTS))
 
 
+def manager_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trades between managers that the line-ups reveal, and which side gained.
+
+    Two teams trade if, in one gameweek, players move between them in both directions without a
+    transfer to explain it. Each side has a row, with the players' points from that week on.
+    """
+    return trades.trades(*read_tables(spark, data_dir, PICKS, REQUESTS, SCORE_LINES))
+
+
 def abandoned_teams(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each team has gone untouched, flagging those whose manager seems to have left.
 
