@@ -16,7 +16,7 @@ from dugout.llm.near_dedup import drop_near_duplicates
 from dugout.llm.packing import pack_documents, tokenizer_file
 from dugout.llm.quality import keep_good
 from dugout.llm.tables import BENCHMARK, DOCUMENTS
-from dugout.storage import materialize
+from dugout.storage import scratch_folder, temporary_tables, write_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,8 +66,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the stored documents."""
-    docs = DOCUMENTS.read(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    """Apply all stages to the stored documents. A stage's working tables go when it is done."""
+    docs, folder = DOCUMENTS.read(spark, sf_dir), scratch_folder(spark, "pipeline")
+    for name, stage in STAGES:
+        with temporary_tables(spark):
+            docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
