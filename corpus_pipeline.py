@@ -27,10 +27,10 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave each common line in one document, and correct ``n_chars`` where a text has changed.
 
-    Every row stays, also one that loses all its lines.
+    A document goes if that leaves it without a word. One that came null or empty stays.
     """
-    stripped = dedup_lines(docs)
     doc = F.col("doc")
+    stripped = dedup_lines(docs).where((F.col("n_dropped") == 0) | doc["text"].rlike(r"\S"))
     if "n_chars" in docs.columns:
         recounted = F.length("doc.text").cast(docs.schema["n_chars"].dataType)
         n_chars = F.when(F.col("n_dropped") > 0, recounted).otherwise(doc["n_chars"])
