@@ -1,6 +1,7 @@
 """Making this package importable in the executors' Python workers."""
 
 import io
+import uuid
 import zipfile
 from pathlib import Path
 from threading import Lock
@@ -25,7 +26,7 @@ def ship_package(spark: SparkSession) -> None:
         with zipfile.ZipFile(archive, "w") as files:
             for source in package.rglob("*.py"):
                 files.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-        path = f"{scratch_folder(spark, 'code')}/{package.name}-source.zip"
+        path = f"{scratch_folder(spark, 'code')}/{package.name}-{uuid.uuid4().hex}.zip"
         write_bytes(spark, path, archive.getvalue())
         context.addPyFile(path)
         _supplied.add(context)
