@@ -26,6 +26,7 @@ from dugout.llm.batches import map_to_columns, map_to_rows, slices
 from dugout.llm.components import connected_components
 from dugout.llm.minhash import Similarity
 from dugout.llm.words import sorted_set
+from dugout.operators.lookups import lookup
 from dugout.operators.skew import GroupSizes, spread
 from dugout.storage import materialize
 
@@ -52,12 +53,13 @@ def near_duplicates(
     originals, copy_links = _fold_copies(sketches.where("doc_id IS NOT NULL AND n_shingles > 0"))
 
     members = _deal(_neighbourhoods(originals, similarity), ["anchor"], block_documents)
-    links = _links_in_tiles(_with_text(_block_tiles(members), texts), similarity)
+    members = materialize(_with_text(members, texts))
+    links = _links_in_tiles(_block_tiles(members), similarity)
     roots = connected_components(copy_links.unionByName(links))
 
     crowds = members.where("blocks > 1")
     if not crowds.isEmpty():
-        tiles = _stray_tiles(crowds, roots, texts, similarity, block_documents)
+        tiles = _stray_tiles(_unsettled(crowds, roots), similarity, block_documents)
         roots = connected_components(roots.unionByName(_links_in_tiles(tiles, similarity)))
 
     sizes = sketches.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))
@@ -120,12 +122,21 @@ def _neighbourhoods(sketches: DataFrame, similarity: Similarity) -> DataFrame:
     return _with_first(buckets, "key").selectExpr("first AS anchor", "doc_id", "places").distinct()
 
 
+def _with_summary(
+    members: DataFrame, keys: list[str], figures: list[str], having: str, how: str = "inner"
+) -> DataFrame:
+    """Join members to the ``figures`` of their group, for those few groups that are ``having``."""
+    summary = members.groupBy(keys).agg(F.count("*").alias("members"), *map(F.expr, figures))
+    summary = materialize(summary.where(having))
+    return GroupSizes(summary, keys, "members").join(members, lookup(summary.drop("members")), how)
+
+
 def _deal(members: DataFrame, keys: list[str], block_documents: int) -> DataFrame:
     """Deal each group's members into ``blocks`` even shares, numbered by ``block``."""
-    members = materialize(members)
-    needed = members.groupBy(keys).agg(F.ceil(F.sum("places") / block_documents).alias("blocks"))
-    dealt = GroupSizes(members, keys).join(members, needed)
-    return materialize(dealt.withColumn("block", F.pmod(F.xxhash64(*keys, "doc_id"), "blocks")))
+    blocks = f"ceil(sum(places) / {block_documents}) AS blocks"
+    dealt = _with_summary(materialize(members), keys, [blocks], "blocks > 1", "left")
+    block = F.pmod(F.xxhash64(*keys, "doc_id"), "blocks")
+    return dealt.fillna(1, ["blocks"]).withColumn("block", block)
 
 
 def _tile(first_block: Column, second_block: Column) -> Column:
@@ -137,7 +148,7 @@ def _block_tiles(members: DataFrame) -> DataFrame:
     blocks = F.expr("if(doc_id = anchor, sequence(0, blocks - 1), array(block))")
     seated = members.withColumn("block", F.explode(blocks))
     tile = _tile(F.col("block"), F.col("block"))
-    return seated.select(tile, "doc_id", F.col("doc_id").alias("component"))
+    return seated.select(tile, F.col("doc_id").alias("component"), "text")
 
 
 def _with_text(rows: DataFrame, texts: DataFrame) -> DataFrame:
@@ -155,12 +166,17 @@ def _unsettled(crowds: DataFrame, roots: DataFrame) -> DataFrame:
 
     Crowds around the same component thereby become one, and their members meet only once.
     """
-    members = _with_component(crowds.select("anchor", "doc_id", "places"), roots)
-    shares = members.groupBy("anchor", "component").count()
-    largest = F.max(F.struct("count", "component"))["component"].alias("core")
-    cores = shares.groupBy("anchor").agg(largest, F.count("*").alias("components"))
-    mixed = GroupSizes(crowds, ["anchor"]).join(members, cores.where("components > 1"))
-    return mixed.selectExpr("core AS anchor", "doc_id", "places", "component").distinct()
+    members = materialize(_with_component(crowds.select("anchor", "doc_id", "places"), roots))
+    cores = materialize(
+        members.groupBy("anchor", "component")
+        .count()
+        .groupBy("anchor")
+        .agg(F.max(F.struct("count", "component")).alias("core"), F.sum("count").alias("members"))
+        .where("core.count < members")
+    )
+    mixed = GroupSizes(cores, ["anchor"], "members").join(members, lookup(cores))
+    merged = mixed.selectExpr("core.component AS anchor", "doc_id", "places", "component")
+    return materialize(_with_text(merged.distinct(), crowds.select("doc_id", "text").distinct()))
 
 
 def _loners(members: DataFrame, similarity: Similarity) -> DataFrame:
@@ -174,47 +190,32 @@ def _loners(members: DataFrame, similarity: Similarity) -> DataFrame:
             sets = [sorted_set(own) for own in similarity.shingles(batch["text"])]
             sizes = np.array([len(own) for own in sets])
             rows = np.repeat(np.arange(len(sets)), sizes)
-            owners = batch.select(["anchor", "doc_id"]).take(rows)
+            owners = batch.select(["anchor", "seat"]).take(rows)
             yield *owners.columns, sizes[rows], np.concatenate(sets).view(np.int64)
 
-    schema = "anchor long, doc_id long, size long, shingle long"
-    shingles = map_to_columns(members.select("anchor", "doc_id", "text"), list_shingles, schema)
+    schema = "anchor long, seat long, size long, shingle long"
+    shingles = map_to_columns(members.select("anchor", "seat", "text"), list_shingles, schema)
     holders = shingles.groupBy("anchor", "shingle").agg(
-        F.count("*").alias("holders"), F.min("doc_id").alias("doc_id"), F.min("size").alias("size")
+        F.count("*").alias("holders"), F.min("seat").alias("seat"), F.min("size").alias("size")
     )
-    unshared = holders.where("holders = 1").groupBy("anchor", "doc_id", "size").count()
+    unshared = holders.where("holders = 1").groupBy("anchor", "seat", "size").count()
     return unshared.where(~similarity.reached(F.col("size") - F.col("count"), F.col("size")))
 
 
-def _stray_tiles(
-    crowds: DataFrame,
-    roots: DataFrame,
-    texts: DataFrame,
-    similarity: Similarity,
-    block_documents: int,
-) -> DataFrame:
+def _stray_tiles(members: DataFrame, similarity: Similarity, block_documents: int) -> DataFrame:
     """A tile for each block of strays with each block of its crowd.
 
     Blocks of the crowd's largest component get negative numbers, and never meet one another.
     """
-    members = materialize(_with_text(_unsettled(crowds, roots), texts))
-    seats = members.groupBy("anchor", "doc_id", "component").agg(
-        F.sum("places").alias("places"), F.count("*").alias("texts")
-    )
-    loners = _loners(members, similarity).select("anchor", "doc_id", F.lit(1).alias("texts"))
-    seats = seats.join(loners, loners.columns, "left_anti")
-    seats = seats.withColumn("stray", F.col("component") != F.col("anchor"))
-    dealt = _deal(seats, ["anchor", "stray"], block_documents)
-
-    strays = dealt.where("stray").selectExpr("anchor", "blocks AS stray_blocks").distinct()
-    cores = dealt.where("NOT stray").selectExpr("anchor", "blocks AS core_blocks").distinct()
-    extents = strays.join(cores, "anchor", "left").fillna(0, ["core_blocks"])
-    meetings = GroupSizes(dealt, ["anchor"]).join(dealt, extents)
-    meetings = meetings.join(members.select("anchor", "doc_id", "text"), ["anchor", "doc_id"])
-    meetings = meetings.selectExpr(
+    members = members.withColumn("seat", F.xxhash64("doc_id", "text"))
+    sociable = members.join(_loners(members, similarity), ["anchor", "seat"], "left_anti")
+    sociable = sociable.withColumn("stray", F.col("component") != F.col("anchor"))
+    dealt = _deal(sociable, ["anchor", "stray"], block_documents)
+    extents = ["max(if(stray, blocks, 0)) AS strays", "max(if(stray, 0, blocks)) AS cores"]
+    meetings = _with_summary(dealt, ["anchor"], extents, "strays > 0").selectExpr(
         "*",
         "if(stray, block, -1 - block) AS own",
-        "explode(sequence(if(stray, -core_blocks, 0), stray_blocks - 1)) AS other",
+        "explode(sequence(if(stray, -cores, 0), strays - 1)) AS other",
     )
     tile = _tile(F.least("own", "other"), F.greatest("own", "other"))
     return meetings.select(tile, "component", "text")
@@ -233,7 +234,7 @@ def _links_in_tiles(tiles: DataFrame, similarity: Similarity) -> DataFrame:
             _, components, sets, signatures = zip(*rows)
             yield from _link_tile(np.array(components), sets, np.stack(signatures), similarity)
 
-    ordered = spread(tiles.select("tile", "component", "text"), "tile").sortWithinPartitions("tile")
+    ordered = spread(tiles, "tile").sortWithinPartitions("tile")
     return map_to_rows(ordered, link, "node long, root long")
 
 
