@@ -6,10 +6,11 @@ level they are compacted into one on the next, so a batch meets only a logarithm
 """
 
 import re
+import time
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass, field
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,21 +20,25 @@ from dugout.operators.skew import shuffle_width
 from dugout.storage import matching_paths, qualified_path
 
 _COLUMNS = "line_hash binary, owner long, n_docs long"
-_RUN_NAME = re.compile(r"/batches-(\d+)-(\d+)-level-(\d+)-buckets-(\d+)/_SUCCESS$")
+_RUN_NAME = re.compile(r"/batches-(\d+)-(\d+)-level-(\d+)-buckets-(\d+)-(\d+)/_SUCCESS$")
 
 
 @dataclass(frozen=True)
 class Run:
-    """The entries that the batches ``first`` to ``last`` added."""
+    """The entries that the batches ``first`` to ``last`` added.
+
+    Every attempt to write them has a folder of its own, so nothing is ever overwritten.
+    """
 
     first: int
     last: int
     level: int
     buckets: int
+    attempt: int = field(default_factory=time.time_ns, compare=False)
 
     @property
     def name(self) -> str:
-        return f"batches-{self.first}-{self.last}-level-{self.level}-buckets-{self.buckets}"
+        return "batches-{}-{}-level-{}-buckets-{}-{}".format(*astuple(self))
 
 
 class LineIndex:
@@ -102,7 +107,7 @@ class LineIndex:
         return f"{qualified_path(self.spark, self.folder)}/{run.name}"
 
     def _write(self, entries: DataFrame, run: Run) -> None:
-        writer = entries.repartition(run.buckets, "line_hash").write.mode("overwrite")
+        writer = entries.repartition(run.buckets, "line_hash").write
         writer = writer.bucketBy(run.buckets, "line_hash").sortBy("line_hash")
         with self._table_name() as table:
             writer.saveAsTable(table, format="parquet", path=self._location(run))
