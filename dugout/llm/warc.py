@@ -19,7 +19,7 @@ from dugout.llm.batches import map_to_rows, slices, tuples
 from dugout.llm.columns import or_empty
 from dugout.llm.warc_format import Archive, DamagedArchive, Record, encode_record
 from dugout.operators.lookups import lookup
-from dugout.operators.skew import GroupSizes, spread
+from dugout.operators.skew import GroupSizes, shuffle_width, spread
 from dugout.storage import matching_paths, materialize, qualified_path
 from dugout.task_files import create_file, open_file
 
@@ -27,6 +27,8 @@ MIN_REVISIT_BYTES = 100
 RECORD_SCHEMA = """path string, offset long, record_type string, record_id string, page_id long,
     url string, date string, payload_digest string, refers_to_record string, payload binary"""
 
+_RANGES_PER_TASK = 4
+_SMALLEST_RANGE = 1 << 18
 _PAGE_ID_FIELD = "Page-ID"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP_HEADER = (
@@ -79,10 +81,13 @@ def read_archives(
     """Every record of the ``.warc.gz`` files under a folder, as ``RECORD_SCHEMA``.
 
     A task scans its byte range for the gzip magic, validates a candidate by decoding it, and owns
-    the records that start inside the range. ``split_bytes`` defaults to the session's size for file
-    partitions. Fields that a record lacks are null. Damage fails the job unless ``skip_damage``.
+    the records that start inside the range. By default there are a few ranges for each task, none
+    above the session's size for file partitions. Fields that a record lacks are null. Damage fails
+    the job unless ``skip_damage``.
     """
-    step = split_bytes or spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    files = reader.load(folder, pathGlobFilter="*.warc.gz").where("length > 0")
+    step = split_bytes or _even_split(files)
 
     def read(batches):
         for path, size, start in tuples(batches):
@@ -93,8 +98,6 @@ def read_archives(
                 except DamagedArchive as error:
                     raise DamagedArchive(f"{path}: {error}") from error
 
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    files = reader.load(folder, pathGlobFilter="*.warc.gz").where("length > 0")
     starts = F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(step)))
     splits = files.select("path", "length", starts.alias("start"))
     return map_to_rows(spread(splits, "path", "start"), read, RECORD_SCHEMA)
@@ -114,6 +117,13 @@ def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
     return records.where("refers_to_record IS NULL").unionByName(resolved, allowMissingColumns=True)
 
 
+def _even_split(files: DataFrame) -> int:
+    spark = files.sparkSession
+    largest = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    total = files.agg(F.sum("length")).first()[0] or 0
+    return min(max(total // (_RANGES_PER_TASK * shuffle_width(spark)), _SMALLEST_RANGE), largest)
+
+
 def _revisits(rows: DataFrame, min_bytes: int) -> DataFrame:
     """The pages whose payload an ``original`` page with a smaller id has."""
     large = rows.where(F.col("page_id").isNotNull() & (F.length("payload") >= min_bytes))
