@@ -4,6 +4,7 @@ import html
 import re
 from collections import Counter
 from dataclasses import dataclass
+from enum import Enum, auto
 from functools import lru_cache
 
 # Element names of the HTML standard, by how they bear on a page's text.
@@ -16,9 +17,10 @@ UNREAD_TAGS = frozenset(
     """audio button canvas iframe noscript object script select style svg template textarea title
     video""".split()
 )
-FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav search".split())
+FURNITURE_TAGS = frozenset("aside dialog footer menu nav search".split())
 HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_NEVER_FURNITURE = HEADING_TAGS | {"html", "body", "main"}
+_VOID_TAGS = frozenset("area base col embed img input link meta param source track wbr".split())
+_NEVER_FURNITURE = frozenset("body h1 html main".split())
 # Open elements that a start tag ends, besides a paragraph.
 _ENDED_BY = {
     "li": {"li"},
@@ -30,10 +32,10 @@ _ENDED_BY = {
 }
 # Words by which a class, id or role commonly declares an element to be no part of the article.
 FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies dialog footer masthead menu modal nav navbar
-    navigation newsletter notice pagination popup promo related replies share sidebar social sponsor
-    sponsored subscribe""".split()
+    """ad ads adsbygoogle advert advertisement adverts alert banner breadcrumb breadcrumbs comment
+    commentlist comments complementary consent contentinfo cookie cookies dialog footer masthead
+    menu modal nav navbar navigation newsletter notice pagination popup promo related replies share
+    sidebar social sponsor sponsored subscribe""".split()
 )
 
 _MARKUP = re.compile(
@@ -46,21 +48,36 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?"""
 # Class names like has-sidebar or tag-cookies describe the page, not the element.
 _MODIFIER = re.compile(r"(?<!\S)(?:has|with|no|is|tag|category|layout)[-_]\S*")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
-_FORM = re.compile(r"<form\b", re.IGNORECASE)
-_HEADLINE_OR_FORM_END = re.compile(r"<(?:(h1)|/form)\b", re.IGNORECASE)
-_LETTERS = re.compile("[a-z]+")
+_PAGE_HEADER = re.compile(r"(?<!\S)(?:(?:main|page|site|top)[-_])?header(?!\S)")
+_CAMEL_HUMP = re.compile("(?<=[a-z])(?=[A-Z])")
+# Letters between digits, as in a generated id like 3ad7, are no word.
+_WORD = re.compile("(?<![a-z0-9])[a-z]++(?![0-9]++[a-z])")
+
+
+class Claim(Enum):
+    """What an element's own markup says against its being part of the article."""
+
+    NOTHING = auto()
+    FURNITURE = auto()
+    NAMED_FURNITURE = auto()
+    HEADER = auto()
+    FORM = auto()
 
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """A block-level element. Elements with the same names from the root down share a ``path``."""
+    """A block-level element, which holds the page's blocks from ``start`` to before ``stop``.
+
+    ``step`` is its part of a tag path: the tag, and the first words of its class, id and role.
+    """
 
     tag: str
+    step: str
+    claim: Claim
     parent: "Element | None"
     depth: int
-    path: int
-    in_furniture: bool
-    in_article: bool
+    start: int
+    stop: int = 0
 
 
 @dataclass(slots=True)
@@ -71,87 +88,108 @@ class Block:
     link_chars: int
     element: Element
 
+    @property
+    def plain_chars(self) -> int:
+        return max(0, len(self.text) - self.link_chars)
+
+    @property
+    def is_heading(self) -> bool:
+        """A heading that is mostly a link names another page, and does not count."""
+        return self.element.tag in HEADING_TAGS and self.plain_chars >= self.link_chars
+
 
-def text_blocks(markup: str) -> list[Block]:
-    """The page's non-empty blocks in order, without comments, scripts, styles and controls."""
-    page, at, unclosed = _Page(), 0, set()
-    page_form = _page_form(markup)
+@dataclass(slots=True)
+class Page:
+    """Elements and non-empty blocks, both in page order. The first element holds all others."""
+
+    elements: list[Element]
+    blocks: list[Block]
+
+
+def parse_page(markup: str) -> Page:
+    """The page without comments, scripts, styles, controls and inline furniture."""
+    reader, at, unclosed = _Reader(), 0, set()
     while found := _MARKUP.search(markup, at):
         if found.start() > at:
-            page.add_text(markup[at : found.start()])
+            reader.add_text(markup[at : found.start()])
         at = found.end()
         closing, tag, attributes = found.groups("")
         tag = tag.lower()
         if tag in BLOCK_TAGS and closing:
-            page.close(tag)
+            reader.close(tag)
         elif tag in BLOCK_TAGS:
-            page.open(tag, attributes, wraps_page=found.start() == page_form)
-        elif tag == "a":
-            page.set_link(not closing and "href" in attributes.lower())
+            reader.open(tag, attributes)
         elif tag == "br":
-            page.add_text(" ")
+            reader.add_text(" ")
         elif tag == "hr":
-            page.end_block()
-        elif tag in UNREAD_TAGS and not (closing or tag in unclosed or attributes.endswith("/")):
+            reader.end_block()
+        elif closing:
+            reader.close_inline(tag)
+        elif tag not in UNREAD_TAGS:
+            reader.open_inline(tag, attributes)
+        elif not (tag in unclosed or attributes.endswith("/")):
             if end := _ENDS[tag].search(markup, at):
                 at = end.end()
             elif tag in ("script", "style"):
                 at = len(markup)
             else:
                 unclosed.add(tag)
-    page.add_text(markup[at:])
-    page.end_block()
-    return page.blocks
-
+    reader.add_text(markup[at:])
+    return reader.finish()
 
-def _page_form(markup: str) -> int | None:
-    """Where the first form starts, if it holds a headline: some sites wrap whole pages in one."""
-    form = _FORM.search(markup)
-    inside = form and _HEADLINE_OR_FORM_END.search(markup, form.end())
-    return form.start() if inside and inside[1] else None
 
+class _Reader:
+    """The open elements and the unfinished block, while a page is read.
 
-class _Page:
-    """The open elements and the unfinished block, while a page is read."""
+    A link or a piece of inline furniture that is never closed ends with the element it began in.
+    """
 
     def __init__(self):
-        self.blocks: list[Block] = []
-        self._link_depth: int | None = None
-        self._element = Element("", None, 0, 0, in_furniture=False, in_article=False)
+        self._element = Element("", "", Claim.NOTHING, None, 0, 0)
+        self._page = Page([self._element], [])
         self._open = Counter()
-        self._paths: dict[tuple, int] = {}
         self._pieces: list[str] = []
         self._link_chars = 0
+        self._link_depth: int | None = None
+        self._muted_tag, self._muted_depth, self._muted_levels = "", 0, 0
 
     def add_text(self, raw: str) -> None:
+        if self._muted_levels:
+            return
         text = _decode(raw)
         self._pieces.append(text)
         if self._link_depth is not None:
             self._link_chars += len(" ".join(text.split()))
 
-    def set_link(self, is_open: bool) -> None:
-        """A link that is never closed ends with the element it began in."""
-        self._link_depth = self._element.depth if is_open else None
-
     def end_block(self) -> None:
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):
-                self.blocks.append(Block(text, self._link_chars, self._element))
+                self._page.blocks.append(Block(text, self._link_chars, self._element))
             self._pieces, self._link_chars = [], 0
 
-    def open(self, tag: str, attributes: str, wraps_page: bool) -> None:
+    def open_inline(self, tag: str, attributes: str) -> None:
+        if tag == "a":
+            self._link_depth = self._element.depth if "href" in attributes.lower() else None
+        if self._muted_levels:
+            self._muted_levels += tag == self._muted_tag
+        # In a listing, a class like "comment" only colours the code.
+        elif not (tag in _VOID_TAGS or attributes.endswith("/") or self._open["pre"]):
+            if _describe(tag, attributes)[1] is not Claim.NOTHING:
+                self._muted_tag, self._muted_depth, self._muted_levels = tag, self._element.depth, 1
+
+    def close_inline(self, tag: str) -> None:
+        if tag == "a":
+            self._link_depth = None
+        if self._muted_levels and tag == self._muted_tag:
+            self._muted_levels -= 1
+
+    def open(self, tag: str, attributes: str) -> None:
         self.end_block()
         while self._element.tag == "p" or self._element.tag in _ENDED_BY.get(tag, ()):
             self._leave()
-        parent = self._element
-        name, is_furniture = _describe(tag, attributes)
-        # An article's own header holds its headline, and nothing around <main> makes it furniture.
-        if (tag == "header" and parent.in_article) or wraps_page:
-            is_furniture = False
-        in_furniture = is_furniture or (parent.in_furniture and tag != "main")
-        path = self._paths.setdefault((parent.path, name, in_furniture), len(self._paths) + 1)
-        in_article = parent.in_article or tag in ("article", "main")
-        self._element = Element(tag, parent, parent.depth + 1, path, in_furniture, in_article)
+        parent, start = self._element, len(self._page.blocks)
+        self._element = Element(tag, *_describe(tag, attributes), parent, parent.depth + 1, start)
+        self._page.elements.append(self._element)
         self._open[tag] += 1
 
     def close(self, tag: str) -> None:
@@ -160,11 +198,21 @@ class _Page:
         while self._open[tag] > still_open >= 0:
             self._leave()
 
+    def finish(self) -> Page:
+        self.end_block()
+        while self._element.parent:
+            self._leave()
+        self._element.stop = len(self._page.blocks)
+        return self._page
+
     def _leave(self) -> None:
         self._open[self._element.tag] -= 1
+        self._element.stop = len(self._page.blocks)
         self._element = self._element.parent
         if self._link_depth is not None and self._element.depth < self._link_depth:
-            self.set_link(False)
+            self._link_depth = None
+        if self._element.depth < self._muted_depth:
+            self._muted_levels = 0
 
 
 def _decode(raw: str) -> str:
@@ -174,12 +222,34 @@ def _decode(raw: str) -> str:
         return raw
 
 
+def _hyphenated(names: str) -> str:
+    return _CAMEL_HUMP.sub("-", names).lower()
+
+
+def _is_anchor(identifier: str) -> bool:
+    """Whether an id only repeats a heading, like ``editing-and-navigation``, and names no kind."""
+    words = _WORD.findall(_hyphenated(identifier))
+    return len(words) > max(2, 2 * sum(word in FURNITURE_WORDS for word in words))
+
+
 @lru_cache(maxsize=4096)
-def _describe(tag: str, attributes: str) -> tuple[str, bool]:
-    """An element's step in a tag path, and whether it declares itself furniture or hidden."""
-    values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
-    labels = " ".join(values.get(name, "") for name in ("class", "id", "role"))
-    words = _LETTERS.findall(_MODIFIER.sub("", labels))
-    named = tag not in _NEVER_FURNITURE and FURNITURE_WORDS.intersection(words)
-    hidden = "hidden" in values or _INVISIBLE_STYLE.search(values.get("style", ""))
-    return ".".join([tag, *words[:2]]), bool(tag in FURNITURE_TAGS or named or hidden)
+def _describe(tag: str, attributes: str) -> tuple[str, Claim]:
+    """An element's step in a tag path, and what it claims to be."""
+    values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+    if tag in HEADING_TAGS or _is_anchor(values.get("id", "")):
+        values.pop("id", None)
+    names = [tag if "-" in tag else "", *(values.get(name, "") for name in ("class", "id", "role"))]
+    labels = _MODIFIER.sub("", _hyphenated(" ".join(names)))
+    words = _WORD.findall(labels)
+    hidden = "hidden" in values or _INVISIBLE_STYLE.search(values.get("style", "").lower())
+    if hidden or tag in FURNITURE_TAGS:
+        claim = Claim.FURNITURE
+    elif tag in _NEVER_FURNITURE:
+        claim = Claim.NOTHING
+    elif FURNITURE_WORDS.intersection(words):
+        claim = Claim.NAMED_FURNITURE
+    elif tag == "header" or _PAGE_HEADER.search(labels):
+        claim = Claim.HEADER
+    else:
+        claim = Claim.FORM if tag == "form" else Claim.NOTHING
+    return ".".join([tag, *words[:2]]), claim

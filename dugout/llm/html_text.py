@@ -5,7 +5,8 @@ both in all and per block. Menus and notices have paths with little of either. S
 
 1. Text length and punctuation are added up per tag path. Linked text counts for nothing, and so
    does text that the page itself declares to be furniture.
-2. The totals and the ratios per block are fused into one score for the path.
+2. The totals and the ratios per block are fused into one score for the path, and weighted by where
+   the path leads (see ``html_paths``).
 3. Scores are smoothed: a path gains from the blocks next to its own in the same container, which
    brings in the article's headings, lists and quotations.
 4. Paths that reach a share of the best score are selected, with all their blocks.
@@ -19,7 +20,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 
 from dugout.llm.batches import text_function
-from dugout.llm.html_blocks import HEADING_TAGS, Block, Element, text_blocks
+from dugout.llm.html_blocks import HEADING_TAGS, Block, Element, parse_page
+from dugout.llm.html_paths import ARTICLE_TAGS, TagPath, tag_paths
 
 THRESHOLD = 0.3
 
@@ -29,6 +31,8 @@ _NEIGHBOUR_WEIGHTS = {step: math.exp(-(step**2) / 18) for step in (-3, -2, -1, 1
 _SMOOTHING_PASSES = 3
 _WEIGHT_PER_CONTAINER_LEFT = 0.2
 _WEIGHT_OUTSIDE_ARTICLE = 0.1
+_WEIGHT_OUTSIDE_CORE = 0.5
+_WEIGHT_IN_RECORDS = 0.05
 _FARTHEST_RELATIVE = 8
 
 
@@ -64,46 +68,54 @@ def extract(markup: str | None, threshold: float = THRESHOLD) -> str:
     memory are linear in the page's length, whatever its nesting. Paths with equal scores fare
     alike.
     """
-    blocks = text_blocks(markup or "")
-    totals = _aggregate(blocks)
-    scores = _smooth(blocks, totals, _fuse(blocks, totals))
+    page = parse_page(markup or "")
+    paths = tag_paths(page)
+    blocks = [block for block in page.blocks if block.element in paths]
+    totals = _aggregate(blocks, paths)
+    scores = _smooth(_ties(blocks, paths), totals, _fuse(totals))
     cut = threshold * max(scores.values(), default=0)
     selected = {path for path, score in scores.items() if score >= cut and score > 0}
-    return "\n\n".join(block.text for block in blocks if block.element.path in selected)
+    return "\n\n".join(block.text for block in blocks if paths[block.element] in selected)
 
 
-def _aggregate(blocks: list[Block]) -> dict[int, _PathTotals]:
+def _aggregate(blocks: list[Block], paths: dict[Element, TagPath]) -> dict[TagPath, _PathTotals]:
     totals = defaultdict(_PathTotals)
     for block in blocks:
-        if not block.element.in_furniture:
-            path = totals[block.element.path]
-            path.blocks += 1
-            path.chars += len(block.text)
-            path.link_chars += block.link_chars
-            path.marks += len(_PUNCTUATION.findall(block.text))
+        own = totals[paths[block.element]]
+        own.blocks += 1
+        own.chars += len(block.text)
+        own.link_chars += block.link_chars
+        own.marks += len(_PUNCTUATION.findall(block.text))
     return dict(totals)
 
 
-def _fuse(blocks: list[Block], totals: dict[int, _PathTotals]) -> dict[int, float]:
-    """Each path's own score. Where the page marks an article, paths outside it weigh less."""
-    inside = {block.element.path for block in blocks if block.element.in_article} & totals.keys()
+def _fuse(totals: dict[TagPath, _PathTotals]) -> dict[TagPath, float]:
+    """Each path's own score. Only shares of the best count, so a weight on all changes nothing."""
     return {
-        path: own.fused * (1 if path in inside or not inside else _WEIGHT_OUTSIDE_ARTICLE)
+        path: own.fused
+        * (1 if path.in_article else _WEIGHT_OUTSIDE_ARTICLE)
+        * (1 if path.in_core else _WEIGHT_OUTSIDE_CORE)
+        * (_WEIGHT_IN_RECORDS if path.in_record else 1)
         for path, own in totals.items()
     }
 
 
-def _smooth(
-    blocks: list[Block], totals: dict[int, _PathTotals], scores: dict[int, float]
-) -> dict[int, float]:
-    """Raise each path to the weighted score of its strongest neighbour."""
-    elements = [block.element for block in blocks if block.element.path in totals]
-    ties: dict[tuple[int, int], float] = defaultdict(float)
+def _ties(blocks: list[Block], paths: dict[Element, TagPath]) -> dict[tuple, float]:
+    """For each path and each source of gain: the weight between their closest blocks."""
+    elements, ties = [block.element for block in blocks], defaultdict(float)
     for place, element in enumerate(elements):
         for step, weight in _NEIGHBOUR_WEIGHTS.items():
-            if 0 <= place + step < len(elements) and elements[place + step].path != element.path:
-                pair = element.path, elements[place + step].path
-                ties[pair] = max(ties[pair], weight * _kinship(element, elements[place + step]))
+            source = elements[place + step] if 0 <= place + step < len(elements) else element
+            if paths[source] is not paths[element]:
+                pair = paths[element], paths[source]
+                ties[pair] = max(ties[pair], weight * _kinship(element, source, paths))
+    return ties
+
+
+def _smooth(
+    ties: dict[tuple, float], totals: dict[TagPath, _PathTotals], scores: dict[TagPath, float]
+) -> dict[TagPath, float]:
+    """Raise each path to the weighted score of its strongest neighbour."""
     smoothed = dict(scores)
     for _ in range(_SMOOTHING_PASSES):
         for (path, source), weight in ties.items():
@@ -112,19 +124,20 @@ def _smooth(
     return smoothed
 
 
-def _kinship(element: Element, source: Element) -> float:
+def _kinship(element: Element, source: Element, paths: dict[Element, TagPath]) -> float:
     """1 if ``element`` lies in the container of ``source``, and less for each container left.
 
     Leaving a container costs nothing inside a marked article, and a heading may stand outside one.
     """
     container, ancestor = source.parent or source, element
-    left = -1 if element.tag in HEADING_TAGS else 0
+    left = -1 if element.tag in HEADING_TAGS and element.start < source.start else 0
     for _ in range(_FARTHEST_RELATIVE):
         if ancestor is container:
             return _WEIGHT_PER_CONTAINER_LEFT ** max(left, 0)
         if ancestor.depth > container.depth:
             ancestor = ancestor.parent
         else:
-            left += container.tag in ("article", "main") or not container.in_article
+            in_article = container in paths and paths[container].in_article
+            left += container.tag in ARTICLE_TAGS or not in_article
             container = container.parent
     return 0.0

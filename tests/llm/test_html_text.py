@@ -17,6 +17,15 @@ BODY = [f"{prose(15, n)}, {prose(12, n + 10)}. {prose(9, n + 20)}." for n in ran
 PARAGRAPHS = "".join(f"<p>{text}</p>" for text in BODY)
 LINKS = "".join(f'<li><a href="/{n}">Section number {n}</a>' for n in range(30))
 REMARKS = "".join(f"<div><p>{prose(60, n)}, {prose(40, n)}!</p></div>" for n in range(8))
+STORY = f"<h1>Title</h1>{PARAGRAPHS}"
+OPINIONS = [f"{prose(50, n + 30)}, {prose(50, n + 60)}!" for n in range(25)]
+
+
+def each(template, texts=OPINIONS):
+    return "".join(template.format(n=n, text=text) for n, text in enumerate(texts))
+
+
+THREAD = each("<div><div>user{n} 3 May 2020</div><p>{text}</p><a href=#r>Reply</a></div>")
 
 LAYOUTS = {
     "no hints at all": f"""<div><ul>{LINKS}</ul></div><div><div>Buy two, get one free!</div></div>
@@ -33,6 +42,42 @@ LAYOUTS = {
         <p>{BODY[2]}</div><section id="comments">{REMARKS}</section>""",
     "wrapped in a form": f"""<form id=page><nav><ul>{LINKS}</ul></nav>
         <div><h1>Title</h1>{PARAGRAPHS}</div><footer>All rights reserved.</footer></form>""",
+    "unnamed comments": f"<div>{STORY}</div><div><h3>25 responses</h3>{THREAD}</div>",
+    "comments in a list": f"<div>{STORY}</div><div><ol>{each('<li>user{n}<p>{text}')}</ol></div>",
+    "comments inside the article": f"<article>{STORY}<section><h2>Replies</h2>{THREAD}</article>",
+    "comments marked as articles": f"""<div>{STORY}</div>
+        <div>{each("<article><footer>user{n}</footer><p>{text}</article>")}</div>""",
+    "a title of the comments": f"<div>{STORY}<h3 class=comments-title>No comments</h3></div>",
+    "teasers": f"""<div>{STORY}</div>
+        <div>{each("<div><h3><a href=/{n}>Story {n}</a></h3><p>{text}</div>")}</div>""",
+    "notices on the article's tags": f"""<div><p>We use cookies. Accept?</div><ul>{LINKS}</ul>
+        <div>{STORY}</div><div><p>Copyright 2020. All rights reserved.</div>""",
+    "a wrapper named like furniture": f"""<div class=content-sidebar-wrap><div class=content>{STORY}
+        </div><div class=sidebar>{REMARKS}</div></div>""",
+    "an article named like furniture": f"<article class='post comments-open'>{STORY}</article>",
+    "a header without an article tag": f"""<div id=header><h1>Site</h1></div><nav>{LINKS}</nav>
+        <div class=post><header><h1>Title</h1></header><div>{PARAGRAPHS}</div></div>""",
+    "the site's name in a header": f"""<div><header><h1>Site</h1></header>
+        <div><h2>Title</h2>{PARAGRAPHS}</div></div>""",
+    "names in camel case": f"<div>{STORY}<div id=commentBox>{REMARKS}</div></div>",
+    "inline furniture": f"""<div><h1>Title<span hidden>a<span>b</span>c</span></h1>{PARAGRAPHS}
+        <cookie-banner>Accept, please.</cookie-banner><a class=share href=/>Share</div>""",
+    "wrapped paragraphs": f"<div><h1>Title</h1>{each('<div id=x{n}ad7><p>{text}</div>', BODY)}",
+    "an article in two containers": f"""<div class=text><h1>Title</h1><p>{BODY[0]}<p>{BODY[1]}</div>
+        <ul>{LINKS}</ul><div class=text><p>{BODY[2]}</div>""",
+}
+
+# Parts of an article that resemble comments or furniture.
+LOOKALIKES = {
+    "sections": each("<section><h2>Spring 202{n}</h2><p>{text}</section>", BODY),
+    "steps": f"<ol>{each('<li><b>Step {n}</b><p>{text}', BODY)}</ol>",
+    "figures": each("<div><figure><figcaption>In 202{n}</figure><p>{text}</div>", BODY),
+    "a dated table": f"<table>{each('<tr><th>202{n}<td>{text}', BODY)}</table>",
+    "a timeline": f"<ul>{each('<li><b>202{n}</b><p>{text}', BODY)}</ul><p>{BODY[0]}",
+    "a listing": "<pre>x = 1 <span class=comment># one</span></pre>",
+    "a heading's anchor": f"<h2 id=related-work>Related work</h2><p>{BODY[0]}",
+    "a section's anchor": f"<section id=using-the-menu><h2>Using the menu</h2><p>{BODY[0]}",
+    "an image's class": f"<p><img class=banner>{BODY[0]}",
 }
 
 
@@ -41,6 +86,18 @@ def test_only_the_article_is_extracted(layout):
     assert extract(LAYOUTS[layout]).split("\n\n") == ["Title", *BODY]
 
 
+@pytest.mark.parametrize("tag", ["div", "article"])
+@pytest.mark.parametrize("part", LOOKALIKES)
+def test_parts_of_the_article_are_not_taken_for_furniture(part, tag):
+    article = STORY + LOOKALIKES[part]
+    page = f"<ul>{LINKS}</ul><{tag}>{article}</{tag}><div>{THREAD}</div>"
+    assert extract(page).split() == re.sub("<[^>]*>", " ", article).split()
+
+
+def test_a_page_with_nothing_but_a_thread_gives_its_posts():
+    assert set(OPINIONS) <= set(extract(f"<div><h1>Title</h1>{THREAD}</div>").split("\n\n"))
+
+
 def test_lists_quotations_and_tables_inside_the_article_stay():
     inner = "<h2>Part</h2><ul><li>one<li>two</ul><blockquote><p>Said</blockquote>"
     inner += "<table><td>7</table>"
@@ -60,12 +117,18 @@ def test_a_page_without_an_article_gives_no_text(page):
     assert extract(page) == ""
 
 
-@pytest.mark.parametrize("unit", ["<div>", "</div>", "<a ", '<a b="', "<!--", "<svg>", "&#9", "<"])
+@pytest.mark.parametrize(
+    "unit",
+    ["<div>", "</div>", "<a ", '<a b="', "<!--", "<svg>", "&#9", "<", "<div>a<p>b.</div><div>c"],
+)
 def test_pathological_repeats_take_linear_time(unit):
     assert extract(f"<p>{BODY[0]}</p>" + unit * 50_000).count(BODY[0]) <= 1
 
 
-@given(st.lists(st.sampled_from([*"<>/=\"' &;#ax1.", "<p>", "</p>", "<li>", "<nav>", "<main>"])))
+TAGS = "<p> </p> <li> <nav> <main> <div> </div> <h1> <header> <form> <article> <x-ad>".split()
+
+
+@given(st.lists(st.sampled_from([*"<>/=\"' &;#ax1.", *TAGS])))
 def test_any_markup_gives_trimmed_blocks(pieces):
     for block in extract("".join(pieces)).split("\n\n"):
         assert block == " ".join(block.split())
