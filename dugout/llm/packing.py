@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 
 from dugout.llm.batches import map_to_columns, slices
 from dugout.llm.differencing import fill_windows
+from dugout.llm.repeats import split_repeats
 from dugout.llm.tokens import worker_encoder
 from dugout.operators.skew import spread
 from dugout.shipping import ship_package
+from dugout.storage import materialize
 
 CAPACITY = 2048
 END_OF_DOCUMENT = 1
@@ -49,11 +51,18 @@ def pack_documents(
     the ids as little-endian 32-bit numbers), ``doc_tokens`` and, if asked for, the ``ids``. Every
     document ends with ``end_id``, so a null or empty text is that one id. Every row is packed,
     repeated ones and those without an id too; other columns are ignored. Sequence ids are unique
-    but not consecutive, and the result does not depend on how the input is partitioned.
+    but not consecutive. The result does not depend on how the input is partitioned, unless an id
+    has more than ``pieces_per_group`` rows.
     """
     rows, size = docs.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
     expected_pieces = rows + (size or 0) / (_BYTES_PER_TOKEN * capacity)
-    pieces = cut_pieces(docs, tokenizer_path, capacity, end_id, with_ids)
+    ordinary, repeated = split_repeats(docs.select("doc_id", "text"), pieces_per_group)
+    pieces = cut_pieces(ordinary, tokenizer_path, capacity, end_id, with_ids)
+    if repeated is not None:
+        # Equal rows have equal hashes. Their salt is stored, so that a retry deals them alike.
+        copies = cut_pieces(repeated, tokenizer_path, capacity, end_id, with_ids)
+        salted = materialize(copies.withColumn("salt", F.monotonically_increasing_id()))
+        pieces = pieces.unionByName(salted, allowMissingColumns=True)
     return place_pieces(pieces, capacity, max(1, math.ceil(expected_pieces / pieces_per_group)))
 
 
@@ -86,7 +95,10 @@ def cut_pieces(
 
 
 def place_pieces(pieces: DataFrame, capacity: int, groups: int) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to pieces, packing each of ``groups`` shares apart."""
+    """Add ``sequence_id`` and ``offset`` to pieces, packing each of ``groups`` shares apart.
+
+    A column ``salt``, if there is one, deals equal pieces into different shares and is dropped.
+    """
 
     def place(group: pa.Table) -> pa.Table:
         group = group.sort_by([(name, "ascending") for name in _PIECE_ORDER])
@@ -102,8 +114,9 @@ def place_pieces(pieces: DataFrame, capacity: int, groups: int) -> DataFrame:
         return placed.append_column("offset", [offsets])
 
     ship_package(pieces.sparkSession)
-    schema = pieces.selectExpr("*", "length AS sequence_id", "length AS offset").schema
-    dealt = pieces.withColumn("group", F.pmod(F.xxhash64(*_PIECE_ORDER), F.lit(groups)))
+    schema = pieces.drop("salt").selectExpr("*", "length AS sequence_id", "length AS offset").schema
+    hashed = F.xxhash64(*(name for name in [*_PIECE_ORDER, "salt"] if name in pieces.columns))
+    dealt = pieces.withColumn("group", F.pmod(hashed, F.lit(groups))).drop("salt")
     return spread(dealt, "group").groupBy("group").applyInArrow(place, schema)
 
 

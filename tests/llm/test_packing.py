@@ -2,6 +2,7 @@
 
 import struct
 import zlib
+from collections import Counter
 from pathlib import Path
 from random import Random
 
@@ -90,6 +91,16 @@ def test_odd_documents_can_be_read_back_from_the_sequences(spark, ids_of):
     assert_same_rows(dicts(again), placed)
 
 
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_a_row_that_fills_most_of_the_table_is_dealt_over_all_groups(spark, doc_id):
+    rows = [(doc_id, "again and again")] * 600 + [(100 + n, prose(9, n)) for n in range(200)]
+    docs = with_clashing_columns(documents(spark, rows))
+    pieces = dicts(pack_documents(docs, tokenizer_file(), pieces_per_group=50))
+    assert Counter(piece["doc_id"] for piece in pieces) == Counter(key for key, _ in rows)
+    assert len({(piece["sequence_id"], piece["offset"]) for piece in pieces}) == len(rows)
+    assert max(Counter(piece["sequence_id"] >> 32 for piece in pieces).values()) < 100
+
+
 def test_the_plan_covers_every_id_once_with_little_padding(spark, medium_tables, ids_of):
     pieces = dicts(packing_plan(spark, medium_tables))
     by_document = grouped(sorted(pieces, key=lambda piece: piece["start"]), "doc_id")

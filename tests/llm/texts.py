@@ -7,7 +7,8 @@ from string import ascii_lowercase, ascii_uppercase
 DOCS = "doc_id long, text string"
 
 # Names that the operators use for columns of their own.
-CLASHING = "row doc place text_hash n_lines kept score component tile group start item".split()
+CLASHING = """row doc place text_hash n_lines kept score component tile group start item salt
+    repeated count""".split()
 
 _LOWER = str.maketrans(ascii_uppercase, ascii_lowercase)
 
