@@ -19,12 +19,13 @@ from operator import itemgetter
 
 import numpy as np
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dugout.llm.batches import map_to_columns, map_to_rows, slices
 from dugout.llm.components import connected_components
 from dugout.llm.minhash import Similarity
+from dugout.llm.repeats import split_repeats
 from dugout.llm.words import sorted_set
 from dugout.operators.lookups import lookup
 from dugout.operators.skew import GroupSizes, spread
@@ -48,7 +49,9 @@ def near_duplicates(
     row, kept, with no component. Other columns are ignored. ``block_documents`` bounds what a task
     holds at once and does not change the result.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    texts, repeated = split_repeats(docs.select(F.col("doc_id").cast("long"), "text"))
+    if repeated is not None:
+        texts = texts.union(repeated.distinct())
     sketches = materialize(_sketches(texts, similarity))
     originals, copy_links = _fold_copies(sketches.where("doc_id IS NOT NULL AND n_shingles > 0"))
 
@@ -78,10 +81,12 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """
     dropped = materialize(near_duplicates(docs, similarity).where("NOT kept").select("doc_id"))
     named = docs.where("doc_id IS NOT NULL").select("doc_id", F.struct("*").alias("row"))
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("row.text")))
-    kept = named.join(dropped.hint("shuffle_hash"), "doc_id", "left_anti")
-    once = kept.withColumn("place", place).where("place = 1")
-    return once.select("row.*").union(docs.where("doc_id IS NULL"))
+    once, repeated = split_repeats(named)
+    if repeated is not None:
+        last = F.max_by("row", F.struct("row.text"))
+        once = once.union(repeated.groupBy("doc_id").agg(last))
+    kept = once.join(dropped.hint("shuffle_hash"), "doc_id", "left_anti")
+    return kept.select("row.*").union(docs.where("doc_id IS NULL"))
 
 
 def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:

@@ -30,6 +30,19 @@ def found(session, texts, **options):
     return tuples(groups, "doc_id n_shingles component_id kept")
 
 
+@pytest.fixture
+def seats(monkeypatch):
+    """How many texts went into tiles, in each pass."""
+    link, seats = near_dedup._links_in_tiles, []
+
+    def counted(tiles, similarity):
+        seats.append(tiles.count())
+        return link(tiles, similarity)
+
+    monkeypatch.setattr(near_dedup, "_links_in_tiles", counted)
+    return seats
+
+
 def test_the_job_matches_its_statement(spark, medium_tables):
     expected = stated(medium_tables, "near_duplicate_groups")
     assert not all(row["kept"] for row in expected)
@@ -76,17 +89,10 @@ def test_a_crowd_around_the_threshold_is_settled_exactly_in_small_blocks(spark):
     assert found(limited(spark, group_rows=20), texts, block_documents=4) == brute_force(texts)
 
 
-def test_large_groups_and_common_passages_need_no_meetings_between_blocks(spark, monkeypatch):
+def test_large_groups_and_common_passages_need_no_meetings_between_blocks(spark, seats):
     base, passage = prose(300, seed=1), prose(80, seed=2)
     texts = [edited(base, 1, n) for n in range(150)]
     texts += [f"{passage} {prose(25, 1000 + n)}" for n in range(150)]
-    link, seats = near_dedup._links_in_tiles, []
-
-    def counted(tiles, similarity):
-        seats.append(tiles.count())
-        return link(tiles, similarity)
-
-    monkeypatch.setattr(near_dedup, "_links_in_tiles", counted)
     assert found(spark, texts, block_documents=8) == brute_force(texts)
     assert seats[0] < 15 * len(texts) and sum(seats[1:]) == 0
 
@@ -100,6 +106,14 @@ def test_dropping_keeps_one_row_of_each_group_with_all_columns(spark):
     assert tuples(kept, "doc_id kept") == [(n, "kept") for n in (None, 2, 7, 8)]
 
 
+def test_a_row_that_fills_most_of_the_table_enters_its_tile_once(spark, seats):
+    text = prose(100, seed=1)
+    rows = [(1, text)] * 500 + [(2, edited(text, 1, 1)), (3, None), (3, None), (4, None), (4, "b")]
+    kept = drop_near_duplicates(with_clashing_columns(documents(spark, [*rows, (4, "a")])))
+    assert tuples(kept, "doc_id text") == [(1, text), (3, None), (4, "b")]
+    assert seats == [2]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert drop_near_duplicates(documents(spark, [])).isEmpty()
 
