@@ -23,6 +23,7 @@ REJECT_PURITY = 0.8
 _URL = r"://([^/?#]*)([^?#]*)"
 _ID = r"(?i)(?<![0-9a-z])(?=[0-9a-f-]{0,36}[0-9])[0-9a-f][0-9a-f-]{14,}+(?![0-9a-z])"
 _WILDCARD = "*"
+_SHAPE = ["host", "segments"]
 
 
 @dataclass(frozen=True)
@@ -116,11 +117,9 @@ def judge_urls(
     ignored.
     """
     urls = pages.select("page_id", url_host("url").alias("host"), url_path("url").alias("path"))
-    sizes = GroupSizes(urls, ["host"])
-    walked = urls.withColumn("segments", _segments(F.col("path"), tree.max_depth))
-    walked = sizes.join(walked, _places(tree, 0, "place").select("host", "place"), "left")
-    for depth in range(1, tree.levels + 1):
-        walked = _descend(walked, tree, depth, sizes)
+    urls = urls.withColumn("segments", _segments(F.col("path"), tree.max_depth))
+    shapes = materialize(urls.groupBy(_SHAPE).count())
+    walked = GroupSizes(shapes, _SHAPE, "count").join(urls, _walk(shapes, tree), "left")
 
     winner = F.lit(None).cast("struct<name: string, verdict: string>")
     ranked = sorted(rules, key=lambda rule: (-len(rule.name), rule.verdict != BLOCK, rule.name))
@@ -177,8 +176,18 @@ def _places(tree: TemplateTree, depth: int, name: str) -> DataFrame:
     return level.withColumn(name, F.struct("depth", "template", "purity"))
 
 
+def _walk(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The ``place`` that each shape of path reaches. The URLs take no part in these joins."""
+    sizes = GroupSizes(shapes, ["host"])
+    roots = _places(tree, 0, "place").select("host", "place")
+    walked = sizes.join(shapes.select(_SHAPE), roots, "left")
+    for depth in range(1, tree.levels + 1):
+        walked = _descend(walked, tree, depth, sizes)
+    return materialize(walked)
+
+
 def _descend(walked: DataFrame, tree: TemplateTree, depth: int, sizes: GroupSizes) -> DataFrame:
-    """Move each URL's ``place`` to its own branch, else to the wildcard, else leave it."""
+    """Move each shape's ``place`` to its own branch, else to the wildcard, else leave it."""
     segment = F.get("segments", depth - 1)
     walking = segment.isNotNull() & (F.col("place.depth") == depth - 1)
     parent = F.when(walking, F.col("place.template"))

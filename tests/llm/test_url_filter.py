@@ -73,6 +73,14 @@ def test_purity_is_smoothed_towards_the_parent(spark, group_rows):
     ]
 
 
+def test_urls_are_joined_once_however_deep_the_tree(spark):
+    session = limited(spark, group_rows=1000)
+    tree = learned(session, [("x://h/a/b/c", True)] * 20)
+    judged = judge_urls(pages(session, ["x://h/a/b/1", "x://h/a/b/2"]), tree)
+    assert physical_plan(judged).count("Join type") == 1
+    assert tuples(judged, "template verdict") == [("/*/*/*", BLOCK)] * 2
+
+
 def test_the_longest_rule_decides_and_odd_urls_have_empty_parts(spark):
     cases = [
         ("https://W.Example.ORG/es/1?x=/y#z", "w.example.org", "/es/1", "example.org/es/", BLOCK),
