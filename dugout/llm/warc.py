@@ -169,14 +169,19 @@ def _write_file(path: str, members: Iterable[bytes]) -> int:
     return count
 
 
+def _page_id(record: Record) -> int | None:
+    """Null unless the field holds a 64-bit number; other writers may use it for anything."""
+    text = record.fields.get(_PAGE_ID_FIELD.lower(), "")
+    return int(text) if _PAGE_ID.fullmatch(text) and -(1 << 63) <= int(text) < 1 << 63 else None
+
+
 def _columns(record: Record) -> tuple:
     field = record.fields.get
-    page_id = field(_PAGE_ID_FIELD.lower(), "")
     return (
         record.offset,
         field("warc-type"),
         field("warc-record-id"),
-        int(page_id) if _PAGE_ID.fullmatch(page_id) else None,
+        _page_id(record),
         field("warc-target-uri"),
         field("warc-date"),
         field("warc-payload-digest"),

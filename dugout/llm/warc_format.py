@@ -14,6 +14,9 @@ _END_OF_HEADER = b"\r\n\r\n"
 _VERSION = re.compile(rb"WARC/\d\.\d+\r\n")
 _VERSION_BYTES = 12
 _FOLDED_LINE = re.compile(r"\r\n[ \t]+")
+_END_OF_HTTP_HEADER = re.compile(rb"\n\r?\n")
+_CHUNKED = re.compile(rb"\ntransfer-encoding:[^\n]*chunked", re.IGNORECASE)
+_CHUNK_SIZE = re.compile(rb"(?:\r?\n)?([0-9a-fA-F]{1,16})[ \t]*(?:;[^\n]*)?\r?\n")
 _READ_BYTES = 1 << 20
 _INFLATE_BYTES = 1 << 13
 # Deflate copies at most this many bytes verbatim before it puts a block header in between.
@@ -35,10 +38,25 @@ class Record:
 
     @property
     def payload(self) -> bytes:
-        """The block without its HTTP header, as it was sent."""
-        if self.fields.get("content-type", "").lower().startswith("application/http"):
-            return self.block.partition(_END_OF_HEADER)[2]
-        return self.block
+        """The block without its HTTP header and chunk sizes. A content encoding stays."""
+        if not self.fields.get("content-type", "").lower().startswith("application/http"):
+            return self.block
+        header, *body = _END_OF_HTTP_HEADER.split(self.block, maxsplit=1)
+        return _joined_chunks(b"".join(body)) if _CHUNKED.search(header) else b"".join(body)
+
+
+def _joined_chunks(body: bytes) -> bytes:
+    """The content of a chunked HTTP body, as far as it goes.
+
+    Some crawlers store a body joined already but keep its header. That one is returned as it is.
+    """
+    chunks, at = [], 0
+    while size := _CHUNK_SIZE.match(body, at):
+        at = min(size.end() + int(size[1], 16), len(body))
+        chunks.append(body[size.end() : at])
+        if not chunks[-1]:
+            break
+    return b"".join(chunks) if chunks else body
 
 
 def encode_record(fields: Mapping[str, str | None], block: bytes, level: int = 6) -> bytes:

@@ -81,6 +81,24 @@ def test_odd_pages_survive_the_round_trip_in_small_ranges(spark, tmp_path):
         write_archives(session.createDataFrame(pages, PAGES.schema), folder)
 
 
+def test_responses_of_other_crawlers_give_their_bodies(spark, tmp_path):
+    chunked = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: Chunked\r\n\r\n"
+    # Made up for the test; the second is deliberately cut off.
+    bodies = {
+        chunked + b"3\r\na\r\n\r\nA;x=y\r\n0123456789\r\n0\r\nEnd: 1\r\n\r\n": b"a\r\n0123456789",
+        chunked + b"2\r\nab\r\nffffffffffffffff\r\ncd": b"abcd",
+        chunked + b"0\r\n\r\n": b"",
+        chunked + b"<p>joined already": b"<p>joined already",
+        b"HTTP/1.0 200 OK\nServer: old\n\n2\r\n\r\nab": b"2\r\n\r\nab",
+        b"HTTP/1.1 204 No Content": b"",
+    }
+    fields = {"WARC-Type": "response", "WARC-Record-ID": "r", "Content-Type": "application/http"}
+    members = (encode_record({**fields, "Page-ID": "9" * 19}, block) for block in bodies)
+    (tmp_path / "crawl.warc.gz").write_bytes(b"".join(members))
+    read = tuples(read_archives(spark, str(tmp_path)), "offset page_id payload")
+    assert [row[1:] for row in read] == [(None, body) for body in bodies.values()]
+
+
 def test_archives_are_plain_concatenated_gzip(spark, tmp_path):
     write_archives(spark.createDataFrame([(1, "u", "<p>é")], PAGES.schema), str(tmp_path))
     (file,) = tmp_path.glob("*.warc.gz")
