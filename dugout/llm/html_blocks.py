@@ -252,4 +252,5 @@ def _describe(tag: str, attributes: str) -> tuple[str, Claim]:
         claim = Claim.HEADER
     else:
         claim = Claim.FORM if tag == "form" else Claim.NOTHING
-    return ".".join([tag, *words[:2]]), claim
+    # Each section of a text has an id of its own, yet they all belong on one path.
+    return tag if tag == "section" else ".".join([tag, *words[:2]]), claim

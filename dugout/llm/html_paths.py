@@ -193,6 +193,6 @@ def _core(page: Page, apart: set[Element]) -> set[Element]:
     headline = min(headings, key=lambda block: block.element.tag, default=longest)
     containers = _upwards(headline.element.parent or root)
     core = next(each for each in containers if chars(each) >= _CORE_SHARE * chars(root))
-    if core.step in ("div", "td", "tr"):
+    if core.step in ("div", "section", "td", "tr"):
         return {core}
     return {each for each in page.elements if (each.parent, each.step) == (core.parent, core.step)}

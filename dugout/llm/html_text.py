@@ -16,6 +16,8 @@ import math
 import re
 from collections import defaultdict
 from dataclasses import dataclass
+from heapq import heappop, heappush
+from itertools import count
 
 from pyspark.sql import Column
 
@@ -23,17 +25,20 @@ from dugout.llm.batches import text_function
 from dugout.llm.html_blocks import HEADING_TAGS, Block, Element, parse_page
 from dugout.llm.html_paths import ARTICLE_TAGS, TagPath, tag_paths
 
+Scores = dict[TagPath, float]
+
 THRESHOLD = 0.3
 
 _PUNCTUATION = re.compile("[.,;:!?。，、；：！？]")
 # A Gaussian over the distance between blocks in page order.
 _NEIGHBOUR_WEIGHTS = {step: math.exp(-(step**2) / 18) for step in (-3, -2, -1, 1, 2, 3)}
-_SMOOTHING_PASSES = 3
 _WEIGHT_PER_CONTAINER_LEFT = 0.2
 _WEIGHT_OUTSIDE_ARTICLE = 0.1
 _WEIGHT_OUTSIDE_CORE = 0.5
 _WEIGHT_IN_RECORDS = 0.05
-_FARTHEST_RELATIVE = 8
+_FARTHEST_RELATIVE = 12
+# Containers that divide a text, where others divide the page.
+_TEXT_DIVISIONS = frozenset("blockquote dd dl li ol section ul".split())
 
 
 @dataclass(slots=True)
@@ -89,7 +94,7 @@ def _aggregate(blocks: list[Block], paths: dict[Element, TagPath]) -> dict[TagPa
     return dict(totals)
 
 
-def _fuse(totals: dict[TagPath, _PathTotals]) -> dict[TagPath, float]:
+def _fuse(totals: dict[TagPath, _PathTotals]) -> Scores:
     """Each path's own score. Only shares of the best count, so a weight on all changes nothing."""
     return {
         path: own.fused
@@ -100,34 +105,37 @@ def _fuse(totals: dict[TagPath, _PathTotals]) -> dict[TagPath, float]:
     }
 
 
-def _ties(blocks: list[Block], paths: dict[Element, TagPath]) -> dict[tuple, float]:
-    """For each path and each source of gain: the weight between their closest blocks."""
-    elements, ties = [block.element for block in blocks], defaultdict(float)
+def _ties(blocks: list[Block], paths: dict[Element, TagPath]) -> dict[TagPath, Scores]:
+    """For each path, those that may gain from it, with the weight between their closest blocks."""
+    elements, ties = [block.element for block in blocks], defaultdict(dict)
     for place, element in enumerate(elements):
+        path = paths[element]
         for step, weight in _NEIGHBOUR_WEIGHTS.items():
             source = elements[place + step] if 0 <= place + step < len(elements) else element
-            if paths[source] is not paths[element]:
-                pair = paths[element], paths[source]
-                ties[pair] = max(ties[pair], weight * _kinship(element, source, paths))
+            if paths[source] is not path:
+                gaining = ties[paths[source]]
+                gaining[path] = max(gaining.get(path, 0), weight * _kinship(element, source, paths))
     return ties
 
 
-def _smooth(
-    ties: dict[tuple, float], totals: dict[TagPath, _PathTotals], scores: dict[TagPath, float]
-) -> dict[TagPath, float]:
-    """Raise each path to the weighted score of its strongest neighbour."""
-    smoothed = dict(scores)
-    for _ in range(_SMOOTHING_PASSES):
-        for (path, source), weight in ties.items():
-            gained = smoothed[source] * weight * totals[path].unlinked_share
-            smoothed[path] = max(smoothed[path], gained)
+def _smooth(ties: dict[TagPath, Scores], totals: dict[TagPath, _PathTotals], own: Scores) -> Scores:
+    """Raise each path to the weighted score of its strongest neighbour, best paths first."""
+    smoothed, serial = {}, count()
+    waiting = sorted((-score, next(serial), path) for path, score in own.items())
+    while waiting:
+        negated, _, source = heappop(waiting)
+        if source not in smoothed:
+            smoothed[source] = -negated
+            for path, weight in ties.get(source, {}).items():
+                gain = weight * totals[path].unlinked_share
+                heappush(waiting, (negated * gain, next(serial), path))
     return smoothed
 
 
 def _kinship(element: Element, source: Element, paths: dict[Element, TagPath]) -> float:
     """1 if ``element`` lies in the container of ``source``, and less for each container left.
 
-    Leaving a container costs nothing inside a marked article, and a heading may stand outside one.
+    Inner containers of the article do not count, and a heading may stand before its text's.
     """
     container, ancestor = source.parent or source, element
     left = -1 if element.tag in HEADING_TAGS and element.start < source.start else 0
@@ -137,7 +145,12 @@ def _kinship(element: Element, source: Element, paths: dict[Element, TagPath]) -
         if ancestor.depth > container.depth:
             ancestor = ancestor.parent
         else:
-            in_article = container in paths and paths[container].in_article
-            left += container.tag in ARTICLE_TAGS or not in_article
+            left += not _is_inner(container, paths.get(container.parent))
             container = container.parent
     return 0.0
+
+
+def _is_inner(container: Element, around: TagPath | None) -> bool:
+    if not around or container.tag in ARTICLE_TAGS:
+        return False
+    return around.in_article or (around.in_core and container.tag in _TEXT_DIVISIONS)

@@ -94,6 +94,14 @@ def test_parts_of_the_article_are_not_taken_for_furniture(part, tag):
     assert extract(page).split() == re.sub("<[^>]*>", " ", article).split()
 
 
+def test_a_short_opening_stays_before_long_and_deeply_nested_sections():
+    terms = f"<dl>{each('<dt>Term {n}<dd><p>{text}')}</dl>"
+    inner = f"<section id=files><h3>Files</h3>{terms}</section>"
+    article = f"<h1>Title</h1><p>In short.<ul><li><p>one</ul><section><h2>Use</h2><p>So.{inner}"
+    page = f"<ul>{LINKS}</ul><div>{article}</div><div>All rights reserved.</div>"
+    assert extract(page).split() == re.sub("<[^>]*>", " ", article).split()
+
+
 def test_a_page_with_nothing_but_a_thread_gives_its_posts():
     assert set(OPINIONS) <= set(extract(f"<div><h1>Title</h1>{THREAD}</div>").split("\n\n"))
 
