@@ -4,8 +4,13 @@ Each stage takes a session, the documents that its predecessor kept, and the fol
 tables. Its result is written as Parquet under the session's checkpoint folder and read back for the
 next, so a lost executor never repeats an earlier stage. All stages but the last keep their input's
 columns.
+
+    spark-submit corpus_pipeline.py TABLES OUT
 """
 
+import argparse
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +21,8 @@ from dugout.llm.near_dedup import drop_near_duplicates
 from dugout.llm.packing import pack_documents, tokenizer_file
 from dugout.llm.quality import keep_good
 from dugout.llm.tables import BENCHMARK, DOCUMENTS
-from dugout.storage import scratch_folder, temporary_tables, write_table
+from dugout.session import build_session
+from dugout.storage import matching_paths, output_folder, temporary_tables, write_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,10 +71,37 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the stored documents. A stage's working tables go when it is done."""
-    docs, folder = DOCUMENTS.read(spark, sf_dir), scratch_folder(spark, "pipeline")
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the stored documents. A stage's working tables go when it is done.
+
+    With an ``out_dir`` the stages' results outlive the application, and a later run carries on
+    after the last one that is complete. Such a folder therefore serves one version of the tables.
+    Each attempt at a stage writes a folder of its own, so nothing is ever overwritten.
+    """
+    docs, folder, resuming = DOCUMENTS.read(spark, sf_dir), output_folder(spark, out_dir), True
     for name, stage in STAGES:
+        finished = matching_paths(spark, f"{folder}/{name}/attempt-*/_SUCCESS")
+        if resuming := resuming and bool(finished):
+            docs = spark.read.parquet(max(finished).removesuffix("/_SUCCESS"))
+            continue
         with temporary_tables(spark):
-            docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
+            path = f"{folder}/{name}/attempt-{time.time_ns()}"
+            docs = write_table(stage(spark, docs, sf_dir), path)
     return docs
+
+
+def main(arguments: list[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
+    parser.add_argument("tables", help="the folder of the documents, labels and benchmark tables")
+    parser.add_argument("out", help="where the stages' results go; a stopped run resumes there")
+    parser.add_argument("--master", help="the Spark master; leave it out under spark-submit")
+    options = parser.parse_args(arguments)
+    pieces = run(build_session(options.master), options.tables, options.out)
+    documents, sequences, tokens = pieces.selectExpr(
+        "count_if(start = 0)", "count_if(offset = 0)", "zeroifnull(sum(length))"
+    ).first()
+    print(f"{documents} documents, {tokens} tokens, {sequences} sequences")
+
+
+if __name__ == "__main__":
+    main()
