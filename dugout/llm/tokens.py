@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 from dugout.llm.words import Ragged
 
 _IDS = pa.large_list(pa.uint32())
-_REMEMBERED_BYTES = 1 << 26
+_REMEMBERED_BYTES = 1 << 25
 _WORDS_PER_CALL = 64
 _DIVIDER = "^"
 _SPACING_PROBE = " One  two,\tthree's\n\n4 56 \r\n(é)\x0b.\x0c中 ^ end "
@@ -42,6 +42,8 @@ class Encoder:
         words = pc.ascii_split_whitespace(texts.cast(pa.string()))
         distinct = pc.dictionary_encode(words.values)
         ids = self._recall(distinct.dictionary).take(distinct.indices)
+        # Each call outgrows the last one's arrays, and Arrow would keep those from the system.
+        pa.default_memory_pool().release_unused()
         return Ragged(ids.values.to_numpy(), ids.offsets.to_numpy()[words.offsets.to_numpy()])
 
     def _tokenize(self, texts: list[str]) -> list[list[int]]:
