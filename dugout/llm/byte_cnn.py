@@ -11,6 +11,7 @@ shortly before it therefore gets a second learned vector added to its embedding.
 import io
 from collections.abc import Sequence
 from dataclasses import asdict, astuple, dataclass
+from functools import cache
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
@@ -60,6 +61,7 @@ class ByteCnn:
         The last chunk ends where its text does. A text shorter than a chunk is padded, so an empty
         one is a chunk of padding.
         """
+        _warm_up_products()
         slack = np.maximum(np.diff(bounds) - CHUNK_BYTES, 0)
         counts = -(-slack // CHUNK_STRIDE) + 1
         owners = np.repeat(np.arange(len(counts)), counts)
@@ -205,5 +207,11 @@ class _Adam:
             weight -= rate * (mean / (1 - 0.9**self.steps) / scale + self.decay * weight)
 
 
+@cache
+def _warm_up_products() -> None:
+    """On ARM, OpenBLAS multiplies thin matrices six times slower until it has done a large one."""
+    np.matmul(np.ones((512, 512), np.float32), np.ones((512, 512), np.float32))
+
+
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(logits / 2)
