@@ -7,7 +7,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dugout.operators.skew import group_limit
+from dugout.operators.ranking import running_sum
+from dugout.operators.skew import GroupSizes, group_limit
 from dugout.storage import materialize
 
 
@@ -33,17 +34,51 @@ def _pool_violators(
     return points.groupBy(*group).applyInPandas(fit, points.withColumn(name, F.col(y)).schema)
 
 
+def _merge_neighbours(pools: DataFrame, group: Sequence[str], doubling: int) -> DataFrame:
+    """Join the fits of each two neighbouring runs of ``2 ** doubling`` stretches.
+
+    The left run's lowest pools and the right run's highest become one. Its level is where raising
+    the former adds as much as lowering the latter takes, which running sums by level locate.
+    """
+    pair = [*group, "_pair"]
+    sided = pools.withColumn("_pair", F.shiftright("_stretch", doubling + 1))
+    sided = sided.withColumn("_left", F.shiftright("_stretch", doubling) % 2 == 0)
+    sizes = GroupSizes(sided, pair)
+
+    swept = sided.selectExpr("*", "if(_left, _weight, -_weight) AS _weights")
+    swept = swept.withColumn("_masses", F.expr("_weights * _level"))
+    for name in ("_weights", "_masses"):
+        swept = materialize(running_sum(swept, pair, ["_level", "_stretch", "_pool"], name))
+    right = sided.groupBy(pair).agg(
+        F.expr("sum(if(_left, 0, _weight)) AS _right_weight"),
+        F.expr("sum(if(_left, 0, _weight * _level)) AS _right_mass"),
+    )
+    too_low = "_level * (_right_weight + _weights) <= _right_mass + _masses"
+    floors = sizes.join(swept, right).where(too_low).groupBy(pair).agg(F.expr("max(_level) _floor"))
+
+    violators = sizes.join(sided, floors).where("_left = (_level <= _floor)")
+    levels = violators.groupBy(pair).agg(F.expr("sum(_weight * _level) / sum(_weight) AS _merged"))
+    clamped = F.expr("if(_left, greatest(_level, _merged), least(_level, _merged))")
+    return sizes.join(sided, levels, "left").withColumn("_level", clamped).select(pools.columns)
+
+
 def fit_non_increasing(
     points: DataFrame, group: Sequence[str], x: str, y: str, weight: str, name: str
 ) -> DataFrame:
     """Add the least-squares fit of ``y`` that never rises with the whole number ``x``, per group.
 
     ``points`` has one row per group and ``x``. Violators may be pooled in any order, so stretches
-    of ``x`` are pooled in parallel and only their pools meet in a second pass. The fit is exact.
+    of ``x`` are pooled in parallel and then merged two by two. The fit is exact, and no task gets
+    more of a curve than the group limit, however many pools it has.
     """
-    stretch = [*group, "_stretch"]
-    cut = points.withColumn("_stretch", F.floor(F.col(x) / group_limit(points.sparkSession)))
-    pooled = materialize(_pool_violators(cut, stretch, x, y, weight, "_level"))
-    pools = pooled.groupBy(*stretch, "_level").agg(F.min(x).alias(x), F.sum(weight).alias(weight))
-    fitted = _pool_violators(pools, group, x, "_level", weight, name).drop(x, weight)
-    return pooled.join(fitted, [*stretch, "_level"]).select(*points.columns, name)
+    points, limit = materialize(points), group_limit(points.sparkSession)
+    first, last = (end or 0 for end in points.agg(F.min(x), F.max(x)).first())
+    if last - first < limit:
+        return _pool_violators(points, group, x, y, weight, name)
+    pool = [*group, "_stretch", "_pool"]
+    cut = points.withColumn("_stretch", F.floor((F.col(x) - first) / limit))
+    pooled = materialize(_pool_violators(cut, [*group, "_stretch"], x, y, weight, "_pool"))
+    pools = pooled.groupBy(pool).agg(F.sum(weight).alias("_weight"), F.col("_pool").alias("_level"))
+    for doubling in range(((last - first) // limit).bit_length()):
+        pools = _merge_neighbours(materialize(pools), group, doubling)
+    return pooled.join(pools, pool).select(*points.columns, F.col("_level").alias(name))

@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from dugout.operators import isotonic
 from dugout.operators.fixed_point import best_momentum, solve_by_group
 from dugout.operators.isotonic import fit_non_increasing
 from dugout.operators.lookups import BROADCAST_LIMIT_SETTING, lookup
@@ -121,3 +122,21 @@ def test_isotonic_fit_follows_the_min_max_formula(session):
     ]
     fitted = fit_non_increasing(rows, ["g"], "x", "y", "w", "fit")
     assert [fit for _, fit in tuples(fitted, "x fit")] == pytest.approx(expected)
+
+
+def test_one_outlier_pools_a_falling_curve_across_stretches_in_bounded_tasks(spark, monkeypatch):
+    pool, largest = isotonic._pool_violators, []
+
+    def measured(points, group, *columns):
+        largest.append(points.groupBy(*group).count().agg(F.max("count")).first()[0])
+        return pool(points, group, *columns)
+
+    monkeypatch.setattr(isotonic, "_pool_violators", measured)
+    falling = [-float(x) for x in range(60)]
+    curves = {1: falling, 2: [*falling[:-1], 1166.0], 3: [5.0] * 60, 4: [1.0]}
+    fits = {**curves, 2: [*falling[:10], *[-10.0] * 50]}
+    points = [(g, x, y, 1) for g, curve in curves.items() for x, y in enumerate(curve)]
+    rows = limited(spark, group_rows=30).createDataFrame(points, "g int, x long, y double, w long")
+    fitted = tuples(fit_non_increasing(rows, ["g"], "x", "y", "w", "fit"), "g x fit")
+    assert [fit for *_, fit in fitted] == pytest.approx(sum(fits.values(), []))
+    assert max(largest) <= 30
