@@ -1,8 +1,10 @@
-"""Broadcasting small tables, but only after counting them."""
+"""Broadcasting small tables, but only once their size is known."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dugout.sizes import most_rows
+
 BROADCAST_LIMIT_SETTING = "spark.dugout.maxBroadcastRows"
 DEFAULT_BROADCAST_LIMIT = 1_000_000
 
@@ -21,4 +23,4 @@ def lookup(rows: DataFrame, no_larger_than: DataFrame | None = None) -> DataFram
     """
     limit = broadcast_limit(rows.sparkSession)
     counted = rows if no_larger_than is None else no_larger_than
-    return F.broadcast(rows) if counted.count() <= limit else rows.hint("merge")
+    return F.broadcast(rows) if most_rows(counted) <= limit else rows.hint("merge")

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dugout.operators.lookups import lookup
+from dugout.sizes import known_bound
 from dugout.storage import materialize
 
 GROUP_LIMIT_SETTING = "spark.dugout.maxGroupRows"
@@ -58,7 +59,8 @@ class GroupSizes:
 
     ``counted`` need not be the rows that are processed later. Anything that grows in step with
     them will do, and the stored table they derive from is the cheapest to count. If its rows are
-    counts already, ``weight`` names the column that holds them.
+    counts already, ``weight`` names the column that holds them. Nothing is counted if what was
+    measured when ``counted`` was written already rules out an oversized group.
     """
 
     def __init__(self, counted: DataFrame, keys: Sequence[str], weight: str | None = None):
@@ -69,6 +71,9 @@ class GroupSizes:
     @cached_property
     def oversized(self) -> DataFrame | None:
         """The oversized keys, with the number of ``_parts`` each needs; None if there are none."""
+        bound = None if self._weight else known_bound(self._counted, self.keys)
+        if bound is not None and bound <= self.limit:
+            return None
         size = F.sum(self._weight) if self._weight else F.count("*")
         parts = F.ceil(size / self.limit).alias("_parts")
         groups = self._counted.groupBy(self.keys).agg(parts).where("_parts > 1")

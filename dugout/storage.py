@@ -1,16 +1,22 @@
 """Working space on shared storage, for results that must outlive the executors that made them."""
 
 import tempfile
+import time
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
 from contextvars import ContextVar
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from dugout.sizes import bounded
 
 CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
 
+_OBSERVATION_SECONDS = 5
+
 _temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
 
 
@@ -49,9 +55,36 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
 
     This cuts lineage in a way that survives the loss of executors. It also tells Spark the true
     size of the rows, so a join broadcasts them when they fit and shuffles them when they do not.
+    The rows are counted on the way, for ``dugout.sizes``.
     """
-    folder = _temporary_folder.get() or scratch_folder(rows.sparkSession, "stage")
-    return write_table(rows, f"{folder}/{uuid.uuid4().hex}", *partition_by)
+    return measure(rows, partition_by=partition_by)[0]
+
+
+def measure(
+    rows: DataFrame, *aggregates: Column, partition_by: Sequence[str] = ()
+) -> tuple[DataFrame, list]:
+    """``materialize`` the rows, and take some ``aggregates`` of them during that same write."""
+    figures = [figure.alias(f"figure_{n}") for n, figure in enumerate([F.count("*"), *aggregates])]
+    observation = Observation()
+    path = working_path(rows.sparkSession)
+    stored = write_table(rows.observe(observation, *figures), path, *partition_by)
+    count, *values = _observed(observation) or stored.agg(*figures).first()
+    return bounded(stored, count), values
+
+
+def _observed(observation: Observation) -> list | None:
+    """None if the figures fail to arrive: a busy application drops events, and ``get`` would hang."""
+    arrival, deadline = observation._jo.future(), time.monotonic() + _OBSERVATION_SECONDS
+    while time.monotonic() < deadline:
+        if arrival.isCompleted():
+            return list(observation.get.values()) if observation._jo.getRow().size() else None
+        time.sleep(0.002)
+    return None
+
+
+def working_path(spark: SparkSession) -> str:
+    """A new path for a working table, inside the innermost block of ``temporary_tables`` if any."""
+    return f"{_temporary_folder.get() or scratch_folder(spark, 'stage')}/{uuid.uuid4().hex}"
 
 
 @contextmanager
