@@ -10,11 +10,14 @@ from dugout.llm.html_text import main_text
 from dugout.llm.line_dedup import dedup_lines
 from dugout.llm.minhash import Similarity
 from dugout.llm.near_dedup import near_duplicates
+from dugout.llm.neighbours import VectorIndex
 from dugout.llm.packing import pack_documents, tokenizer_file
 from dugout.llm.quality import MIN_SCORE, quality_score, train_classifier
-from dugout.llm.tables import BENCHMARK, DOCUMENTS, LABELS, PAGES
+from dugout.llm.tables import BENCHMARK, DOCUMENTS, EMBEDDINGS, LABELS, PAGES
+from dugout.llm.vectors import is_finite
 from dugout.llm.warc import read_archives, resolve_revisits, write_archives
-from dugout.storage import output_folder
+from dugout.llm.whitening import fit_whitening
+from dugout.storage import materialize, output_folder
 
 
 def archive_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -85,3 +88,52 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def packing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each tokenized document lies in sequences of 2,048 tokens."""
     return pack_documents(DOCUMENTS.read(spark, data_dir), tokenizer_file(), with_ids=False)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each finite embedding's first four whitened coordinates, one per row.
+
+    Entries are rounded down to 256ths, and the fit sees each distinct vector once, so that copies
+    do not bend the components. ``deviation`` is the exact squared distance from the mean, times the
+    square of the ``n`` vectors fitted, or null where 64 bits cannot hold it. A direction without
+    variance is no component and gives no rows.
+    """
+    steps = F.transform("embedding", lambda entry: F.floor(entry.cast("double") * 256))
+    finite = EMBEDDINGS.read(spark, data_dir).where(is_finite("embedding"))
+    rounded = finite.select("vec_id", steps.alias("steps"))
+    fitted = materialize(rounded.select("steps").distinct())
+    whitening = fit_whitening(fitted, "steps").leading(4)
+    explained = F.lit(whitening.explained.tolist()).cast("array<double>")
+    measured = rounded.select(
+        "vec_id",
+        _scaled_deviation(fitted, "steps", whitening.count).alias("deviation"),
+        whitening.whiten("steps").alias("coordinates"),
+    )
+    return measured.select("*", F.posexplode("coordinates").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(whitening.count).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        explained[F.col("place")].alias("explained"),
+        F.lit(whitening.identity_error(fitted, "steps")).alias("identity_error"),
+    )
+
+
+def _scaled_deviation(fitted: DataFrame, vector: str, count: int) -> Column:
+    """The sum of (count * entry - total) squared, where the totals are those of ``fitted``."""
+    per_dimension = fitted.select(F.posexplode(vector)).groupBy("pos").agg(F.try_sum("col"))
+    totals = F.lit([total for _, total in sorted(per_dimension.collect())]).cast("array<long>")
+
+    def square(entry: Column, total: Column) -> Column:
+        gap = F.try_subtract(F.try_multiply(F.zeroifnull(entry), F.lit(count)), total)
+        return F.try_multiply(gap, gap)
+
+    squares = F.zip_with(vector, totals, square)
+    return F.aggregate(squares, F.lit(0).cast("long"), lambda sum_, term: F.try_add(sum_, term))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every embedding whose id is divisible by 100, the ten nearest found among all others."""
+    embeddings = EMBEDDINGS.read(spark, data_dir)
+    return VectorIndex.build(embeddings).search(embeddings.where("vec_id % 100 = 0"))
