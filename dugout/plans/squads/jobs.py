@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dugout.plans.squads import makeup, ownership, points, trades
+from dugout.plans.squads import gaps, makeup, ownership, points, trades
 from dugout.sources.tables import (
     CHOICES,
     CLUBS,
@@ -118,6 +118,16 @@ def best_free_agents(spark: SparkSession, data_dir: str) -> DataFrame:
     return ownership.free_agents(*read_tables(spark, data_dir, PICKS, SCORE_LINES, PLAYERS))
 
 
+def restore_missing_squads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who each team held in the weeks whose line-up was never fetched.
+
+    A squad starts from the team's latest earlier line-up, that of ``base_gw``, or else from its
+    draft, and follows the transfers accepted since. One row per missing week and player, whose
+    ``origin`` is a 'request', the 'draft' or the 'lineup'.
+    """
+    return gaps.restored_squads(*read_tables(spark, data_dir, PICKS, ENTRIES, CHOICES, REQUESTS))
+
+
 def squad_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each squad would cost each gameweek, and how that ranks in its league.
 
