@@ -11,7 +11,8 @@ from pyspark.sql.types import StructType
 from dugout.operators.columns import no_rows
 from dugout.operators.skew import GroupSizes
 from dugout.rules import LEAGUE
-from dugout.storage import matching_paths
+from dugout.sizes import most_rows
+from dugout.storage import create_if_absent, matching_paths, materialize
 
 COMMIT = "commit"
 _SNAPSHOT = "snapshot"
@@ -20,6 +21,11 @@ _BUCKET = "league_bucket"
 _BUCKET_OF_LEAGUE = "int(pmod(league_id DIV 1024, 1024))"
 
 
+def league_partitions() -> list[Column]:
+    """Aggregates: the seasons and the buckets in which the leagues of some rows are stored."""
+    return [F.collect_set("season"), F.collect_set(F.expr(_BUCKET_OF_LEAGUE))]
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """Rows in numbered commits, where a commit replaces all earlier rows of the keys it contains.
@@ -29,6 +35,10 @@ class KeyedTable:
     was, and writing a commit again is harmless. Every ``snapshot_every`` commits the whole table is
     saved, which keeps reads short; older folders are then free to be expired.
 
+    Several runs may commit at once. Each first claims a number by creating a file that only one of
+    them can create, so none writes into another's folder. For a key that both commit, the last to
+    finish wins.
+
     With ``by_league`` the files are partitioned by season and a bucket of leagues, so that a few
     leagues can be read without the rest. Set ``large_keys`` if one key may have very many rows.
     """
@@ -43,14 +53,52 @@ class KeyedTable:
     large_keys: bool = False
 
     def commit(self, rows: DataFrame, number: int | None = None) -> int:
-        """Store ``rows`` as the given commit, by default the next, and return its number."""
-        if number is None:
-            number = max(self._finished("*"), default=-1) + 1
-        self._write(rows.select(self.schema.names), COMMIT, number)
+        """Store ``rows`` as the next free commit and return its number.
+
+        A stream, which is its table's only writer, gives the ``number`` of its batch instead.
+        """
+        rows, is_claimed = rows.select(self.schema.names), number is None
+        number = self._claim() if is_claimed else number
+        self._write(rows, COMMIT, number)
+        # A commit that has been overtaken may be missing from a snapshot, so it queues up again.
+        while is_claimed and self.commits()[-1] > number:
+            rows, number = self.history([number]), self._claim()
+            self._write(rows, COMMIT, number)
         if number and number % self.snapshot_every == 0 and number not in self._finished(_SNAPSHOT):
             self._write(self.read_with_commits(before=number + 1), _SNAPSHOT, number)
         return number
 
+    def commit_changes(self, rows: DataFrame) -> None:
+        """Like ``commit``, but a key whose rows are those already stored is not written again."""
+        if not self.exists():
+            self.commit(rows)
+            return
+        key, content = F.struct(*self.key).alias("_key"), F.struct(*self.schema.names)
+        both = rows.select(key, content.alias("row"), F.lit(1).alias("change")).union(
+            self.read().select(key, content, F.lit(-1))
+        )
+        changed = materialize(
+            both.groupBy("_key", F.md5(F.to_json("row")))
+            .agg(F.sum("change").alias("balance"), F.max("change").alias("side"))
+            .groupBy("_key")
+            .agg(F.expr("bool_or(balance != 0) AND max(side) > 0 AS is_changed"))
+            .where("is_changed")
+        )
+        if most_rows(changed):
+            keyed = rows.select(key, *self.schema.names)
+            self.commit(GroupSizes(keyed, ["_key"]).join(keyed, changed, "left_semi"))
+
+    def commits(self) -> list[int]:
+        """The numbers of the finished commits that have not been expired, ascending."""
+        return self._finished(COMMIT)
+
+    def history(self, numbers: Sequence[int] | None = None) -> DataFrame:
+        """The rows of some commits, by default all, whether or not they have been replaced."""
+        numbers = self.commits() if numbers is None else numbers
+        if not numbers:
+            return no_rows(self.spark, self.schema)
+        return self._scan(COMMIT, numbers, "true").drop(COMMIT)
+
     def exists(self) -> bool:
         """Whether anything has been committed."""
         return bool(self._finished("*"))
@@ -61,8 +109,12 @@ class KeyedTable:
 
     def read_around(self, rows: DataFrame, before: int | None = None) -> DataFrame:
         """Like ``read``, but only the seasons and buckets that hold the leagues of ``rows``."""
-        wanted = F.collect_set("season"), F.collect_set(F.expr(_BUCKET_OF_LEAGUE))
-        seasons, buckets = rows.select(LEAGUE).agg(*wanted).first()
+        return self.read_partitions(*rows.select(LEAGUE).agg(*league_partitions()).first(), before)
+
+    def read_partitions(
+        self, seasons: Sequence[int], buckets: Sequence[int], before: int | None = None
+    ) -> DataFrame:
+        """Like ``read``, but only the seasons and buckets that ``league_partitions`` has found."""
         partitions = F.col("season").isin(seasons) & F.col(_BUCKET).isin(buckets)
         return self.read_with_commits(before, partitions).drop(COMMIT)
 
@@ -89,6 +141,12 @@ class KeyedTable:
             rows = rows.join(newest, "_key", "left")
         return rows.where(f"_newest IS NULL OR _newest = `{COMMIT}`").drop("_key", "_newest")
 
+    def _claim(self) -> int:
+        number = max(self._finished("*"), default=-1) + 1
+        while not create_if_absent(self.spark, f"{self.path}/_claims/{number}"):
+            number += 1
+        return number
+
     def _finished(self, kind: str, before: int | None = None) -> list[int]:
         markers = matching_paths(self.spark, f"{self.path}/{kind}=*/_SUCCESS")
         numbers = (int(re.search(r"=(\d+)/_SUCCESS$", marker)[1]) for marker in markers)

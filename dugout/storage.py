@@ -8,6 +8,7 @@ from contextlib import closing, contextmanager
 from contextvars import ContextVar
 from pathlib import Path
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -130,6 +131,25 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
 
 
+def create_if_absent(spark: SparkSession, path: str) -> bool:
+    """Make an empty file unless it exists. Of all callers that try at once, exactly one gets True."""
+    file_system, located = _locate(spark, path)
+    try:
+        if file_system.getScheme() == "file":
+            # On a mount Hadoop looks first and creates afterwards, which two callers can both do.
+            file = Path(file_system.makeQualified(located).toUri().getPath())
+            file.parent.mkdir(parents=True, exist_ok=True)
+            file.touch(exist_ok=False)
+        else:
+            overwrite = False
+            file_system.create(located, overwrite).close()
+    except (FileExistsError, Py4JJavaError):
+        if file_system.exists(located):
+            return False
+        raise
+    return True
+
+
 def qualified_path(spark: SparkSession, path: str) -> str:
     """``path`` made absolute and given its file system's scheme."""
     file_system, located = _locate(spark, path)
