@@ -76,8 +76,9 @@ def signing_starts(
 ) -> DataFrame:
     """Add to a table each start that a signing makes for the new team within its first ``weeks``.
 
-    Both streams meet in one state row per line-up, which gathers its starters and the signings that
-    are new that week. A join of the streams would keep two state rows for every single pick.
+    Both streams meet in one state row per line-up, which gathers its picks and the signings that
+    are new that week. A join of the streams would keep two state rows for every single pick. The
+    last fetch of a pick counts, so a correction may move a start to another slot or take it back.
     """
     signings = requests.where(is_accepted() & F.isnotnull("entry")).selectExpr(
         *LEAGUE,
@@ -85,18 +86,15 @@ def signing_starts(
         f"explode(sequence(event, event + {weeks - 1})) AS gw",
         "struct(src_pos, element_in, event) AS signing",
     )
-    starters = picks.where(is_starter()).selectExpr(*LINEUP, "struct(element, position) AS starter")
+    slots = picks.selectExpr(*LINEUP, "struct(element, fetched_at, position) AS slot")
     pairs = (
-        signings.unionByName(starters, allowMissingColumns=True)
+        signings.unionByName(slots, allowMissingColumns=True)
         .groupBy(LINEUP)
-        .agg(
-            F.collect_set("signing").alias("signings"),
-            F.map_from_entries(F.collect_set("starter")).alias("slots"),
-        )
+        .agg(F.collect_set("signing").alias("signings"), F.collect_set("slot").alias("slots"))
         .select(*LINEUP, "slots", F.inline("signings"))
-        .withColumn("position", F.expr("slots[element_in]"))
-        .where("position IS NOT NULL")
+        .withColumn("slot", F.expr("array_max(filter(slots, slot -> slot.element = element_in))"))
+        .where("slot IS NOT NULL")
         .withColumnRenamed("entry_id", "entry")
-        .select(*REQUESTS.key, "gw", "entry", "element_in", "event", "position")
+        .select(*REQUESTS.key, "gw", "entry", "element_in", "event", "slot.position")
     )
-    return keep_current(pairs, [*REQUESTS.key, "gw"], work_dir)
+    return keep_current(pairs, [*REQUESTS.key, "gw"], work_dir).where(is_starter())

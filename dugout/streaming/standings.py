@@ -15,8 +15,8 @@ from dugout.operators.skew import GroupSizes
 from dugout.plans.league.sides import is_settled, match_outcomes, match_points, stack_sides
 from dugout.plans.players.scoring import week_points
 from dugout.rules import ENTRY, LEAGUE, PLAYER_WEEK, TEAM
-from dugout.sinks.keyed_table import KeyedTable
-from dugout.storage import materialize
+from dugout.sinks.keyed_table import KeyedTable, league_partitions
+from dugout.storage import materialize, measure
 from dugout.streaming.runner import catch_up
 
 
@@ -57,8 +57,8 @@ def league_tables(matches: DataFrame, work_dir: str) -> DataFrame:
     table = KeyedTable(matches.sparkSession, f"{work_dir}/table", schema, TEAM, by_league=True)
 
     def rerank(batch: DataFrame, number: int) -> None:
-        arrived = materialize(fold(batch))
-        stored = table.read_around(arrived, before=number)
+        arrived, partitions = measure(fold(batch), *league_partitions())
+        stored = table.read_partitions(*partitions, before=number)
         sizes = GroupSizes(stored.select(LEAGUE).union(arrived.select(LEAGUE)), LEAGUE)
         rivals = sizes.join(stored, arrived.select(LEAGUE).distinct(), "left_semi")
         order = [F.desc("league_points"), F.desc("points_for"), "team"]
@@ -93,8 +93,8 @@ def manager_points(picks: DataFrame, score_lines: DataFrame, work_dir: str) -> D
     table = KeyedTable(picks.sparkSession, f"{work_dir}/table", schema, ENTRY, by_league=True)
 
     def update(batch: DataFrame, number: int) -> None:
-        arrived = materialize(fold(batch))
-        stored = table.read_around(arrived, before=number).join(arrived, ENTRY, "left_semi")
+        arrived, partitions = measure(fold(batch), *league_partitions())
+        stored = table.read_partitions(*partitions, before=number).join(arrived, ENTRY, "left_semi")
         table.commit(totals(_keep_newest(arrived, stored, ENTRY)), number)
 
     catch_up(picks, work_dir, update)

@@ -110,3 +110,17 @@ def test_requests_far_apart_in_the_list_still_share_a_sitting(spark, tmp_path):
     deliver(tmp_path, REQUESTS, records("src_pos entry added", *requests, *requests))
     sittings = jobs.stream_transfer_sessions(spark, str(tmp_path))
     assert tuples(sittings, "first_added last_added requests") == [(at(1), at(58), 4)]
+
+
+def test_a_corrected_slot_replaces_a_signings_start_or_takes_it_back(spark, tmp_path):
+    data, out = f"{tmp_path}/data", f"{tmp_path}/out"
+    signing = {"entry": 5, "element_in": 10, "element_out": 11, "event": 1, "result": "a"}
+    deliver(data, REQUESTS, [signing])
+    deliveries = [
+        ([(1, 3, at(0)), (2, 3, at(0)), (3, 12, at(0)), (4, 1, at(0))], [(1, 3), (2, 3)]),
+        ([(1, 4, at(9)), (1, 7, at(-9)), (2, 14, at(9)), (3, 11, at(9))], [(1, 4), (3, 11)]),
+    ]
+    for slots, starts in deliveries:
+        picks = records("gw position fetched_at", *slots)
+        deliver(data, PICKS, [pick | {"entry_id": 5, "element": 10} for pick in picks])
+        assert tuples(jobs.stream_signing_starts(spark, data, out), "gw position") == starts
