@@ -1,7 +1,8 @@
-"""The command line: refresh or bundle the published files, run any one job, or list the jobs."""
+"""The command line: publish and look after a site, run any one job, or list the jobs."""
 
 import argparse
 import inspect
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import fields
 from itertools import groupby
@@ -10,10 +11,12 @@ from pyspark.sql import functions as F
 
 from dugout.jobs import JOBS, subject, writes_files
 from dugout.plans.publish.bundle import bundle_league
-from dugout.plans.publish.refresh import refresh
+from dugout.plans.publish.refresh import landed_fetches, refresh_site
+from dugout.plans.publish.sync import sync_site
 from dugout.plans.publish.tables import Options
 from dugout.rules import LEAGUE
 from dugout.session import build_session
+from dugout.sinks.site import Site
 from dugout.sources.landing import LAYOUTS
 
 
@@ -38,12 +41,25 @@ def _run(args: argparse.Namespace) -> int:
 
 def _refresh(args: argparse.Namespace) -> int:
     options = Options(**{field.name: getattr(args, field.name) for field in fields(Options)})
-    spark = build_session(args.master)
-    report = refresh(spark, args.landing, args.out, args.league_ids, args.layout, options)
-    leagues = dict(report.groupBy("status").agg(F.count_distinct(*LEAGUE)).collect())
-    written, failed = leagues.get("written", 0), leagues.get("failed", 0)
-    print(f"Leagues published: {written}. Failed: {failed}. The report is in {args.out}/report.")
-    return 0 if written and not failed else 1
+    fetches = landed_fetches(build_session(args.master), args.landing, args.league_ids, args.layout)
+    report = args.publish(fetches, args.out, options, args.force)
+    leagues = Counter(dict(report.groupBy("action").agg(F.count_distinct(*LEAGUE)).collect()))
+    failed, kept = leagues.pop("failed", 0), leagues["kept"]
+    print(f"Leagues published: {leagues.total()}. Failed: {failed}. Unchanged: {kept}.")
+    print(f"The report is in {args.out}/report.")
+    return 0 if leagues and not failed else 1
+
+
+def _dead(args: argparse.Namespace) -> int:
+    site = Site(build_session(args.master), args.out)
+    if args.files:
+        paths = site.dead_files().select("path")
+    else:
+        dead = site.versions().where("state = 'dead'")
+        paths = dead.select(F.concat(F.lit(f"{site.root}versions/"), "version"))
+    for (path,) in paths.toLocalIterator():
+        print(path)
+    return 0
 
 
 def _bundle(args: argparse.Namespace) -> int:
@@ -65,15 +81,25 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--out", help="folder for the files, tables or models that the job writes")
     run.add_argument("--save", help="store the job's rows as a new Parquet table; else show some")
 
-    update = commands.add_parser("refresh", help="publish the leagues in a landing folder")
-    update.set_defaults(action=_refresh)
-    update.add_argument("landing", help="folder of the landed responses")
-    update.add_argument("out", help="folder of the published files")
-    update.add_argument("--league-ids", type=int, nargs="+", help="publish only these leagues")
-    update.add_argument("--layout", choices=LAYOUTS, default=LAYOUTS[0])
-    for field in fields(Options):
-        kind = {"action": "store_true"} if field.type is bool else {"type": field.type}
-        update.add_argument(f"--{field.name.replace('_', '-')}", default=field.default, **kind)
+    for name, publish, purpose in (
+        ("refresh", refresh_site, "publish the leagues in a landing folder that have changed"),
+        ("sync", sync_site, "refresh, and keep whole files at <season>/<league_id>/data"),
+    ):
+        update = commands.add_parser(name, help=purpose)
+        update.set_defaults(action=_refresh, publish=publish)
+        update.add_argument("landing", help="folder of the landed responses")
+        update.add_argument("out", help="folder of the published files")
+        update.add_argument("--league-ids", type=int, nargs="+", help="publish only these leagues")
+        update.add_argument("--layout", choices=LAYOUTS, default=LAYOUTS[0])
+        update.add_argument("--force", action="store_true", help="rebuild unchanged leagues too")
+        for field in fields(Options):
+            kind = {"action": "store_true"} if field.type is bool else {"type": field.type}
+            update.add_argument(f"--{field.name.replace('_', '-')}", default=field.default, **kind)
+
+    dead = commands.add_parser("dead", help="list the versions that hold no current file")
+    dead.set_defaults(action=_dead)
+    dead.add_argument("out", help="folder of the published files")
+    dead.add_argument("--files", action="store_true", help="list every replaced file instead")
 
     bundle = commands.add_parser("bundle", help="copy one league's files to their plain names")
     bundle.set_defaults(action=_bundle)

@@ -1,20 +1,44 @@
 """Tables that are stored and shuffled in a compact form, and widened only where they are used."""
 
-from dataclasses import dataclass
+import math
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
+from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from dugout.operators.skew import Step
+from dugout.operators.skew import GroupSizes, Step, row_weight
+from dugout.storage import measure
 
 
 @dataclass(frozen=True)
 class Folded:
-    """``unfold`` turns any ``compact`` rows into those they stand for, about ``size`` each."""
+    """``unfold`` turns any ``compact`` rows into those they stand for, about ``size`` each.
+
+    Unfolded rows also have the columns named in ``fragments``, which hold runs of their fields as
+    the files spell them; see ``dugout.sinks.formats``.
+    """
 
     compact: DataFrame
     unfold: Step = lambda rows: rows
     size: str = "1"
+    fragments: Mapping[str, Sequence[str]] = field(default_factory=dict)
+    total_weight: int | None = None
 
     @property
     def rows(self) -> DataFrame:
-        return self.unfold(self.compact)
+        return self.unfold(self.compact).drop(*self.fragments)
+
+    def stored(self) -> Self:
+        """The same table with its compact rows stored, and weighed on the way."""
+        compact, (weight,) = measure(self.compact, F.sum(self._weight()))
+        return replace(self, compact=compact, total_weight=math.ceil(weight or 0))
+
+    def group_sizes(self, keys: Sequence[str]) -> GroupSizes:
+        """Which groups have too many unfolded rows, or too many bytes of text, for one task."""
+        weights = self.compact.select(*keys, self._weight().alias("weight"))
+        return GroupSizes(weights, keys, "weight", at_most=self.total_weight)
+
+    def _weight(self) -> Column:
+        return F.expr(self.size) * row_weight(self.compact)

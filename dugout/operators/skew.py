@@ -10,13 +10,16 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType, StringType
 
 from dugout.operators.lookups import lookup
 from dugout.sizes import known_bound
-from dugout.storage import materialize
+from dugout.storage import materialize, measure
 
 GROUP_LIMIT_SETTING = "spark.dugout.maxGroupRows"
 DEFAULT_GROUP_LIMIT = 250_000
+BYTE_LIMIT_SETTING = "spark.dugout.maxFileBytes"
+DEFAULT_BYTE_LIMIT = 128 << 20
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -26,6 +29,23 @@ def group_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
 
 
+def byte_limit(spark: SparkSession) -> int:
+    """The most bytes that a published file may have."""
+    return int(spark.conf.get(BYTE_LIMIT_SETTING, str(DEFAULT_BYTE_LIMIT)))
+
+
+def row_weight(rows: DataFrame) -> Column:
+    """What a row counts towards the group limit: one, or more if its text would fill a file sooner."""
+    spark, texts = rows.sparkSession, []
+    for field in rows.schema:
+        if field.dataType == StringType():
+            texts.append(f"`{field.name}`")
+        elif isinstance(field.dataType, MapType) and field.dataType.valueType == StringType():
+            texts.append(f"array_join(map_values(`{field.name}`), '')")
+    text_bytes = " + ".join(["0L", *(f"zeroifnull(octet_length({text}))" for text in texts)])
+    return F.expr(f"greatest(1d, ({text_bytes}) * {group_limit(spark)} / {byte_limit(spark)})")
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """The number of tasks that a shuffle has in this session."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -60,24 +80,43 @@ class GroupSizes:
     ``counted`` need not be the rows that are processed later. Anything that grows in step with
     them will do, and the stored table they derive from is the cheapest to count. If its rows are
     counts already, ``weight`` names the column that holds them. Nothing is counted if what was
-    measured when ``counted`` was written already rules out an oversized group.
+    measured when ``counted`` was written already rules out an oversized group, or if ``at_most``
+    does, a bound on any group's size.
     """
 
-    def __init__(self, counted: DataFrame, keys: Sequence[str], weight: str | None = None):
+    def __init__(
+        self,
+        counted: DataFrame,
+        keys: Sequence[str],
+        weight: str | None = None,
+        at_most: int | None = None,
+    ):
         self.keys = list(keys)
         self.limit = group_limit(counted.sparkSession)
         self._counted, self._weight = counted, weight
+        self._bound = at_most if weight or at_most is not None else known_bound(counted, keys)
 
-    @cached_property
+    @property
     def oversized(self) -> DataFrame | None:
         """The oversized keys, with the number of ``_parts`` each needs; None if there are none."""
-        bound = None if self._weight else known_bound(self._counted, self.keys)
-        if bound is not None and bound <= self.limit:
-            return None
+        return self._census[0]
+
+    @property
+    def parts(self) -> int:
+        """The number of tasks that all oversized groups need together."""
+        return self._census[1]
+
+    @cached_property
+    def _census(self) -> tuple[DataFrame | None, int]:
+        if self._bound is not None and self._bound <= self.limit:
+            return None, 0
         size = F.sum(self._weight) if self._weight else F.count("*")
         parts = F.ceil(size / self.limit).alias("_parts")
         groups = self._counted.groupBy(self.keys).agg(parts).where("_parts > 1")
-        return None if groups.isEmpty() else lookup(materialize(groups))
+        if groups.isEmpty():
+            return None, 0
+        stored, (total,) = measure(groups, F.sum("_parts"))
+        return lookup(stored), total
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
         """The rows of the ordinary groups, and those of the oversized ones if there are any."""

@@ -10,8 +10,8 @@ from dugout.operators.lookups import lookup
 from dugout.operators.ranking import Rank, RowNumber, TiedRank, with_ranks
 from dugout.operators.skew import GroupSizes, spread
 from dugout.rules import LEAGUE, MANAGER, PICKS_PER_ROUND
+from dugout.sinks.formats import with_fragments
 from dugout.sources.tables import CHOICES
-from dugout.storage import materialize
 
 CHOICE_COLUMNS = ["element", "entry", "entry_name", "round", "pick"]
 MEASURES = """position_points_rank pick_order position_pick_order points_vs_position_pick
@@ -29,7 +29,7 @@ def draft_board(choices: DataFrame, players: DataFrame) -> DataFrame:
     players, rather than shuffled into an outer join.
     """
     ranked_by = ["id AS player", "src_pos AS catalogue_pos", "element_type", "total_points"]
-    listed = lookup(players.selectExpr("season", *ranked_by))
+    listed = lookup(players.selectExpr("season", *ranked_by), no_larger_than=players)
     drafted = (
         CHOICES.distinct(choices, *CHOICE_COLUMNS)
         .withColumnRenamed("src_pos", "choice_pos")
@@ -87,15 +87,17 @@ def published_board(
     choices: DataFrame, players: DataFrame, picks_per_round: int = PICKS_PER_ROUND
 ) -> Folded:
     """The published rows, with every column of ``players``, followed by those that order them."""
-    published = [*LEAGUE, *CHOICE_COLUMNS, *players.drop("season", "src_pos").columns, *MEASURES]
-    details = players.withColumn("player", F.col("id"))
-    details = lookup(details.drop("src_pos", "element_type", "total_points"))
+    fragments = {"_player": players.drop("season", "src_pos").columns}
+    published = [*LEAGUE, *CHOICE_COLUMNS, *fragments["_player"], *MEASURES]
+    details = with_fragments(ids_as_text(players.selectExpr("*", "id AS player"), "id"), fragments)
+    details = lookup(details.drop("src_pos", "element_type", "total_points"), players)
 
     def unfold(ranked: DataFrame) -> DataFrame:
-        board = ids_as_text(ranked.join(details, ["season", "player"]), "element", "id")
-        return board.select(*published, *ranked.drop(*published).columns)
+        board = ids_as_text(ranked.join(details, ["season", "player"]), "element")
+        return board.select(*published, *ranked.drop(*published).columns, *fragments)
 
-    return Folded(materialize(ranked_board(choices, players, picks_per_round)), unfold)
+    ranked = ranked_board(choices, players, picks_per_round)
+    return Folded(ranked, unfold, fragments=fragments).stored()
 
 
 def grades(choices: DataFrame, players: DataFrame) -> DataFrame:

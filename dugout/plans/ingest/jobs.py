@@ -10,12 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dugout.functions.totals import total
+from dugout.operators.skew import shuffle_width
 from dugout.plans.ingest import downloads, history, integrity, merging
 from dugout.plans.ingest.loading import LOADERS
 from dugout.plans.league.sides import MATCH_VALUES
 from dugout.plans.league.standings import STANDINGS_ORDER, standings
-from dugout.rules import LEAGUE
+from dugout.plans.squads.scores import managed_lineups
+from dugout.rules import ENTRY, LEAGUE
 from dugout.sinks.keyed_table import KeyedTable
+from dugout.sources.buckets import write_by_team
 from dugout.sources.fetches import read_all_fetches, read_fetches
 from dugout.sources.landing import land, read_landing
 from dugout.sources.tables import (
@@ -155,6 +158,21 @@ def integrity_audit(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return listed.groupBy(*LEAGUE, "rule").agg(F.count("*").alias("violations"))
 
 
+def bucket_teams(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store picks and members in buckets by team, so that publishing joins them without a shuffle.
+
+    Both tables are new, and take the place of the plain ones in a folder of stored tables. One row
+    per member with picks, counted from the new tables.
+    """
+    folder, buckets = output_folder(spark, out_dir), shuffle_width(spark)
+    picks, entries = (
+        write_by_team(table.read(spark, data_dir), table.path(folder), buckets)
+        for table in (PICKS, ENTRIES)
+    )
+    figures = F.count("*").alias("lineups"), F.sum(F.size("picks")).alias("picks")
+    return managed_lineups(picks, entries).groupBy(*ENTRY, "entry_name").agg(*figures)
+
+
 def _maintained(
     first_rows: DataFrame, out_dir: str | None, name: str, key: Sequence[str], **layout
 ) -> KeyedTable:

@@ -10,12 +10,17 @@ from dugout.operators.folding import Folded
 from dugout.operators.ranking import RowNumber, with_ranks
 from dugout.operators.series import spine
 from dugout.rules import GAMEWEEKS, LEAGUE, LEAGUE_WEEK
-from dugout.storage import materialize
+from dugout.sinks.formats import with_fragments
+from dugout.sizes import sized_like
+
+# What the calendar says of a member, which is the same in every week.
+_MEMBER_COLUMNS = """entry_id team_name team team_player_first_name team_player_last_name short_name
+    waiver_pick alphabetic_order""".split()
 
 
 def name_entries(entries: DataFrame) -> DataFrame:
     """Give members without a team name the stand-in's name."""
-    return entries.withColumn("entry_name", team_name())
+    return sized_like(entries.withColumn("entry_name", team_name()), entries)
 
 
 def managed_entries(entries: DataFrame) -> DataFrame:
@@ -41,19 +46,18 @@ def member_calendar(
 
     The columns of ``entries`` that ``keep`` names follow the published ones.
     """
+    fragments = {"_member": _MEMBER_COLUMNS}
+    published_names = {
+        "entry_name": "team_name",
+        "id": "team",
+        "player_first_name": "team_player_first_name",
+        "player_last_name": "team_player_last_name",
+    }
 
     def unfold(members: DataFrame) -> DataFrame:
-        return ids_as_text(team_spine(members, gameweeks), "entry_id").selectExpr(
-            *LEAGUE_WEEK,
-            "entry_id",
-            "entry_name AS team_name",
-            "id AS team",
-            "player_first_name AS team_player_first_name",
-            "player_last_name AS team_player_last_name",
-            "short_name",
-            "waiver_pick",
-            "alphabetic_order",
-            *keep,
-        )
-
-    return Folded(materialize(alphabetic_order(name_entries(entries))), unfold, str(gameweeks))
+        members = ids_as_text(members, "entry_id").withColumnsRenamed(published_names)
+        weeks = team_spine(with_fragments(members, fragments), gameweeks)
+        return weeks.select(*LEAGUE_WEEK, *_MEMBER_COLUMNS, *keep, *fragments)
+
+    members = alphabetic_order(name_entries(entries))
+    return Folded(members, unfold, str(gameweeks), fragments).stored()

@@ -10,6 +10,7 @@ from dugout.operators.skew import GroupSizes
 from dugout.plans.league.members import name_entries
 from dugout.plans.league.sides import scored_sides
 from dugout.rules import LEAGUE, LEAGUE_WEEK, TEAM
+from dugout.sizes import sized_like
 
 STANDINGS_COLUMNS = """gw finished team team_entry_id team_name team_player_first_name
     team_player_last_name opponent opponent_entry_id opponent_name opponent_player_first_name
@@ -60,7 +61,7 @@ def weekly_score_ranks() -> dict[str, Rank]:
 
 def week_sizes(matches: DataFrame) -> GroupSizes:
     """The sizes of the leagues' gameweeks, judged by their matches."""
-    return GroupSizes(matches.withColumnRenamed("event", "gw"), LEAGUE_WEEK)
+    return GroupSizes(sized_like(matches.withColumnRenamed("event", "gw"), matches), LEAGUE_WEEK)
 
 
 def standings(matches: DataFrame, entries: DataFrame) -> DataFrame:

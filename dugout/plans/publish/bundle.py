@@ -1,18 +1,12 @@
 """One league's published files under their plain names, ready to put on a web server."""
 
-from collections.abc import Sequence
-
-from pyarrow import NativeFile
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from dugout.plans.publish.tables import OUTPUTS
-from dugout.sinks.formats import JSON_CLOSING, JSON_OPENING, JSON_SEPARATOR
 from dugout.sinks.site import Site
+from dugout.sinks.whole_files import join_parts
 from dugout.storage import qualified_path
-from dugout.task_files import create_file, open_file
-
-_CHUNK_BYTES = 1 << 20
 
 
 def bundle_league(
@@ -31,35 +25,4 @@ def bundle_league(
     if missing := [name for name, paths in parts.items() if not paths]:
         raise ValueError(f"League {league_id} of {season} has 0 files for {', '.join(missing)}.")
     for name, paths in parts.items():
-        with create_file(f"{qualified_path(spark, target)}/{name}") as joined:
-            (_join_csv if name.endswith(".csv") else _join_json)(paths, joined)
-
-
-def _join_csv(paths: Sequence[str], joined: NativeFile) -> None:
-    """Only the first part keeps its header."""
-    for number, path in enumerate(paths):
-        with open_file(path) as part:
-            _copy(part, _header_bytes(part) if number else 0, part.size(), joined)
-
-
-def _header_bytes(part: NativeFile) -> int:
-    """The header ends at the first line feed outside quotes."""
-    header = bytearray()
-    while not header.endswith(b"\n") or header.count(b'"') % 2:
-        header.append(part.read(1)[0])
-    return len(header)
-
-
-def _join_json(paths: Sequence[str], joined: NativeFile) -> None:
-    """Where two arrays meet, a separator takes the place of the brackets."""
-    for number, path in enumerate(paths, 1):
-        is_last = number == len(paths)
-        with open_file(path) as part:
-            start = 0 if number == 1 else len(JSON_OPENING)
-            _copy(part, start, part.size() - (0 if is_last else len(JSON_CLOSING)), joined)
-        joined.write(b"" if is_last else JSON_SEPARATOR.encode())
-
-
-def _copy(source: NativeFile, start: int, stop: int, target: NativeFile) -> None:
-    for offset in range(start, stop, _CHUNK_BYTES):
-        target.write(source.read_at(min(_CHUNK_BYTES, stop - offset), offset))
+        join_parts(paths, f"{qualified_path(spark, target)}/{name}")

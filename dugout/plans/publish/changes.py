@@ -1,4 +1,4 @@
-"""What a refresh changes: the records that the published tables gain and lose."""
+"""What a refresh changes: the leagues that it rebuilds, and the records that they gain and lose."""
 
 from datetime import datetime
 from functools import partial, reduce
@@ -7,15 +7,34 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dugout.concurrency import run_together
-from dugout.plans.publish.refresh import publishable
+from dugout.plans.publish.inputs import action, documents_of, league_digests, parse_edition
 from dugout.plans.publish.tables import PUBLICATIONS, Edition, Options, Publication
 from dugout.rules import LEAGUE
-from dugout.sources.fetches import newest, usable
+from dugout.sources.fetches import newest, sift, usable
 from dugout.storage import materialize, write_table
 
 _FIGURES = ["old_rows", "new_rows", "added", "removed"]
 
 
+def actions_since(
+    fetches: DataFrame, moment: datetime | Column, options: Options = Options()
+) -> DataFrame:
+    """What a refresh would do with each league of a site that was last refreshed at ``moment``.
+
+    Only digests are compared and no list is parsed, so a season's score lines are taken for granted.
+    """
+
+    def digests(known: DataFrame) -> DataFrame:
+        return league_digests(*sift(known), options)
+
+    earlier = fetches.where(F.col("fetched_at") < moment)
+    states = (partial(digests, known) for known in (earlier, fetches))
+    old, new = run_together(fetches.sparkSession, *states)
+    both = new.join(old.toDF(*LEAGUE, "old_digest", "old_season_digest"), LEAGUE, "left")
+    outcome = action(F.isnotnull("old_digest"), F.col("digest") == F.col("old_digest"))
+    return both.select(*LEAGUE, outcome)
+
+
 def changes_since(
     fetches: DataFrame, moment: datetime | Column, out_dir: str, options: Options = Options()
 ) -> DataFrame:
@@ -29,7 +48,11 @@ def changes_since(
     spark, sound = fetches.sparkSession, materialize(usable(fetches), "feed")
 
     def state(known: DataFrame) -> tuple[Edition, DataFrame]:
-        return publishable(materialize(newest(known), "feed"), options)
+        documents = materialize(newest(known), "feed")
+        leagues = league_digests(documents, documents.limit(0), options)
+        complete = materialize(leagues.where("digest IS NOT NULL"))
+        edition, scored = parse_edition(documents_of(documents, complete), options)
+        return edition, complete.where(F.col("season").isin(scored))
 
     states = (partial(state, known) for known in (sound.where(F.col("fetched_at") < moment), sound))
     (old, old_leagues), (new, new_leagues) = run_together(spark, *states)

@@ -5,12 +5,13 @@ Each writes under ``out_dir``. Without one it is a trial run into scratch space.
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dugout.plans.publish.changes import changes_since
-from dugout.plans.publish.refresh import refresh
+from dugout.plans.publish.changes import actions_since, changes_since
+from dugout.plans.publish.refresh import refresh, refresh_site
 from dugout.plans.publish.source_fields import publish_with_extras
+from dugout.plans.publish.sync import read_back, sync_site
 from dugout.plans.publish.tables import (
     CALENDAR,
     DRAFT_BOARD,
@@ -22,11 +23,11 @@ from dugout.plans.publish.tables import (
 )
 from dugout.rules import LEAGUE
 from dugout.sinks.bootstrap import read_bootstrap, write_bootstrap
-from dugout.sinks.league_files import number_records, scan_csv, scan_json_objects
 from dugout.sinks.site import Site
 from dugout.sources import feeds
 from dugout.sources.fetches import current, read_all_fetches
 from dugout.sources.landing import land
+from dugout.sources.published import declared_fields, numbered_records
 from dugout.sources.tables import CLUBS, PLAYERS
 from dugout.storage import materialize, output_folder, scratch_folder
 
@@ -54,16 +55,63 @@ def _documents(spark: SparkSession, data_dir: str, *wanted: feeds.Feed) -> DataF
     return materialize(current(read_all_fetches(spark, data_dir).where(F.col("feed").isin(names))))
 
 
+def _new_year() -> Column:
+    return F.expr("make_timestamp(season + 1, 1, 1, 0, 0, 0, 'UTC')")
+
+
+def _leagues_before(fetches: DataFrame, moment: datetime | None) -> DataFrame:
+    return fetches.where(F.isnull("league_id") | (F.col("fetched_at") < (moment or _new_year())))
+
+
 def league_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Turn the logged responses into every league's eleven files, and report what they hold.
 
     Lands the responses and runs ``refresh``. The report has a row per league and file, with the
     records and points read back from it, or a single 'failed' row for a league that lacks a
-    required document.
+    required document. Only the leagues whose documents have changed are built again.
     """
     landing = scratch_folder(spark, "landing")
     land(read_all_fetches(spark, data_dir), landing)
-    return refresh(spark, landing, output_folder(spark, out_dir))
+    return refresh(spark, landing, output_folder(spark, out_dir)).drop("action")
+
+
+def site_sync(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, moment: datetime | None = None
+) -> DataFrame:
+    """Keep every league's eleven files current at fixed addresses, with the source's own fields.
+
+    A new site is first filled with the leagues as they stood before ``moment``, by default the New
+    Year (UTC) in the middle of each season. One row per file, as read back from its ``path``, with
+    whether bringing the site up to date has 'added', 'rebuilt' or 'kept' its league.
+    """
+    out_dir, fetches = output_folder(spark, out_dir), read_all_fetches(spark, data_dir)
+    if not Site(spark, out_dir).exists():
+        sync_site(_leagues_before(fetches, moment), out_dir)
+    return read_back(sync_site(fetches, out_dir), out_dir)
+
+
+def site_versions(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, moment: datetime | None = None
+) -> DataFrame:
+    """Refresh a site, and say how much of each of its versions is still current.
+
+    A new site is first filled as for ``site_sync``. A version whose ``state`` is 'dead' holds no
+    current file and may be expired; ``dead_bytes`` is what expiring single files would free.
+    """
+    site = Site(spark, output_folder(spark, out_dir))
+    fetches = read_all_fetches(spark, data_dir)
+    if not site.exists():
+        refresh_site(_leagues_before(fetches, moment), site.folder)
+    refresh_site(fetches, site.folder)
+    return site.versions()
+
+
+def refresh_plan(spark: SparkSession, data_dir: str, moment: datetime | None = None) -> DataFrame:
+    """Which leagues a refresh would add, rebuild, keep or fail on, without building any of them.
+
+    The site is taken to have been refreshed at ``moment``, by default each season's New Year.
+    """
+    return actions_since(read_all_fetches(spark, data_dir), moment or _new_year())
 
 
 def gw_and_team(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -156,27 +204,22 @@ def refresh_changes(
     The comparison is with what the responses from before ``moment`` would publish, by default the
     New Year (UTC) in the middle of each season.
     """
-    new_year = F.expr("make_timestamp(season + 1, 1, 1, 0, 0, 0, 'UTC')")
     fetches = read_all_fetches(spark, data_dir)
-    return changes_since(fetches, moment or new_year, output_folder(spark, out_dir))
+    return changes_since(fetches, moment or _new_year(), output_folder(spark, out_dir))
 
 
 def csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the calendar as CSV only, and read it back to show that order and text survive."""
     rows, files = _publish(CALENDAR, spark, data_dir, out_dir, only=CALENDAR.csv_name)
     shown = rows.select("gw", "team", "entry_id", "team_name", "waiver_pick").schema
-    return number_records(scan_csv(files, shown)).select(*LEAGUE, "record_no", *shown.names)
+    records = numbered_records(files, *declared_fields(shown))
+    return records.select(*LEAGUE, "record_no", *shown.names)
 
 
 def json_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the standings as JSON only, and read them back to show that order and nulls survive."""
     rows, files = _publish(STANDINGS, spark, data_dir, out_dir, only=STANDINGS.json_name)
     shown = ["gw", "team", "team_entry_id", "team_name", "team_points", "gw_team_points_rank"]
-    records = scan_json_objects(files).withColumns(
-        {
-            "field_count": F.size(F.json_object_keys("text")),
-            "record": F.from_json("text", rows.select(shown).schema),
-        }
-    )
-    numbered = number_records(records.drop("text"))
-    return numbered.select(*LEAGUE, "record_no", "field_count", "record.*")
+    field_count = F.size("names").alias("field_count")
+    records = numbered_records(files, field_count, *declared_fields(rows.select(shown).schema))
+    return records.select(*LEAGUE, "record_no", "field_count", *shown)

@@ -2,25 +2,33 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import cached_property
+from functools import cache, cached_property
 from threading import Lock
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dugout.concurrency import run_together
 from dugout.operators.folding import Folded
 from dugout.plans.draft.board import BOARD_ORDER, published_board
 from dugout.plans.league.members import member_calendar
 from dugout.plans.league.standings import STANDINGS_ORDER, standings
 from dugout.plans.players import prices
 from dugout.plans.players.catalogue import crosswalk
-from dugout.plans.squads.scores import SCORE_ORDER, owned_scores, priced_weeks
+from dugout.plans.squads.scores import (
+    SCORE_ORDER,
+    SCORE_TITLES,
+    owned_scores,
+    priced_weeks,
+    stored_lineups,
+)
 from dugout.plans.transfers.values import league_earnings, published_transfers
 from dugout.rules import GAMEWEEKS, LEAGUE, PICKS_PER_ROUND, STARTERS
 from dugout.sinks.bootstrap import BOOTSTRAP_NAME
 from dugout.sinks.formats import FileFormat, csv_format, json_format
 from dugout.sinks.league_files import write_league_files
 from dugout.sinks.site import Site
+from dugout.sources.buckets import read_by_team
 from dugout.sources.tables import (
     CHOICES,
     CLASSIC_PLAYERS,
@@ -33,16 +41,17 @@ from dugout.sources.tables import (
     SCORE_LINES,
     Table,
 )
-from dugout.storage import materialize
 
 
 @dataclass(frozen=True)
 class Options:
-    """Choices that change the published numbers. Existing dashboards expect the defaults.
+    """Choices that change the published files. Existing dashboards expect the defaults.
 
     ``one_price_per_week`` keeps only a week's last price record, so that no week counts twice.
     ``link_prices_by_name`` finds a player's prices by name instead of by id.
     ``keep_lapsed_transfers`` also publishes requests whose player was held only before them.
+    ``source_fields`` makes a refresh follow the fields that the source sends: calendar and draft
+    board pass on undeclared ones, and the bootstrap document leaves out absent ones.
     """
 
     gameweeks: int = GAMEWEEKS
@@ -51,22 +60,30 @@ class Options:
     one_price_per_week: bool = False
     link_prices_by_name: bool = False
     keep_lapsed_transfers: bool = False
+    source_fields: bool = False
 
 
 @dataclass(frozen=True)
 class Edition:
     """The rows of the published tables, for one set of flat tables and options.
 
-    Each table comes back stored in its most compact form.
+    Each table comes back stored in its most compact form. ``load_by_team`` may give the picks and
+    the members in buckets, so that they meet without a shuffle.
     """
 
     load: Callable[[Table], DataFrame]
     options: Options = Options()
+    load_by_team: Callable[[Table], DataFrame] | None = None
     _building_weeks: Lock = field(default_factory=Lock, init=False, repr=False)
+    _loading_teams: Lock = field(default_factory=Lock, init=False, repr=False)
 
     @classmethod
     def of_folder(cls, spark: SparkSession, data_dir: str, options: Options = Options()) -> Self:
-        return cls(lambda table: table.read(spark, data_dir), options)
+        return cls(
+            cache(lambda table: table.read(spark, data_dir)),
+            options,
+            lambda table: read_by_team(spark, table.path(data_dir), table.schema),
+        )
 
     def _tables(self, *tables: Table) -> list[DataFrame]:
         return [self.load(table) for table in tables]
@@ -90,24 +107,36 @@ class Edition:
         with self._building_weeks:
             return self._weeks
 
+    @cached_property
+    def _teams(self) -> list[DataFrame]:
+        return [(self.load_by_team or self.load)(table) for table in (PICKS, ENTRIES)]
+
+    def teams(self) -> list[DataFrame]:
+        """The picks and the members. Tables that are built side by side share them."""
+        with self._loading_teams:
+            return self._teams
+
     def calendar(self) -> Folded:
         return member_calendar(self.load(ENTRIES), self.options.gameweeks)
 
     def standings(self) -> Folded:
-        return Folded(materialize(standings(*self._tables(MATCHES, ENTRIES))))
+        return Folded(standings(*self._tables(MATCHES, ENTRIES))).stored()
 
     def player_scores(self) -> Folded:
-        picks, entries, players = self._tables(PICKS, ENTRIES, PLAYERS)
-        return owned_scores(picks, entries, players, self.weeks(), self.options.starters)
+        players = self.load(PLAYERS)
+        lineups, weeks = run_together(
+            players.sparkSession, lambda: stored_lineups(*self.teams()), self.weeks
+        )
+        return owned_scores(lineups, players, weeks, self.options.starters)
 
     def earnings(self) -> DataFrame:
-        return league_earnings(*self._tables(PICKS, ENTRIES), self.weeks(), self.options.gameweeks)
+        return league_earnings(*self.teams(), self.weeks(), self.options.gameweeks)
 
     def transfers(self) -> Folded:
         keep_lapsed = self.options.keep_lapsed_transfers
         requests, players = self._tables(REQUESTS, PLAYERS)
         transfers = published_transfers(requests, players, self.earnings(), keep_lapsed)
-        return Folded(materialize(transfers))
+        return Folded(transfers).stored()
 
     def draft_board(self) -> Folded:
         return published_board(*self._tables(CHOICES, PLAYERS), self.options.picks_per_round)
@@ -139,7 +168,7 @@ class Publication:
         fields = table.rows.drop(*LEAGUE, *self.hidden).schema
         spellings = {self.csv_name: csv_format, self.json_name: json_format}
         names = [only] if only else spellings
-        return [spellings[name](name, fields, self.titles) for name in names]
+        return [spellings[name](name, fields, self.titles, table.fragments) for name in names]
 
     def write(
         self, table: Folded, version: str, leagues: DataFrame, only: str | None = None
@@ -180,7 +209,7 @@ PLAYER_SCORES = Publication(
     order=SCORE_ORDER,
     points_column="total_points",
     hidden=["catalogue_pos", "price_pos"],
-    titles={"player_name": "Player Name", "price": "Price"},
+    titles=SCORE_TITLES,
 )
 TRANSFERS = Publication(
     Edition.transfers,
@@ -204,3 +233,11 @@ OUTPUTS = [
     *(name for table in PUBLICATIONS for name in (table.csv_name, table.json_name)),
     BOOTSTRAP_NAME,
 ]
+
+# The field of each output that is summed when its files are checked.
+POINTS_FIELDS = {BOOTSTRAP_NAME: "total_points"} | {
+    name: table.points_column
+    for table in PUBLICATIONS
+    if table.points_column
+    for name in (table.csv_name, table.json_name)
+}

@@ -1,5 +1,7 @@
 """The published player scores: who held each player each week, with slot, score and price."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,12 +25,22 @@ from dugout.rules import (
     PLAYER_WEEK,
     STARTERS,
 )
+from dugout.sinks.formats import label_fragment, with_fragments
 from dugout.storage import materialize
 
 SCORE_COLUMNS = """team_id entry_name player_first_name player_last_name gw number position
     total_points minutes_played first_name second_name web_name element_type team status
     player_name price""".split()
 
+SCORE_TITLES = {"player_name": "Player Name", "price": "Price"}
+
+# The runs of those columns that are the same for a whole line-up, and for a player's week anywhere.
+_PER_LINEUP = {"_team": "team_id entry_name player_first_name player_last_name".split()}
+_PER_WEEK = {
+    "_week": "total_points minutes_played first_name second_name web_name element_type team".split(),
+    "_price": ["player_name", "price"],
+}
+
 # Week by week in catalogue order, then by owner and price record.
 SCORE_ORDER = ["gw", "catalogue_pos", "number", "team_id", "price_pos"]
 
@@ -52,13 +64,18 @@ def priced_weeks(
 
 
 def managed_lineups(picks: DataFrame, entries: DataFrame) -> DataFrame:
-    """Each line-up of a league member with the set of its ``picks``, and the names, stored."""
+    """Each line-up of a league member with the set of its ``picks``, and the names."""
     pick = F.struct("element", "position")
     folded = picks.groupBy(LINEUP).agg(F.collect_set(pick).alias("picks"))
     managers = managed_entries(name_entries(entries)).select(
         *ENTRY, "entry_name", "player_first_name", "player_last_name"
     )
-    return materialize(folded.join(managers, ENTRY))
+    return folded.join(managers, ENTRY)
+
+
+def stored_lineups(picks: DataFrame, entries: DataFrame) -> Folded:
+    """The ``managed_lineups``, stored. They unfold into their picks."""
+    return Folded(managed_lineups(picks, entries), _each_pick, "size(picks)").stored()
 
 
 def _each_pick(lineups: DataFrame) -> DataFrame:
@@ -67,7 +84,7 @@ def _each_pick(lineups: DataFrame) -> DataFrame:
 
 def attach_manager(picks: DataFrame, entries: DataFrame) -> DataFrame:
     """Each pick of a league member once, with the team's and the manager's names."""
-    return _each_pick(managed_lineups(picks, entries))
+    return stored_lineups(picks, entries).rows
 
 
 def attach_owner(weeks: DataFrame, owned: DataFrame, leagues: DataFrame) -> DataFrame:
@@ -96,7 +113,7 @@ def owned_only(weeks: DataFrame, owned: DataFrame) -> DataFrame:
 
 def attach_player(rows: DataFrame, players: DataFrame) -> DataFrame:
     """Add the player's names, playing position and club."""
-    return rows.join(lookup(player_dimension(players).drop("code")), PLAYER)
+    return rows.join(lookup(player_dimension(players).drop("code"), no_larger_than=players), PLAYER)
 
 
 def lineup_status(picks: DataFrame, starters: int = STARTERS) -> DataFrame:
@@ -105,19 +122,25 @@ def lineup_status(picks: DataFrame, starters: int = STARTERS) -> DataFrame:
 
 
 def owned_scores(
-    picks: DataFrame,
-    entries: DataFrame,
-    players: DataFrame,
-    weeks: DataFrame,
-    starters: int = STARTERS,
+    lineups: Folded, players: DataFrame, weeks: DataFrame, starters: int = STARTERS
 ) -> Folded:
     """The published rows, followed by the columns that only order them. See ``priced_weeks``."""
-    described = lookup(attach_player(weeks, players), no_larger_than=weeks)
-
-    def unfold(lineups: DataFrame) -> DataFrame:
-        owned = lineup_status(_each_pick(lineups).join(described, PLAYER_WEEK), starters)
-        published = ids_as_text(owned, "entry_id", "element")
-        renamed = published.withColumnsRenamed({"entry_id": "team_id", "element": "number"})
-        return renamed.select(*LEAGUE, *SCORE_COLUMNS, "catalogue_pos", "price_pos")
-
-    return Folded(managed_lineups(picks, entries), unfold, "size(picks)")
+    described = with_fragments(attach_player(weeks, players), _PER_WEEK, SCORE_TITLES)
+    described = lookup(described, no_larger_than=weeks)
+    labels = {"_number": ["number"], "_status": ["status"]}
+
+    def unfold(compact: DataFrame) -> DataFrame:
+        teams = ids_as_text(compact, "entry_id").withColumnRenamed("entry_id", "team_id")
+        owned = _each_pick(with_fragments(teams, _PER_LINEUP)).join(described, PLAYER_WEEK)
+        published = ids_as_text(lineup_status(owned, starters), "element")
+        return published.withColumnRenamed("element", "number").select(
+            *LEAGUE,
+            *SCORE_COLUMNS,
+            "catalogue_pos",
+            "price_pos",
+            *_PER_LINEUP,
+            *_PER_WEEK,
+            *(label_fragment(field).alias(name) for name, (field,) in labels.items()),
+        )
+
+    return replace(lineups, unfold=unfold, fragments=_PER_LINEUP | _PER_WEEK | labels)

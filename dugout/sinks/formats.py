@@ -1,11 +1,20 @@
-"""How records are spelt in the published files."""
+"""How records are spelt in the published files.
 
-from collections.abc import Mapping
+Spelling text is the dearest step of publishing, and most of it is the same for many records: a
+player's week is repeated in every league, a team's names in every week. A table may therefore bring
+*fragments*, runs of fields that were spelt where they occur only once. Its records are then put
+together from those, with the same bytes as if they had been spelt whole.
+"""
+
+import json
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import groupby
+from types import MappingProxyType
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructType
+from pyspark.sql.types import BooleanType, IntegralType, StructType
 
 from dugout.functions.documents import to_json_record
 
@@ -20,6 +29,14 @@ _CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+_NONE = MappingProxyType({})
+
+# The name that a field has in the files, where that differs from its column's.
+Titles = Mapping[str, str]
+
+# For each column that holds a fragment, the consecutive fields that it spells.
+Fragments = Mapping[str, Sequence[str]]
+
 
 @dataclass(frozen=True)
 class FileFormat:
@@ -40,19 +57,39 @@ def json_array(name: str, record: Column) -> FileFormat:
     return FileFormat(name, record, JSON_OPENING, JSON_SEPARATOR, JSON_CLOSING)
 
 
-def json_format(name: str, fields: StructType, titles: Mapping[str, str]) -> FileFormat:
-    """An array of objects with the given fields, nulls included. ``titles`` renames some."""
-    columns = (F.col(field).alias(titles.get(field, field)) for field in fields.names)
-    return json_array(name, to_json_record(*columns))
+def json_format(
+    name: str, fields: StructType, titles: Titles, fragments: Fragments = _NONE
+) -> FileFormat:
+    """An array of objects with the given fields, nulls included."""
+    if not fragments:
+        return json_array(name, _json_object(fields, titles))
+    members = _pieces(fields, fragments, "json", lambda run: _json_members(run, titles))
+    return json_array(name, F.concat(F.lit("{"), _with_commas(members), F.lit("}")))
 
 
-def csv_format(name: str, fields: StructType, titles: Mapping[str, str]) -> FileFormat:
+def csv_format(
+    name: str, fields: StructType, titles: Titles, fragments: Fragments = _NONE
+) -> FileFormat:
     """A header line and the given fields. Booleans are spelt True and False."""
-    flags = [field.name for field in fields if field.dataType == BooleanType()]
-    columns = (F.initcap(F.col(c).cast("string")) if c in flags else c for c in fields.names)
-    line = F.concat(F.to_csv(F.struct(*columns), _CSV_DIALECT), F.lit("\n"))
+    if fragments:
+        line = _with_commas(_pieces(fields, fragments, "csv", _csv_cells))
+    else:
+        line = _csv_row(fields)
     header = ",".join(titles.get(field, field) for field in fields.names)
-    return FileFormat(name, line, f"{header}\n")
+    return FileFormat(name, F.concat(line, F.lit("\n")), f"{header}\n")
+
+
+def with_fragments(rows: DataFrame, fragments: Fragments, titles: Titles = _NONE) -> DataFrame:
+    """Add the named fragments, each spelt in both formats."""
+    runs = {name: StructType([rows.schema[f] for f in run]) for name, run in fragments.items()}
+    return rows.withColumns(
+        {name: _fragment(_csv_cells(run), _json_members(run, titles)) for name, run in runs.items()}
+    )
+
+
+def label_fragment(field: str) -> Column:
+    """The fragment of one text field that is never null and holds only letters and digits."""
+    return _fragment(F.col(field), F.concat(F.lit(f'{json.dumps(field)}:"'), field, F.lit('"')))
 
 
 def csv_line(texts: Column) -> Column:
@@ -63,3 +100,52 @@ def csv_line(texts: Column) -> Column:
         return F.when(text.rlike('[",\r\n]'), doubled).otherwise(text)
 
     return F.concat(F.array_join(F.transform(texts, quoted), ",", ""), F.lit("\n"))
+
+
+def _fragment(cells: Column, members: Column) -> Column:
+    return F.struct(cells.alias("csv"), members.alias("json"))
+
+
+def _pieces(
+    fields: StructType, fragments: Fragments, spelling: str, spell: Callable[[StructType], Column]
+) -> Iterator[Column]:
+    """The fragments in the order of the fields, and the runs between them spelt on the spot."""
+    holder = {field: name for name, run in fragments.items() for field in run}
+    for name, run in groupby(fields, lambda field: holder.get(field.name)):
+        yield F.col(name)[spelling] if name else spell(StructType(list(run)))
+
+
+def _with_commas(pieces: Iterable[Column]) -> Column:
+    return F.concat(*[text for piece in pieces for text in (F.lit(","), piece)][1:])
+
+
+def _are_integers(fields: StructType) -> bool:
+    return all(isinstance(field.dataType, IntegralType) for field in fields)
+
+
+def _digits(field: str, for_null: str) -> Column:
+    return F.coalesce(F.col(field).cast("string"), F.lit(for_null))
+
+
+def _json_object(fields: StructType, titles: Titles) -> Column:
+    return to_json_record(*(F.col(field).alias(titles.get(field, field)) for field in fields.names))
+
+
+def _json_members(fields: StructType, titles: Titles) -> Column:
+    if not _are_integers(fields):
+        return F.btrim(_json_object(fields, titles), F.lit("{}"))
+    keys = {field: F.lit(f"{json.dumps(titles.get(field, field))}:") for field in fields.names}
+    return _with_commas(F.concat(key, _digits(field, "null")) for field, key in keys.items())
+
+
+def _csv_row(fields: StructType, *leading: Column) -> Column:
+    flags = [field.name for field in fields if field.dataType == BooleanType()]
+    columns = (F.initcap(F.col(c).cast("string")) if c in flags else c for c in fields.names)
+    return F.to_csv(F.struct(*leading, *columns), _CSV_DIALECT)
+
+
+def _csv_cells(fields: StructType) -> Column:
+    """Spark spells the first cell of a row differently from the others, so a stand-in leads."""
+    if _are_integers(fields):
+        return _with_commas(_digits(field, "") for field in fields.names)
+    return F.substr(_csv_row(fields, F.lit(0)), F.lit(len("0,") + 1))

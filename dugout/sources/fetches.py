@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dugout.functions.documents import is_json_object
+from dugout.sizes import sized_like
 from dugout.sources.tables import LEAGUE_PAYLOADS, SEASON_PAYLOADS, Table
 from dugout.storage import materialize
 
@@ -98,7 +99,8 @@ def sift(fetches: DataFrame) -> tuple[DataFrame, DataFrame]:
     judged = fetches.withColumn("verdict", defect())
     each_failure = F.when(F.isnotnull("verdict"), F.col("fetch_id"))
     kept = materialize(newest(judged, "verdict", each_failure), "feed")
-    return kept.where("verdict IS NULL").drop("verdict"), kept.where("verdict IS NOT NULL")
+    documents = sized_like(kept.where("verdict IS NULL").drop("verdict"), kept)
+    return documents, kept.where("verdict IS NOT NULL")
 
 
 def newer_than_stored(fetches: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:

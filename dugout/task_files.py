@@ -33,3 +33,18 @@ def create_file(path: str) -> Iterator[NativeFile]:
     with file_system.open_output_stream(unfinished, buffer_size=_BUFFER_BYTES) as file:
         yield file
     file_system.move(unfinished, located)
+
+
+def write_text(path: str, text: str) -> None:
+    """Replace a small file in one step."""
+    with create_file(path) as file:
+        file.write(text.encode())
+
+
+def read_text(path: str) -> str | None:
+    """The text of a small file, or None if there is no such file."""
+    try:
+        with open_file(path) as file:
+            return file.read().decode()
+    except FileNotFoundError:
+        return None

@@ -2,7 +2,9 @@
 
 import json
 import math
+import uuid
 from collections import defaultdict
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -134,15 +136,31 @@ def assert_same_rows(actual, expected):
         ), f"{got} != {wanted}"
 
 
+def pointed_at(site, league_id=1, season=2030):
+    """The paths of the parts of each output that a league's pointer, or a season's, names."""
+    pointer = Path(site, str(season), str(league_id or ""), "current.json")
+    listed = json.loads(pointer.read_text())
+    return {output: [Path(site, path) for path in paths] for output, paths in listed.items()}
+
+
 def current_paths(site, output, league_id=1, season=2030):
-    """The files that a site's manifest names for a league, in order, found without Spark."""
-    newest = f"""SELECT path FROM '{site}/manifest/commit=*/*.parquet'
-        WHERE (season, output) = ({season}, '{output}') AND league_id IS NOT DISTINCT FROM ?
-        QUALIFY commit = max(commit) OVER () ORDER BY part"""
-    with duckdb.connect() as database:
-        return [Path(site, path) for (path,) in database.execute(newest, [league_id]).fetchall()]
+    """The current files of one output of a league, in order, found without Spark."""
+    return pointed_at(site, league_id, season)[output]
 
 
 def league_files(site, output, league_id=1, season=2030):
     """The texts of a league's current files, in order."""
     return [path.read_bytes().decode() for path in current_paths(site, output, league_id, season)]
+
+
+@contextmanager
+def started_jobs(spark):
+    """Gives a list that afterwards holds the ids of the Spark jobs started within the block."""
+    context, group, ids = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield ids
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    ids += context.statusTracker().getJobIdsForGroup(group)

@@ -3,17 +3,23 @@
 import csv
 import io
 import json
+from functools import partial, reduce
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dugout.cli import main
+from dugout.concurrency import run_together
 from dugout.operators.folding import Folded
+from dugout.operators.skew import BYTE_LIMIT_SETTING
 from dugout.plans.publish import jobs
 from dugout.plans.publish.bundle import bundle_league
-from dugout.plans.publish.tables import OUTPUTS
-from dugout.sinks.formats import csv_format, json_format
-from dugout.sinks.league_files import number_records, scan_csv, scan_json, write_league_files
+from dugout.plans.publish.tables import CALENDAR, DRAFT_BOARD, OUTPUTS, PLAYER_SCORES, Edition
+from dugout.sinks.formats import csv_format, json_format, with_fragments
+from dugout.sinks.league_files import write_league_files
 from dugout.sinks.site import Site
+from dugout.sources.published import declared_fields, numbered_records, record_field, scan_records
 from dugout.sources.tables import CLUBS, ENTRIES, LEAGUE_PAYLOADS, MATCHES, PLAYERS, SEASON_PAYLOADS
 from tests.odd_tables import ODD_NAMES
 from tests.support import current_paths, fetch, frame, league_files, limited, store, tuples
@@ -37,8 +43,8 @@ def write(rows, folder, leagues=None, outputs=("t.csv", "t.json")):
 
 def read_back(site, fields):
     return [
-        number_records(scan(site.files().where(F.col("output") == name), fields))
-        for name, scan in (("t.csv", scan_csv), ("t.json", scan_json))
+        numbered_records(site.files().where(F.col("output") == name), *declared_fields(fields))
+        for name in ("t.csv", "t.json")
     ]
 
 
@@ -76,6 +82,97 @@ def test_a_split_league_is_bundled_into_the_files_of_an_unsplit_one(spark, tmp_p
         assert [bundled] == league_files(tmp_path / "whole", name)
 
 
+@pytest.mark.parametrize("names", [["é" * 1000] * 40, ["\x01" * 700] * 9], ids=["long", "escaped"])
+def test_wide_rows_stay_within_the_byte_limit(spark, tmp_path, names):
+    session = spark.newSession()
+    session.conf.set(BYTE_LIMIT_SETTING, "10000")
+    site, _ = write(named(session, 1, names).union(named(session, 2, ["x" * 20_000])), tmp_path)
+    for output in ("t.csv", "t.json"):
+        assert all(path.stat().st_size <= 10_000 for path in current_paths(tmp_path, output))
+    arrays = [json.loads(text) for text in league_files(tmp_path, "t.json")]
+    assert len(arrays) > 3 and [record["n"] for record in sum(arrays, [])] == [*range(len(names))]
+    assert league_files(tmp_path, "t.csv", 2) == [f"n,name\n0,{'x' * 20_000}\n"]
+    sizes = sorted(path.stat().st_size for path in tmp_path.glob("versions/*/*/*/*"))
+    assert [size for (size,) in tuples(site.files(), "bytes")] == sizes
+
+
+@pytest.mark.parametrize("only", [None, {"t.csv": "name", "t.json": "name"}])
+def test_files_are_read_back_in_chunks_that_end_between_records(spark, tmp_path, only):
+    site, _ = write(named(spark, 1, NAMES), tmp_path)
+    records = scan_records(site.files(), only, chunk_bytes=16).withColumn("v", record_field("name"))
+    assert tuples(records, "output _place v") == [
+        *(("t.csv", n, name or None) for n, name in enumerate(NAMES)),
+        *(("t.json", n, name) for n, name in enumerate(NAMES)),
+    ]
+
+
+def test_a_file_that_is_cut_off_is_not_read_back_as_whole(spark, tmp_path):
+    site, _ = write(named(spark, 1, ["a", "b"]), tmp_path, outputs=["t.json"])
+    # Deliberately cut off for the test, within a record and after one.
+    for text, complaint in (('[{"n":0', "cut off"), ('[{"n":0},\n', "MALFORMED")):
+        current_paths(tmp_path, "t.json")[0].write_text(text)
+        with pytest.raises(Exception, match=complaint):
+            scan_records(site.files()).collect()
+
+
+@pytest.mark.parametrize("table", [CALENDAR, PLAYER_SCORES, DRAFT_BOARD], ids=lambda t: t.name)
+def test_records_from_fragments_have_the_bytes_of_those_spelt_whole(spark, odd_tables, table):
+    built = table.build(Edition.of_folder(spark, odd_tables))
+    forms = table.formats(built) + table.formats(Folded(built.rows))
+    spelt = built.unfold(built.compact).select(*(form.record for form in forms)).collect()
+    assert built.fragments and spelt and all(row[:2] == row[2:] for row in spelt)
+
+
+def test_a_fragment_may_start_with_any_text(spark):
+    rows, fragments = named(spark, 1, [*NAMES, "#1", "{}", ",", "\0"]), {"_name": ["name"]}
+    fields = rows.select("n", "name").schema
+    forms = [form("t", fields, {}, of) for of in (fragments, {}) for form in (csv_format, json_format)]
+    spelt = with_fragments(rows, fragments).select(*(form.record for form in forms)).collect()
+    assert all(row[:2] == row[2:] for row in spelt)
+
+
+def test_pointers_name_the_earlier_files_after_a_stop_and_catch_up(spark, tmp_path, monkeypatch):
+    write(named(spark, 1, ["old"]).union(named(spark, 2, ["old"])), tmp_path)
+    untouched = (tmp_path / "2030/2/current.json").stat()
+    with monkeypatch.context() as stopped:
+        stopped.setattr(Site, "announce", lambda site: None)
+        write(named(spark, 1, ["new"]), tmp_path)
+    assert league_files(tmp_path, "t.csv") == ["n,name\n0,old\n"]
+    write(named(spark, 3, ["other"]), tmp_path)
+    assert league_files(tmp_path, "t.csv") == ["n,name\n0,new\n"]
+    assert (tmp_path / "2030/2/current.json").stat().st_mtime_ns == untouched.st_mtime_ns
+
+
+def test_runs_that_publish_at_once_lose_no_league_and_no_output(spark, tmp_path):
+    runs = [(1, "t.csv"), (1, "t.json"), (2, "t.csv")]
+    writes = (partial(write, named(spark, n, ["a"]), tmp_path, outputs=[name]) for n, name in runs)
+    (site, _), *_ = run_together(spark, *writes)
+    assert tuples(site.files(), "league_id output") == runs
+    assert all(league_files(tmp_path, name, league) for league, name in runs)
+
+
+def test_exactly_the_unreferenced_versions_and_files_are_listed_as_dead(spark, tmp_path, capsys):
+    def publish(*leagues):
+        rows = reduce(DataFrame.union, (named(spark, league, ["a"]) for league in leagues))
+        write(rows, tmp_path, outputs=["t.csv"])
+        return current_paths(tmp_path, "t.csv", leagues[0])[0]
+
+    site, size = Site(spark, str(tmp_path)), len("n,name\n0,a\n")
+    assert site.versions().isEmpty()
+    first, second, third = publish(1, 2), publish(1), publish(1)
+    (tmp_path / "versions/still-writing").mkdir()
+    assert {row.version: tuple(row[1:]) for row in site.versions().collect()} == {
+        first.parents[2].name: (1, size, 1, size, "live"),
+        second.parents[2].name: (0, 0, 1, size, "dead"),
+        third.parents[2].name: (1, size, 0, 0, "live"),
+        "still-writing": (0, 0, 0, 0, "uncommitted"),
+    }
+    for option, dead in (([], [second.parents[2]]), (["--files"], [first, second])):
+        assert main(["dead", str(tmp_path), *option]) == 0
+        assert set(capsys.readouterr().out.split()) == {f"file:{path}" for path in dead}
+    assert second.exists()
+
+
 def test_a_rerun_replaces_only_its_own_leagues_even_with_nothing(spark, tmp_path):
     first = named(spark, 1, ["old"]).union(named(spark, 2, ["kept"]))
     first = first.union(named(spark, 3, ["gone"]))

@@ -22,6 +22,7 @@ from tests.support import (
     fetch,
     grouped,
     league_files,
+    pointed_at,
     stated,
     store,
     tuples,
@@ -131,6 +132,13 @@ def test_files_are_in_reading_order(refreshed, odd_tables):
             assert places == sorted(places)
 
 
+def test_a_leagues_eleven_files_are_found_without_spark(refreshed):
+    out, report = refreshed
+    for season, league in written_leagues(report):
+        files = pointed_at(out, None, season) | pointed_at(out, league, season)
+        assert len(files) == 11 and all(path.is_file() for (path,) in files.values())
+
+
 def test_a_bundle_has_a_leagues_files_under_their_plain_names(refreshed, tmp_path):
     out, report = refreshed
     season, league = written_leagues(report)[0]

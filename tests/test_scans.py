@@ -1,16 +1,20 @@
 """Jobs read no more than they need, and shuffle the largest table only in folded form."""
 
 import re
+import shutil
+from pathlib import Path
 
-from dugout.plans.ingest.jobs import catalogue_field_presence
+from dugout.plans.ingest.jobs import bucket_teams, catalogue_field_presence
 from dugout.plans.publish.tables import PLAYER_SCORES, Edition
 from dugout.plans.squads.jobs import best_free_agents, team_week_points
+from dugout.plans.squads.scores import managed_lineups
 from dugout.plans.stages.jobs import attach_owner
 from dugout.sinks.league_files import spelt_records
 from dugout.sources import feeds
 from dugout.sources.fetches import current, read_all_fetches
 from dugout.sources.landing import land, read_landing
-from tests.support import physical_plan
+from dugout.sources.tables import ENTRIES, PICKS
+from tests.support import assert_same_rows, deliver, dicts, limited, physical_plan, stated
 
 
 def test_only_the_needed_pick_columns_are_read(spark, small_tables):
@@ -38,6 +42,24 @@ def test_published_scores_shuffle_picks_once_and_only_folded(spark, small_tables
     assert not any({"position", "number", "web_name"} & columns for columns in moved)
 
 
+def test_bucketed_picks_meet_their_members_without_an_exchange(spark, odd_tables, tmp_path):
+    session, folder = limited(spark, group_rows=10**6), f"{tmp_path}/it's here"
+    plain = shutil.ignore_patterns(*(Path(table.path("")).name for table in (PICKS, ENTRIES)))
+    bucket_teams(session, odd_tables, shutil.copytree(odd_tables, folder, ignore=plain))
+    edition = Edition.of_folder(session, folder)
+    plan = physical_plan(managed_lineups(*edition.teams()))
+    assert "SortMergeJoin" in plan and "Exchange" not in plan
+    scores = edition.player_scores().rows.drop(*PLAYER_SCORES.hidden)
+    assert_same_rows(dicts(scores), stated(odd_tables, "player_scores"))
+    assert_same_rows(dicts(edition.transfers().rows), stated(odd_tables, "transfer_values"))
+    assert not session.catalog.listTables(pattern="by_team*")
+
+    count = edition.teams()[0].count()
+    deliver(folder, PICKS, [{"entry_id": 1, "gw": 1, "element": 1}])
+    picks, entries = Edition.of_folder(session, folder).teams()
+    assert picks.count() == count + 1 and "Exchange" in physical_plan(managed_lineups(picks, entries))
+
+
 def test_player_weeks_without_an_owner_are_never_shuffled(spark, small_tables):
     moved = shuffled_columns(attach_owner(spark, small_tables))
     assert not any({"league_id", "element"} <= columns for columns in moved)

@@ -4,11 +4,16 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
+from dugout import storage
 from dugout.concurrency import run_together
+from dugout.operators.lookups import lookup
+from dugout.operators.skew import GroupSizes
 from dugout.sinks.keyed_table import KeyedTable
+from dugout.sizes import bounded, known_bound, sized_like
 from dugout.storage import CHECKPOINT_DIR_SETTING, materialize, shared_folder, temporary_tables
-from tests.support import tuples
+from tests.support import limited, started_jobs, tuples
 
 
 def session_like(master, settings):
@@ -44,6 +49,29 @@ def test_temporary_tables_go_when_their_block_ends_and_others_stay(spark):
     assert before.exists() and stored_file().exists() and not any(file.exists() for file in inside)
 
 
+def test_figures_come_from_the_write_itself_and_spare_later_counts(spark):
+    with started_jobs(spark) as jobs:
+        stored, figures = storage.measure(spark.range(10), F.sum("id"), F.max("id"))
+        lookup(stored.where("id > 3"), no_larger_than=stored)
+        assert GroupSizes(sized_like(stored.where("id > 3"), stored), ["id"]).oversized is None
+    assert (len(jobs), figures, known_bound(stored)) == (1, [45, 9], 10)
+
+
+def test_figures_are_right_for_no_rows_and_when_their_event_is_lost(spark, monkeypatch):
+    nothing = spark.range(9).where("id > 9").distinct().join(spark.range(3).hint("merge"), "id")
+    stored, figures = storage.measure(nothing, F.sum("id"), F.collect_set("id"))
+    assert (figures, known_bound(stored)) == ([None, []], 0)
+    monkeypatch.setattr(storage, "_OBSERVATION_SECONDS", 0)
+    assert storage.measure(spark.range(4), F.sum("id"))[1] == [6]
+
+
+def test_a_bound_per_key_holds_for_finer_keys_only(spark):
+    rows = limited(spark, group_rows=2).range(6).selectExpr("id % 3 AS a", "id % 2 AS b")
+    bounded(bounded(rows, 6), 2, per=["a"])
+    assert [known_bound(rows, keys) for keys in ([], ["a"], ["a", "b"], ["b"])] == [6, 2, 2, 6]
+    assert GroupSizes(rows, ["a"]).parts == 0 and GroupSizes(rows, ["b"]).parts == 4
+
+
 @pytest.fixture
 def rows(spark):
     return lambda *values: spark.createDataFrame(list(values), "key int, value string")
@@ -71,6 +99,41 @@ def test_an_unfinished_commit_is_invisible_and_is_made_again(table, rows):
     assert tuples(table.read(), "key value") == [(1, "new")]
 
 
+def test_runs_that_commit_at_once_take_different_numbers_and_lose_nothing(spark, table, rows):
+    commits = (lambda key=key: table.commit(rows((key, "x"))) for key in range(4))
+    assert len(set(run_together(spark, *commits))) == 4
+    assert tuples(table.read(), "key") == [(0,), (1,), (2,), (3,)]
+
+
+def test_a_commit_that_a_snapshot_has_overtaken_is_made_again(table, rows, monkeypatch):
+    table.commit(rows((1, "first")))
+    write = KeyedTable._write
+
+    def overtaken(self, written, kind, number):
+        if number == 1:
+            assert table.commit(rows((2, "fast"), (3, "fast"))) == 2
+        write(self, written, kind, number)
+
+    monkeypatch.setattr(KeyedTable, "_write", overtaken)
+    assert table.commit(rows((3, "slow"), (4, "slow"))) == 3
+    assert tuples(table.read(), "value") == [("fast",), ("first",), ("slow",), ("slow",)]
+
+
+def test_the_number_of_a_run_that_stopped_is_not_taken_again(spark, table, rows):
+    with pytest.raises(Exception, match="stopped"):
+        table.commit(rows((1, "a")).where("raise_error('stopped' || key) IS NULL"))
+    assert table.commit(rows((2, "b"))) == 1 and tuples(table.read(), "key") == [(2,)]
+    assert not storage.create_if_absent(spark, f"{table.path}/_claims/0")
+
+
+def test_only_the_keys_whose_rows_differ_are_committed_as_changes(table, rows):
+    table.commit_changes(rows((1, "a"), (2, "b"), (2, "c"), (3, "d"), (None, "e"), (5, None)))
+    table.commit_changes(rows((1, "a"), (2, "b"), (None, "f"), (4, "g"), (5, None)))
+    table.commit_changes(rows((1, "a"), (None, "f")))
+    assert table.commits() == [0, 1] and table.read().count() == 6
+    assert tuples(table.history([1]), "key value") == [(None, "f"), (2, "b"), (4, "g")]
+
+
 def test_reads_start_from_the_latest_snapshot(table, rows):
     for key, value in ((1, "a"), (2, "b"), (1, "c"), (3, "d")):
         table.commit(rows((key, value)))
