@@ -26,7 +26,9 @@ class Fingerprinter:
     """Fingerprints of ``bins`` × ``bits`` bits. Only those of equal settings can be compared.
 
     Words are parted by ASCII white space and A-Z is lower-cased. A text with fewer words than a
-    shingle is one shingle. Null, empty and blank texts share the fingerprint of all zeros.
+    shingle is one shingle. Null, empty and blank texts share the fingerprint of all zeros. Equal
+    texts have equal fingerprints wherever they stand, and an empty table has none. A text of any
+    length is read whole, with about 40 bytes of memory for each of its words.
     """
 
     bins: int = 256

@@ -28,7 +28,7 @@ class Similarity:
     Texts are linked if the Jaccard similarity of their sets of ``shingle_words``-word shingles is
     at least ``threshold``. ``miss_probability`` sets both the bands, which fail to propose a pair
     at the threshold at most that often, and the posterior below which a pair is pruned. More
-    similar pairs are missed far more rarely, and no link is ever false.
+    similar pairs are missed far more rarely, and a link is false only if 64-bit hashes collide.
     """
 
     threshold: float = 0.8

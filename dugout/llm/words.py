@@ -1,10 +1,16 @@
-"""64-bit hashes of the words and word shingles of many texts at once."""
+"""64-bit hashes of the words and word shingles of many texts at once.
 
+A text of any length is worked through in slices, so hashing needs little memory beyond the eight
+bytes of each hash.
+"""
+
+import re
 from dataclasses import dataclass
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 
 from dugout.llm.batches import SLICE_BYTES, flat_bytes
 
@@ -14,6 +20,12 @@ WHITE_SPACE = b" \t\n\x0b\x0c\r"
 _GOLDEN = 0x9E3779B97F4A7C15
 _MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
+# Words up to this length are hashed together, eight bytes at a time; longer ones each by XXH3.
+_SHORT_WORD_BYTES = 32
+_LOWER_CASE = bytes(range(256)).lower()
+_FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+_SHINGLES_AT_ONCE = 1 << 16
+
 
 @dataclass(frozen=True)
 class Ragged:
@@ -60,7 +72,10 @@ _usual_powers = cache(_powers)
 
 
 class KarpRabin:
-    """Polynomial hashes of any stretch of a series of 64-bit numbers, each in constant time."""
+    """Polynomial hashes of any stretch of a series of 64-bit numbers, each in constant time.
+
+    Certain stretches of a thousand numbers and more collide, so compare long matches themselves.
+    """
 
     def __init__(self, values: np.ndarray):
         count = len(values)
@@ -76,24 +91,35 @@ class KarpRabin:
         return mix((self._running[stops] - self._running[starts]) * self._inverses[starts])
 
 
-@cache
-def _byte_tables(separators: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """For each byte: whether it is part of a word, and a code that ignores the case of A-Z."""
-    in_word = np.ones(256, bool)
-    in_word[list(separators)] = False
-    return in_word, random_numbers(256)[list(bytes(range(256)).lower())]
-
-
 def hash_words(texts: pa.Array, separators: bytes = WHITE_SPACE) -> Ragged:
     """The hash of every word of every text, with A-Z lower-cased. Null has no words."""
     data, bounds = flat_bytes(texts)
-    in_word, codes = _byte_tables(separators)
-    inside = np.concatenate([[False], in_word.take(data), [False]])
-    joined = inside[:-1] & inside[1:]
-    joined[bounds] = False
-    starts, stops = np.flatnonzero(inside[1:] & ~joined), np.flatnonzero(inside[:-1] & ~joined)
-    hashes = KarpRabin(codes.take(data)).between(starts, stops)
-    return Ragged(hashes, np.searchsorted(starts, bounds))
+    in_word = bytes(code not in separators for code in range(256))
+    next_separator = re.compile(b"[%b]|\\Z" % re.escape(separators))
+    hashes, words_before, start = [np.zeros(0, np.uint64)], np.zeros(len(bounds), np.int64), 0
+    while start < len(data):
+        stop = next_separator.search(data, start + SLICE_BYTES).start()
+        content, edges = data[start:stop].tobytes(), np.clip(bounds - start, 0, stop - start)
+        inside = np.frombuffer(b"\0%b\0" % content.translate(in_word), bool)
+        joined = inside[:-1] & inside[1:]
+        joined[edges] = False
+        starts, stops = np.flatnonzero(inside[1:] & ~joined), np.flatnonzero(inside[:-1] & ~joined)
+        hashes.append(_hash_stretches(content.translate(_LOWER_CASE), starts, stops))
+        words_before, start = words_before + np.searchsorted(starts, edges), stop
+    return Ragged(np.concatenate(hashes), words_before)
+
+
+def _hash_stretches(content: bytes, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    eights = np.ndarray(len(content), "<u8", content + bytes(7), strides=(1,))
+    lengths = stops - starts
+    hashes, unfinished = lengths.view(np.uint64) * np.uint64(_GOLDEN), slice(None)
+    for done in range(0, _SHORT_WORD_BYTES, 8):
+        wanted = _FIRST_BYTES.take(lengths[unfinished] - done, mode="clip")
+        hashes[unfinished] = mix(hashes[unfinished] ^ (eights[starts[unfinished] + done] & wanted))
+        unfinished = np.flatnonzero(lengths > done + 8)
+    for word in unfinished.tolist():
+        hashes[word] = xxhash.xxh3_64_intdigest(content[starts[word] : stops[word]])
+    return hashes
 
 
 def hash_shingles(words: Ragged, width: int) -> Ragged:
@@ -102,11 +128,16 @@ def hash_shingles(words: Ragged, width: int) -> Ragged:
     A text with fewer words has them all as its one shingle, and a text without words has none.
     """
     sizes = words.sizes
-    counts = np.maximum(sizes - width + 1, sizes > 0)
-    bounds = np.concatenate([[0], np.cumsum(counts)])
-    starts = np.arange(bounds[-1]) + np.repeat(words.bounds[:-1] - bounds[:-1], counts)
-    stops = starts + np.repeat(np.minimum(sizes, width), counts)
-    return Ragged(KarpRabin(words.values).between(starts, stops), bounds)
+    bounds = np.concatenate([[0], np.cumsum(np.maximum(sizes - width + 1, sizes > 0))])
+    hashes = np.empty(bounds[-1], np.uint64)
+    for first in range(0, len(hashes), _SHINGLES_AT_ONCE):
+        last = min(first + _SHINGLES_AT_ONCE, len(hashes))
+        counts = np.diff(np.clip(bounds, first, last))
+        starts = np.arange(first, last) + np.repeat(words.bounds[:-1] - bounds[:-1], counts)
+        stops = starts + np.repeat(np.minimum(sizes, width), counts)
+        rolling = KarpRabin(words.values[starts[0] : stops[-1]])
+        hashes[first:last] = rolling.between(starts - starts[0], stops - starts[0])
+    return Ragged(hashes, bounds)
 
 
 def sorted_set(values: np.ndarray) -> np.ndarray:

@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 
 from dugout.llm.fingerprints import Fingerprinter, as_hex
+from dugout.llm.words import hash_shingles, hash_words, mix, random_numbers
 from tests.llm.texts import documents, edited, jaccard, prose, shingle_set, with_clashing_columns
 from tests.support import tuples
 
@@ -30,6 +31,32 @@ def test_different_texts_of_one_shingle_do_not_look_alike(spark):
     assert estimates(spark, Fingerprinter(), pairs).max() < 0.08
 
 
+def plain_fingerprint(hashes, bins, bits):
+    """Bin, densify and pack the hashes of one text, a bin at a time."""
+
+    def scrambled(number):
+        return mix(np.array([number % 2**64], np.uint64)).item()
+
+    def bin_of(number):
+        return (number >> 32) * bins >> 32
+
+    minima, packed = {bin_of(value): value for value in sorted(hashes, reverse=True)}, 0
+    for place, salt in enumerate(random_numbers(bins).tolist()):
+        donor, attempt = place, 0
+        while donor not in minima:
+            donor, attempt = bin_of(scrambled(salt + attempt)), attempt + 1
+        packed |= scrambled(minima[donor] ^ salt) % 2**bits << place * bits
+    return np.frombuffer(packed.to_bytes(bins * bits // 8, "little"), "<i8").tolist()
+
+
+@pytest.mark.parametrize(("bins", "bits"), [(256, 4), (64, 1), (12, 16)])
+def test_fingerprints_are_those_of_plain_binning_and_densification(bins, bits):
+    texts = pa.array([prose(length, length) for length in (1, 5, 6, 30, 400, 5000)])
+    shingles = hash_shingles(hash_words(texts), 5)
+    expected = [plain_fingerprint(hashes.tolist(), bins, bits) for hashes in shingles]
+    assert Fingerprinter(bins, bits).pack(texts).to_pylist() == expected
+
+
 def test_a_fingerprint_does_not_depend_on_the_texts_around_it():
     texts = [prose(n % 40, n) for n in range(600)]
     alone = [Fingerprinter().pack(pa.array([text]))[0].as_py() for text in texts[::37]]

@@ -1,11 +1,13 @@
 """Word and shingle hashes against plain Python."""
 
+import tracemalloc
+
 import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
 
 from dugout.llm.batches import SLICE_BYTES, slice_bounds
-from dugout.llm.words import hash_shingles, hash_words
+from dugout.llm.words import hash_shingles, hash_words, sorted_set
 from tests.llm.texts import prose, shingle_set
 
 TEXTS = st.lists(st.none() | st.text("aAbÉé \t\n\x0b\xa0\0", max_size=30), max_size=6)
@@ -34,3 +36,20 @@ def test_a_text_longer_than_a_slice_is_hashed_like_any_other():
 def test_slices_are_bounded_and_never_cut_a_text():
     texts = pa.array(["ab", None, "cd", "long text", "e"])
     assert list(slice_bounds(texts, max_bytes=4)) == [(0, 3), (3, 4), (4, 5)]
+
+
+def test_the_words_that_defeat_polynomial_hashes_stay_apart():
+    thue_morse = ["".join(pair[n.bit_count() % 2] for n in range(1024)) for pair in ("ab", "ba")]
+    texts = [word[:length] for word in thue_morse for length in (*range(1, 70), 1024)]
+    texts += ["a\0", "a\0\0", "a" + "\0" * 8]
+    assert len(set(hash_words(pa.array(texts)).values.tolist())) == len(texts)
+    assert hashed_sets(pa.array(texts)) == hashed_sets(pa.array([text.upper() for text in texts]))
+
+
+def test_a_very_long_text_needs_a_few_bytes_of_memory_for_each_of_its_own():
+    text = pa.array([(prose(1000, seed=1) + " ") * 3000])
+    tracemalloc.start()
+    shingles = hash_shingles(hash_words(text), 5)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 4 * text.nbytes and len(sorted_set(shingles.values)) == 1000
