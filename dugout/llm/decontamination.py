@@ -7,6 +7,7 @@ their seeds, and a pair whose shared seeds could cover enough of the item is til
 shuffled, and the benchmark may be of any size.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,10 +22,11 @@ from dugout.llm.tiling import greedy_tiles
 from dugout.llm.words import Ragged, hash_shingles, hash_words
 from dugout.operators.lookups import lookup
 from dugout.operators.skew import GroupSizes, spread
-from dugout.storage import materialize
+from dugout.storage import materialize, measure
 
 _SEPARATORS = bytes(code for code in range(128) if not chr(code).isalnum())
 _WIDE_SEPARATORS = r"[^\x00-\x7f\p{L}\p{N}\p{M}]"
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
 
 _FILTER_BITS_PER_SEED = 1024
 _MAX_FILTER_BITS = 1 << 27
@@ -36,43 +38,60 @@ _COMMON_SEED_ITEMS = 8
 class Overlap:
     """A document holds an item if tiles cover ``min_coverage`` of the item's tokens.
 
-    A tile has at least ``min_tile`` tokens. Tokens are runs of letters and digits in lower case, so
-    case, punctuation and spacing do not matter. An item with fewer than ``min_tile`` tokens is too
-    short to be evidence and never matches.
+    They must also cover ``min_tokens``, or all of a shorter item, so that an everyday phrase within
+    a brief question condemns nothing. A tile has at least ``min_tile`` tokens, or is a whole item.
+    An item of fewer than ``min_quoted`` tokens is held only by a document that is nothing else.
+
+    Tokens are runs of letters and digits in lower case, so case, punctuation and spacing do not
+    matter. In scripts that are written without spaces, each character is a token.
     """
 
     min_tile: int = 4
     min_coverage: float = 0.5
+    min_tokens: int = 8
+    min_quoted: int = 3
 
     def __post_init__(self):
         if self.min_tile < 1 or not 0 < self.min_coverage <= 1:
             raise ValueError("min_tile must be positive and min_coverage above 0 and at most 1")
 
+    def reached(self, covered: Column, tokens: Column) -> Column:
+        """Whether so many ``covered`` tokens are enough for an item with so many ``tokens``."""
+        enough = covered >= F.least(tokens, F.lit(self.min_tokens))
+        return enough & (covered / tokens >= self.min_coverage)
+
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
     """Every document and item that overlap: doc_id, text_hash, item_id, coverage and tiles.
 
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and ``text``; other columns
     are ignored. ``text_hash`` tells apart rows with the same or no id. Repeated rows count once,
-    and null or empty texts match nothing.
+    and null or empty texts match nothing. Texts of any length are searched whole. If either table
+    is empty, so is the result.
     """
     width = overlap.min_tile
-    items = materialize(_excerpts(benchmark, "item_id", "item", width).distinct())
+    is_short = F.col("tokens").between(overlap.min_quoted, width - 1)
+    items, (short_widths,) = measure(
+        _excerpts(benchmark, "item_id", "item", [width]).distinct(),
+        F.collect_set(F.when(is_short, F.col("tokens"))),
+    )
     item_seeds, presumed = _telling_seeds(_seeds(items, "item", "tokens"), overlap)
     seed_filter = docs.sparkSession.sparkContext.broadcast(_build_filter(_seeds(items)))
-    excerpts = materialize(_excerpts(docs, "doc_id", "doc", width, seed_filter))
+    excerpts = materialize(_excerpts(docs, "doc_id", "doc", [width, *short_widths], seed_filter))
 
     doc_seeds = materialize(_seeds(excerpts, "doc").select("doc", "seed").distinct())
     shared = GroupSizes(doc_seeds, ["seed"]).join(doc_seeds, lookup(item_seeds))
     pairs = shared.groupBy("doc", "item", "tokens").agg(F.collect_set("place").alias("shared"))
     reach = _touched(F.concat("shared", F.coalesce("presumed", F.array())), width)
-    promising = pairs.join(presumed, "item", "left").where(reach >= overlap.min_coverage)
+    promising = pairs.join(presumed, "item", "left").where(overlap.reached(reach, F.col("tokens")))
     candidates = materialize(promising.select("doc", "item"))
 
     suspects = excerpts.drop("tokens", "seeds").distinct().join(candidates, "doc")
     wording = items.selectExpr("item", "item_id", "hashes AS item_hashes")
     tiled = _tile_pairs(GroupSizes(candidates, ["item"]).join(suspects, wording), width)
-    return tiled.where(F.col("coverage") >= overlap.min_coverage)
+    return tiled.where(overlap.reached(F.col("covered"), F.col("tokens"))).selectExpr(
+        "doc_id", "text_hash", "item_id", "covered / tokens AS coverage", "tiles"
+    )
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
@@ -108,7 +127,7 @@ def drop_contaminated(
 def tokenize(texts: pa.Array) -> Ragged:
     """The hashes of each text's tokens."""
     plain = pc.replace_substring_regex(pc.utf8_lower(texts), _WIDE_SEPARATORS, " ")
-    return hash_words(plain, _SEPARATORS)
+    return hash_words(pc.replace_substring_regex(plain, _UNSPACED, r" \0 "), _SEPARATORS)
 
 
 def _row_hash(id_column: str) -> Column:
@@ -116,9 +135,13 @@ def _row_hash(id_column: str) -> Column:
 
 
 def _excerpts(
-    texts: DataFrame, id_column: str, key: str, width: int, seed_filter: Broadcast | None = None
+    texts: DataFrame,
+    id_column: str,
+    key: str,
+    widths: Sequence[int],
+    seed_filter: Broadcast | None = None,
 ) -> DataFrame:
-    """Per text with ``seeds`` that pass the filter: those, and the tokens under them.
+    """Per text with ``seeds`` of these widths that pass the filter: those, and the tokens under them.
 
     ``key`` names the row, ``tokens`` counts all its tokens, and ``places`` and ``hashes`` list the
     kept.
@@ -127,18 +150,14 @@ def _excerpts(
     def reduce_texts(batches):
         for batch in slices(batches):
             tokens = tokenize(batch["text"])
-            seeds = hash_shingles(tokens, width)
-            at = _passing(seeds.values, seed_filter and seed_filter.value)
-            rows = np.searchsorted(seeds.bounds, at, "right") - 1
-            whole = tokens.sizes[rows] >= width
-            at, rows = at[whole], rows[whole]
-            starts = at - seeds.bounds[rows] + tokens.bounds[rows]
-            kept = np.unique(starts[:, None] + np.arange(width))
+            hits = (_hits(tokens, width, seed_filter and seed_filter.value) for width in widths)
+            seeds, rows, covered = map(np.concatenate, zip(*hits))
+            order, kept = np.argsort(rows, kind="stable"), np.unique(covered)
             owners, found = np.searchsorted(tokens.bounds, kept, "right") - 1, np.unique(rows)
             yield (
                 *batch.select([id_column, key]).take(found).columns,
                 tokens.sizes[found],
-                _lists(seeds.values[at], rows, found),
+                _lists(seeds[order], rows[order], found),
                 _lists(kept - tokens.bounds[owners], owners, found),
                 _lists(tokens.values[kept], owners, found),
             )
@@ -149,6 +168,15 @@ def _excerpts(
     return map_to_columns(keyed, reduce_texts, schema)
 
 
+def _hits(tokens: Ragged, width: int, bitmap: np.ndarray | None) -> tuple[np.ndarray, ...]:
+    """The seeds of one width that pass, the text of each, and the tokens that they cover."""
+    seeds = hash_shingles(tokens, width)
+    at = _passing(seeds.values, bitmap)
+    rows = np.searchsorted(seeds.bounds, at, "right") - 1
+    covered = (at - seeds.bounds[rows] + tokens.bounds[rows])[:, None] + np.arange(width)
+    return seeds.values[at], rows, covered[covered < tokens.bounds[rows + 1, None]]
+
+
 def _lists(values: np.ndarray, owners: np.ndarray, found: np.ndarray) -> pa.Array:
     bounds = np.append(np.searchsorted(owners, found), len(values))
     return pa.LargeListArray.from_arrays(bounds, values.view(np.int64))
@@ -177,9 +205,9 @@ def _passing(seeds: np.ndarray, bitmap: np.ndarray | None) -> np.ndarray:
 
 
 def _touched(places: Column, width: int) -> Column:
-    """The share of an item's ``tokens`` that lie under its seeds at these places."""
+    """The most tokens of an item that lie under its seeds at these places."""
     runs = F.transform(places, lambda place: F.sequence(place, place + width - 1))
-    return F.size(F.array_distinct(F.flatten(runs))) / F.col("tokens")
+    return F.size(F.array_distinct(F.flatten(runs)))
 
 
 def _telling_seeds(seeds: DataFrame, overlap: Overlap) -> tuple[DataFrame, DataFrame]:
@@ -195,7 +223,7 @@ def _telling_seeds(seeds: DataFrame, overlap: Overlap) -> tuple[DataFrame, DataF
         .join(seeds, common)
         .groupBy("item", "tokens")
         .agg(F.collect_set("place").alias("presumed"))
-        .where(_touched(F.col("presumed"), overlap.min_tile) < overlap.min_coverage)
+        .where(~overlap.reached(_touched(F.col("presumed"), overlap.min_tile), F.col("tokens")))
         .drop("tokens")
     )
     spared = presumed.select("item", F.explode("presumed").alias("place"))
@@ -208,11 +236,12 @@ def _tile_pairs(pairs: DataFrame, min_tile: int) -> DataFrame:
             # A token that matches nothing stands wherever the excerpt skips some.
             gaps = np.flatnonzero(np.diff(places) > 1) + 1
             places, excerpt = np.insert(places, gaps, -1), np.insert(hashes, gaps, 0)
-            tiles = greedy_tiles(np.array(item).view(np.uint64), excerpt.view(np.uint64), min_tile)
+            sides = np.array(item).view(np.uint64), excerpt.view(np.uint64)
+            tiles = greedy_tiles(*sides, min(min_tile, len(item)))
             placed = sorted((here, places[there].item(), length) for here, there, length in tiles)
-            yield *names, sum(tile.length for tile in tiles) / len(item), placed
+            yield *names, sum(tile.length for tile in tiles), len(item), placed
 
-    schema = """doc_id long, text_hash long, item_id long, coverage double,
+    schema = """doc_id long, text_hash long, item_id long, covered long, tokens long,
         tiles array<struct<item_start: long, doc_start: long, length: long>>"""
     columns = "doc_id", "doc", "item_id", "places", "hashes", "item_hashes"
     return map_to_rows(spread(pairs, "doc", "item").select(*columns), tile, schema)

@@ -55,7 +55,7 @@ def test_planted_leaks_are_caught_and_clean_documents_are_not(spark):
         7: (prose(150_000, seed=2) + " " + " ".join(ITEM), 1.0),
         8: (None, 0.0),
         9: ("", 0.0),
-        10: ("too short", 0.0),
+        10: ("This is too short to count.", 0.0),
         None: (planted(ITEM[8:]), 0.75),
     }
     rows = [(doc_id, text) for doc_id, (text, _) in cases.items()]
@@ -79,10 +79,28 @@ def test_common_wording_is_not_joined_yet_no_leak_is_lost(spark):
         for d, text in enumerate(texts)
         for i, item in enumerate(items)
     }
-    expected = [(*pair, share) for pair, share in coverage.items() if share >= 0.5]
+    expected = [(d, i, s) for (d, i), s in coverage.items() if s >= max(0.5, 8 / (12 + i))]
     assert tuples(leaks, "doc_id item_id coverage") == expected
 
 
+def test_short_and_unspaced_items_are_caught_and_everyday_phrases_are_not(spark):
+    # Made-up questions. The first asks, in Chinese, which element is a noble gas.
+    chinese = "在标准状况下，下列哪一种化学元素属于无色无味并且性质稳定的稀有气体？"
+    items = [chinese, "Name three quarks.", "Which of the following is a noble gas?", "Neon", "a b"]
+    texts = {
+        1: chinese,
+        2: f"老师今天问我们{chinese[16:]}还有{chinese[:16]}大家都没有回答",
+        3: f"{prose(50, 1)} NAME three, quarks {prose(50, 2)}",
+        4: "Name three quarks",
+        5: "Tell us which of the following dates suits you, and name three guests.",
+        6: "Quiz: which of the following is a noble gas? Neon.",
+        7: " neon! ",
+        8: "今天下列哪一位同学值日",
+    }
+    leaks = find_leaks(documents(spark, texts.items()), benchmark(spark, enumerate(items)))
+    assert tuples(leaks, "doc_id item_id") == [(1, 0), (2, 0), (3, 1), (4, 1), (6, 2), (7, 3)]
+
+
 def test_dropping_goes_by_row_and_keeps_all_columns(spark):
     rows = [(1, planted(ITEM)), (1, "clean"), (None, planted(ITEM)), (2, None), (2, None)]
     docs = with_clashing_columns(documents(spark, rows))
