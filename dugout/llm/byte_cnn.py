@@ -9,7 +9,7 @@ shortly before it therefore gets a second learned vector added to its embedding.
 """
 
 import io
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, astuple, dataclass
 from functools import cache
 
@@ -131,11 +131,23 @@ class ByteCnn:
         )
 
 
-def fit(texts: Sequence[bytes], labels: Sequence[int], training: Training = Training()) -> ByteCnn:
-    """Fit a network to texts labelled 0 or 1.
+def draw_chunks(text: bytes, count: int, seed: Sequence[int]) -> np.ndarray:
+    """The symbols of ``count`` chunks, end to end, from random places anywhere in a text."""
+    symbols = symbols_of(np.frombuffer(text, np.uint8), np.array([0, len(text)]))
+    starts = np.random.default_rng(seed).integers(max(len(text) - CHUNK_BYTES, 0) + 1, size=count)
+    return symbols.take(starts[:, None] + np.arange(CHUNK_BYTES), mode="clip").ravel()
 
-    Each step draws both labels equally often, and chunks at random places. Without examples of both
-    labels there is nothing to learn, and every text gets the smoothed share of label 1.
+
+def fit(
+    labels: Sequence[int],
+    draw: Callable[[list[int]], Iterable[np.ndarray]],
+    training: Training = Training(),
+) -> ByteCnn:
+    """Fit a network to examples labelled 0 or 1, whose texts may lie elsewhere.
+
+    All steps are planned first, each with both labels equally often. ``draw`` is then told how many
+    chunks that takes of each example, and gives the ``draw_chunks`` of each. Without examples of
+    both labels there is nothing to learn, and every text gets the smoothed share of label 1.
     """
     random = np.random.default_rng(training.seed)
     network, labels = _initial(training, random), np.array(labels, np.int64)
@@ -145,15 +157,16 @@ def fit(texts: Sequence[bytes], labels: Sequence[int], training: Training = Trai
         network.output_bias[:] = np.log((len(by_label[1]) + 1) / (len(by_label[0]) + 1))
         return network
 
-    sizes = np.array([len(text) for text in texts])
-    limits, slack = np.cumsum(sizes), np.maximum(sizes - CHUNK_BYTES, 0)
-    symbols = symbols_of(np.frombuffer(b"".join(texts), np.uint8), np.append(0, limits))
+    half = training.steps, training.texts_per_step // 2
+    plan = np.hstack([random.choice(examples, half) for examples in by_label])
+    counts = np.bincount(plan.ravel(), minlength=len(labels)) * training.chunks_per_text
+    symbols = np.concatenate(list(draw(counts.tolist())))
+    turns = np.argsort(np.argsort(plan.ravel(), kind="stable")).reshape(*plan.shape, 1)
+    starts = (turns * training.chunks_per_text + np.arange(training.chunks_per_text)) * CHUNK_BYTES
     optimizer = _Adam(list(vars(network).values()), training.weight_decay)
-    for step in range(training.steps):
-        drawn = np.concatenate([random.choice(s, training.texts_per_step // 2) for s in by_label])
-        firsts, shape = (limits - sizes)[drawn, None], (len(drawn), training.chunks_per_text)
-        starts = firsts + random.integers(slack[drawn, None] + 1, size=shape)
-        gradient = network.gradient(symbols, starts, limits[drawn], labels[drawn])
+    limits = np.full(plan.shape[1], len(symbols))
+    for step, examples in enumerate(plan):
+        gradient = network.gradient(symbols, starts[step], limits, labels[examples])
         optimizer.step(astuple(gradient), training.learning_rate * (1 - step / training.steps))
     return network
 

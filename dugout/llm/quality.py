@@ -1,38 +1,49 @@
 """Scoring the quality of documents with a byte-level convolutional network."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dugout.llm.batches import flat_bytes, text_function
-from dugout.llm.byte_cnn import ByteCnn, Training, fit
+from dugout.llm.batches import flat_bytes, map_to_rows, slices, text_function, tuples
+from dugout.llm.byte_cnn import ByteCnn, Training, draw_chunks, fit
 from dugout.llm.columns import or_empty
 
 MIN_SCORE = 0.3
 
-_EXCERPTS = 8
-
 
 def train_classifier(
-    docs: DataFrame,
-    labels: DataFrame,
-    max_examples: int = 6000,
-    max_example_bytes: int = 4096,
-    training: Training = Training(),
+    docs: DataFrame, labels: DataFrame, max_examples: int = 6000, training: Training = Training()
 ) -> ByteCnn:
     """Fit a network to ``labels`` (``doc_id``, ``label``), from the ``text`` of ``docs`` alone.
 
     The sample is bounded: at most ``max_examples`` labelled documents, chosen by a hash of their
-    id, and of a longer text ``max_example_bytes`` in evenly spread excerpts. Labels other than 0
-    and 1, null included, are ignored; a document labelled twice takes the lower label.
+    id. Tasks draw the chunks of all steps from the whole texts, so what is collected depends on
+    ``training`` alone and not on any text's length. Labels other than 0 and 1, null included, are
+    ignored. An id that repeats takes its lowest label and its first text, and null counts as empty.
     """
     usable = labels.where("doc_id IS NOT NULL AND label IN (0, 1)")
     labelled = usable.groupBy("doc_id").agg(F.min("label").alias("label"))
     present = labelled.join(docs.select("doc_id"), "doc_id", "left_semi")
-    chosen = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
-    examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    excerpts = _excerpts(or_empty("text").cast("binary"), max_example_bytes)
-    rows = sorted(examples.groupBy("doc_id", "label").agg(F.min(excerpts).alias("text")).collect())
-    return fit([bytes(row.text) for row in rows], [row.label for row in rows], training)
+    chosen = sorted(present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples).collect())
+
+    def draw_in_tasks(batches):
+        for example, count, text in tuples(slices(batches)):
+            yield example, draw_chunks(text, count, [training.seed, example]).tobytes()
+
+    def draw(counts: list[int]) -> list[np.ndarray]:
+        ids = [row.doc_id for row in chosen]
+        wanted = pa.table({"doc_id": ids, "example": range(len(ids)), "count": counts})
+        examples = (
+            docs.select("doc_id", or_empty("text").cast("binary").alias("text"))
+            .join(F.broadcast(docs.sparkSession.createDataFrame(wanted)), "doc_id")
+            .groupBy("example", "count")
+            .agg(F.min("text").alias("text"))
+        )
+        drawn = map_to_rows(examples, draw_in_tasks, "example long, chunks binary").collect()
+        return [np.frombuffer(chunks, np.uint16) for _, chunks in sorted(drawn)]
+
+    return fit([row.label for row in chosen], draw, training)
 
 
 def quality_score(text: Column | str, network: ByteCnn) -> Column:
@@ -41,12 +52,8 @@ def quality_score(text: Column | str, network: ByteCnn) -> Column:
 
 
 def keep_good(docs: DataFrame, network: ByteCnn, min_score: float = MIN_SCORE) -> DataFrame:
-    """The rows whose ``text`` scores at least ``min_score``, unchanged, repeated ones included."""
-    return docs.where(quality_score("text", network) >= min_score)
-
+    """The rows whose ``text`` scores at least ``min_score``, unchanged, repeated ones included.
 
-def _excerpts(content: Column, max_bytes: int) -> Column:
-    length, size = F.length(content).cast("long"), max_bytes // _EXCERPTS
-    starts = [(1 + (length - size) * n / (_EXCERPTS - 1)).cast("int") for n in range(_EXCERPTS)]
-    spread_out = F.concat(*(F.substring(content, start, size) for start in starts))
-    return F.when(length <= max_bytes, content).otherwise(spread_out)
+    Other columns are passed on whatever their names, and an empty table stays empty.
+    """
+    return docs.where(quality_score("text", network) >= min_score)

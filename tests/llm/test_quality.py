@@ -6,8 +6,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from dugout.llm import quality
 from dugout.llm.batches import flat_bytes
-from dugout.llm.byte_cnn import ByteCnn, Training, fit, symbols_of
+from dugout.llm.byte_cnn import ByteCnn, Training, draw_chunks, fit, symbols_of
 from dugout.llm.jobs import is_held_out, quality_classifier, quality_scores
 from dugout.llm.quality import keep_good, quality_score, train_classifier
 from dugout.llm.tables import DOCUMENTS, LABELS
@@ -24,14 +25,56 @@ def scores(network, texts):
     return network.probabilities(*flat_bytes(pa.array(texts, pa.string())))
 
 
+def fitted(texts, labels, training):
+    def draw(counts):
+        return (draw_chunks(text.encode(), counts[n], [n]) for n, text in enumerate(texts))
+
+    return fit(labels, draw, training)
+
+
 @pytest.fixture(scope="module")
 def network():
-    return fit([text.encode() for text in GOOD + JUNK], [1] * 20 + [0] * 20, BRIEF)
+    return fitted(GOOD + JUNK, [1] * 20 + [0] * 20, BRIEF)
+
+
+def plain_score(network, text):
+    """The forward pass, a byte and a chunk at a time."""
+    data, votes = text.encode(), []
+
+    def vector(place):
+        if place >= len(data):
+            return network.embedding[256]
+        run = data[place : place + 8]
+        echoes = len(run) == 8 and run in data[max(place - 32, 0) : place + 7]
+        return network.embedding[data[place]] + echoes * network.echo
+
+    last = max(len(data) - 96, 0)
+    for start in [*range(0, last, 88), last]:
+        chunk = [vector(start + place) for place in range(96)]
+        responses = [sum(map(np.matmul, chunk[n : n + 4], network.filters)) for n in range(93)]
+        features = np.max(responses, axis=0) @ network.hidden + network.hidden_bias
+        votes.append(np.maximum(features, 0) @ network.output)
+    return 1 / (1 + np.exp(-np.mean(votes) - network.output_bias[0]))
+
+
+def test_scores_are_those_of_a_plain_forward_pass():
+    network = fitted(GOOD + JUNK, [1] * 20 + [0] * 20, Training(steps=3))
+    texts = ["", "é", "ab " * 40, "x" * 96, "x" * 97, prose(100, 1), JUNK[0]]
+    assert scores(network, texts) == pytest.approx([plain_score(network, t) for t in texts], 1e-4)
+
+
+def test_any_byte_of_a_long_text_can_be_learned_from(spark, monkeypatch):
+    text = "".join(f"{number:07d} " for number in range(2000))
+    monkeypatch.setattr(quality, "fit", lambda labels, draw, training: draw([5000]))
+    docs = documents(spark, [(1, text)])
+    (symbols,) = train_classifier(docs, docs.selectExpr("doc_id", "1 AS label"))
+    seen = bytes((symbols % 257).astype(np.uint8)).decode()
+    assert len(symbols) == 5000 * 96 and set(text.split()[3:-3]) <= set(seen.split())
 
 
 def test_the_gradient_agrees_with_finite_differences():
     texts, labels = ["so so so so so so so so on", "Quite another text."], np.array([0, 1])
-    start = fit([text.encode() for text in texts], labels, Training(steps=1))
+    start = fitted(texts, labels, Training(steps=1))
     start = ByteCnn(**{name: weight.astype(float) for name, weight in asdict(start).items()})
     data, bounds = flat_bytes(pa.array(texts))
     gradient = start.gradient(symbols_of(data, bounds), bounds[:-1, None], bounds[1:], labels)
@@ -79,7 +122,7 @@ def test_odd_rows_are_learned_from_scored_and_kept_unchanged(spark):
     marks = [(n, int(n < 20)) for n in range(42)]
     marks += [(42, 1), (42, 1), (None, 0), (3, None), (99, 1)]
     labels = spark.createDataFrame(marks, "doc_id long, label int")
-    network = train_classifier(docs, labels, max_examples=43, max_example_bytes=400, training=BRIEF)
+    network = train_classifier(docs, labels, max_examples=43, training=BRIEF)
     scored = tuples(docs.select(quality_score("text", network).alias("p")), "p")
     assert len(scored) == 45 and all(0 <= score <= 1 for (score,) in scored)
     kept = keep_good(docs, network)
