@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Iterable
 from datetime import UTC, datetime
 from itertools import chain
+from posixpath import dirname
 from urllib.parse import quote
 
 from pyspark import TaskContext
@@ -20,13 +21,15 @@ from dugout.llm.columns import or_empty
 from dugout.llm.warc_format import Archive, DamagedArchive, Record, encode_record
 from dugout.operators.lookups import lookup
 from dugout.operators.skew import GroupSizes, shuffle_width, spread
-from dugout.storage import matching_paths, materialize, qualified_path
+from dugout.storage import matching_paths, materialize, qualified_path, write_table
 from dugout.task_files import create_file, open_file
 
 MIN_REVISIT_BYTES = 100
 RECORD_SCHEMA = """path string, offset long, record_type string, record_id string, page_id long,
     url string, date string, payload_digest string, refers_to_record string, payload binary"""
 
+_ATTEMPT = r"^(.*/attempt-[0-9a-f]{32})/[^/]*$"
+_LIST, _FINISHED = "files", "files/_SUCCESS"
 _RANGES_PER_TASK = 4
 _SMALLEST_RANGE = 1 << 18
 _PAGE_ID_FIELD = "Page-ID"
@@ -49,16 +52,17 @@ def write_archives(
     The payload is the html in UTF-8, empty for null. Of equal payloads with ``min_revisit_bytes``
     or more, the smallest ``page_id`` gets the response and the others revisit it. Rows that repeat
     that id, and rows without one, are responses too. A null url is left out of its record, and
-    white space in one is percent-encoded. Other columns are ignored. The folder must hold no
-    archives yet.
+    white space in one is percent-encoded. Other columns are ignored, a page of any length is one
+    record, and an empty table gives no files. The folder must hold no finished archives yet.
 
-    A task writes under a hidden name and renames when it is done, so a lost one leaves no trace
-    that a reader would see.
+    Each call writes into a folder of its own, which counts only once the list of its files lies in
+    it. So a write that fails is never read as if it were whole, and can simply be made again.
     """
     spark = pages.sparkSession
     folder = qualified_path(spark, folder)
-    if matching_paths(spark, f"{folder}/*.warc.gz"):
+    if any(matching_paths(spark, f"{folder}/{found}") for found in ("*.warc.gz", f"*/{_FINISHED}")):
         raise FileExistsError(f"{folder} already holds archives")
+    folder = f"{folder}/attempt-{uuid.uuid4().hex}"
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(batches):
@@ -72,7 +76,7 @@ def write_archives(
     ).withColumn("digest", F.sha2("payload", 256))
     rows = rows.join(_revisits(rows, min_revisit_bytes), ["page_id", "digest"], "left")
     rows = rows.select("page_id", "url", "payload", "digest", "original")
-    return materialize(map_to_rows(rows, write, "path string, records long"))
+    return write_table(map_to_rows(rows, write, "path string, records long"), f"{folder}/{_LIST}")
 
 
 def read_archives(
@@ -83,10 +87,11 @@ def read_archives(
     A task scans its byte range for the gzip magic, validates a candidate by decoding it, and owns
     the records that start inside the range. By default there are a few ranges for each task, none
     above the session's size for file partitions. Fields that a record lacks are null. Damage fails
-    the job unless ``skip_damage``.
+    the job unless ``skip_damage``, as does a write that never finished or has lost a file.
     """
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     files = reader.load(folder, pathGlobFilter="*.warc.gz").where("length > 0")
+    files = _finished_only(files, skip_damage)
     step = split_bytes or _even_split(files)
 
     def read(batches):
@@ -117,6 +122,19 @@ def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
     return records.where("refers_to_record IS NULL").unionByName(resolved, allowMissingColumns=True)
 
 
+def _finished_only(files: DataFrame, skip_damage: bool) -> DataFrame:
+    """Leave out the files of failed writes. Archives from elsewhere lie in no attempt and stay."""
+    spark, attempt = files.sparkSession, F.regexp_extract("path", _ATTEMPT, 1)
+    found = dict(files.where(attempt != "").groupBy(attempt).count().collect())
+    finished = [folder for folder in found if matching_paths(spark, f"{folder}/{_FINISHED}")]
+    for folder in () if skip_damage else found:
+        if folder in finished and spark.read.parquet(f"{folder}/{_LIST}").count() != found[folder]:
+            raise DamagedArchive(f"{folder} does not hold the files that were written")
+        if dirname(folder) not in map(dirname, finished):
+            raise DamagedArchive(f"{folder} was never finished")
+    return files.where(attempt.isin("", *finished))
+
+
 def _even_split(files: DataFrame) -> int:
     spark = files.sparkSession
     largest = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()

@@ -2,6 +2,8 @@
 
 import gzip
 import io
+import shutil
+from pathlib import Path
 from random import Random
 
 import pytest
@@ -81,6 +83,27 @@ def test_odd_pages_survive_the_round_trip_in_small_ranges(spark, tmp_path):
         write_archives(session.createDataFrame(pages, PAGES.schema), folder)
 
 
+def test_a_failed_write_is_never_read_as_whole_and_can_be_made_again(spark, tmp_path):
+    def pages(url):
+        return spark.range(0, 40, 1, 4).selectExpr("id AS page_id", f"{url} AS url", "'x' AS html")
+
+    write_archives(pages("'u'"), f"{tmp_path}/whole")
+    folder = tmp_path / "crawl"
+    with pytest.raises(Exception, match="stopped"):
+        write_archives(pages("if(id < 39, 'u', raise_error('stopped'))"), str(folder))
+    # Whether the other tasks finished first is a matter of timing, so one such file is put there.
+    (leftover := folder / f"attempt-{'0' * 32}").mkdir(parents=True)
+    shutil.copy(next(tmp_path.glob("whole/*/*.warc.gz")), leftover)
+    with pytest.raises(DamagedArchive, match="never finished"):
+        read_archives(spark, str(folder))
+
+    written = write_archives(pages("'u'"), str(folder))
+    assert tuples(read_archives(spark, str(folder)), "page_id") == [(n,) for n in range(40)]
+    Path(written.first().path.removeprefix("file:")).unlink()
+    with pytest.raises(DamagedArchive, match="does not hold"):
+        read_archives(spark, str(folder))
+
+
 def test_responses_of_other_crawlers_give_their_bodies(spark, tmp_path):
     chunked = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: Chunked\r\n\r\n"
     # Made up for the test; the second is deliberately cut off.
@@ -101,7 +124,7 @@ def test_responses_of_other_crawlers_give_their_bodies(spark, tmp_path):
 
 def test_archives_are_plain_concatenated_gzip(spark, tmp_path):
     write_archives(spark.createDataFrame([(1, "u", "<p>é")], PAGES.schema), str(tmp_path))
-    (file,) = tmp_path.glob("*.warc.gz")
+    (file,) = tmp_path.glob("*/*.warc.gz")
     text = gzip.decompress(file.read_bytes()).decode()
     assert text.startswith("WARC/1.1\r\nWARC-Type: response\r\n") and text.endswith("<p>é\r\n\r\n")
 
