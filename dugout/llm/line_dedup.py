@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from dugout.llm.columns import lower_ascii, or_empty
 from dugout.llm.line_index import LineIndex
-from dugout.operators.skew import GroupSizes
-from dugout.storage import materialize, scratch_folder
+from dugout.llm.repeats import split_repeats
+from dugout.operators.skew import GroupSizes, shuffle_width
+from dugout.storage import materialize, working_path
 
 MIN_CHARS = 40
 MIN_DOCS = 5
 
+_COPIES_PER_TASK = 1000
 _WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 
@@ -24,11 +26,12 @@ def dedup_lines(
     ``batches`` ranges of falling ids; their number does not change the result. For a corpus that
     keeps growing, use ``hash_lines``, ``LineIndex`` and ``strip_lines`` directly.
 
-    The result is that of ``strip_lines``. Rows that repeat an id count as one document.
+    The result is that of ``strip_lines``. Rows that repeat an id count as one document. Texts and
+    lines of any length are compared whole, and an empty table gives no rows.
     """
     spark = docs.sparkSession
     lines = materialize(hash_lines(docs, min_chars))
-    index = LineIndex(spark, scratch_folder(spark, "lines"))
+    index = LineIndex(spark, working_path(spark))
     for number, in_batch in enumerate(_falling_ranges(lines, batches)):
         index.add(lines.where(in_batch), number)
     return strip_lines(docs, lines, index, min_docs)
@@ -60,7 +63,11 @@ def strip_lines(
     drops = repeats.groupBy("doc_id", "text_hash").agg(F.collect_set("position").alias("dropped"))
 
     rows = docs.select(*_row_key(), F.struct("*").alias("doc"))
-    rows = rows.join(materialize(drops).hint("shuffle_hash"), ["doc_id", "text_hash"], "left")
+    drops = materialize(drops).hint("shuffle_hash")
+    once, repeated = split_repeats(rows, max_rows=_COPIES_PER_TASK)
+    rows = once.join(drops, ["doc_id", "text_hash"], "left")
+    if repeated is not None:
+        rows = rows.unionByName(_join_in_shares(repeated, drops))
     rows = rows.select("doc", "dropped", _lines("doc.text").alias("lines"))
     positions = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
     shortened = F.array_join(F.transform(positions, lambda at: F.col("lines")[at]), "\n")
@@ -72,6 +79,15 @@ def strip_lines(
     )
 
 
+def _join_in_shares(rows: DataFrame, drops: DataFrame) -> DataFrame:
+    """Deal the copies of a row over all tasks. Any share gives the same result, so chance may pick."""
+    key, shares = ["doc_id", "text_hash"], shuffle_width(rows.sparkSession)
+    wanted = drops.join(rows.select(key).distinct(), key, "left_semi")
+    offered = wanted.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))))
+    dealt = materialize(rows.withColumn("share", F.floor(F.rand() * shares).cast("int")))
+    return dealt.join(offered, [*key, "share"], "left").drop("share")
+
+
 def _lines(text: str) -> Column:
     return F.split(or_empty(text), "\n")
 
