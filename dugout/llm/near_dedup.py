@@ -5,12 +5,16 @@ tile returns only enough links to connect what it found:
 
 1. Documents with equal shingle sets are folded into one.
 2. A band's bucket belongs to the *neighbourhood* of its smallest document, so two documents meet
-   about once however many bands they share. Nearly every neighbourhood is one tile.
+   about once however many bands they share. Nearly every neighbourhood is one tile. Its members
+   first meet as bare signatures, and only those with a partner that lasts get their texts.
 3. A crowded neighbourhood is cut into blocks, each a tile with that smallest document in it. This
    connects a group of near copies of any size with work in proportion to that size.
 4. What is then still apart in a crowd is settled exactly. Documents with too many shingles of
    their own to resemble any other are set aside, and the remaining strays meet each block of the
    crowd in a tile. Blocks that are connected already do not meet.
+
+The last step is quadratic in texts that all stay below the threshold of one another yet have few
+shingles of their own, such as the pages of one template. Its blocks are therefore much larger.
 """
 
 from collections.abc import Iterator
@@ -22,7 +26,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dugout.llm.batches import map_to_columns, map_to_rows, slices
+from dugout.llm.batches import map_to_columns, map_to_rows, slices, tuples
 from dugout.llm.components import connected_components
 from dugout.llm.minhash import Similarity
 from dugout.llm.repeats import split_repeats
@@ -36,6 +40,9 @@ BLOCK_DOCUMENTS = 256
 # A long document takes up one more place in a block for each so many shingles.
 _SHINGLES_PER_PLACE = 4096
 
+# A text is sent once to each block of its crowd, so in the last step blocks are this much larger.
+_STRAY_BLOCK_FACTOR = 8
+
 
 def near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), block_documents: int = BLOCK_DOCUMENTS
@@ -47,7 +54,8 @@ def near_duplicates(
     linked with nothing. Rows that repeat an id are one document, linked through any of their texts,
     with the largest of their set sizes. Rows without an id are compared with nothing and give one
     row, kept, with no component. Other columns are ignored. ``block_documents`` bounds what a task
-    holds at once and does not change the result.
+    holds at once and does not change the result. A text of any length is compared whole, with about
+    40 bytes of memory for each of its words. An empty table gives no rows.
     """
     texts, repeated = split_repeats(docs.select(F.col("doc_id").cast("long"), "text"))
     if repeated is not None:
@@ -56,13 +64,14 @@ def near_duplicates(
     originals, copy_links = _fold_copies(sketches.where("doc_id IS NOT NULL AND n_shingles > 0"))
 
     members = _deal(_neighbourhoods(originals, similarity), ["anchor"], block_documents)
-    members = materialize(_with_text(members, texts))
+    members = materialize(_with_text(_plausible(members, originals, similarity), texts))
     links = _links_in_tiles(_block_tiles(members), similarity)
     roots = connected_components(copy_links.unionByName(links))
 
     crowds = members.where("blocks > 1")
     if not crowds.isEmpty():
-        tiles = _stray_tiles(_unsettled(crowds, roots), similarity, block_documents)
+        strays = _unsettled(crowds, roots)
+        tiles = _stray_tiles(strays, similarity, block_documents * _STRAY_BLOCK_FACTOR)
         roots = connected_components(roots.unionByName(_links_in_tiles(tiles, similarity)))
 
     sizes = sketches.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))
@@ -144,6 +153,34 @@ def _deal(members: DataFrame, keys: list[str], block_documents: int) -> DataFram
     return dealt.fillna(1, ["blocks"]).withColumn("block", block)
 
 
+def _plausible(members: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
+    """All members of crowds, and those of other neighbourhoods that pruning leaves a partner."""
+
+    def prune(batches):
+        for anchor, rows in groupby(tuples(batches), itemgetter(0)):
+            _, ids, places, packed = zip(*rows)
+            signatures = np.frombuffer(b"".join(packed), np.uint8).reshape(len(ids), -1)
+            lasting = _with_partner(signatures, similarity)
+            yield from {(anchor, ids[row], places[row], 1, 0) for row in lasting}
+
+    signed = members.where("blocks = 1").hint("shuffle_hash").join(sketches, "doc_id")
+    tiles = spread(signed.select("anchor", "doc_id", "places", "signature"), "anchor")
+    schema = "anchor long, doc_id long, places long, blocks long, block long"
+    lasting = map_to_rows(tiles.sortWithinPartitions("anchor"), prune, schema)
+    return lasting.unionByName(members.where("blocks > 1"))
+
+
+def _with_partner(signatures: np.ndarray, similarity: Similarity) -> np.ndarray:
+    """The rows that share a band with another and outlast the Bayesian test against it."""
+    keys, paired = similarity.band_keys(signatures), np.zeros(len(signatures), bool)
+    for own in range(len(paired)):
+        if not paired[own]:
+            candidates = np.flatnonzero((keys == keys[own]).any(axis=1))
+            survivors = similarity.prune(signatures, own, candidates[candidates != own])
+            paired[survivors], paired[own] = True, len(survivors) > 0
+    return np.flatnonzero(paired)
+
+
 def _tile(first_block: Column, second_block: Column) -> Column:
     return F.concat_ws("/", "anchor", first_block, second_block).alias("tile")
 

@@ -97,6 +97,21 @@ def test_large_groups_and_common_passages_need_no_meetings_between_blocks(spark,
     assert seats[0] < 15 * len(texts) and sum(seats[1:]) == 0
 
 
+def test_texts_that_only_share_a_band_are_pruned_before_they_move(spark, seats):
+    texts = [f"{prose(100, n // 2)} {prose(60, 1000 + n)}" for n in range(100)]
+    assert found(spark, texts) == brute_force(texts) and seats == [0]
+
+
+def test_pages_of_one_template_are_settled_exactly_in_few_seats(spark, seats):
+    random, pages = Random(1), []
+    for _ in range(600):
+        parts = prose(300, seed=1).split()
+        parts[12::25] = [f"slot{slot}value{random.randrange(30)}" for slot in range(12)]
+        pages.append(" ".join(parts))
+    pages += [edited(page, 1, n) for n, page in enumerate(pages[:20])]
+    assert found(spark, pages) == brute_force(pages) and seats[1] <= 15 * len(pages)
+
+
 def test_dropping_keeps_one_row_of_each_group_with_all_columns(spark):
     text = prose(100, seed=1)
     rows = [(5, text), (2, edited(text, 1, 1)), (7, "x"), (7, "x"), (8, None), (None, text)]
