@@ -1,8 +1,9 @@
 """Giving each element of a page its root-to-leaf tag path.
 
 Tags alone would put a cookie notice, an article and a reader's comment on one path, ``div/p``. So a
-step also tells what the page's structure shows of its element: whether it is furniture, one of a
-series of records, or the core that holds the headline and most of the text.
+step also tells what the page's structure shows of its element: whether it is in doubt, one of a
+series of records, or the core that holds the headline and its text. These only weigh on a path's
+score. Just what HTML itself defines as furniture, such as ``nav`` or a hidden element, gets no path.
 """
 
 import re
@@ -16,7 +17,8 @@ from dugout.llm.html_blocks import HEADING_TAGS, Block, Claim, Element, Page
 ARTICLE_TAGS = ("article", "main")
 
 _CORE_SHARE = 0.6
-_SHORTEST_DISGUISED_ARTICLE = 200
+# So many long blocks together are a text in their own right.
+_PARAGRAPHS_OF_A_TEXT = 3
 _LONGEST_CAPTION = 80
 _SENTENCE_END = re.compile(r"""[.!?:。！？]["'”’)]?$""")
 _YEAR_OR_TIME = re.compile(r"\b(?:19|20)\d\d\b|\d:\d\d")
@@ -27,31 +29,42 @@ _RECORD_TAGS = ("article", "div", "li", "section")
 class TagPath:
     """One object stands for all elements with the same steps from the root down."""
 
-    in_article: bool
-    in_core: bool
-    in_record: bool
+    in_article: bool = False
+    in_core: bool = False
+    in_record: bool = False
+    in_doubt: bool = False
+    is_inset: bool = False
 
 
 def tag_paths(page: Page) -> dict[Element, TagPath]:
-    """The path of every element but furniture and the comments below the article."""
-    unwanted = _furniture(page)
-    records, signed = _records(page, unwanted)
-    apart = unwanted | _within(page, records)
+    """The path of every element but furniture and the signed comments below the article."""
+    furniture = set(_claimants(page, lambda element: element.claim is Claim.FURNITURE))
+    _unlink_headlines(page)
+    doubted = _doubted(page, furniture)
+    records, signed = _records(page, furniture | doubted)
+    apart = furniture | doubted | _within(page, records)
     own = [place for place, block in enumerate(page.blocks) if block.element not in apart]
     prose = [place for place in own if not _is_short(page.blocks[place])]
     if prose:
-        unwanted |= _comments(page, [record for record in signed if record.start > prose[-1]])
-    core = _core(page, apart)
+        furniture |= _comments(page, [record for record in signed if record.start > prose[-1]])
+    in_core, in_text = (_within(page, containers) for containers in _core(page, apart))
+    insets, appended = _boxes(page, apart)
+    doubted |= _within(page, appended)
 
-    root, *elements = page.elements
-    paths, known = {root: TagPath(False, root in core, False)}, {}
-    for element in elements:
+    paths, known = {None: TagPath()}, {}
+    for element in page.elements:
         above = paths[element.parent]
-        in_core, in_record = above.in_core or element in core, above.in_record or element in records
-        in_article = above.in_article or (element.tag in ARTICLE_TAGS and not in_record)
-        key = above, element.step, in_core, in_record
-        paths[element] = known.setdefault(key, TagPath(in_article, in_core, in_record))
-    return {element: path for element, path in paths.items() if element not in unwanted}
+        in_record = above.in_record or element in records
+        in_doubt = element in doubted or element not in in_text
+        traits = (
+            above.in_article or (element.tag in ARTICLE_TAGS and element not in apart),
+            element in in_core,
+            in_record,
+            in_doubt,
+            above.is_inset or element in insets,
+        )
+        paths[element] = known.setdefault((above, element.step, traits), TagPath(*traits))
+    return {element: paths[element] for element in page.elements if element not in furniture}
 
 
 def _totals(per_block: Iterable[int]) -> Callable[[Element], int]:
@@ -74,52 +87,87 @@ def _within(page: Page, containers: Iterable[Element]) -> set[Element]:
     return found
 
 
-def _furniture(page: Page) -> set[Element]:
-    """The elements that claim to be no part of the article, unless the page shows otherwise.
+def _claimants(page: Page, claims: Callable[[Element], bool]) -> dict[Element, Element]:
+    """For each element in one that ``claims``, the nearest such. No claim reaches into ``<main>``."""
+    nearest = {}
+    for element in page.elements:
+        if claims(element):
+            nearest[element] = element
+        elif element.parent in nearest and element.tag != "main":
+            nearest[element] = nearest[element.parent]
+    return nearest
+
+
+def _doubted(page: Page, furniture: set[Element]) -> set[Element]:
+    """Forms, page headers and elements named like furniture, unless the page shows otherwise.
 
-    Nothing around ``<main>`` makes it furniture, a form with a headline wraps the whole page, and a
-    header inside an article is that article's own.
+    A header inside an article is that article's own, and a section's id there is a mere anchor.
     """
-    headlines = _totals(block.element.tag == "h1" for block in page.blocks)
+    claims = {each for each in page.elements if each.claim not in (Claim.NOTHING, Claim.FURNITURE)}
+    if not claims:
+        return set()
+    blocks = [block for block in page.blocks if block.element not in furniture]
     in_article = _within(page, (each for each in page.elements if each.tag in ARTICLE_TAGS))
-
-    def claimants(cleared: set[Element]) -> dict[Element, Element]:
-        """For each element in furniture, the nearest one that claims to be that."""
-        nearest = {}
-        for element in page.elements:
-            if element.claim is not Claim.NOTHING and element not in cleared:
-                nearest[element] = element
-            elif element.parent in nearest and element.tag != "main":
-                nearest[element] = nearest[element.parent]
-        return nearest
-
-    cleared = {
-        element
-        for element in page.elements
-        if (element.claim is Claim.FORM and headlines(element))
-        or (element.claim is Claim.HEADER and element in in_article)
-    }
-    cleared.update(_upwards(_disguised_article(page, claimants(cleared), headlines)))
-    cleared.update(_upwards(_article_header(page, claimants(cleared))))
-    return set(claimants(cleared))
+    claims -= {each for each in claims & in_article if each.claim is Claim.HEADER}
+
+    claimants = _claimants(page, claims.__contains__)
+    if headline := _headline(blocks, claimants):
+        claims -= set(_upwards(_disguised_article(blocks, headline, claimants)))
+        in_text = _within(page, [_container(headline)])
+        claims -= {each for each in claims & in_text if each.claim is Claim.SECTION_ID}
+    claims -= set(_upwards(_article_header(blocks, _claimants(page, claims.__contains__))))
+    return set(_claimants(page, claims.__contains__))
+
+
+def _container(heading: Block) -> Element:
+    """The element whose text a heading stands over."""
+    around = _upwards(heading.element.parent or heading.element)
+    return next(each for each in around if each.tag not in ("header", "hgroup"))
+
+
+def _unlink_headlines(page: Page) -> None:
+    """A headline that stands alone over several paragraphs links to itself, unlike a teaser's."""
+    ranked = [block for block in page.blocks if block.element.tag in ("h1", "h2")]
+    if linked := [block for block in ranked if block.link_chars]:
+        peers = {tag: _totals(b.element.tag == tag for b in page.blocks) for tag in ("h1", "h2")}
+        paragraphs = _totals(map(_is_paragraph, page.blocks))
+        for block in linked:
+            container, tag = _container(block), block.element.tag
+            fewest = 1 if tag == "h1" and container.tag in ARTICLE_TAGS else 2
+            if peers[tag](container) == 1 and paragraphs(container) >= fewest:
+                block.link_chars = 0
+
+
+def _headline(blocks: list[Block], claimants: dict[Element, Element]) -> Block | None:
+    """The highest heading outside page headers; among equals the first that is not in doubt."""
+    headings = (
+        block
+        for block in blocks
+        if block.is_heading and claimants.get(block.element, block.element).claim is not Claim.HEADER
+    )
+    return min(headings, key=lambda b: (b.element.tag, b.element in claimants), default=None)
 
 
 def _disguised_article(
-    page: Page, claimants: dict[Element, Element], headlines: Callable[[Element], int]
+    blocks: list[Block], headline: Block, claimants: dict[Element, Element]
 ) -> Element | None:
-    """An element with a class like ``comments-open`` that has a headline and the most text."""
+    """An element with a class like ``ad-free`` that holds the text under the headline.
+
+    It has the headline or the paragraph after it, and more text than all that is not in doubt.
+    """
+    later = (block for block in blocks if block.element.start > headline.element.start)
+    lead = next(filter(_is_paragraph, later), headline)
     chars = Counter()
-    for block in page.blocks:
+    for block in blocks:
         chars[claimants.get(block.element)] += block.plain_chars
-    named = (each for each in chars if each and each.claim is Claim.NAMED_FURNITURE)
-    fullest = max(filter(headlines, named), key=chars.get, default=None)
-    return fullest if chars[fullest] > max(chars[None], _SHORTEST_DISGUISED_ARTICLE) else None
+    opening = [headline, lead] if lead.element.start < _container(headline).stop else [headline]
+    return max([None, *(claimants.get(block.element) for block in opening)], key=chars.__getitem__)
 
 
-def _article_header(page: Page, claimants: dict[Element, Element]) -> Element | None:
+def _article_header(blocks: list[Block], claimants: dict[Element, Element]) -> Element | None:
     """The header with a headline just before a text that does not open with one of its own."""
     header = None
-    for block in page.blocks:
+    for block in blocks:
         claimant = claimants.get(block.element)
         if not claimant:
             return None if block.element.tag in HEADING_TAGS else header
@@ -134,6 +182,36 @@ def _is_short(block: Block) -> bool:
     return len(block.text) <= _LONGEST_CAPTION
 
 
+def _is_paragraph(block: Block) -> bool:
+    is_prose = not _is_short(block) or bool(_SENTENCE_END.search(block.text))
+    return is_prose and block.plain_chars > block.link_chars and not block.is_heading
+
+
+def _boxes(page: Page, apart: set[Element]) -> tuple[set[Element], set[Element]]:
+    """Named boxes of plain text beside bare paragraphs: single insets, and those appended to a text.
+
+    That is how adverts and readers' remarks lie in an article, whatever they are called.
+    """
+    named = [each for each in page.elements if each.step.startswith("div.") and each not in apart]
+    if not named:
+        return set(), set()
+    bare = defaultdict(list)
+    for block in page.blocks:
+        if block.element.tag == "p" and _is_paragraph(block):
+            bare[block.element.parent].append(block.element.start)
+    structure = _totals(b.element.tag not in ("div", "p", *HEADING_TAGS) for b in page.blocks)
+    boxes = [each for each in named if len(bare[each.parent]) > 1 and not structure(each)]
+    appended = {
+        box
+        for box in boxes
+        if len(bare[box.parent]) >= _PARAGRAPHS_OF_A_TEXT
+        and box.start == bare[box.parent][-1] + 1
+        and box.stop == box.parent.stop
+        and box.step != box.parent.step
+    }
+    return {box for box in boxes if box.stop - box.start == 1}, appended
+
+
 def _records(page: Page, furniture: set[Element]) -> tuple[set[Element], list[Element]]:
     """Like siblings that each have a caption and a text, as comments and teasers do.
 
@@ -179,20 +257,29 @@ def _comments(page: Page, records: list[Element]) -> set[Element]:
     return in_records | _within(page, (c for c in containers if others(c) < 2 and not texts(c)))
 
 
-def _core(page: Page, apart: set[Element]) -> set[Element]:
-    """The smallest container of the headline and most text, and its siblings of the same class.
+def _core(page: Page, apart: set[Element]) -> tuple[set[Element], set[Element]]:
+    """The smallest container of the headline and its text, and its siblings of the same class.
 
-    On a page without headings, the longest block stands in for the headline.
+    That is most of the page's text, or else enough to stand on its own. The second result is where
+    the article can lie: anywhere in the first case, else in or beside the core. On a page without
+    headings, the longest block stands in for the headline.
     """
     root, blocks = page.elements[0], [b for b in page.blocks if b.element not in apart]
     if not blocks:
-        return {root}
+        return {root}, {root}
     chars = _totals(0 if block.element in apart else block.plain_chars for block in page.blocks)
+    paragraphs = _totals(b.element not in apart and _is_paragraph(b) for b in page.blocks)
     longest = max(blocks, key=lambda block: block.plain_chars)
     headings = (block for block in blocks if block.is_heading)
     headline = min(headings, key=lambda block: block.element.tag, default=longest)
+
+    def is_whole_text(each: Element) -> bool:
+        is_article = each.tag == "article" and each.stop - each.start > 1
+        return headline.is_heading and (is_article or paragraphs(each) >= _PARAGRAPHS_OF_A_TEXT)
+
     containers = _upwards(headline.element.parent or root)
-    core = next(each for each in containers if chars(each) >= _CORE_SHARE * chars(root))
-    if core.step in ("div", "section", "td", "tr"):
-        return {core}
-    return {each for each in page.elements if (each.parent, each.step) == (core.parent, core.step)}
+    core = next(e for e in containers if is_whole_text(e) or chars(e) >= _CORE_SHARE * chars(root))
+    alike = {each for each in page.elements if (each.parent, each.step) == (core.parent, core.step)}
+    article = {each for each in _upwards(core) if each.tag == "article"}
+    reach = alike | article if is_whole_text(core) else {root}
+    return {core} if core.step in ("div", "section", "td", "tr") else alike, reach

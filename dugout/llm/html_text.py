@@ -3,10 +3,9 @@
 The blocks of an article share a few root-to-leaf tag paths, which hold much text and punctuation,
 both in all and per block. Menus and notices have paths with little of either. So:
 
-1. Text length and punctuation are added up per tag path. Linked text counts for nothing, and so
-   does text that the page itself declares to be furniture.
+1. Text length and punctuation are added up per tag path. Linked text counts for nothing.
 2. The totals and the ratios per block are fused into one score for the path, and weighted by where
-   the path leads (see ``html_paths``).
+   the path leads and what its elements are called (see ``html_paths``).
 3. Scores are smoothed: a path gains from the blocks next to its own in the same container, which
    brings in the article's headings, lists and quotations.
 4. Paths that reach a share of the best score are selected, with all their blocks.
@@ -36,7 +35,10 @@ _WEIGHT_PER_CONTAINER_LEFT = 0.2
 _WEIGHT_OUTSIDE_ARTICLE = 0.1
 _WEIGHT_OUTSIDE_CORE = 0.5
 _WEIGHT_IN_RECORDS = 0.05
-_FARTHEST_RELATIVE = 12
+_WEIGHT_IN_DOUBT = 0.02
+_WEIGHT_INTO_INSET = 0.2
+# Paths in doubt are measured against at least the score of a short sentence, even on a bare page.
+_LEAST_RIVAL = 3.0
 # Containers that divide a text, where others divide the page.
 _TEXT_DIVISIONS = frozenset("blockquote dd dl li ol section ul".split())
 
@@ -60,7 +62,7 @@ class _PathTotals:
 
 
 def main_text(markup: Column | str, threshold: float = THRESHOLD) -> Column:
-    """The article of each page, as ``extract`` gives it."""
+    """The article of each row's page, as ``extract`` gives it. No other row or column matters."""
     return text_function(
         lambda pages: [extract(page, threshold) for page in pages.to_pylist()], "string"
     )(markup)
@@ -78,8 +80,12 @@ def extract(markup: str | None, threshold: float = THRESHOLD) -> str:
     blocks = [block for block in page.blocks if block.element in paths]
     totals = _aggregate(blocks, paths)
     scores = _smooth(_ties(blocks, paths), totals, _fuse(totals))
-    cut = threshold * max(scores.values(), default=0)
-    selected = {path for path, score in scores.items() if score >= cut and score > 0}
+    best = max(scores.values(), default=0)
+    selected = {
+        path
+        for path, score in scores.items()
+        if score > 0 and score >= threshold * max(best, path.in_doubt * _LEAST_RIVAL)
+    }
     return "\n\n".join(block.text for block in blocks if paths[block.element] in selected)
 
 
@@ -95,19 +101,25 @@ def _aggregate(blocks: list[Block], paths: dict[Element, TagPath]) -> dict[TagPa
 
 
 def _fuse(totals: dict[TagPath, _PathTotals]) -> Scores:
-    """Each path's own score. Only shares of the best count, so a weight on all changes nothing."""
+    """Each path's own score."""
+    has_article = any(path.in_article for path in totals)
     return {
         path: own.fused
-        * (1 if path.in_article else _WEIGHT_OUTSIDE_ARTICLE)
+        * (_WEIGHT_OUTSIDE_ARTICLE if has_article and not path.in_article else 1)
         * (1 if path.in_core else _WEIGHT_OUTSIDE_CORE)
         * (_WEIGHT_IN_RECORDS if path.in_record else 1)
+        * (_WEIGHT_IN_DOUBT if path.in_doubt else 1)
         for path, own in totals.items()
     }
 
 
 def _ties(blocks: list[Block], paths: dict[Element, TagPath]) -> dict[TagPath, Scores]:
-    """For each path, those that may gain from it, with the weight between their closest blocks."""
-    elements, ties = [block.element for block in blocks], defaultdict(dict)
+    """For each path, those that may gain from it, with the weight between their closest blocks.
+
+    Paths in doubt take no part, so they stand or fall by their own ratios.
+    """
+    elements = [block.element for block in blocks if not paths[block.element].in_doubt]
+    ties = defaultdict(dict)
     for place, element in enumerate(elements):
         path = paths[element]
         for step, weight in _NEIGHBOUR_WEIGHTS.items():
@@ -139,15 +151,14 @@ def _kinship(element: Element, source: Element, paths: dict[Element, TagPath]) -
     """
     container, ancestor = source.parent or source, element
     left = -1 if element.tag in HEADING_TAGS and element.start < source.start else 0
-    for _ in range(_FARTHEST_RELATIVE):
-        if ancestor is container:
-            return _WEIGHT_PER_CONTAINER_LEFT ** max(left, 0)
+    while ancestor is not container:
         if ancestor.depth > container.depth:
             ancestor = ancestor.parent
         else:
             left += not _is_inner(container, paths.get(container.parent))
             container = container.parent
-    return 0.0
+    is_inset = paths[element].is_inset and element.tag not in HEADING_TAGS
+    return _WEIGHT_PER_CONTAINER_LEFT ** max(left, 0) * (_WEIGHT_INTO_INSET if is_inset else 1)
 
 
 def _is_inner(container: Element, around: TagPath | None) -> bool:

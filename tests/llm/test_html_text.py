@@ -1,12 +1,15 @@
 """Article extraction on made-up pages of several layouts, and on the supplied ones."""
 
 import html
+import math
 import re
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from dugout.llm.html_blocks import parse_page
+from dugout.llm.html_paths import tag_paths
 from dugout.llm.html_text import extract, main_text
 from dugout.llm.jobs import page_texts
 from dugout.llm.tables import PAGES
@@ -65,6 +68,18 @@ LAYOUTS = {
     "wrapped paragraphs": f"<div><h1>Title</h1>{each('<div id=x{n}ad7><p>{text}</div>', BODY)}",
     "an article in two containers": f"""<div class=text><h1>Title</h1><p>{BODY[0]}<p>{BODY[1]}</div>
         <ul>{LINKS}</ul><div class=text><p>{BODY[2]}</div>""",
+    "a lesser headline in a form": f"<form><article><h2>Title</h2>{PARAGRAPHS}</form><p>Imprint.",
+    "a lesser headline in a named wrapper": f"""<div class="page sidebar-right"><article>
+        <h2>Title</h2>{PARAGRAPHS}</article><div class=sidebar>{REMARKS}</div></div><p>Imprint.""",
+    "a body named like furniture": f"""<article><h1>Title</h1>
+        <div class="article-body ad-free">{PARAGRAPHS}</div></article>""",
+    "a linked headline": f"<article><h1><a href=/self>Title</a></h1>{PARAGRAPHS}</article>",
+    "a long sidebar first": f"""<div class=sidebar><h2>About</h2>{REMARKS}</div>
+        <div><h2>Title</h2>{PARAGRAPHS}</div>""",
+    "comments under an unknown name": f"<div>{STORY}</div><div class=kommentare>{REMARKS}</div>",
+    "a thread at the article's end": f"<article>{STORY}<div id=xq_thread>{REMARKS}</div></article>",
+    "adverts under an unknown name": f"""<article><h1>Title</h1><p>{BODY[0]}<div class=werbung>
+        Jetzt kaufen, später zahlen!</div><p>{BODY[1]}<div class=pub><p>Soldes !</div><p>{BODY[2]}""",
 }
 
 # Parts of an article that resemble comments or furniture.
@@ -77,6 +92,10 @@ LOOKALIKES = {
     "a listing": "<pre>x = 1 <span class=comment># one</span></pre>",
     "a heading's anchor": f"<h2 id=related-work>Related work</h2><p>{BODY[0]}",
     "a section's anchor": f"<section id=using-the-menu><h2>Using the menu</h2><p>{BODY[0]}",
+    "a section's id": f"<section id=related-work><h2>Related work</h2><p>{BODY[0]}</section>",
+    "a section's short id": f"<section id=cookies><p>{BODY[0]}</section>",
+    "a long note in a box": f"<div class=note><p>{OPINIONS[0]}</div><p>{BODY[0]}",
+    "a deeply nested list": f"{'<ul><li>' * 40}deep{'</ul>' * 40}",
     "an image's class": f"<p><img class=banner>{BODY[0]}",
 }
 
@@ -102,6 +121,51 @@ def test_a_short_opening_stays_before_long_and_deeply_nested_sections():
     assert extract(page).split() == re.sub("<[^>]*>", " ", article).split()
 
 
+@pytest.mark.parametrize(
+    "layout", ["<div>{}</div><div>{}</div>", "<article><div class=a>{}</div><div class=b>{}</div>"]
+)
+def test_an_article_may_go_on_in_a_second_container(layout):
+    assert extract(layout.format(STORY, PARAGRAPHS)).split("\n\n") == ["Title", *BODY, *BODY]
+
+
+def test_a_misleading_name_does_not_cost_a_short_article_its_text():
+    page = "<div class=comments-open><h1>Title</h1><p>All is well.</div><div class=ad>Buy!</div>"
+    assert extract(page) == "Title\n\nAll is well."
+
+
+def test_names_only_weigh_on_the_scores_and_the_threshold_decides():
+    advert = "<div class=ad>Buy now, pay later.</div>"
+    assert "Buy" not in extract(advert + STORY) and not extract(advert)
+    assert "Buy" in extract(advert + STORY, threshold=0)
+
+
+def plainly_selected(markup, threshold):
+    """The scoring of a flat article, in which every block is a relative of every other."""
+    page = parse_page(markup)
+    paths = [*map(tag_paths(page).get, (block.element for block in page.blocks))]
+    scores = {}
+    for path in paths:
+        texts = [block.text for block, own in zip(page.blocks, paths) if own is path]
+        length, marks = len("".join(texts)), 1 + len(re.findall("[.,]", "".join(texts)))
+        scores[path] = math.sqrt(length * marks / len(texts))
+    for _ in scores:
+        for here, path in enumerate(paths):
+            for there in range(max(here - 3, 0), min(here + 4, len(paths))):
+                gained = scores[paths[there]] * math.exp(-((here - there) ** 2) / 18)
+                scores[path] = max(scores[path], gained)
+    cut = threshold * max(scores.values())
+    return [block.text for block, path in zip(page.blocks, paths) if scores[path] >= cut]
+
+
+@given(
+    st.lists(st.tuples(st.sampled_from("abcdefghij"), st.integers(1, 30)), min_size=1, max_size=30),
+    st.sampled_from([0.31, 0.61, 0.83, 0.97]),
+)
+def test_selection_is_that_of_plain_path_scoring(blocks, threshold):
+    page = "".join(f"<p class={kind}>{'word, ' * length}" for kind, length in blocks)
+    assert extract(page, threshold).split("\n\n") == plainly_selected(page, threshold)
+
+
 def test_a_page_with_nothing_but_a_thread_gives_its_posts():
     assert set(OPINIONS) <= set(extract(f"<div><h1>Title</h1>{THREAD}</div>").split("\n\n"))
 
@@ -151,6 +215,7 @@ def test_the_supplied_pages_give_exactly_their_articles(spark, medium_tables):
         blocks = (re.sub("<[^>]*>", "", part) for part in re.split("</?(?:p|h1)>", article))
         text = "\n\n".join(filter(None, (" ".join(html.unescape(b).split()) for b in blocks)))
         assert list(texts[page["page_id"]].values())[1:] == [page["url"], text, len(text)]
+        assert extract(re.sub('class="[^"]*"', 'class="qzx"', page["html"])) == text
 
 
 def test_odd_rows_each_get_a_text(spark):
