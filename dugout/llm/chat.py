@@ -29,7 +29,7 @@ def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
 
     Turns are ordered by ``turn`` with null last, then by role and text. A null role or text is
     empty. Repeated rows are repeated turns, rows without an id form one conversation, and other
-    columns are ignored.
+    columns are ignored. An empty table gives no rows.
     """
     rows = turns.select(
         F.col("conv_id").cast("long"),

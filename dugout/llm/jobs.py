@@ -12,13 +12,24 @@ from dugout.llm.minhash import Similarity
 from dugout.llm.near_dedup import near_duplicates
 from dugout.llm.neighbours import VectorIndex
 from dugout.llm.packing import pack_documents, tokenizer_file
+from dugout.llm.page_labels import label_pages
 from dugout.llm.quality import MIN_SCORE, quality_score, train_classifier
 from dugout.llm.tables import BENCHMARK, DOCUMENTS, EMBEDDINGS, LABELS, PAGES
+from dugout.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls, learn_templates
 from dugout.llm.vectors import is_finite
 from dugout.llm.warc import read_archives, resolve_revisits, write_archives
 from dugout.llm.whitening import fit_whitening
 from dugout.storage import materialize, output_folder
 
+# The verdicts that go before anything learned.
+URL_RULES = [
+    Rule(ALLOW, "org", "/"),
+    Rule(BLOCK, "example.org", "/es/"),
+    Rule(BLOCK, "example.org", "/en/1"),
+    Rule(ALLOW, "com", "/fr/"),
+    Rule(BLOCK, "com", "/de/"),
+]
+
 
 def archive_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Archive every page as WARC, and report from the files what each page's record holds."""
@@ -90,6 +101,13 @@ def packing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_documents(DOCUMENTS.read(spark, data_dir), tokenizer_file(), with_ids=False)
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge every URL by the rules, or else by path templates learned from the pages' content."""
+    pages = PAGES.read(spark, data_dir)
+    tree = learn_templates(label_pages(pages, quality_classifier(spark, data_dir)))
+    return judge_urls(pages, tree, URL_RULES)
+
+
 def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each finite embedding's first four whitened coordinates, one per row.
 

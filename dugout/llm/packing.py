@@ -52,7 +52,7 @@ def pack_documents(
     document ends with ``end_id``, so a null or empty text is that one id. Every row is packed,
     repeated ones and those without an id too; other columns are ignored. Sequence ids are unique
     but not consecutive. The result does not depend on how the input is partitioned, unless an id
-    has more than ``pieces_per_group`` rows.
+    has more than ``pieces_per_group`` rows. An empty table gives no pieces.
     """
     rows, size = docs.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
     expected_pieces = rows + (size or 0) / (_BYTES_PER_TOKEN * capacity)

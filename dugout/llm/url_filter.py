@@ -4,6 +4,9 @@ Each host has a tree with one level per path segment. Numbers and ids in a segme
 at once. Sibling branches whose labels do not differ significantly from those of the other siblings
 are merged into one ``*`` branch, with everything below them. A template is rejected if its smoothed
 purity, the share of bad pages drawn towards that of its parent, is high.
+
+Levels at which all siblings merge are skipped: a node records the depth of its next *fork*. So paths
+of any depth are examined whole, in as many rounds as the tree has forks above one another.
 """
 
 from collections.abc import Sequence
@@ -15,7 +18,8 @@ from pyspark.sql import functions as F
 
 from dugout.llm.columns import lower_ascii, or_empty
 from dugout.operators.skew import GroupSizes
-from dugout.storage import materialize
+from dugout.sizes import most_rows
+from dugout.storage import materialize, measure
 
 ALLOW, BLOCK = "allow", "block"
 REJECT_PURITY = 0.8
@@ -25,6 +29,9 @@ _ID = r"(?i)(?<![0-9a-z])(?=[0-9a-f-]{0,36}[0-9])[0-9a-f][0-9a-f-]{14,}+(?![0-9a
 _WILDCARD = "*"
 _SHAPE = ["host", "segments"]
 
+# No path has this segment. It follows the last one, so that ending there is a branch of its own.
+_END = "?"
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -48,11 +55,16 @@ class Rule:
 
 @dataclass(frozen=True)
 class TemplateTree:
-    """``nodes`` has host, depth, parent, segment, template, pages, bad and purity."""
+    """The nodes that lie below no fork, below one, and so on.
 
-    nodes: DataFrame
-    levels: int
-    max_depth: int
+    A node has host, parent, segment, template, depth, fork, pages, bad and purity.
+    """
+
+    generations: Sequence[DataFrame]
+
+    @property
+    def nodes(self) -> DataFrame:
+        return reduce(DataFrame.unionByName, self.generations)
 
 
 def url_host(url: Column | str) -> Column:
@@ -66,40 +78,34 @@ def url_path(url: Column | str) -> Column:
 
 
 def learn_templates(
-    labelled: DataFrame,
-    min_pages: int = 5,
-    min_z: float = 3.0,
-    smoothing: float = 2.0,
-    max_depth: int = 6,
+    labelled: DataFrame, min_pages: int = 5, min_z: float = 3.0, smoothing: float = 2.0
 ) -> TemplateTree:
     """Grow every host's tree from rows of ``url`` and the boolean ``bad``; null labels are ignored.
 
     A branch stays apart from its siblings if it has ``min_pages`` and its share of bad pages
-    differs from theirs by ``min_z`` standard errors. ``smoothing`` is the weight, in pages, of the
-    parent's purity; a host's parent is the whole corpus. Segments from ``max_depth`` on form one
-    last segment, so no part of a path is ignored. Repeated rows count as often as they occur.
+    differs from theirs by ``min_z`` standard errors, and the tree grows until no branch does.
+    ``smoothing`` is the weight, in pages, of the parent's purity; a host's parent is the whole
+    corpus. Repeated rows count as often as they occur, and an empty table gives an empty tree.
     """
-    segments = _segments(url_path("url"), max_depth).alias("segments")
-    urls = labelled.where("bad IS NOT NULL").select(url_host("url").alias("host"), segments, "bad")
-    counts = F.count("*").alias("pages"), F.count_if("bad").alias("bad")
-    shapes = materialize(urls.groupBy("host", "segments", F.lit("").alias("parent")).agg(*counts))
-    pages, bad, levels = shapes.agg(F.sum("pages"), F.sum("bad"), F.max(F.size("segments"))).first()
-
-    hosts = shapes.groupBy("host", F.col("parent").alias("template")).agg(*_sums())
-    overall = ((bad or 0) + 1) / ((pages or 0) + 2)
-    roots = hosts.withColumns({"depth": F.lit(0), "purity": _purity(overall, smoothing)})
-    tree, sizes = [materialize(roots)], GroupSizes(shapes, ["host"])
-    for depth in range(1, (levels or 0) + 1):
-        shapes = shapes.withColumn("segment", F.get("segments", depth - 1)).dropna(subset="segment")
-        shapes = _merge_similar(shapes, sizes, min_pages, min_z)
-        shapes = materialize(shapes.withColumn("template", F.concat_ws("/", "parent", "segment")))
-        branches = shapes.groupBy("host", "parent", "segment", "template").agg(*_sums())
-        parents = tree[-1].selectExpr("host", "template AS parent", "purity AS prior")
-        nodes = sizes.join(branches, parents, also_on=["parent"]).withColumn("depth", F.lit(depth))
-        tree.append(materialize(nodes.withColumn("purity", _purity(F.col("prior"), smoothing))))
-        shapes = shapes.selectExpr("host", "segments", "pages", "bad", "template AS parent")
-    nodes = reduce(lambda above, below: below.unionByName(above, allowMissingColumns=True), tree)
-    return TemplateTree(nodes.drop("prior"), levels or 0, max_depth)
+    segments = _segments(url_path("url")).alias("segments")
+    urls = labelled.select(url_host("url").alias("host"), segments, "bad")
+    counted = urls.groupBy(_SHAPE).agg(F.count("bad").alias("pages"), F.count_if("bad").alias("bad"))
+    shapes, (pages, bad) = measure(counted.where("pages > 0"), *_sums())
+    sizes, nothing = GroupSizes(shapes, ["host"]), F.lit(None).cast("string")
+    at_root = {"parent": nothing, "segment": nothing, "template": F.lit(""), "depth": F.lit(0)}
+    shapes = shapes.withColumns(at_root | {"prior": F.lit(((bad or 0) + 1) / ((pages or 0) + 2))})
+    purity = (F.col("bad") + F.col("prior") * smoothing) / (F.col("pages") + smoothing)
+
+    generations = []
+    while True:
+        apart = materialize(_first_branches_apart(shapes, sizes, min_pages, min_z))
+        forks = apart.select("host", "template", "fork").distinct()
+        nodes = shapes.groupBy("host", *at_root, "prior").agg(*_sums()).withColumn("purity", purity)
+        nodes = materialize(sizes.join(nodes.drop("prior"), forks, "left", also_on=["template"]))
+        generations.append(nodes)
+        if not most_rows(apart):
+            return TemplateTree(generations)
+        shapes = materialize(_past_forks(shapes, nodes, apart, sizes))
 
 
 def judge_urls(
@@ -113,11 +119,11 @@ def judge_urls(
     The longest rule that fits decides, and of equally long ones a block. Without one, the URL
     follows its host's tree as far as there are branches, and is blocked if the template it reaches
     has ``reject_purity``. A host without labelled pages has no template and is allowed. A URL that
-    is null or lacks ``://`` has an empty host and path. Repeated rows stay; other columns are
-    ignored.
+    is null or lacks ``://`` has an empty host and path. Repeated rows stay, other columns are
+    ignored, and an empty table gives no rows.
     """
     urls = pages.select("page_id", url_host("url").alias("host"), url_path("url").alias("path"))
-    urls = urls.withColumn("segments", _segments(F.col("path"), tree.max_depth))
+    urls = urls.withColumn("segments", _segments(F.col("path")))
     shapes = materialize(urls.groupBy(_SHAPE).count())
     walked = GroupSizes(shapes, _SHAPE, "count").join(urls, _walk(shapes, tree), "left")
 
@@ -131,69 +137,94 @@ def judge_urls(
         for rule in ranked
     ]
     learned = F.when(F.col("place.purity") >= reject_purity, BLOCK).otherwise(ALLOW)
+    further = F.repeat(F.lit(f"/{_WILDCARD}"), F.size("segments") - 1 - F.col("place.depth"))
     return walked.withColumn("winner", F.coalesce(*fitting, winner)).select(
         "page_id",
         "host",
         "path",
         F.col("winner.name").alias("rule"),
         F.coalesce("winner.verdict", learned).alias("verdict"),
-        "place.template",
+        F.btrim(F.concat("place.template", further), F.lit(_END)).alias("template"),
         "place.purity",
     )
 
 
-def _segments(path: Column, max_depth: int) -> Column:
-    """The path's segments, with hexadecimal ids as ``{id}`` and other numbers as ``{n}``."""
+def _segments(path: Column) -> Column:
+    """The path's segments and its end, with hexadecimal ids as ``{id}`` and numbers as ``{n}``."""
     general = F.regexp_replace(F.regexp_replace(path, _ID, "{id}"), "[0-9]+", "{n}")
-    return F.split(F.btrim(general, F.lit("/")), "/+", max_depth)
+    return F.array_append(F.split(F.btrim(general, F.lit("/")), "/+"), _END)
 
 
 def _sums() -> list[Column]:
     return [F.sum("pages").alias("pages"), F.sum("bad").alias("bad")]
 
 
-def _purity(prior: Column | float, smoothing: float) -> Column:
-    return (F.col("bad") + prior * smoothing) / (F.col("pages") + smoothing)
-
-
-def _merge_similar(shapes: DataFrame, sizes: GroupSizes, min_pages: int, min_z: float) -> DataFrame:
-    """Replace ``segment`` by the wildcard unless a z-test tells it from its siblings."""
-    branches = shapes.groupBy("host", "parent", "segment").agg(*_sums())
-    families = branches.groupBy("host", "parent").agg(
+def _first_branches_apart(
+    shapes: DataFrame, sizes: GroupSizes, min_pages: int, min_z: float
+) -> DataFrame:
+    """Per node, the first depth with segments that a z-test tells from their siblings, and those."""
+    ahead = F.posexplode(F.slice("segments", F.col("depth") + 1, F.size("segments")))
+    branches = materialize(
+        shapes.select("host", "template", "depth", "pages", "bad", ahead.alias("step", "segment"))
+        .groupBy("host", "template", F.expr("depth + step + 1 AS fork"), "segment")
+        .agg(*_sums())
+    )
+    families = branches.groupBy("host", "template", "fork").agg(
         F.sum("pages").alias("all_pages"), (F.sum("bad") / F.sum("pages")).alias("share")
     )
     surplus = F.expr("bad - pages * share")
     variance = F.expr("pages * share * (1 - share) * (1 - pages / all_pages)")
     differs = (F.col("pages") >= min_pages) & (variance > 0) & (surplus**2 >= min_z**2 * variance)
-    apart = sizes.join(branches, families, also_on=["parent"]).where(differs)
-    apart = apart.selectExpr("host", "parent", "segment", "segment AS own")
-    merged = sizes.join(shapes, apart, "left", also_on=["parent", "segment"])
-    return merged.withColumn("segment", F.coalesce("own", F.lit(_WILDCARD))).drop("own")
+    apart = sizes.join(branches, families, also_on=["template", "fork"]).where(differs)
+    apart = apart.select("host", "template", "fork", "segment")
+    first = apart.groupBy("host", "template").agg(F.min("fork").alias("fork"))
+    return sizes.join(apart, first, also_on=["template", "fork"])
+
+
+def _past_forks(
+    shapes: DataFrame, nodes: DataFrame, apart: DataFrame, sizes: GroupSizes
+) -> DataFrame:
+    """Move the shapes that reach their node's fork into a branch apart, or else the merged one."""
+    forked = nodes.where("fork IS NOT NULL").select("host", "template", "fork", "purity")
+    shapes = sizes.join(shapes, forked, also_on=["template"])
+    shapes = shapes.withColumn("segment", F.expr("get(segments, fork - 1)")).dropna(subset="segment")
+    own = apart.selectExpr("host", "template", "segment", "segment AS own")
+    segment = F.coalesce("own", F.lit(_WILDCARD))
+    skipped = F.repeat(F.lit(f"/{_WILDCARD}"), F.expr("fork - depth - 1"))
+    step = F.when(segment == _END, segment).otherwise(F.concat(F.lit("/"), segment))
+    return sizes.join(shapes, own, "left", also_on=["template", "segment"]).select(
+        *_SHAPE,
+        "pages",
+        "bad",
+        F.col("template").alias("parent"),
+        segment.alias("segment"),
+        F.concat("template", skipped, step).alias("template"),
+        F.col("fork").alias("depth"),
+        F.col("purity").alias("prior"),
+    )
 
 
-def _places(tree: TemplateTree, depth: int, name: str) -> DataFrame:
-    level = tree.nodes.where(F.col("depth") == depth)
-    return level.withColumn(name, F.struct("depth", "template", "purity"))
+def _places(nodes: DataFrame, name: str) -> DataFrame:
+    return nodes.withColumn(name, F.struct("template", "depth", "fork", "purity"))
 
 
 def _walk(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
     """The ``place`` that each shape of path reaches. The URLs take no part in these joins."""
-    sizes = GroupSizes(shapes, ["host"])
-    roots = _places(tree, 0, "place").select("host", "place")
-    walked = sizes.join(shapes.select(_SHAPE), roots, "left")
-    for depth in range(1, tree.levels + 1):
-        walked = _descend(walked, tree, depth, sizes)
-    return materialize(walked)
+    sizes, (roots, *generations) = GroupSizes(shapes, ["host"]), tree.generations
+    roots = _places(roots, "place").select("host", "place")
+    walked = materialize(sizes.join(shapes.select(_SHAPE), roots, "left"))
+    for nodes in generations:
+        walked = materialize(_descend(walked, nodes, sizes))
+    return walked
 
 
-def _descend(walked: DataFrame, tree: TemplateTree, depth: int, sizes: GroupSizes) -> DataFrame:
+def _descend(walked: DataFrame, nodes: DataFrame, sizes: GroupSizes) -> DataFrame:
     """Move each shape's ``place`` to its own branch, else to the wildcard, else leave it."""
-    segment = F.get("segments", depth - 1)
-    walking = segment.isNotNull() & (F.col("place.depth") == depth - 1)
-    parent = F.when(walking, F.col("place.template"))
+    segment = F.expr("get(segments, place.fork - 1)")
+    parent = F.when(segment.isNotNull(), F.col("place.template"))
     rows = walked.withColumns({"segment": segment, "parent": parent})
-    own = _places(tree, depth, "own").select("host", "parent", "segment", "own")
-    merged = _places(tree, depth, "merged").where(F.col("segment") == _WILDCARD)
+    own = _places(nodes, "own").select("host", "parent", "segment", "own")
+    merged = _places(nodes, "merged").where(F.col("segment") == _WILDCARD)
     rows = sizes.join(rows, own, "left", also_on=["parent", "segment"])
     rows = sizes.join(rows, merged.select("host", "parent", "merged"), "left", also_on=["parent"])
     return rows.withColumn("place", F.coalesce("own", "merged", "place")).select(walked.columns)

@@ -1,12 +1,15 @@
 """URL rules and path templates, on made-up sites."""
 
+import math
+from collections import defaultdict
 from random import Random
 
 import pytest
 
+from dugout.llm.jobs import url_verdicts
 from dugout.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls, learn_templates
 from tests.llm.texts import with_clashing_columns, words
-from tests.support import limited, physical_plan, tuples
+from tests.support import assert_same_rows, dicts, limited, physical_plan, stated, tuples
 
 RULES = [
     Rule(ALLOW, "org"),
@@ -53,7 +56,7 @@ def test_unseen_urls_are_judged_by_their_templates_without_python(spark):
     rows = tuples(judged, "page_id verdict host template")
     assert [row[1] == BLOCK for row in rows] == [mostly_bad for *_, mostly_bad in unseen]
     assert {host + template for _, verdict, host, template in rows if verdict == BLOCK} == {
-        "shop.example/*/{n}/*",
+        "shop.example/*/{n}/print",
         "shop.example/tag/*",
         "blog.example/session/*",
         "spam.example/*/*",
@@ -64,15 +67,64 @@ def test_unseen_urls_are_judged_by_their_templates_without_python(spark):
 def test_purity_is_smoothed_towards_the_parent(spark, group_rows):
     session = limited(spark, group_rows)
     labelled = [("x://h/bad/deep/er", True)] * 10 + [(f"x://h/{w}", False) for w in "abcdefghij"]
-    tree = learned(session, [*labelled, ("x://h/bad/deep/er", None)], max_depth=1)
-    urls = ["x://h/bad/deep/er", "x://h/bad/deep", "x://unknown/bad/deep/er"]
+    tree = learned(session, [*labelled, ("x://h/bad/deep/er", None)])
+    urls = ["x://h/bad/deep/er", "x://h/other", "x://unknown/bad/deep/er"]
     assert tuples(judge_urls(pages(session, urls), tree), "page_id template purity verdict") == [
-        (0, "/bad/deep/er", pytest.approx((10 + 2 * 0.5) / 12), BLOCK),
+        (0, "/bad/*/*", pytest.approx((10 + 2 * 0.5) / 12), BLOCK),
         (1, "/*", pytest.approx((0 + 2 * 0.5) / 12), ALLOW),
         (2, None, None, ALLOW),
     ]
 
 
+@pytest.mark.parametrize("depth", [10, 3000])
+def test_a_template_is_found_at_any_depth_in_one_round(spark, depth):
+    site = "x://h" + "/a" * (depth - 1)
+    labelled = [(f"{site}/{kind}/{w}", kind == "tag") for kind in ("tag", "post") for w in "abcdefghij"]
+    tree = learned(spark, labelled)
+    judged = judge_urls(pages(spark, [f"{site}/tag/new", f"{site}/post/new", "x://h/a"]), tree)
+    assert tuples(judged, "page_id verdict") == [(0, BLOCK), (1, ALLOW), (2, ALLOW)]
+    assert tuples(tree.nodes, "depth fork") == [(0, depth), (depth, None), (depth, None)]
+
+
+def plain_purity(path, labelled, prior, depth=0):
+    """Follow one path down the tree of one host, which is grown on the way."""
+    purity = (sum(bad for _, bad in labelled) + 2 * prior) / (len(labelled) + 2)
+    for level in range(depth, len(path)):
+        family = [row for row in labelled if len(row[0]) > level]
+        branches, apart = defaultdict(list), set()
+        for other, bad in family:
+            branches[other[level]].append(bad)
+        for segment, labels in branches.items():
+            share, count = sum(bad for _, bad in family) / len(family), len(labels)
+            error = math.sqrt(count * share * (1 - share) * (1 - count / len(family)))
+            if count >= 5 and error and abs(sum(labels) - count * share) >= 3 * error:
+                apart.add(segment)
+        if apart:
+            own = {path[level]} & apart or branches.keys() - apart
+            below = [row for row in family if row[0][level] in own]
+            return plain_purity(path, below, purity, level + 1) if below else purity
+    return purity
+
+
+def test_purities_are_those_of_a_plain_tree(spark):
+    random = Random(5)
+    paths = ["".join(random.choices("aabcd", k=random.randint(1, 4))) + "." for _ in range(1700)]
+    labelled = [(path, random.random() < (0.9 if "ab" in path else 0.1)) for path in paths[200:]]
+    urls = [f"x://h/{'/'.join(path[:-1])}" for path in paths]
+    tree = learned(spark, zip(urls[200:], (bad for _, bad in labelled)))
+    prior = (sum(bad for _, bad in labelled) + 1) / (len(labelled) + 2)
+    found = dict(tuples(judge_urls(pages(spark, urls[:200]), tree), "page_id purity"))
+    assert [*found.values()] == pytest.approx([plain_purity(p, labelled, prior) for p in paths[:200]])
+    assert len(tree.generations) > 3
+
+
+def test_the_job_follows_its_rules_where_they_fit_and_the_tree_elsewhere(spark, large_tables):
+    rows = dicts(url_verdicts(spark, large_tables).drop("template", "purity"))
+    assert {row["verdict"] for row in rows if row["rule"] is None} == {ALLOW, BLOCK}
+    by_rule = [row | {"verdict": row["rule"] and row["verdict"]} for row in rows]
+    assert_same_rows(by_rule, stated(large_tables, "url_rule_verdicts"))
+
+
 def test_urls_are_joined_once_however_deep_the_tree(spark):
     session = limited(spark, group_rows=1000)
     tree = learned(session, [("x://h/a/b/c", True)] * 20)
