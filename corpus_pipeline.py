@@ -3,7 +3,8 @@
 Each stage takes a session, the documents that its predecessor kept, and the folder of stored
 tables. Its result is written as Parquet under the session's checkpoint folder and read back for the
 next, so a lost executor never repeats an earlier stage. All stages but the last keep their input's
-columns.
+columns, whatever those are called. Each reads texts of any length whole, and gives no rows for an
+empty table.
 
     spark-submit corpus_pipeline.py TABLES OUT
 """
@@ -20,20 +21,30 @@ from dugout.llm.line_dedup import dedup_lines
 from dugout.llm.near_dedup import drop_near_duplicates
 from dugout.llm.packing import pack_documents, tokenizer_file
 from dugout.llm.quality import keep_good
-from dugout.llm.tables import BENCHMARK, DOCUMENTS
+from dugout.llm.tables import BENCHMARK, DOCUMENTS, LABELS
 from dugout.session import build_session
-from dugout.storage import matching_paths, output_folder, temporary_tables, write_table
+from dugout.storage import (
+    create_if_absent,
+    matching_paths,
+    output_folder,
+    temporary_tables,
+    write_table,
+)
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier fitted to the stored labels rejects. Null is scored as empty text."""
+    """Drop what a classifier fitted to the stored labels rejects.
+
+    Null is scored as empty text, a score at the very threshold stays, and repeated rows fare alike.
+    """
     return keep_good(docs, quality_classifier(spark, sf_dir))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave each common line in one document, and correct ``n_chars`` where a text has changed.
 
-    A document goes if that leaves it without a word. One that came null or empty stays.
+    A document goes if that leaves it without a word. One that came null or empty stays. The largest
+    id keeps a line, and rows that repeat an id count as one document and all remain.
     """
     doc = F.col("doc")
     stripped = dedup_lines(docs).where((F.col("n_dropped") == 0) | doc["text"].rlike(r"\S"))
@@ -45,19 +56,26 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near copies, once. Texts without words all stay."""
+    """Keep the smallest id of each group of near copies, once.
+
+    A pair at the very threshold is linked. Null and wordless texts stay, as do rows without an id.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that hold half of a stored benchmark item or more. Null texts stay."""
+    """Drop the rows that hold half of a stored benchmark item or more, or the whole of a brief one.
+
+    Null and empty texts stay. Each row is judged by its own text, so repeated rows fare alike.
+    """
     return drop_contaminated(docs, BENCHMARK.read(spark, sf_dir))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece, with its token ids and its place in a sequence of 2,048.
 
-    A null or empty text is only its end token. ``assemble_sequences`` gives the padded sequences.
+    A null or empty text is only its end token, a long one is cut into several pieces, and a repeated
+    row is packed each time. ``assemble_sequences`` gives the padded sequences.
     """
     return pack_documents(docs, tokenizer_file())
 
@@ -75,10 +93,12 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     """Apply all stages to the stored documents. A stage's working tables go when it is done.
 
     With an ``out_dir`` the stages' results outlive the application, and a later run carries on
-    after the last one that is complete. Such a folder therefore serves one version of the tables.
+    after the last one that is complete. If the tables have changed since, it raises ValueError.
     Each attempt at a stage writes a folder of its own, so nothing is ever overwritten.
     """
     docs, folder, resuming = DOCUMENTS.read(spark, sf_dir), output_folder(spark, out_dir), True
+    if out_dir:
+        _require_same_tables(spark, sf_dir, out_dir)
     for name, stage in STAGES:
         finished = matching_paths(spark, f"{folder}/{name}/attempt-*/_SUCCESS")
         if resuming := resuming and bool(finished):
@@ -90,6 +110,17 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     return docs
 
 
+def _require_same_tables(spark: SparkSession, sf_dir: str, out_dir: str) -> None:
+    """Mark a folder with the names, sizes and times of the files that its first run was given."""
+    paths = [table.path(sf_dir) for table in (DOCUMENTS, LABELS, BENCHMARK)]
+    files = spark.read.load(paths, format="binaryFile", recursiveFileLookup=True)
+    (signature,) = files.selectExpr("hex(bit_xor(xxhash64(path, length, modificationTime)))").first()
+    if not (marks := matching_paths(spark, f"{out_dir}/_tables-*")):
+        create_if_absent(spark, f"{out_dir}/_tables-{signature}")
+    elif not all(mark.endswith(f"-{signature}") for mark in marks):
+        raise ValueError(f"{out_dir} holds stages of other tables; choose a new folder.")
+
+
 def main(arguments: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
     parser.add_argument("tables", help="the folder of the documents, labels and benchmark tables")
