@@ -21,7 +21,7 @@ _EXPANDED_AT_ONCE = 4
 
 
 def draw_levels(count: int, links: int) -> np.ndarray:
-    """The top layer of nodes in random order: each layer keeps one in ``links`` of the one below."""
+    """The top layer of nodes in random order: one in ``links`` reaches the next layer."""
     return (np.log(count / np.arange(1, count + 1)) / np.log(links)).astype(int)
 
 
@@ -88,7 +88,7 @@ class Graph:
     def _walk(
         self, layer: np.ndarray, queries: np.ndarray, entries: np.ndarray, beam: int
     ) -> np.ndarray:
-        """Best-first search, until a query has expanded all of the ``beam`` nearest nodes it saw."""
+        """Best-first search, until a query has expanded all the ``beam`` nearest nodes it saw."""
         seen = np.zeros((len(queries), len(self.points) + 1), bool)
         seen[:, FREE] = True
         nodes = np.full((len(queries), beam), FREE, np.int32)

@@ -242,15 +242,15 @@ def _describe(tag: str, attributes: str) -> tuple[str, Claim]:
     names = [tag if "-" in tag else "", *(values.get(name, "") for name in ("class", "id", "role"))]
     labels = _MODIFIER.sub("", _hyphenated(" ".join(names)))
     words = _WORD.findall(labels)
-    kinds = _WORD.findall(_hyphenated(f"{values.get('class', '')} {values.get('role', '')}"))
     hidden = "hidden" in values or _INVISIBLE_STYLE.search(values.get("style", "").lower())
     if hidden or tag in FURNITURE_TAGS:
         claim = Claim.FURNITURE
     elif tag in _NEVER_FURNITURE:
         claim = Claim.NOTHING
     elif FURNITURE_WORDS.intersection(words):
-        only_by_id = tag == "section" and not FURNITURE_WORDS.intersection(kinds)
-        claim = Claim.SECTION_ID if only_by_id and "comment" not in labels else Claim.NAMED_FURNITURE
+        kinds = _WORD.findall(_hyphenated(f"{values.get('class', '')} {values.get('role', '')}"))
+        is_kind = tag != "section" or FURNITURE_WORDS.intersection(kinds) or "comment" in labels
+        claim = Claim.NAMED_FURNITURE if is_kind else Claim.SECTION_ID
     elif tag == "header" or _PAGE_HEADER.search(labels):
         claim = Claim.HEADER
     else:

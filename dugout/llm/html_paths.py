@@ -3,7 +3,8 @@
 Tags alone would put a cookie notice, an article and a reader's comment on one path, ``div/p``. So a
 step also tells what the page's structure shows of its element: whether it is in doubt, one of a
 series of records, or the core that holds the headline and its text. These only weigh on a path's
-score. Just what HTML itself defines as furniture, such as ``nav`` or a hidden element, gets no path.
+score. Just what HTML itself defines as furniture, such as ``nav`` or a hidden element, gets no
+path.
 """
 
 import re
@@ -88,7 +89,7 @@ def _within(page: Page, containers: Iterable[Element]) -> set[Element]:
 
 
 def _claimants(page: Page, claims: Callable[[Element], bool]) -> dict[Element, Element]:
-    """For each element in one that ``claims``, the nearest such. No claim reaches into ``<main>``."""
+    """For each element in one that ``claims``, the nearest such. None reaches into ``<main>``."""
     nearest = {}
     for element in page.elements:
         if claims(element):
@@ -140,11 +141,8 @@ def _unlink_headlines(page: Page) -> None:
 
 def _headline(blocks: list[Block], claimants: dict[Element, Element]) -> Block | None:
     """The highest heading outside page headers; among equals the first that is not in doubt."""
-    headings = (
-        block
-        for block in blocks
-        if block.is_heading and claimants.get(block.element, block.element).claim is not Claim.HEADER
-    )
+    in_header = {each for each, claimant in claimants.items() if claimant.claim is Claim.HEADER}
+    headings = (block for block in blocks if block.is_heading and block.element not in in_header)
     return min(headings, key=lambda b: (b.element.tag, b.element in claimants), default=None)
 
 
@@ -188,7 +186,7 @@ def _is_paragraph(block: Block) -> bool:
 
 
 def _boxes(page: Page, apart: set[Element]) -> tuple[set[Element], set[Element]]:
-    """Named boxes of plain text beside bare paragraphs: single insets, and those appended to a text.
+    """Named boxes of plain text beside bare paragraphs: single insets, and appended ones.
 
     That is how adverts and readers' remarks lie in an article, whatever they are called.
     """

@@ -122,12 +122,9 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     fitted = materialize(rounded.select("steps").distinct())
     whitening = fit_whitening(fitted, "steps").leading(4)
     explained = F.lit(whitening.explained.tolist()).cast("array<double>")
-    measured = rounded.select(
-        "vec_id",
-        _scaled_deviation(fitted, "steps", whitening.count).alias("deviation"),
-        whitening.whiten("steps").alias("coordinates"),
-    )
-    return measured.select("*", F.posexplode("coordinates").alias("place", "whitened")).select(
+    measured = rounded.withColumn("deviation", _scaled_deviation(fitted, "steps", whitening.count))
+    coordinates = F.posexplode(whitening.whiten("steps")).alias("place", "whitened")
+    return measured.select("*", coordinates).select(
         "vec_id",
         (F.col("place") + 1).alias("component"),
         F.lit(whitening.count).cast("long").alias("n"),

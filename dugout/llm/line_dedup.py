@@ -80,7 +80,7 @@ def strip_lines(
 
 
 def _join_in_shares(rows: DataFrame, drops: DataFrame) -> DataFrame:
-    """Deal the copies of a row over all tasks. Any share gives the same result, so chance may pick."""
+    """Deal the copies of a row over all tasks. The deal is stored, so a retry repeats it."""
     key, shares = ["doc_id", "text_hash"], shuffle_width(rows.sparkSession)
     wanted = drops.join(rows.select(key).distinct(), key, "left_semi")
     offered = wanted.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))))

@@ -4,10 +4,10 @@ Rows are the leaves of one tree per group, and the groups' roots are the leaves
 digest is SHA-256 in lower-case hex, and a node's digest is that of its children's, end to end.
 
 The proofs come from pointer jumping. Every node starts with a *segment* that leads to its parent:
-its siblings to the left and to the right. Each self-join appends the segment of the ancestor reached
-so far and so doubles the distance, until all nodes point at the root. Leaves travel inside their
-parent's row and make the last jump together, so no table that is stored or shuffled holds a proof
-per row, and the texts are read once and never move.
+its siblings to the left and to the right. Each self-join appends the segment of the ancestor
+reached so far and so doubles the distance, until all nodes point at the root. Leaves travel inside
+their parent's row and make the last jump together, so no table that is stored or shuffled holds a
+proof per row, and the texts are read once and never move.
 """
 
 from collections.abc import Sequence

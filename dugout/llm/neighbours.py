@@ -102,8 +102,8 @@ class VectorIndex:
 
         Returns ``query_id``, ``rank``, ``vec_id`` and the exact distance as ``score``. Ties go to
         the smaller id, and a query never finds the row with its own id. Queries are treated like
-        the rows of ``build``. A wider ``beam`` finds more and takes longer. An ``exhaustive`` search
-        ignores the graphs and measures every distance.
+        the rows of ``build``. A wider ``beam`` finds more and takes longer. An ``exhaustive``
+        search ignores the graphs and measures every distance.
         """
         points, count = _points(queries, key, vector)
         query_blocks = max(1, math.ceil(count / block_rows))

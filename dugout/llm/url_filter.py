@@ -5,8 +5,8 @@ at once. Sibling branches whose labels do not differ significantly from those of
 are merged into one ``*`` branch, with everything below them. A template is rejected if its smoothed
 purity, the share of bad pages drawn towards that of its parent, is high.
 
-Levels at which all siblings merge are skipped: a node records the depth of its next *fork*. So paths
-of any depth are examined whole, in as many rounds as the tree has forks above one another.
+Levels at which all siblings merge are skipped: a node records the depth of its next *fork*. So
+paths of any depth are examined whole, in as many rounds as the tree has forks above one another.
 """
 
 from collections.abc import Sequence
@@ -89,8 +89,8 @@ def learn_templates(
     """
     segments = _segments(url_path("url")).alias("segments")
     urls = labelled.select(url_host("url").alias("host"), segments, "bad")
-    counted = urls.groupBy(_SHAPE).agg(F.count("bad").alias("pages"), F.count_if("bad").alias("bad"))
-    shapes, (pages, bad) = measure(counted.where("pages > 0"), *_sums())
+    counts = F.count("bad").alias("pages"), F.count_if("bad").alias("bad")
+    shapes, (pages, bad) = measure(urls.groupBy(_SHAPE).agg(*counts).where("pages > 0"), *_sums())
     sizes, nothing = GroupSizes(shapes, ["host"]), F.lit(None).cast("string")
     at_root = {"parent": nothing, "segment": nothing, "template": F.lit(""), "depth": F.lit(0)}
     shapes = shapes.withColumns(at_root | {"prior": F.lit(((bad or 0) + 1) / ((pages or 0) + 2))})
@@ -162,7 +162,7 @@ def _sums() -> list[Column]:
 def _first_branches_apart(
     shapes: DataFrame, sizes: GroupSizes, min_pages: int, min_z: float
 ) -> DataFrame:
-    """Per node, the first depth with segments that a z-test tells from their siblings, and those."""
+    """Per node, the segments that a z-test tells from their siblings, at the first such depth."""
     ahead = F.posexplode(F.slice("segments", F.col("depth") + 1, F.size("segments")))
     branches = materialize(
         shapes.select("host", "template", "depth", "pages", "bad", ahead.alias("step", "segment"))
@@ -187,7 +187,8 @@ def _past_forks(
     """Move the shapes that reach their node's fork into a branch apart, or else the merged one."""
     forked = nodes.where("fork IS NOT NULL").select("host", "template", "fork", "purity")
     shapes = sizes.join(shapes, forked, also_on=["template"])
-    shapes = shapes.withColumn("segment", F.expr("get(segments, fork - 1)")).dropna(subset="segment")
+    shapes = shapes.withColumn("segment", F.expr("get(segments, fork - 1)"))
+    shapes = shapes.where("segment IS NOT NULL")
     own = apart.selectExpr("host", "template", "segment", "segment AS own")
     segment = F.coalesce("own", F.lit(_WILDCARD))
     skipped = F.repeat(F.lit(f"/{_WILDCARD}"), F.expr("fork - depth - 1"))

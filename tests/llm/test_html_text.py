@@ -79,7 +79,8 @@ LAYOUTS = {
     "comments under an unknown name": f"<div>{STORY}</div><div class=kommentare>{REMARKS}</div>",
     "a thread at the article's end": f"<article>{STORY}<div id=xq_thread>{REMARKS}</div></article>",
     "adverts under an unknown name": f"""<article><h1>Title</h1><p>{BODY[0]}<div class=werbung>
-        Jetzt kaufen, später zahlen!</div><p>{BODY[1]}<div class=pub><p>Soldes !</div><p>{BODY[2]}""",
+        Jetzt kaufen, später zahlen!</div><p>{BODY[1]}
+        <div class=pub><p>Soldes !</div><p>{BODY[2]}""",
 }
 
 # Parts of an article that resemble comments or furniture.

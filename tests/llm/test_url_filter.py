@@ -79,8 +79,8 @@ def test_purity_is_smoothed_towards_the_parent(spark, group_rows):
 @pytest.mark.parametrize("depth", [10, 3000])
 def test_a_template_is_found_at_any_depth_in_one_round(spark, depth):
     site = "x://h" + "/a" * (depth - 1)
-    labelled = [(f"{site}/{kind}/{w}", kind == "tag") for kind in ("tag", "post") for w in "abcdefghij"]
-    tree = learned(spark, labelled)
+    urls = [f"{site}/{kind}/{word}" for kind in ("tag", "post") for word in "abcdefghij"]
+    tree = learned(spark, ((url, "/tag/" in url) for url in urls))
     judged = judge_urls(pages(spark, [f"{site}/tag/new", f"{site}/post/new", "x://h/a"]), tree)
     assert tuples(judged, "page_id verdict") == [(0, BLOCK), (1, ALLOW), (2, ALLOW)]
     assert tuples(tree.nodes, "depth fork") == [(0, depth), (depth, None), (depth, None)]
@@ -114,7 +114,8 @@ def test_purities_are_those_of_a_plain_tree(spark):
     tree = learned(spark, zip(urls[200:], (bad for _, bad in labelled)))
     prior = (sum(bad for _, bad in labelled) + 1) / (len(labelled) + 2)
     found = dict(tuples(judge_urls(pages(spark, urls[:200]), tree), "page_id purity"))
-    assert [*found.values()] == pytest.approx([plain_purity(p, labelled, prior) for p in paths[:200]])
+    expected = [plain_purity(path, labelled, prior) for path in paths[:200]]
+    assert list(found.values()) == pytest.approx(expected)
     assert len(tree.generations) > 3
 
 
