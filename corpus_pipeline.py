@@ -74,8 +74,8 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece, with its token ids and its place in a sequence of 2,048.
 
-    A null or empty text is only its end token, a long one is cut into several pieces, and a repeated
-    row is packed each time. ``assemble_sequences`` gives the padded sequences.
+    A null or empty text is only its end token, a long one is cut into several pieces, and a
+    repeated row is packed each time. ``assemble_sequences`` gives the padded sequences.
     """
     return pack_documents(docs, tokenizer_file())
 
@@ -114,7 +114,8 @@ def _require_same_tables(spark: SparkSession, sf_dir: str, out_dir: str) -> None
     """Mark a folder with the names, sizes and times of the files that its first run was given."""
     paths = [table.path(sf_dir) for table in (DOCUMENTS, LABELS, BENCHMARK)]
     files = spark.read.load(paths, format="binaryFile", recursiveFileLookup=True)
-    (signature,) = files.selectExpr("hex(bit_xor(xxhash64(path, length, modificationTime)))").first()
+    each_file = F.xxhash64("path", "length", "modificationTime")
+    (signature,) = files.agg(F.hex(F.bit_xor(each_file))).first()
     if not (marks := matching_paths(spark, f"{out_dir}/_tables-*")):
         create_if_absent(spark, f"{out_dir}/_tables-{signature}")
     elif not all(mark.endswith(f"-{signature}") for mark in marks):

@@ -35,7 +35,7 @@ def byte_limit(spark: SparkSession) -> int:
 
 
 def row_weight(rows: DataFrame) -> Column:
-    """What a row counts towards the group limit: one, or more if its text would fill a file sooner."""
+    """What a row counts towards the group limit: one, or more if it has very much text."""
     spark, texts = rows.sparkSession, []
     for field in rows.schema:
         if field.dataType == StringType():

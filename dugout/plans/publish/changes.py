@@ -21,7 +21,8 @@ def actions_since(
 ) -> DataFrame:
     """What a refresh would do with each league of a site that was last refreshed at ``moment``.
 
-    Only digests are compared and no list is parsed, so a season's score lines are taken for granted.
+    Only digests are compared and no list is parsed, so a season's score lines are taken for
+    granted.
     """
 
     def digests(known: DataFrame) -> DataFrame:

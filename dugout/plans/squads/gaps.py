@@ -42,7 +42,7 @@ def restored_squads(
     """
     picks = picks.where(F.col("gw").between(1, gameweeks))
     drafts = choices.where("entry IS NOT NULL").selectExpr(*LEAGUE, "entry", "0", "element")
-    bases = squads(picks.select(*LINEUP, "element").union(drafts)).withColumnRenamed("gw", "base_gw")
+    bases = squads(picks.select(*LINEUP, "element").union(drafts)).toDF(*ENTRY, "base_gw", "squad")
     is_last = "get(applied, place + 1).element IS DISTINCT FROM move.element"
     restored = (
         missing_lineups(picks, entries)

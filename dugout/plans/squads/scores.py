@@ -37,7 +37,8 @@ SCORE_TITLES = {"player_name": "Player Name", "price": "Price"}
 # The runs of those columns that are the same for a whole line-up, and for a player's week anywhere.
 _PER_LINEUP = {"_team": "team_id entry_name player_first_name player_last_name".split()}
 _PER_WEEK = {
-    "_week": "total_points minutes_played first_name second_name web_name element_type team".split(),
+    "_week": """total_points minutes_played first_name second_name web_name element_type
+        team""".split(),
     "_price": ["player_name", "price"],
 }
 

@@ -4,7 +4,8 @@ Picks are by far the largest table, and publishing groups them by team and joins
 members. Stored in the same number of buckets, both tables already lie as that needs them. The key
 is the league and the team within it, since a bucket per league would give an open league one task.
 
-A bucketed table is a plain Parquet folder with one marker file, so every other job reads it as ever.
+A bucketed table is a plain Parquet folder with one marker file, so every other job reads it as
+ever.
 """
 
 import uuid
@@ -38,8 +39,8 @@ def read_by_team(spark: SparkSession, path: str, schema: str) -> DataFrame:
             location = qualified_path(spark, path).replace("\\", "\\\\").replace("'", "\\'")
             with _catalog_entry(spark) as name:
                 spark.sql(
-                    f"CREATE TABLE {name} ({schema}) USING parquet"
-                    f" CLUSTERED BY ({', '.join(ENTRY)}) INTO {buckets} BUCKETS LOCATION '{location}'"
+                    f"CREATE TABLE {name} ({schema}) USING parquet LOCATION '{location}'"
+                    f" CLUSTERED BY ({', '.join(ENTRY)}) INTO {buckets} BUCKETS"
                 )
                 return spark.table(name)
     return spark.read.schema(schema).parquet(path)
@@ -47,7 +48,7 @@ def read_by_team(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 @contextmanager
 def _catalog_entry(spark: SparkSession) -> Iterator[str]:
-    """Spark knows buckets only through its catalog. The entry is external, so the files outlive it."""
+    """Spark knows buckets only through its catalog. The files outlive this external entry."""
     name = f"by_team_{uuid.uuid4().hex}"
     try:
         yield name

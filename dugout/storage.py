@@ -74,7 +74,7 @@ def measure(
 
 
 def _observed(observation: Observation) -> list | None:
-    """None if the figures fail to arrive: a busy application drops events, and ``get`` would hang."""
+    """None if the figures fail to arrive: Spark may drop events, and ``get`` would hang."""
     arrival, deadline = observation._jo.future(), time.monotonic() + _OBSERVATION_SECONDS
     while time.monotonic() < deadline:
         if arrival.isCompleted():
@@ -132,7 +132,7 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
 
 
 def create_if_absent(spark: SparkSession, path: str) -> bool:
-    """Make an empty file unless it exists. Of all callers that try at once, exactly one gets True."""
+    """Make an empty file unless it exists. Of callers that try at once, just one gets True."""
     file_system, located = _locate(spark, path)
     try:
         if file_system.getScheme() == "file":

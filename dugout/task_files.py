@@ -3,7 +3,7 @@
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from urllib.parse import quote
 
 from pyarrow import NativeFile
@@ -30,9 +30,15 @@ def create_file(path: str) -> Iterator[NativeFile]:
     folder = located.rpartition("/")[0]
     file_system.create_dir(folder)
     unfinished = f"{folder}/.{uuid.uuid4().hex}.unfinished"
-    with file_system.open_output_stream(unfinished, buffer_size=_BUFFER_BYTES) as file:
-        yield file
-    file_system.move(unfinished, located)
+    file = file_system.open_output_stream(unfinished, buffer_size=_BUFFER_BYTES)
+    try:
+        with file:
+            yield file
+        file_system.move(unfinished, located)
+    except Exception:
+        with suppress(OSError):
+            file_system.delete_file(unfinished)
+        raise
 
 
 def write_text(path: str, text: str) -> None:

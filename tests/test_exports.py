@@ -126,7 +126,8 @@ def test_records_from_fragments_have_the_bytes_of_those_spelt_whole(spark, odd_t
 def test_a_fragment_may_start_with_any_text(spark):
     rows, fragments = named(spark, 1, [*NAMES, "#1", "{}", ",", "\0"]), {"_name": ["name"]}
     fields = rows.select("n", "name").schema
-    forms = [form("t", fields, {}, of) for of in (fragments, {}) for form in (csv_format, json_format)]
+    spellings = csv_format, json_format
+    forms = [form("t", fields, {}, shared) for shared in (fragments, {}) for form in spellings]
     spelt = with_fragments(rows, fragments).select(*(form.record for form in forms)).collect()
     assert all(row[:2] == row[2:] for row in spelt)
 

@@ -57,7 +57,8 @@ def test_bucketed_picks_meet_their_members_without_an_exchange(spark, odd_tables
     count = edition.teams()[0].count()
     deliver(folder, PICKS, [{"entry_id": 1, "gw": 1, "element": 1}])
     picks, entries = Edition.of_folder(session, folder).teams()
-    assert picks.count() == count + 1 and "Exchange" in physical_plan(managed_lineups(picks, entries))
+    assert picks.count() == count + 1
+    assert "Exchange" in physical_plan(managed_lineups(picks, entries))
 
 
 def test_player_weeks_without_an_owner_are_never_shuffled(spark, small_tables):
