@@ -104,8 +104,7 @@ def packing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every URL by the rules, or else by path templates learned from the pages' content."""
     pages = PAGES.read(spark, data_dir)
-    tree = learn_templates(label_pages(pages, quality_classifier(spark, data_dir)))
-    return judge_urls(pages, tree, URL_RULES)
+    return judge_urls(pages, learn_templates(label_pages(pages)), URL_RULES)
 
 
 def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,23 +1,38 @@
-"""Labelling crawled pages by their content, so that a URL filter can learn to judge them unseen."""
+"""Labelling crawled pages by their content, so that a URL filter can learn to judge them unseen.
+
+These are weak labels for crawls that have no others, made with DataFrame functions only. A template
+pools many pages, so it does not matter much if some labels are wrong.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dugout.llm.byte_cnn import ByteCnn
-from dugout.llm.html_text import main_text
-from dugout.llm.quality import MIN_SCORE, quality_score
-
 # Words of gambling, drug, adult and spam sites, whose prose may well be fluent.
 SPAM_WORDS = r"\b(?:casino|bets|poker|pills|viagra|adult|porn|spam)\b"
 
+_MARKUP = r"(?is)<(script|style|nav)\b.*?(?:</\1>|\z)|<[^>]*+>?"
+
 
 def label_pages(
-    pages: DataFrame, network: ByteCnn, min_score: float = MIN_SCORE, spam: str = SPAM_WORDS
+    pages: DataFrame,
+    min_words: int = 20,
+    min_distinct_share: float = 0.1,
+    min_letter_share: float = 0.6,
+    spam: str = SPAM_WORDS,
 ) -> DataFrame:
-    """Each row's ``url``, and whether it is ``bad``: its article is of low quality, or it has spam.
+    """Each row's ``url``, and whether the page is ``bad``: thin, repetitive, garbled or spam.
 
-    A page without html has no label. Repeated rows stay, and other columns are ignored.
+    The shares are those of different words among the visible words, and of letters among their
+    characters. A page without html has no label. Repeated rows stay, and other columns are ignored.
     """
-    is_poor = quality_score(main_text("html"), network) < min_score
-    bad = F.when(F.isnotnull("html"), is_poor | F.col("html").rlike(spam))
-    return pages.select("url", bad.alias("bad"))
+    words = F.regexp_extract_all(F.regexp_replace("html", _MARKUP, " "), F.lit(r"\S++"), 0)
+    visible = pages.select("url", F.col("html").rlike(spam).alias("is_spam"), words.alias("words"))
+    count, characters = F.size("words"), F.array_join("words", "")
+    letters = F.length(F.regexp_replace(characters, r"[^\p{L}\p{M}]++", ""))
+    bad = (
+        F.col("is_spam")
+        | (count < min_words)
+        | (F.size(F.array_distinct("words")) < min_distinct_share * count)
+        | (letters < min_letter_share * F.length(characters))
+    )
+    return visible.select("url", F.when(F.isnotnull("words"), bad).alias("bad"))

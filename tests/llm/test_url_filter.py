@@ -7,8 +7,9 @@ from random import Random
 import pytest
 
 from dugout.llm.jobs import url_verdicts
+from dugout.llm.page_labels import label_pages
 from dugout.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls, learn_templates
-from tests.llm.texts import with_clashing_columns, words
+from tests.llm.texts import prose, with_clashing_columns, words
 from tests.support import assert_same_rows, dicts, limited, physical_plan, stated, tuples
 
 RULES = [
@@ -119,6 +120,25 @@ def test_purities_are_those_of_a_plain_tree(spark):
     assert len(tree.generations) > 3
 
 
+def test_pages_are_labelled_by_their_visible_text_without_python(spark):
+    text = prose(60, seed=1)
+    # Made-up pages, some of them deliberately corrupted.
+    cases = [
+        (f"<script>{'1;' * 900}</script><p>{text}", False),
+        (f"<nav>{text}</nav><p>Not found.", True),
+        (f"<p>{'buy now ' * 200}", True),
+        (f"<p>{' '.join(f'#{n}%' for n in range(99))} {text}", True),
+        (f"<p>{text} casino", True),
+        ("<" * 100_000, True),
+        ("", True),
+        (None, None),
+    ]
+    rows = [(str(n), html) for n, (html, _) in enumerate(cases)]
+    labelled = label_pages(spark.createDataFrame(rows, "url string, html string"))
+    assert [bad for _, bad in tuples(labelled, "url bad")] == [bad for _, bad in cases]
+    assert "EvalPython" not in physical_plan(labelled) and "Arrow" not in physical_plan(labelled)
+
+
 def test_the_job_follows_its_rules_where_they_fit_and_the_tree_elsewhere(spark, large_tables):
     rows = dicts(url_verdicts(spark, large_tables).drop("template", "purity"))
     assert {row["verdict"] for row in rows if row["rule"] is None} == {ALLOW, BLOCK}
