@@ -14,7 +14,7 @@ tile returns only enough links to connect what it found:
    crowd in a tile. Blocks that are connected already do not meet.
 
 The last step is quadratic in texts that all stay below the threshold of one another yet have few
-shingles of their own, such as the pages of one template. Its blocks are therefore much larger.
+shingles of their own, such as the pages of one template. Its blocks therefore grow with the crowd.
 """
 
 from collections.abc import Iterator
@@ -40,8 +40,9 @@ BLOCK_DOCUMENTS = 256
 # A long document takes up one more place in a block for each so many shingles.
 _SHINGLES_PER_PLACE = 4096
 
-# A text is sent once to each block of its crowd, so in the last step blocks are this much larger.
-_STRAY_BLOCK_FACTOR = 8
+# In the last step a text is sent once to each block of its crowd. So beyond this many blocks, they
+# become up to so many times larger before they become more.
+_FEW_BLOCKS, _MAX_STRETCH = 16, 8
 
 
 def near_duplicates(
@@ -70,8 +71,7 @@ def near_duplicates(
 
     crowds = members.where("blocks > 1")
     if not crowds.isEmpty():
-        strays = _unsettled(crowds, roots)
-        tiles = _stray_tiles(strays, similarity, block_documents * _STRAY_BLOCK_FACTOR)
+        tiles = _stray_tiles(_unsettled(crowds, roots), similarity, block_documents)
         roots = connected_components(roots.unionByName(_links_in_tiles(tiles, similarity)))
 
     sizes = sketches.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))
@@ -145,9 +145,10 @@ def _with_summary(
     return GroupSizes(summary, keys, "members").join(members, lookup(summary.drop("members")), how)
 
 
-def _deal(members: DataFrame, keys: list[str], block_documents: int) -> DataFrame:
+def _deal(members: DataFrame, keys: list[str], block_documents: int, stretch: int = 1) -> DataFrame:
     """Deal each group's members into ``blocks`` even shares, numbered by ``block``."""
-    blocks = f"ceil(sum(places) / {block_documents}) AS blocks"
+    full = f"sum(places) / {block_documents}"
+    blocks = f"ceil(greatest(least({full}, {_FEW_BLOCKS}), {full} / {stretch})) AS blocks"
     dealt = _with_summary(materialize(members), keys, [blocks], "blocks > 1", "left")
     block = F.pmod(F.xxhash64(*keys, "doc_id"), "blocks")
     return dealt.fillna(1, ["blocks"]).withColumn("block", block)
@@ -252,7 +253,7 @@ def _stray_tiles(members: DataFrame, similarity: Similarity, block_documents: in
     members = members.withColumn("seat", F.xxhash64("doc_id", "text"))
     sociable = members.join(_loners(members, similarity), ["anchor", "seat"], "left_anti")
     sociable = sociable.withColumn("stray", F.col("component") != F.col("anchor"))
-    dealt = _deal(sociable, ["anchor", "stray"], block_documents)
+    dealt = _deal(sociable, ["anchor", "stray"], block_documents, _MAX_STRETCH)
     extents = ["max(if(stray, blocks, 0)) AS strays", "max(if(stray, 0, blocks)) AS cores"]
     meetings = _with_summary(dealt, ["anchor"], extents, "strays > 0").selectExpr(
         "*",

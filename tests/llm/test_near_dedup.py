@@ -112,6 +112,13 @@ def test_pages_of_one_template_are_settled_exactly_in_few_seats(spark, seats):
     assert found(spark, pages) == brute_force(pages) and seats[1] <= 15 * len(pages)
 
 
+def test_the_blocks_of_a_growing_crowd_become_larger_before_they_become_more(spark):
+    sizes = [(1, 100), (2, 1000), (3, 4096), (4, 32_768), (5, 65_536)]
+    crowds = spark.createDataFrame(sizes, "doc_id long, places long").selectExpr("*", "doc_id AS a")
+    dealt = near_dedup._deal(crowds, ["a"], 256, stretch=8)
+    assert tuples(dealt, "a blocks") == [(1, 1), (2, 4), (3, 16), (4, 16), (5, 32)]
+
+
 def test_dropping_keeps_one_row_of_each_group_with_all_columns(spark):
     text = prose(100, seed=1)
     rows = [(5, text), (2, edited(text, 1, 1)), (7, "x"), (7, "x"), (8, None), (None, text)]
