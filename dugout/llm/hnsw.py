@@ -8,6 +8,7 @@ Many nodes are inserted, and many queries walk, in step, so that NumPy does the
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
@@ -19,6 +20,9 @@ _CELLS = 1 << 21
 # The nodes of its beam whose neighbours a query looks at in one step.
 _EXPANDED_AT_ONCE = 4
 
+# To a query, a node is one of a crowd if it has a neighbour at this share of its squared distance.
+_CROWDED = 0.1
+
 
 def draw_levels(count: int, links: int) -> np.ndarray:
     """The top layer of nodes in random order: one in ``links`` reaches the next layer."""
@@ -78,15 +82,37 @@ class Graph:
         return self.neighbours[:, start : slots_up_to(level, self.links)]
 
     def search(self, queries: np.ndarray, beam: int) -> np.ndarray:
-        """For each query the ``beam`` nearest nodes that it finds, or all if there are no more."""
+        """For each query the ``beam`` nearest nodes that it finds, or all if there are no more.
+
+        A distant crowd of near copies can fill a beam and so end a walk early. Such a query walks
+        again, around all crowds, and then goes on from what both walks have found.
+        """
         entries = np.zeros((len(queries), 1), np.int32)
         top = (self.neighbours.shape[1] - 1) // self.links - 2
         for level in range(top, 0, -1):
             entries = self._walk(self.layer(level), queries, entries, 1)
-        return self._walk(self.layer(0), queries, entries, min(beam, len(self.points)))
+        base, beam = self.layer(0), min(beam, len(self.points))
+        nodes = self._walk(base, queries, entries, beam)
+
+        reach = _squared_norms(self.points[nodes[:, -1]] - queries)
+        stuck = np.mean(self._spacing[nodes] < _CROWDED * reach[:, None], axis=1) > 0.25
+        around = self._walk(base, queries[stuck], entries[stuck], beam, around_crowds=True)
+        both = np.sort(np.hstack([nodes[stuck], around]))
+        nodes[stuck] = self._walk(base, queries[stuck], both, beam)
+        return nodes
+
+    @cached_property
+    def _spacing(self) -> np.ndarray:
+        """Each node's squared distance from its first and nearest neighbour."""
+        return _squared_norms(self.points[self.neighbours[:, 0]] - self.points)
 
     def _walk(
-        self, layer: np.ndarray, queries: np.ndarray, entries: np.ndarray, beam: int
+        self,
+        layer: np.ndarray,
+        queries: np.ndarray,
+        entries: np.ndarray,
+        beam: int,
+        around_crowds: bool = False,
     ) -> np.ndarray:
         """Best-first search, until a query has expanded all the ``beam`` nearest nodes it saw."""
         seen = np.zeros((len(queries), len(self.points) + 1), bool)
@@ -101,6 +127,8 @@ class Graph:
             seen[walkers, new] = True
             measured = np.full(met.shape, np.inf)
             measured[is_new] = np.nan_to_num(_squared_norms(self.points[new] - queries[walkers]))
+            if around_crowds:
+                measured[is_new & (self._spacing[met] < _CROWDED * measured)] = np.finfo(float).max
 
             best = np.argsort(np.hstack([distances[active], measured]), axis=1)[:, :beam]
             for held, arrived in ((nodes, met), (distances, measured), (waiting, is_new)):
@@ -160,14 +188,17 @@ def _link_back(points: np.ndarray, chosen: np.ndarray, room: int, candidates: in
 
 
 def _diverse(points: np.ndarray, centres: np.ndarray, nearest: np.ndarray, room: int) -> np.ndarray:
-    """Take candidates nearest first, but none that is closer to a taken one than to the centre."""
+    """Take candidates nearest first, but last those closer to a taken one than to the centre.
+
+    Without these last, the near copies of one vector would each be linked to that vector alone.
+    """
     offsets = points[nearest] - centres[:, None, :]
     shadows = squared_distances(offsets, offsets) < _squared_norms(offsets)[:, None, :]
-    rows, eligible = np.arange(len(nearest)), nearest != FREE
-    taken = np.empty((len(nearest), room), np.int32)
+    rows, left = np.arange(len(nearest)), nearest != FREE
+    taken, unshadowed = np.empty((len(nearest), room), np.int32), left.copy()
     for slot in range(room):
-        first = eligible.argmax(axis=1)
-        taken[:, slot] = np.where(eligible[rows, first], nearest[rows, first], FREE)
-        eligible &= ~shadows[rows, first]
-        eligible[rows, first] = False
+        first = np.where(unshadowed.any(axis=1), unshadowed.argmax(axis=1), left.argmax(axis=1))
+        taken[:, slot] = np.where(left[rows, first], nearest[rows, first], FREE)
+        left[rows, first] = False
+        unshadowed &= left & ~shadows[rows, first]
     return taken

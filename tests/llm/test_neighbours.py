@@ -52,6 +52,21 @@ def test_tight_clusters_and_a_crowd_of_near_copies_trap_no_search():
     assert graph_recall(points[200:], points[:200], beam=64) >= 0.97
 
 
+def test_queries_near_a_crowd_that_holds_a_third_of_the_rows_still_get_past_it():
+    random = np.random.default_rng(5)
+    points, queries = random.normal(size=(6000, 64)), random.normal(size=(1000, 64))
+    points[::3] = points[0] + 0.01 * points[::3]
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    nearby = queries[np.argsort(queries @ points[0])[-60:]] / 8
+    assert graph_recall(points, nearby, BEAM) >= 0.97
+
+
+def test_near_copies_find_one_another_although_their_original_is_nearest_to_all():
+    points = 1 + 0.01 * np.random.default_rng(6).normal(size=(2100, 64))
+    points[100] = 1
+    assert graph_recall(points[100:], points[:100], BEAM) >= 0.97
+
+
 def test_layers_thin_out_and_link_only_their_own_members():
     points = np.random.default_rng(2).normal(size=(1000, 8))
     graph, levels = Graph.build(points, links=4, candidates=16), draw_levels(1000, 4)
