@@ -4,6 +4,9 @@ The test is BayesLSH-Lite (Satuluri and Parthasarathy, VLDB 2012). Two signature
 batch of hashes after another. The pair is given up as soon as the posterior probability that it
 reaches the threshold falls below the accepted miss probability; a pair that lasts is verified on
 its full shingle sets.
+
+Verifying begins with the sets' *parities*, the bitmap filter of Sandes, Teodoro and Melo (2020).
+They bound an overlap from above without error, which spares most near misses their full sets.
 """
 
 import math
@@ -19,6 +22,13 @@ from dugout.llm.words import Ragged, hash_shingles, hash_words, mix, random_numb
 # A signature keeps one byte of each minimum, so unequal minima still agree this often.
 _CHANCE_AGREEMENT = 1 / 256
 _POSTERIOR_CELLS = 2000
+_PARITY_BITS = 1024
+
+
+def parity(shingles: np.ndarray) -> bytes:
+    """Deal a set into bins, and keep one bit of each: whether it holds an odd number."""
+    bins = (shingles % _PARITY_BITS).view(np.int64)
+    return np.packbits(np.bincount(bins, minlength=_PARITY_BITS) & 1).tobytes()
 
 
 @dataclass(frozen=True)
@@ -116,6 +126,17 @@ class Similarity:
             candidates, agreed = candidates[plausible], agreed[plausible]
         return candidates
 
+    def may_reach(
+        self, parities: np.ndarray, sizes: np.ndarray, own: int, candidates: np.ndarray
+    ) -> np.ndarray:
+        """The candidate rows that their parities do not rule out as near copies of row ``own``.
+
+        Wherever two parities differ, there is a shingle that only one of the sets has.
+        """
+        unshared = np.bitwise_count(parities[candidates] ^ parities[own]).sum(1, dtype=np.int64)
+        both = sizes[candidates] + sizes[own]
+        return candidates[self.reached(both - unshared, both + unshared)]
+
     def verify(self, own: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
         """For each of some sorted, non-empty sets, whether it is similar enough to ``own``."""
         sizes = np.array([len(other) for other in others])

@@ -1,20 +1,19 @@
 """Groups of near copies: MinHash bands propose, a Bayesian test prunes, the full sets decide.
 
-Candidate pairs are never rows. Documents that share a band meet in *tiles* of bounded size, and a
-tile returns only enough links to connect what it found:
+Candidate pairs are never rows. Documents meet in *tiles* of bounded size, first as bare sketches.
+Only those with a partner that lasts get their texts, and a tile returns only enough links to
+connect what it found:
 
 1. Documents with equal shingle sets are folded into one.
 2. A band's bucket belongs to the *neighbourhood* of its smallest document, so two documents meet
-   about once however many bands they share. Nearly every neighbourhood is one tile. Its members
-   first meet as bare signatures, and only those with a partner that lasts get their texts.
+   about once however many bands they share. Nearly every neighbourhood is one tile.
 3. A crowded neighbourhood is cut into blocks, each a tile with that smallest document in it. This
    connects a group of near copies of any size with work in proportion to that size.
-4. What is then still apart in a crowd is settled exactly. Documents with too many shingles of
-   their own to resemble any other are set aside, and the remaining strays meet each block of the
-   crowd in a tile. Blocks that are connected already do not meet.
+4. The crowds that are then still apart are split anew, into the *circles* of their rarest shingles.
+   A large circle is cut into blocks that meet in pairs, unless they are connected already.
 
-The last step is quadratic in texts that all stay below the threshold of one another yet have few
-shingles of their own, such as the pages of one template. Its blocks therefore grow with the crowd.
+So the pages of one template meet only where they have a field's value in common. Comparisons of
+sketches remain quadratic in the unconnected texts of one circle.
 """
 
 from collections.abc import Iterator
@@ -28,21 +27,22 @@ from pyspark.sql import functions as F
 
 from dugout.llm.batches import map_to_columns, map_to_rows, slices, tuples
 from dugout.llm.components import connected_components
-from dugout.llm.minhash import Similarity
+from dugout.llm.id_filter import split_by_ids
+from dugout.llm.minhash import Similarity, parity
+from dugout.llm.rare_shingles import rare_shingle_circles
 from dugout.llm.repeats import split_repeats
-from dugout.llm.words import sorted_set
 from dugout.operators.lookups import lookup
 from dugout.operators.skew import GroupSizes, spread
-from dugout.storage import materialize
+from dugout.sizes import most_rows
+from dugout.storage import materialize, measure
 
 BLOCK_DOCUMENTS = 256
 
 # A long document takes up one more place in a block for each so many shingles.
 _SHINGLES_PER_PLACE = 4096
 
-# In the last step a text is sent once to each block of its crowd. So beyond this many blocks, they
-# become up to so many times larger before they become more.
-_FEW_BLOCKS, _MAX_STRETCH = 16, 8
+# A sketch is sent once to each block of its circle, so those blocks are this many times larger.
+_CIRCLE_STRETCH = 8
 
 
 def near_duplicates(
@@ -64,15 +64,18 @@ def near_duplicates(
     sketches = materialize(_sketches(texts, similarity))
     originals, copy_links = _fold_copies(sketches.where("doc_id IS NOT NULL AND n_shingles > 0"))
 
+    def joined(links: DataFrame, seats: DataFrame) -> DataFrame:
+        lasting = materialize(_plausible(seats, originals, similarity))
+        found = _links_in_tiles(_with_text(lasting, texts), similarity)
+        return connected_components(links.unionByName(found))
+
     members = _deal(_neighbourhoods(originals, similarity), ["anchor"], block_documents)
-    members = materialize(_with_text(_plausible(members, originals, similarity), texts))
-    links = _links_in_tiles(_block_tiles(members), similarity)
-    roots = connected_components(copy_links.unionByName(links))
+    roots = joined(copy_links, _block_tiles(members))
 
-    crowds = members.where("blocks > 1")
-    if not crowds.isEmpty():
-        tiles = _stray_tiles(_unsettled(crowds, roots), similarity, block_documents)
-        roots = connected_components(roots.unionByName(_links_in_tiles(tiles, similarity)))
+    unsettled = _unsettled(members.where("blocks > 1"), roots)
+    if most_rows(unsettled):
+        circles = _circles(unsettled, texts, similarity, block_documents)
+        roots = joined(roots, _stray_tiles(circles, block_documents * _CIRCLE_STRETCH))
 
     sizes = sketches.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))
     return _with_component(sizes, roots).select(
@@ -94,7 +97,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     if repeated is not None:
         last = F.max_by("row", F.struct("row.text"))
         once = once.union(repeated.groupBy("doc_id").agg(last))
-    kept = once.join(dropped.hint("shuffle_hash"), "doc_id", "left_anti")
+    suspects, others = split_by_ids(once, dropped)
+    kept = others.union(suspects.join(dropped.hint("merge"), "doc_id", "left_anti"))
     return kept.select("row.*").union(docs.where("doc_id IS NULL"))
 
 
@@ -103,9 +107,10 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
         for batch in slices(batches):
             sets, signatures = similarity.sketch(batch["text"])
             digests = [xxhash.xxh3_128_digest(shingles) for shingles in sets]
-            yield batch["doc_id"], list(map(len, sets)), digests, list(map(bytes, signatures))
+            packed = list(map(bytes, signatures)), list(map(parity, sets))
+            yield batch["doc_id"], list(map(len, sets)), digests, *packed
 
-    schema = "doc_id long, n_shingles long, set_digest binary, signature binary"
+    schema = "doc_id long, n_shingles long, set_digest binary, signature binary, parity binary"
     return map_to_columns(texts, sketch, schema)
 
 
@@ -120,8 +125,9 @@ def _fold_copies(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
 def _with_first(rows: DataFrame, key: str) -> DataFrame:
     """The rows that share their ``key`` with others, with the ``first`` document that has it."""
     groups = rows.groupBy(key).agg(F.min("doc_id").alias("first"), F.count("*").alias("size"))
-    shared = materialize(groups.where("size > 1"))
-    return GroupSizes(shared, [key], "size").join(rows, shared.drop("size").hint("shuffle_hash"))
+    shared, (most,) = measure(groups.where("size > 1"), F.max("size"))
+    sizes = GroupSizes(shared, [key], "size", at_most=most or 0)
+    return sizes.join(rows, shared.drop("size").hint("shuffle_hash"))
 
 
 def _neighbourhoods(sketches: DataFrame, similarity: Similarity) -> DataFrame:
@@ -141,44 +147,56 @@ def _with_summary(
 ) -> DataFrame:
     """Join members to the ``figures`` of their group, for those few groups that are ``having``."""
     summary = members.groupBy(keys).agg(F.count("*").alias("members"), *map(F.expr, figures))
-    summary = materialize(summary.where(having))
-    return GroupSizes(summary, keys, "members").join(members, lookup(summary.drop("members")), how)
+    summary, (most,) = measure(summary.where(having), F.max("members"))
+    sizes = GroupSizes(summary, keys, "members", at_most=most or 0)
+    return sizes.join(members, lookup(summary.drop("members"), no_larger_than=summary), how)
 
 
-def _deal(members: DataFrame, keys: list[str], block_documents: int, stretch: int = 1) -> DataFrame:
+def _deal(members: DataFrame, keys: list[str], block_documents: int) -> DataFrame:
     """Deal each group's members into ``blocks`` even shares, numbered by ``block``."""
-    full = f"sum(places) / {block_documents}"
-    blocks = f"ceil(greatest(least({full}, {_FEW_BLOCKS}), {full} / {stretch})) AS blocks"
+    blocks = f"ceil(sum(places) / {block_documents}) AS blocks"
     dealt = _with_summary(materialize(members), keys, [blocks], "blocks > 1", "left")
     block = F.pmod(F.xxhash64(*keys, "doc_id"), "blocks")
     return dealt.fillna(1, ["blocks"]).withColumn("block", block)
 
 
-def _plausible(members: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
-    """All members of crowds, and those of other neighbourhoods that pruning leaves a partner."""
+def _plausible(seats: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
+    """The seats whose sketches leave them a partner of another component in their tile."""
 
     def prune(batches):
-        for anchor, rows in groupby(tuples(batches), itemgetter(0)):
-            _, ids, places, packed = zip(*rows)
-            signatures = np.frombuffer(b"".join(packed), np.uint8).reshape(len(ids), -1)
-            lasting = _with_partner(signatures, similarity)
-            yield from {(anchor, ids[row], places[row], 1, 0) for row in lasting}
-
-    signed = members.where("blocks = 1").hint("shuffle_hash").join(sketches, "doc_id")
-    tiles = spread(signed.select("anchor", "doc_id", "places", "signature"), "anchor")
-    schema = "anchor long, doc_id long, places long, blocks long, block long"
-    lasting = map_to_rows(tiles.sortWithinPartitions("anchor"), prune, schema)
-    return lasting.unionByName(members.where("blocks > 1"))
-
-
-def _with_partner(signatures: np.ndarray, similarity: Similarity) -> np.ndarray:
-    """The rows that share a band with another and outlast the Bayesian test against it."""
+        for tile, rows in groupby(tuples(batches), itemgetter(0)):
+            _, ids, components, sizes, signatures, parities = zip(*rows)
+            sketched = np.array(sizes), _stacked(signatures, "u1"), _stacked(parities, "u8")
+            lasting = _with_partner(np.array(components), *sketched, similarity)
+            yield from {(tile, ids[row], components[row]) for row in lasting}
+
+    signed = seats.hint("shuffle_hash").join(sketches, "doc_id")
+    signed = signed.select("tile", "doc_id", "component", "n_shingles", "signature", "parity")
+    tiles = spread(signed, "tile").sortWithinPartitions("tile")
+    return map_to_rows(tiles, prune, "tile string, doc_id long, component long")
+
+
+def _stacked(packed: tuple[bytes, ...], dtype: str) -> np.ndarray:
+    return np.frombuffer(b"".join(packed), dtype).reshape(len(packed), -1)
+
+
+def _with_partner(
+    components: np.ndarray,
+    sizes: np.ndarray,
+    signatures: np.ndarray,
+    parities: np.ndarray,
+    similarity: Similarity,
+) -> np.ndarray:
+    """The rows that share a band with another, and outlast the Bayesian test and the parities."""
     keys, paired = similarity.band_keys(signatures), np.zeros(len(signatures), bool)
     for own in range(len(paired)):
         if not paired[own]:
-            candidates = np.flatnonzero((keys == keys[own]).any(axis=1))
-            survivors = similarity.prune(signatures, own, candidates[candidates != own])
-            paired[survivors], paired[own] = True, len(survivors) > 0
+            apart = np.flatnonzero(components != components[own])
+            candidates = apart[(keys[apart] == keys[own]).any(axis=1)]
+            survivors = similarity.prune(signatures, own, candidates)
+            if len(survivors):
+                partners = similarity.may_reach(parities, sizes, own, survivors)
+                paired[partners], paired[own] = True, len(partners) > 0
     return np.flatnonzero(paired)
 
 
@@ -191,12 +209,13 @@ def _block_tiles(members: DataFrame) -> DataFrame:
     blocks = F.expr("if(doc_id = anchor, sequence(0, blocks - 1), array(block))")
     seated = members.withColumn("block", F.explode(blocks))
     tile = _tile(F.col("block"), F.col("block"))
-    return seated.select(tile, F.col("doc_id").alias("component"), "text")
+    return seated.select(tile, "doc_id", F.col("doc_id").alias("component"))
 
 
 def _with_text(rows: DataFrame, texts: DataFrame) -> DataFrame:
-    """Candidates grow with the corpus, so they are never broadcast. Hashing spares the sort."""
-    return texts.join(rows.hint("shuffle_hash"), "doc_id")
+    """Stored candidates grow with the corpus, so they are never broadcast. Other texts stay put."""
+    wanted, _ = split_by_ids(texts, rows)
+    return wanted.join(rows.hint("merge"), "doc_id")
 
 
 def _with_component(rows: DataFrame, roots: DataFrame) -> DataFrame:
@@ -205,63 +224,56 @@ def _with_component(rows: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 def _unsettled(crowds: DataFrame, roots: DataFrame) -> DataFrame:
-    """The members of crowds that span several components, anchored at the largest of those.
+    """The members of crowds that span several components, each once however many it is in."""
+    members = _with_component(crowds.select("anchor", "doc_id", "places"), roots)
+    is_mixed = "min(component) < max(component) AS is_mixed"
+    mixed = _with_summary(members, ["anchor"], [is_mixed], "is_mixed")
+    return materialize(mixed.select("doc_id", "places", "component").distinct())
+
+
+def _circles(
+    unsettled: DataFrame, texts: DataFrame, similarity: Similarity, block_documents: int
+) -> DataFrame:
+    """The members of the circles that span several components, each circle under an ``anchor``.
 
-    Crowds around the same component thereby become one, and their members meet only once.
+    A large circle with a *core*, a component that fills over a quarter of it, is anchored there.
+    Circles around the same core thereby become one, and their members meet only once.
     """
-    members = materialize(_with_component(crowds.select("anchor", "doc_id", "places"), roots))
-    cores = materialize(
-        members.groupBy("anchor", "component")
+    wanted = materialize(_with_text(unsettled, texts).select("doc_id", "text"))
+    circles = rare_shingle_circles(wanted, similarity)
+    members = materialize(circles.join(unsettled.hint("merge"), "doc_id"))
+    cores, (most,) = measure(
+        members.groupBy("circle", "component")
         .count()
-        .groupBy("anchor")
+        .groupBy("circle")
         .agg(F.max(F.struct("count", "component")).alias("core"), F.sum("count").alias("members"))
-        .where("core.count < members")
+        .where("core.count < members"),
+        F.max("members"),
     )
-    mixed = GroupSizes(cores, ["anchor"], "members").join(members, lookup(cores))
-    merged = mixed.selectExpr("core.component AS anchor", "doc_id", "places", "component")
-    return materialize(_with_text(merged.distinct(), crowds.select("doc_id", "text").distinct()))
-
-
-def _loners(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members that share too few shingles with their whole crowd to be linked with any of it.
-
-    This empties the crowds that only a common passage has brought together.
-    """
-
-    def list_shingles(batches):
-        for batch in slices(batches):
-            sets = [sorted_set(own) for own in similarity.shingles(batch["text"])]
-            sizes = np.array([len(own) for own in sets])
-            rows = np.repeat(np.arange(len(sets)), sizes)
-            owners = batch.select(["anchor", "seat"]).take(rows)
-            yield *owners.columns, sizes[rows], np.concatenate(sets).view(np.int64)
-
-    schema = "anchor long, seat long, size long, shingle long"
-    shingles = map_to_columns(members.select("anchor", "seat", "text"), list_shingles, schema)
-    holders = shingles.groupBy("anchor", "shingle").agg(
-        F.count("*").alias("holders"), F.min("seat").alias("seat"), F.min("size").alias("size")
+    sizes = GroupSizes(cores, ["circle"], "members", at_most=most or 0)
+    has_core = f"members > {block_documents} AND 4 * core.count > members"
+    anchored = sizes.join(members, cores.hint("merge")).selectExpr(
+        f"if({has_core}, core.component, circle) AS anchor", "doc_id", "places", "component"
     )
-    unshared = holders.where("holders = 1").groupBy("anchor", "seat", "size").count()
-    return unshared.where(~similarity.reached(F.col("size") - F.col("count"), F.col("size")))
+    return anchored.distinct()
 
 
-def _stray_tiles(members: DataFrame, similarity: Similarity, block_documents: int) -> DataFrame:
-    """A tile for each block of strays with each block of its crowd.
+def _stray_tiles(members: DataFrame, block_documents: int) -> DataFrame:
+    """A tile for each block of strays with each block of its circle.
 
-    Blocks of the crowd's largest component get negative numbers, and never meet one another.
+    Blocks of the core get negative numbers, and never meet one another.
     """
-    members = members.withColumn("seat", F.xxhash64("doc_id", "text"))
-    sociable = members.join(_loners(members, similarity), ["anchor", "seat"], "left_anti")
-    sociable = sociable.withColumn("stray", F.col("component") != F.col("anchor"))
-    dealt = _deal(sociable, ["anchor", "stray"], block_documents, _MAX_STRETCH)
+    members = members.withColumn("stray", F.col("component") != F.col("anchor"))
+    dealt = _deal(members, ["anchor", "stray"], block_documents)
     extents = ["max(if(stray, blocks, 0)) AS strays", "max(if(stray, 0, blocks)) AS cores"]
-    meetings = _with_summary(dealt, ["anchor"], extents, "strays > 0").selectExpr(
+    dealt = _with_summary(dealt, ["anchor"], extents, "strays + cores > 1", "left")
+    meetings = dealt.fillna({"strays": 1, "cores": 0}).selectExpr(
         "*",
         "if(stray, block, -1 - block) AS own",
         "explode(sequence(if(stray, -cores, 0), strays - 1)) AS other",
     )
     tile = _tile(F.least("own", "other"), F.greatest("own", "other"))
-    return meetings.select(tile, "component", "text")
+    return meetings.select(tile, "doc_id", "component")
 
 
 def _links_in_tiles(tiles: DataFrame, similarity: Similarity) -> DataFrame:
@@ -270,14 +282,16 @@ def _links_in_tiles(tiles: DataFrame, similarity: Similarity) -> DataFrame:
     def sketched(batches):
         for batch in slices(batches):
             names, components = batch["tile"].to_pylist(), batch["component"].to_pylist()
-            yield from zip(names, components, *similarity.sketch(batch["text"]))
+            rows = zip(names, components, *similarity.sketch(batch["text"]))
+            # A repeated id brings all its texts, the wordless ones too.
+            yield from (row for row in rows if len(row[2]))
 
     def link(batches):
         for _, rows in groupby(sketched(batches), itemgetter(0)):
             _, components, sets, signatures = zip(*rows)
             yield from _link_tile(np.array(components), sets, np.stack(signatures), similarity)
 
-    ordered = spread(tiles, "tile").sortWithinPartitions("tile")
+    ordered = spread(tiles.select("tile", "component", "text"), "tile").sortWithinPartitions("tile")
     return map_to_rows(ordered, link, "node long, root long")
 
 

@@ -10,8 +10,9 @@ import pytest
 from dugout.llm import near_dedup
 from dugout.llm.components import connected_components
 from dugout.llm.jobs import near_duplicate_groups
-from dugout.llm.minhash import Similarity
+from dugout.llm.minhash import Similarity, parity
 from dugout.llm.near_dedup import drop_near_duplicates, near_duplicates
+from dugout.llm.rare_shingles import rare_shingle_circles
 from tests.llm.texts import documents, edited, jaccard, prose, shingle_set, with_clashing_columns
 from tests.support import assert_same_rows, dicts, limited, stated, tuples
 
@@ -102,21 +103,62 @@ def test_texts_that_only_share_a_band_are_pruned_before_they_move(spark, seats):
     assert found(spark, texts) == brute_force(texts) and seats == [0]
 
 
-def test_pages_of_one_template_are_settled_exactly_in_few_seats(spark, seats):
-    random, pages = Random(1), []
-    for _ in range(600):
-        parts = prose(300, seed=1).split()
-        parts[12::25] = [f"slot{slot}value{random.randrange(30)}" for slot in range(12)]
+def template_pages(count, values=30):
+    """Made-up pages of 300 words, twelve of which are fields with one of some ``values``."""
+    random, parts, pages = Random(1), prose(300, seed=1).split(), []
+    for _ in range(count):
+        parts[12::25] = [f"slot{slot}value{random.randrange(values)}" for slot in range(12)]
         pages.append(" ".join(parts))
-    pages += [edited(page, 1, n) for n, page in enumerate(pages[:20])]
-    assert found(spark, pages) == brute_force(pages) and seats[1] <= 15 * len(pages)
+    return pages
 
 
-def test_the_blocks_of_a_growing_crowd_become_larger_before_they_become_more(spark):
-    sizes = [(1, 100), (2, 1000), (3, 4096), (4, 32_768), (5, 65_536)]
-    crowds = spark.createDataFrame(sizes, "doc_id long, places long").selectExpr("*", "doc_id AS a")
-    dealt = near_dedup._deal(crowds, ["a"], 256, stretch=8)
-    assert tuples(dealt, "a blocks") == [(1, 1), (2, 4), (3, 16), (4, 16), (5, 32)]
+def test_pages_of_one_template_are_settled_exactly_and_few_texts_move(spark, seats):
+    pages = template_pages(600)
+    pages += [edited(page, 1, n) for n, page in enumerate(pages[:20])]
+    assert found(spark, pages) == brute_force(pages) and max(seats) < len(pages)
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.85])
+def test_near_copies_have_a_circle_in_common(spark, threshold):
+    random, base = Random(2), prose(60, seed=1).split()
+    texts = [" ".join(base[random.randrange(15) : random.randrange(30, 60)]) for _ in range(60)]
+    texts += [edited(text, 1, n) for n, text in enumerate(texts)] + [prose(40, seed=9), "", None]
+    docs, circles = documents(limited(spark, group_rows=20), enumerate(texts)), {}
+    for circle, doc_id in rare_shingle_circles(docs, Similarity(threshold)).collect():
+        circles.setdefault(doc_id, set()).add(circle)
+    sets = list(map(shingle_set, texts))
+    pairs = combinations(range(120), 2)
+    linked = [(one, other) for one, other in pairs if jaccard(sets[one], sets[other]) >= threshold]
+    assert linked and all(circles[one] & circles[other] for one, other in linked)
+    assert max(circles) < 120
+
+
+def test_a_template_alone_puts_no_pages_in_one_circle(spark):
+    circles = rare_shingle_circles(documents(spark, enumerate(template_pages(900))), Similarity())
+    sizes = [size for _, size in circles.groupBy("circle").count().collect()]
+    assert sum(sizes) <= 12 * 900 and max(sizes) < 900 / 10
+
+
+def test_parities_rule_out_near_misses_but_never_a_link():
+    pages = template_pages(150, values=4) + [prose(5000, 1), edited(prose(5000, 1), 100, 2)]
+    similarity, rows = Similarity(), np.arange(len(pages))
+    sets, _ = similarity.sketch(pa.array(pages))
+    parities = np.stack([np.frombuffer(parity(own), np.uint64) for own in sets])
+    sizes, links, spared = np.array(list(map(len, sets))), 0, 0
+    for own in rows:
+        linked = set(rows[similarity.verify(sets[own], sets)])
+        possible = set(similarity.may_reach(parities, sizes, own, rows))
+        assert linked <= possible
+        links, spared = links + len(linked), spared + len(rows) - len(possible)
+    assert links > 2 * len(rows) and spared > 0.8 * len(rows) ** 2
+
+
+def test_wordless_texts_of_repeated_ids_link_nothing(spark):
+    text = prose(5000, seed=1)
+    near_miss = edited(text, 135, seed=1)
+    assert 0.74 < jaccard(shingle_set(text), shingle_set(near_miss)) < 0.8
+    docs = documents(spark, [(1, text), (1, None), (2, near_miss), (2, "")])
+    assert tuples(near_duplicates(docs), "doc_id component_id") == [(1, 1), (2, 2)]
 
 
 def test_dropping_keeps_one_row_of_each_group_with_all_columns(spark):
