@@ -11,7 +11,7 @@ from dugout.rules import ENTRY, GAMEWEEKS, LEAGUE
 from dugout.sinks.bootstrap import PLAYER_FIELDS
 from dugout.sources import feeds
 from dugout.sources.fetches import DOCUMENT, VERSION, as_fetches, current, defect, sift, usable
-from dugout.storage import write_table
+from dugout.versioned import replace_table
 
 
 def sort_fetches(fetches: DataFrame, out_dir: str) -> DataFrame:
@@ -19,8 +19,8 @@ def sort_fetches(fetches: DataFrame, out_dir: str) -> DataFrame:
     documents, unusable = sift(fetches)
     kept, set_aside = run_together(
         fetches.sparkSession,
-        lambda: write_table(documents, f"{out_dir}/current", "feed", "season"),
-        lambda: write_table(unusable, f"{out_dir}/quarantine/fetches"),
+        lambda: replace_table(documents, f"{out_dir}/current", "feed", "season"),
+        lambda: replace_table(unusable, f"{out_dir}/quarantine/fetches"),
     )
     fetch = ["source", "fetch_id"]
     verdicts = set_aside.select(*fetch, "verdict").union(kept.select(*fetch, F.lit("current")))

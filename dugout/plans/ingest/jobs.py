@@ -37,7 +37,8 @@ from dugout.sources.tables import (
     Table,
     read_tables,
 )
-from dugout.storage import output_folder, scratch_folder, write_table
+from dugout.storage import output_folder, scratch_folder
+from dugout.versioned import replace_table
 
 
 def _load(spark: SparkSession, data_dir: str, out_dir: str | None, table: Table) -> DataFrame:
@@ -115,7 +116,7 @@ def refetch_plan(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     game's list names its players. Each row has the attempts so far and the status of the last.
     """
     missing = downloads.missing_documents(read_all_fetches(spark, data_dir))
-    return write_table(missing, f"{output_folder(spark, out_dir)}/refetch_plan")
+    return replace_table(missing, f"{output_folder(spark, out_dir)}/refetch_plan")
 
 
 def catalogue_field_presence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,7 +135,7 @@ def team_name_history(spark: SparkSession, data_dir: str, out_dir: str | None =
     for the name in use.
     """
     periods = history.name_periods(read_fetches(spark, data_dir, LEAGUE_PAYLOADS))
-    return write_table(periods, f"{output_folder(spark, out_dir)}/team_name_history")
+    return replace_table(periods, f"{output_folder(spark, out_dir)}/team_name_history")
 
 
 def score_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,7 +155,7 @@ def integrity_audit(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """
     tables = read_tables(spark, data_dir, ENTRIES, MATCHES, PICKS, CHOICES, REQUESTS, PLAYERS)
     path = f"{output_folder(spark, out_dir)}/violations"
-    listed = write_table(integrity.violations(*tables), path)
+    listed = replace_table(integrity.violations(*tables), path)
     return listed.groupBy(*LEAGUE, "rule").agg(F.count("*").alias("violations"))
 
 

@@ -12,7 +12,8 @@ from dugout.sources import feeds, tables
 from dugout.sources.feeds import Feed
 from dugout.sources.fetches import sift
 from dugout.sources.tables import Table
-from dugout.storage import materialize, write_table
+from dugout.storage import materialize
+from dugout.versioned import replace_table
 
 
 @dataclass(frozen=True)
@@ -42,10 +43,10 @@ class Loader:
             rows = self.parse(documents)
             if not self.may_be_empty:
                 rows = require_rows(materialize(rows), self.table.name.replace("_", " "))
-            return write_table(rows, self.table.path(out_dir))
+            return replace_table(rows, self.table.path(out_dir))
 
         def set_aside() -> DataFrame:
-            return write_table(unusable, f"{out_dir}/quarantine/{self.table.name}")
+            return replace_table(unusable, f"{out_dir}/quarantine/{self.table.name}")
 
         return run_together(fetches.sparkSession, store, set_aside)[0]
 

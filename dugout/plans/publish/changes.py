@@ -11,7 +11,8 @@ from dugout.plans.publish.inputs import action, documents_of, league_digests, pa
 from dugout.plans.publish.tables import PUBLICATIONS, Edition, Options, Publication
 from dugout.rules import LEAGUE
 from dugout.sources.fetches import newest, sift, usable
-from dugout.storage import materialize, write_table
+from dugout.storage import materialize
+from dugout.versioned import replace_table
 
 _FIGURES = ["old_rows", "new_rows", "added", "removed"]
 
@@ -85,6 +86,6 @@ def _compare(
     )
     change = "explode(array_repeat(if(added > 0, 'added', 'removed'), int(added + removed)))"
     changed = records.select(F.expr(change).alias("change"), *after.columns)
-    write_table(changed, f"{out_dir}/changes/{table.name}")
+    replace_table(changed, f"{out_dir}/changes/{table.name}")
     sums = (F.sum(figure).alias(figure) for figure in _FIGURES)
     return records.groupBy(LEAGUE).agg(F.lit(table.name).alias("output"), *sums)

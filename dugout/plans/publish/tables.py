@@ -82,7 +82,7 @@ class Edition:
         return cls(
             cache(lambda table: table.read(spark, data_dir)),
             options,
-            lambda table: read_by_team(spark, table.path(data_dir), table.schema),
+            lambda table: read_by_team(spark, table.location(spark, data_dir), table.schema),
         )
 
     def _tables(self, *tables: Table) -> list[DataFrame]:

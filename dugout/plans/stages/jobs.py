@@ -144,7 +144,7 @@ def player_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def select_available(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogue narrowed to those bootstrap fields that its files really have."""
-    as_stored = spark.read.parquet(PLAYERS.path(data_dir))
+    as_stored = spark.read.parquet(PLAYERS.location(spark, data_dir))
     return columns.select_available(as_stored, ["season", *PLAYER_FIELDS])
 
 

@@ -1,8 +1,8 @@
 """A Parquet table that takes upserts without being rewritten."""
 
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from dugout.operators.columns import no_rows
 from dugout.operators.skew import GroupSizes
 from dugout.rules import LEAGUE
 from dugout.sizes import most_rows
-from dugout.storage import create_if_absent, matching_paths, materialize
+from dugout.storage import claim_number, matching_paths, materialize, write_marked
 
 COMMIT = "commit"
 _SNAPSHOT = "snapshot"
@@ -142,18 +142,26 @@ class KeyedTable:
         return rows.where(f"_newest IS NULL OR _newest = `{COMMIT}`").drop("_key", "_newest")
 
     def _claim(self) -> int:
-        number = max(self._finished("*"), default=-1) + 1
-        while not create_if_absent(self.spark, f"{self.path}/_claims/{number}"):
-            number += 1
-        return number
+        lowest = max(self._finished("*"), default=-1) + 1
+        return claim_number(self.spark, f"{self.path}/_claims", lowest)
 
     def _finished(self, kind: str, before: int | None = None) -> list[int]:
+        return sorted(number for number in self._folders(kind) if before is None or number < before)
+
+    def _folders(self, kind: str) -> dict[int, str]:
+        """For each number, the folder of its last finished attempt."""
         markers = matching_paths(self.spark, f"{self.path}/{kind}=*/_SUCCESS")
-        numbers = (int(re.search(r"=(\d+)/_SUCCESS$", marker)[1]) for marker in markers)
-        return sorted(number for number in numbers if before is None or number < before)
+        folders = sorted((marker.removesuffix("/_SUCCESS") for marker in markers), key=len)
+        return {int(folder.rpartition("=")[2]): folder for folder in folders}
+
+    def _new_folder(self, kind: str, number: int) -> str:
+        """Each further attempt adds a leading zero, so Spark reads the same number from it."""
+        attempts = (f"{self.path}/{kind}={'0' * earlier}{number}" for earlier in count())
+        return next(folder for folder in attempts if not matching_paths(self.spark, folder))
 
     def _scan(self, kind: str, numbers: Sequence[int], partitions: Column | str) -> DataFrame:
-        folders = (f"{self.path}/{kind}={number}" for number in numbers)
+        finished = self._folders(kind)
+        folders = (finished[number] for number in numbers)
         schema = StructType(list(self.schema)).add(COMMIT, "integer").add(_BUCKET, "integer")
         stored = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
         return stored.where(partitions).select(*self.schema.names, COMMIT)
@@ -165,9 +173,4 @@ class KeyedTable:
         if partition_by:
             # Unlike a plain shuffle by these columns, this splits a partition that is too large.
             rows = rows.hint("rebalance", *partition_by)
-        (
-            rows.write.mode("overwrite")
-            .option("partitionOverwriteMode", "static")
-            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .parquet(f"{self.path}/{kind}={number}", partitionBy=partition_by)
-        )
+        write_marked(rows, self._new_folder(kind, number), partition_by)

@@ -4,6 +4,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dugout.versioned import current_path
+
 
 @dataclass(frozen=True)
 class Table:
@@ -16,13 +18,17 @@ class Table:
     def path(self, data_dir: str) -> str:
         return f"{data_dir}/{self.name}.parquet"
 
+    def location(self, spark: SparkSession, data_dir: str) -> str:
+        """The ``path``, or the current version under it if a job has loaded the table there."""
+        return current_path(spark, self.path(data_dir))
+
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """Scan the table, copies included. It may be one file or a folder, partitioned or not."""
-        return spark.read.schema(self.schema).parquet(self.path(data_dir))
+        return spark.read.schema(self.schema).parquet(self.location(spark, data_dir))
 
     def read_present(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """Like ``read``, but a declared column that no file has is left out instead of null."""
-        present = spark.read.option("mergeSchema", True).parquet(self.path(data_dir)).columns
+        present = spark.read.parquet(self.location(spark, data_dir), mergeSchema=True).columns
         rows = self.read(spark, data_dir)
         return rows.select([name for name in rows.columns if name in present])
 

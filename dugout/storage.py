@@ -1,5 +1,6 @@
 """Working space on shared storage, for results that must outlive the executors that made them."""
 
+import itertools
 import tempfile
 import time
 import uuid
@@ -104,13 +105,25 @@ def temporary_tables(spark: SparkSession) -> Iterator[None]:
 
 
 def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
-    """Store ``rows`` as the Parquet table at ``path`` and return a scan of it."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.parquet(path, partitionBy=list(partition_by))
+    """Store ``rows`` as a new Parquet table at ``path`` and return a scan of it."""
+    write_marked(rows, path, partition_by)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return stored.select(rows.columns) if partition_by else stored
 
 
+def write_marked(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Write a new Parquet folder, which gets a file ``_SUCCESS`` once it is whole."""
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    writer.parquet(path, partitionBy=list(partition_by))
+
+
+def listed_paths(spark: SparkSession, path: str) -> list[str]:
+    """The paths in a folder, that of a file itself, or none if nothing is at ``path``."""
+    file_system, located = _locate(spark, path)
+    statuses = file_system.listStatus(located) if file_system.exists(located) else []
+    return [status.getPath().toString() for status in statuses]
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
     file_system, located = _locate(spark, pattern)
@@ -150,6 +163,11 @@ def create_if_absent(spark: SparkSession, path: str) -> bool:
     return True
 
 
+def claim_number(spark: SparkSession, claims: str, lowest: int) -> int:
+    """The first number from ``lowest`` on that nobody has claimed in the folder ``claims``."""
+    return next(n for n in itertools.count(lowest) if create_if_absent(spark, f"{claims}/{n}"))
+
+
 def qualified_path(spark: SparkSession, path: str) -> str:
     """``path`` made absolute and given its file system's scheme."""
     file_system, located = _locate(spark, path)

@@ -21,17 +21,18 @@ def follow(
 
     A table that is a folder is followed in place, so a later run picks up the files added since. A
     single file cannot be read in parts; it is cut up in ``work_dir``, and again whenever it has
-    changed. Its rows are then delivered once more, which no stream counts twice.
+    changed, and so is the current version of a loaded table. Its rows are then delivered once more,
+    which no stream counts twice.
     """
-    present = followed = table.path(data_dir)
-    if not matching_paths(spark, f"{present}/*"):
+    present = followed = table.location(spark, data_dir)
+    if present != table.path(data_dir) or not matching_paths(spark, f"{present}/*"):
         backlog = f"{work_dir}/backlog/{table.name}"
         size, changed_at = size_and_time(spark, present)
         present, followed = f"{backlog}/{changed_at}-{size}", f"{backlog}/*"
         if not matching_paths(spark, f"{present}/_SUCCESS"):
             rows = table.read(spark, data_dir)
             writer = rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches))
-            writer.parquet(present, mode="overwrite")
+            writer.parquet(present, mode="append")
     limit = int(spark.conf.get(BATCH_LIMIT_SETTING, str(DEFAULT_BATCH_LIMIT)))
     share = size_and_time(spark, present)[0] // batches + 1
     reader = spark.readStream.schema(table.schema)

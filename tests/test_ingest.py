@@ -5,6 +5,7 @@ import pytest
 from dugout.plans.ingest import jobs
 from dugout.plans.league.jobs import league_table
 from dugout.sources.tables import ENTRIES, LEAGUE_PAYLOADS, MATCHES, SCORE_LINES, SEASON_PAYLOADS
+from dugout.versioned import current_path, read_current
 from tests.support import assert_same_rows, dicts, fetch, stated, store, tuples
 
 
@@ -70,9 +71,10 @@ def test_validation_stores_the_current_and_the_unusable_fetches(spark, tmp_path)
         (2, 2, "malformed"),
         (3, 1, "no_response"),
     ]
-    kept = spark.read.parquet(f"{tmp_path}/out/current/feed=details/season=2030")
+    version = current_path(spark, f"{tmp_path}/out/current")
+    kept = spark.read.parquet(f"{version}/feed=details/season=2030")
     assert tuples(kept, "body") == [('{"n": 2}',)]
-    quarantine = spark.read.parquet(f"{tmp_path}/out/quarantine/fetches")
+    quarantine = read_current(spark, f"{tmp_path}/out/quarantine/fetches")
     assert tuples(quarantine, "verdict body") == [("malformed", "{"), ("no_response", None)]
 
 
@@ -84,7 +86,7 @@ def test_loaded_tables_replace_earlier_ones_and_feed_other_jobs(spark, odd_table
 
     details = (row for row in stated(odd_tables, "judged_fetches") if row["feed"] == "details")
     broken = [row for row in details if row["defect"]]
-    quarantine = spark.read.parquet(f"{tmp_path}/quarantine/{ENTRIES.name}")
+    quarantine = read_current(spark, f"{tmp_path}/quarantine/{ENTRIES.name}")
     assert tuples(quarantine, "fetch_id verdict body") == sorted(
         (row["fetch_id"], row["verdict"], row["body"]) for row in broken
     )

@@ -14,6 +14,7 @@ from dugout.plans.publish.refresh import read_quarantine, read_report
 from dugout.sources import tables
 from dugout.sources.fetches import read_all_fetches, read_fetches
 from dugout.sources.landing import land
+from dugout.versioned import read_current
 from tests.support import (
     assert_same_rows,
     at,
@@ -209,9 +210,9 @@ def test_changes_pair_off_equal_records_and_leave_the_rest(spark, tmp_path):
         (2, "gw_and_team", False, 0, 76, 76, 0),
     ]
     assert [path.name for path in (tmp_path / "out").iterdir()] == ["changes"]
-    picks = spark.read.parquet(f"{tmp_path}/out/changes/draft_picks")
+    picks = read_current(spark, f"{tmp_path}/out/changes/draft_picks")
     assert tuples(picks, "change pick") == [("added", 15), ("removed", 5)]
-    assert spark.read.parquet(f"{tmp_path}/out/changes/player_scores").count() == 2
+    assert read_current(spark, f"{tmp_path}/out/changes/player_scores").count() == 2
 
 
 def test_nothing_is_published_for_a_season_without_score_lines(spark, tmp_path):

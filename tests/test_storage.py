@@ -99,6 +99,17 @@ def test_an_unfinished_commit_is_invisible_and_is_made_again(table, rows):
     assert tuples(table.read(), "key value") == [(1, "new")]
 
 
+def test_a_batch_that_comes_again_counts_once_and_removes_no_file(table, rows):
+    table.commit(rows((1, "old")), 0)
+    with pytest.raises(Exception, match="stopped"):
+        table.commit(rows((2, "half")).where("raise_error('stopped' || key) IS NULL"), 1)
+    table.commit(rows((2, "first"), (3, "first")), 1)
+    earlier = table.read()
+    table.commit(rows((2, "again")), 1)
+    assert tuples(table.read_with_commits(), "key value commit") == [(1, "old", 0), (2, "again", 1)]
+    assert tuples(earlier, "key") == [(1,), (2,), (3,)] and table.commits() == [0, 1]
+
+
 def test_runs_that_commit_at_once_take_different_numbers_and_lose_nothing(spark, table, rows):
     commits = (lambda key=key: table.commit(rows((key, "x"))) for key in range(4))
     assert len(set(run_together(spark, *commits))) == 4

@@ -10,6 +10,7 @@ from dugout.plans.ingest.jobs import integrity_audit
 from dugout.plans.league import jobs as league
 from dugout.plans.squads import jobs as squads
 from dugout.sources.tables import CHOICES, ENTRIES, MATCHES, PICKS, PLAYERS, REQUESTS, SCORE_LINES
+from dugout.versioned import read_current
 from tests.support import assert_same_rows, dicts, limited, records, store, tuples
 
 MATCH = """league_id event finished league_entry_1 league_entry_1_points league_entry_2
@@ -141,7 +142,7 @@ def test_the_audit_counts_and_lists_each_offender(spark, squad_case, tmp_path):
         "request_null_key": 1,
         "request_unknown_player": 2,
     }
-    listed = spark.read.parquet(f"{tmp_path}/violations").where("rule = 'pick_unknown_player'")
+    listed = read_current(spark, f"{tmp_path}/violations").where("rule = 'pick_unknown_player'")
     assert tuples(listed, "offender") == [('{"entry_id":101,"gw":2,"element":40}',)]
 
 
