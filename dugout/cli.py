@@ -10,6 +10,7 @@ from itertools import groupby
 from pyspark.sql import functions as F
 
 from dugout.jobs import JOBS, subject, writes_files
+from dugout.plans.publish.arrivals import refresh_arrivals
 from dugout.plans.publish.bundle import bundle_league
 from dugout.plans.publish.refresh import landed_fetches, refresh_site
 from dugout.plans.publish.sync import sync_site
@@ -42,7 +43,10 @@ def _run(args: argparse.Namespace) -> int:
 def _refresh(args: argparse.Namespace) -> int:
     options = Options(**{field.name: getattr(args, field.name) for field in fields(Options)})
     fetches = landed_fetches(build_session(args.master), args.landing, args.league_ids, args.layout)
-    report = args.publish(fetches, args.out, options, args.force)
+    if args.arrivals:
+        report = refresh_arrivals(fetches, args.out, options, args.publish)
+    else:
+        report = args.publish(fetches, args.out, options, args.force)
     leagues = Counter(dict(report.groupBy("action").agg(F.count_distinct(*LEAGUE)).collect()))
     failed, kept = leagues.pop("failed", 0), leagues["kept"]
     print(f"Leagues published: {leagues.total()}. Failed: {failed}. Unchanged: {kept}.")
@@ -91,7 +95,9 @@ def _parser() -> argparse.ArgumentParser:
         update.add_argument("out", help="folder of the published files")
         update.add_argument("--league-ids", type=int, nargs="+", help="publish only these leagues")
         update.add_argument("--layout", choices=LAYOUTS, default=LAYOUTS[0])
-        update.add_argument("--force", action="store_true", help="rebuild unchanged leagues too")
+        extent = update.add_mutually_exclusive_group()
+        extent.add_argument("--force", action="store_true", help="rebuild unchanged leagues too")
+        extent.add_argument("--arrivals", action="store_true", help="read only refetched leagues")
         for field in fields(Options):
             kind = {"action": "store_true"} if field.type is bool else {"type": field.type}
             update.add_argument(f"--{field.name.replace('_', '-')}", default=field.default, **kind)
