@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dugout.llm.columns import lower_ascii, or_empty
+from dugout.llm.id_filter import split_by_ids
 from dugout.llm.line_index import LineIndex
 from dugout.llm.repeats import split_repeats
 from dugout.operators.skew import GroupSizes, shuffle_width
@@ -63,9 +64,12 @@ def strip_lines(
     drops = repeats.groupBy("doc_id", "text_hash").agg(F.collect_set("position").alias("dropped"))
 
     rows = docs.select(*_row_key(), F.struct("*").alias("doc"))
-    drops = materialize(drops).hint("shuffle_hash")
+    drops = materialize(drops)
     once, repeated = split_repeats(rows, max_rows=_COPIES_PER_TASK)
-    rows = once.join(drops, ["doc_id", "text_hash"], "left")
+    suspects, untouched = split_by_ids(once, drops)
+    drops = drops.hint("shuffle_hash")
+    rows = suspects.join(drops, ["doc_id", "text_hash"], "left")
+    rows = rows.unionByName(untouched, allowMissingColumns=True)
     if repeated is not None:
         rows = rows.unionByName(_join_in_shares(repeated, drops))
     rows = rows.select("doc", "dropped", _lines("doc.text").alias("lines"))
