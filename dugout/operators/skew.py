@@ -145,8 +145,9 @@ class GroupSizes:
         if self.oversized is None:
             return rows.join(summary, keys, how)
         parts = F.coalesce("_parts", F.lit(1))
+        hashable = (name for name, data_type in rows.dtypes if "map<" not in data_type)
         salted = rows.join(self.oversized, self.keys, "left").withColumn(
-            "_salt", F.pmod(F.xxhash64(*rows.columns), parts)
+            "_salt", F.pmod(F.xxhash64(*hashable), parts)
         )
         copies = summary.join(self.oversized, self.keys, "left").withColumn(
             "_salt", F.explode(F.sequence(F.lit(0), parts - 1))
