@@ -8,6 +8,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dugout.operators.lookups import lookup
 from dugout.operators.skew import GroupSizes, Step, row_weight
 from dugout.storage import measure
 
@@ -35,6 +36,11 @@ class Folded:
         compact, (weight,) = measure(self.compact, F.sum(self._weight()))
         return replace(self, compact=compact, total_weight=math.ceil(weight or 0))
 
+    def within(self, groups: DataFrame) -> Self:
+        """The part of the table whose keys are among the rows of ``groups``."""
+        kept = self.group_sizes(groups.columns).join(self.compact, lookup(groups), "left_semi")
+        return replace(self, compact=kept.select(self.compact.columns))
+
     def group_sizes(self, keys: Sequence[str]) -> GroupSizes:
         """Which groups have too many unfolded rows, or too many bytes of text, for one task."""
         weights = self.compact.select(*keys, self._weight().alias("weight"))

@@ -32,7 +32,7 @@ def actions_since(
     earlier = fetches.where(F.col("fetched_at") < moment)
     states = (partial(digests, known) for known in (earlier, fetches))
     old, new = run_together(fetches.sparkSession, *states)
-    both = new.join(old.toDF(*LEAGUE, "old_digest", "old_season_digest"), LEAGUE, "left")
+    both = new.join(old.selectExpr(*LEAGUE, "digest AS old_digest"), LEAGUE, "left")
     outcome = action(F.isnotnull("old_digest"), F.col("digest") == F.col("old_digest"))
     return both.select(*LEAGUE, outcome)
 

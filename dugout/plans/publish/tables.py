@@ -28,6 +28,7 @@ from dugout.sinks.bootstrap import BOOTSTRAP_NAME
 from dugout.sinks.formats import FileFormat, csv_format, json_format
 from dugout.sinks.league_files import write_league_files
 from dugout.sinks.site import Site
+from dugout.sources import feeds
 from dugout.sources.buckets import read_by_team
 from dugout.sources.tables import (
     CHOICES,
@@ -147,11 +148,13 @@ class Publication:
     """One published table, with files for each league that appears in ``source``.
 
     ``hidden`` columns only order the rows, and ``titles`` are the names that columns have in the
-    files. ``points_column`` is summed when the files are checked.
+    files. ``points_column`` is summed when the files are checked. ``reads`` names every feed that
+    has a bearing on the table: a refresh rebuilds it only if one of them has changed.
     """
 
     build: Callable[[Edition], Folded]
     source: Table
+    reads: Sequence[feeds.Feed]
     csv_name: str
     json_name: str
     order: Sequence[str]
@@ -163,6 +166,10 @@ class Publication:
     def name(self) -> str:
         return self.json_name.removesuffix(".json")
 
+    @property
+    def outputs(self) -> list[str]:
+        return [self.csv_name, self.json_name]
+
     def formats(self, table: Folded, only: str | None = None) -> list[FileFormat]:
         """Both formats of the result of ``build``, or ``only`` the one with that file name."""
         fields = table.rows.drop(*LEAGUE, *self.hidden).schema
@@ -186,9 +193,12 @@ class Publication:
         return table.rows.drop(*self.hidden), files
 
 
+_SCORE_FEEDS = (feeds.DETAILS, feeds.LINEUPS, *feeds.SEASON_FEEDS)
+
 CALENDAR = Publication(
     Edition.calendar,
     source=ENTRIES,
+    reads=[feeds.DETAILS],
     csv_name="gw_and_team.csv",
     json_name="gw_and_team.json",
     order=["gw", "alphabetic_order"],
@@ -196,6 +206,7 @@ CALENDAR = Publication(
 STANDINGS = Publication(
     Edition.standings,
     source=MATCHES,
+    reads=[feeds.DETAILS],
     csv_name="matches.csv",
     json_name="matches.json",
     order=STANDINGS_ORDER,
@@ -204,6 +215,7 @@ STANDINGS = Publication(
 PLAYER_SCORES = Publication(
     Edition.player_scores,
     source=PICKS,
+    reads=_SCORE_FEEDS,
     csv_name="player_scores.csv",
     json_name="player_scores.json",
     order=SCORE_ORDER,
@@ -214,6 +226,7 @@ PLAYER_SCORES = Publication(
 TRANSFERS = Publication(
     Edition.transfers,
     source=REQUESTS,
+    reads=[feeds.TRANSACTIONS, *_SCORE_FEEDS],
     csv_name="transfers.csv",
     json_name="transfers.json",
     order=["id"],
@@ -222,6 +235,7 @@ TRANSFERS = Publication(
 DRAFT_BOARD = Publication(
     Edition.draft_board,
     source=CHOICES,
+    reads=[feeds.CHOICES, feeds.CATALOGUE],
     csv_name="original_draft_picks.csv",
     json_name="draft_picks.json",
     order=BOARD_ORDER,
@@ -229,15 +243,18 @@ DRAFT_BOARD = Publication(
     hidden=BOARD_ORDER,
 )
 PUBLICATIONS = (CALENDAR, STANDINGS, PLAYER_SCORES, TRANSFERS, DRAFT_BOARD)
-OUTPUTS = [
-    *(name for table in PUBLICATIONS for name in (table.csv_name, table.json_name)),
-    BOOTSTRAP_NAME,
-]
+OUTPUTS = [*(name for table in PUBLICATIONS for name in table.outputs), BOOTSTRAP_NAME]
 
 # The field of each output that is summed when its files are checked.
 POINTS_FIELDS = {BOOTSTRAP_NAME: "total_points"} | {
     name: table.points_column
     for table in PUBLICATIONS
     if table.points_column
-    for name in (table.csv_name, table.json_name)
+    for name in table.outputs
 }
+
+
+def outputs_reading(feed: feeds.Feed) -> list[str]:
+    """The outputs that a change in one of a feed's documents may alter."""
+    tables = [name for table in PUBLICATIONS if feed in table.reads for name in table.outputs]
+    return [*tables, BOOTSTRAP_NAME] if feed == feeds.CATALOGUE else tables

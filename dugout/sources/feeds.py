@@ -40,7 +40,9 @@ CATALOGUE = Feed("catalogue", SEASON_PAYLOADS, ("season",))
 LIVE = Feed("live", SEASON_PAYLOADS, ("season", "gw"))
 CLASSIC = Feed("classic", SEASON_PAYLOADS, ("season",))
 HISTORY = Feed("history", SEASON_PAYLOADS, ("season", "element_id"))
-FEEDS = (DETAILS, LINEUPS, CHOICES, TRANSACTIONS, CATALOGUE, LIVE, CLASSIC, HISTORY)
+LEAGUE_FEEDS = (DETAILS, LINEUPS, CHOICES, TRANSACTIONS)
+SEASON_FEEDS = (CATALOGUE, LIVE, CLASSIC, HISTORY)
+FEEDS = (*LEAGUE_FEEDS, *SEASON_FEEDS)
 
 # The fields that are read from the items of each list.
 ENTRY_FIELDS = """id bigint, entry_id bigint, entry_name string, player_first_name string,

@@ -7,7 +7,7 @@ from contextlib import contextmanager, suppress
 from urllib.parse import quote
 
 from pyarrow import NativeFile
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem
 
 _BUFFER_BYTES = 1 << 20
 
@@ -54,3 +54,10 @@ def read_text(path: str) -> str | None:
             return file.read().decode()
     except FileNotFoundError:
         return None
+
+
+def file_sizes(folder: str) -> dict[str, int]:
+    """The bytes of each file in a folder, by name. A folder that is not there has no files."""
+    file_system, located = _locate(folder)
+    entries = file_system.get_file_info(FileSelector(located, allow_not_found=True))
+    return {entry.base_name: entry.size for entry in entries if entry.is_file}
