@@ -17,6 +17,7 @@ from dugout.plans.publish.sync import sync_site
 from dugout.plans.publish.tables import Options
 from dugout.rules import LEAGUE
 from dugout.session import build_session
+from dugout.sinks.audit import audit_site, repair_site
 from dugout.sinks.site import Site
 from dugout.sources.landing import LAYOUTS
 
@@ -66,6 +67,18 @@ def _dead(args: argparse.Namespace) -> int:
     return 0
 
 
+def _audit(args: argparse.Namespace) -> int:
+    site = Site(build_session(args.master), args.out)
+    faults = audit_site(site).where("finding != 'intact'")
+    for finding, path in faults.select("finding", "path").toLocalIterator():
+        print(finding, path)
+    if faults.isEmpty():
+        return 0
+    if args.repair:
+        repair_site(site, faults)
+    return 1
+
+
 def _bundle(args: argparse.Namespace) -> int:
     bundle_league(build_session(args.master), args.out, args.season, args.league_id, args.target)
     return 0
@@ -107,6 +120,11 @@ def _parser() -> argparse.ArgumentParser:
     dead.add_argument("out", help="folder of the published files")
     dead.add_argument("--files", action="store_true", help="list every replaced file instead")
 
+    audit = commands.add_parser("audit", help="list the files and pointers that are not as written")
+    audit.set_defaults(action=_audit)
+    audit.add_argument("out", help="folder of the published files")
+    audit.add_argument("--repair", action="store_true", help="have the next refresh redo them")
+
     bundle = commands.add_parser("bundle", help="copy one league's files to their plain names")
     bundle.set_defaults(action=_bundle)
     bundle.add_argument("out", help="folder of the published files")
@@ -117,7 +135,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run a command and return its exit status. A refresh in which a league fails returns 1."""
+    """Run a command and return its exit status. A failed league or a faulty file makes it 1."""
     parser = _parser()
     args = parser.parse_args(argv)
     if args.command == "run":

@@ -22,6 +22,7 @@ from dugout.plans.publish.tables import (
     Publication,
 )
 from dugout.rules import LEAGUE
+from dugout.sinks.audit import audit_site
 from dugout.sinks.bootstrap import read_bootstrap, write_bootstrap
 from dugout.sinks.site import Site
 from dugout.sources import feeds
@@ -106,6 +107,18 @@ def site_versions(
     return site.versions()
 
 
+def site_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Check that every current file and pointer of a site is there, and as it was written.
+
+    A new site is first filled from the logged responses. The ``finding`` for each file is 'intact',
+    'missing' or 'altered'.
+    """
+    site = Site(spark, output_folder(spark, out_dir))
+    if not site.exists():
+        refresh_site(read_all_fetches(spark, data_dir), site.folder)
+    return audit_site(site).drop("path")
+
+
 def refresh_plan(spark: SparkSession, data_dir: str, moment: datetime | None = None) -> DataFrame:
     """Which leagues a refresh would add, rebuild, keep or fail on, without building any of them.
 

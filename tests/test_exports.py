@@ -139,7 +139,9 @@ def test_pointers_name_the_earlier_files_after_a_stop_and_catch_up(spark, tmp_pa
         stopped.setattr(Site, "announce", lambda site: None)
         write(named(spark, 1, ["new"]), tmp_path)
     assert league_files(tmp_path, "t.csv") == ["n,name\n0,old\n"]
-    write(named(spark, 3, ["other"]), tmp_path)
+    assert Site(spark, str(tmp_path)).dead_files().isEmpty()
+    site, _ = write(named(spark, 3, ["other"]), tmp_path)
+    assert tuples(site.dead_files(), "league_id output") == [(1, "t.csv"), (1, "t.json")]
     assert league_files(tmp_path, "t.csv") == ["n,name\n0,new\n"]
     assert (tmp_path / "2030/2/current.json").stat().st_mtime_ns == untouched.st_mtime_ns
 

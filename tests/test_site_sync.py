@@ -4,19 +4,32 @@ import csv
 import io
 import json
 import shutil
+from functools import partial
 from pathlib import Path
 
 import pytest
 
+from dugout.cli import main
 from dugout.concurrency import run_together
+from dugout.plans.ingest.loading import LOADERS
 from dugout.plans.publish import jobs
 from dugout.plans.publish.inputs import league_digests
 from dugout.plans.publish.sync import sync_site
-from dugout.plans.publish.tables import OUTPUTS, Options
+from dugout.plans.publish.tables import OUTPUTS, PUBLICATIONS, Edition, Options
 from dugout.sinks.site import Site
 from dugout.sources.fetches import read_all_fetches, sift
 from dugout.sources.tables import LEAGUE_PAYLOADS, SEASON_PAYLOADS
-from tests.support import at, dicts, fetch, league_files, limited, started_jobs, store, tuples
+from tests.support import (
+    at,
+    current_paths,
+    dicts,
+    fetch,
+    league_files,
+    limited,
+    started_jobs,
+    store,
+    tuples,
+)
 
 SHORT_SEASON = Options(gameweeks=2)
 REPORT = "league_id output status row_count points_sum"
@@ -149,6 +162,7 @@ def test_a_new_score_rebuilds_the_season_and_a_restart_finishes_it(sync, copied)
     assert actions(sync(copied, own, season(points=4)))[1] == "failed"
     assert sorted(copied.glob("versions/*")) == versions and stamps(copied / "2030/1") == stamped
     assert contents(copied).keys() == before.keys()
+    assert {path.stem for path in versions[-1].rglob("*.json")} == {"player_scores", "transfers"}
     for league_id, points in ((1, 6), (2, 8), (3, 8)):
         data = copied / f"2030/{league_id}/data"
         scores = json.loads((data / "player_scores.json").read_text())
@@ -156,6 +170,74 @@ def test_a_new_score_rebuilds_the_season_and_a_restart_finishes_it(sync, copied)
         assert sum(row["total_points"] for row in scores) == transfer["total_points_in"] == points
 
 
+def rewritten(site, stamped):
+    """The tables whose copies are newer than ``stamped``, by league."""
+    tables = {}
+    for path, stamp in stamps(site).items():
+        if path.match("data/*.json") and stamped.get(path) != stamp:
+            tables.setdefault(int(path.parents[1].name), set()).add(path.stem)
+    return tables
+
+
+def test_each_league_gets_only_the_tables_that_read_its_changed_feeds(spark, sync, copied):
+    choices = [{"element": 10 + n % 2, "round": n, "pick": 1, "auto": True} for n in range(1, 6)]
+    own = SECOND + [
+        fetch("choices", {"choices": choices}, league_id=1, minute=9),
+        fetch("transactions", {"transactions": []}, league_id=2, minute=9),
+        fetch("lineups", {"picks": [{"element": 11}]}, league_id=3, entry_id=5, gw=2, minute=9),
+    ]
+    stamped, fresh = stamps(copied), copied.with_name("fresh")
+    report, once = run_together(
+        spark,
+        lambda: sync(copied, own, session=limited(spark, group_rows=3)),
+        lambda: sync(fresh, own),
+    )
+    due = {1: {"draft_picks"}, 2: {"transfers"}, 3: {"player_scores", "transfers"}}
+    assert rewritten(copied, stamped) == due and set(actions(report).values()) == {"rebuilt"}
+    for league_id, tables in due.items():
+        written = max(copied.glob("versions/*")).glob(f"*/league_id={league_id}/*.json")
+        assert {path.name.partition(".")[0] for path in written} == tables
+    assert tuples(report, REPORT) == tuples(once, REPORT) and contents(copied) == contents(fresh)
+
+
+def test_every_table_names_exactly_the_feeds_that_it_loads(spark, odd_tables):
+    def loaded_feeds(table):
+        loaded = set()
+
+        def load(flat):
+            loaded.update(LOADERS[flat].feeds)
+            return flat.read(spark, odd_tables).limit(0)
+
+        table.build(Edition(load))
+        return loaded
+
+    found = run_together(spark, *(partial(loaded_feeds, table) for table in PUBLICATIONS))
+    assert found == [set(table.reads) for table in PUBLICATIONS]
+
+
+def test_an_audit_finds_damage_and_the_next_run_redoes_only_that(spark, sync, copied):
+    def faults():
+        findings = jobs.site_audit(spark, "unused", str(copied))
+        return tuples(findings.where("finding != 'intact'"), "league_id output finding")
+
+    # The damage is made up for this test.
+    before = contents(copied)
+    current_paths(copied, "matches.csv", league_id=1)[0].unlink()
+    current_paths(copied, "matches.json", league_id=2)[0].write_text("[")
+    (copied / "2030/3/current.json").write_text("{}")
+    (copied / "2030/3/data/transfers.json").unlink()
+    assert faults() == [
+        (1, "matches.csv", "missing"),
+        (2, "matches.json", "altered"),
+        (3, "current.json", "altered"),
+    ]
+    stamped = stamps(copied)
+    assert main(["audit", str(copied), "--repair"]) == 1
+    assert actions(sync(copied, SECOND)) == {1: "rebuilt", 2: "rebuilt", 3: "kept"}
+    assert rewritten(copied, stamped) == {1: {"matches"}, 2: {"matches"}, 3: {"transfers"}}
+    assert contents(copied) == before and faults() == []
+
+
 def test_a_digest_follows_the_options_and_the_address_of_each_body(spark, fetched):
     def digest(own, options=SHORT_SEASON):
         return league_digests(*sift(fetched(spark, own, season())), options).first().digest
