@@ -78,6 +78,22 @@ class VectorIndex:
         nodes = linked.applyInArrow(lambda shard: _link(shard, links, candidates), schema)
         return cls(materialize(nodes), shards)
 
+    def extend(
+        self, rows: DataFrame, key: str = "vec_id", vector: str = "embedding", **build_options
+    ) -> "VectorIndex":
+        """The index with further rows. They get shards of their own, so no graph is built again.
+
+        Rows are treated as by ``build``. One whose key is indexed already is left out, so a batch
+        that comes twice counts once. Every query visits every shard, so prefer large batches.
+        """
+        known = self.nodes.select(F.explode("ids").alias("id")).hint("merge")
+        new = materialize(_points(rows, key, vector)[0].join(known, "id", "left_anti"))
+        if not most_rows(new):
+            return self
+        added = self.build(new, "id", "vector", **build_options)
+        nodes = added.nodes.withColumn("shard", F.col("shard") + self.shards)
+        return VectorIndex(self.nodes.unionByName(nodes), self.shards + added.shards)
+
     def save(self, path: str) -> None:
         """Store the index as a new Parquet table."""
         self.nodes.write.parquet(path)

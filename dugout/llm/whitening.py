@@ -31,6 +31,9 @@ _MAX_PASSES = 5
 # Below this condition of the Gram matrix, one plain Cholesky step is exact to rounding.
 _WELL_CONDITIONED = 4.0
 
+_STORED = """count long, mean array<double>, components array<double>, variances array<double>,
+    total_variance double"""
+
 
 @dataclass(frozen=True)
 class Whitening:
@@ -57,6 +60,20 @@ class Whitening:
         kept = self.components[:count], self.variances[:count]
         return Whitening(self.count, self.mean, *kept, self.total_variance)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the fit as a new Parquet table, so that later vectors can be whitened alike."""
+        arrays = (array.ravel().tolist() for array in (self.mean, self.components, self.variances))
+        row = (self.count, *arrays, self.total_variance)
+        spark.createDataFrame([row], _STORED).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Whitening":
+        """A fit that was saved."""
+        count, *arrays, total_variance = spark.read.schema(_STORED).parquet(path).first()
+        mean, components, variances = map(np.array, arrays)
+        components = components.reshape(len(variances), len(mean))
+        return cls(count, mean, components, variances, total_variance)
+
     def project(self, rows: np.ndarray) -> np.ndarray:
         """The whitened coordinates of a matrix of vectors."""
         return (rows[:, : len(self.mean)] - self.mean) @ self.components.T / np.sqrt(self.variances)

@@ -95,6 +95,16 @@ def test_shards_and_blocks_merge_to_the_exact_answer_with_ties_to_the_smaller_id
     assert "row_number(), 10, Partial" in plan and "Join" not in plan and "Broadcast" not in plan
 
 
+def test_an_extended_index_finds_old_and_new_rows_and_takes_each_key_once(spark):
+    vectors = dict(enumerate(np.random.default_rng(7).normal(size=(120, 4)).tolist()))
+    rows = frame(spark, vectors.items())
+    batch = rows.where("vec_id >= 40").union(frame(spark, [(0, [9.0] * 4), (500, None)]))
+    index = VectorIndex.build(rows.where("vec_id < 60")).extend(batch, shard_rows=30, links=4)
+    assert index.shards == 3 and index.extend(batch) is index
+    found = index.search(rows.where("vec_id % 10 = 0"))
+    assert tuples(found, FOUND) == brute_force(vectors, range(0, 120, 10))
+
+
 def test_recall_is_measured_against_an_exhaustive_search(spark):
     vectors = dict(enumerate(np.random.default_rng(4).normal(size=(1500, 24)).tolist()))
     rows = frame(spark, vectors.items())

@@ -7,7 +7,7 @@ import pytest
 
 from dugout.llm.jobs import whitened_embeddings
 from dugout.llm.tables import EMBEDDINGS
-from dugout.llm.whitening import fit_whitening
+from dugout.llm.whitening import Whitening, fit_whitening
 from dugout.storage import materialize
 from tests.support import dicts, query
 
@@ -108,3 +108,12 @@ def test_the_job_fits_copies_once_and_returns_them_all(spark, tmp_path):
     vectors += [vectors[0]] * 30 + [[0.0] * 6, [-0.0] * 6, [1e-4] * 6, [-1e-4] * 6, *UNUSABLE]
     frame(spark, vectors, "float").write.parquet(EMBEDDINGS.path(tmp_path))
     assert_job_matches_brute_force(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize("count", [0, 20])
+def test_a_saved_fit_comes_back_exactly(spark, tmp_path, count):
+    rows = spark.range(count).selectExpr("array(sin(id), cos(id), id / 7d) AS embedding")
+    fitted = fit_whitening(rows).leading(2)
+    fitted.save(spark, f"{tmp_path}/fit")
+    loaded = Whitening.load(spark, f"{tmp_path}/fit")
+    assert all(np.array_equal(vars(loaded)[name], value) for name, value in vars(fitted).items())
