@@ -14,8 +14,8 @@ import numpy as np
 
 FREE = -1
 
-# The most numbers in one working array.
-_CELLS = 1 << 21
+# The most numbers in one working array, and in one that should stay in a processor's cache.
+_CELLS, _CACHED_CELLS = 1 << 21, 1 << 15
 
 # The nodes of its beam whose neighbours a query looks at in one step.
 _EXPANDED_AT_ONCE = 4
@@ -35,16 +35,16 @@ def slots_up_to(level: np.ndarray | int, links: int) -> np.ndarray | int:
 
 
 def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """From every row of ``left`` to every row of ``right``, for one matrix or a stack of them."""
-    distances = left @ (-2 * right.swapaxes(-1, -2))
-    distances += _squared_norms(left)[..., :, None]
-    distances += _squared_norms(right)[..., None, :]
+    """From every row of ``left`` to every row of ``right``."""
+    distances = (-2 * left) @ right.T
+    distances += _squared_norms(left)[:, None]
+    distances += _squared_norms(right)
     return distances
 
 
-def blocks(count: int, cells_each: int) -> list[slice]:
-    """Cut ``count`` items into runs whose working arrays stay small."""
-    size = max(1, _CELLS // max(cells_each, 1))
+def blocks(count: int, cells_each: int, cells: int = _CELLS) -> list[slice]:
+    """Cut ``count`` items into runs whose working arrays stay within ``cells``."""
+    size = max(1, cells // max(cells_each, 1))
     return [slice(start, min(start + size, count)) for start in range(0, count, size)]
 
 
@@ -126,7 +126,7 @@ class Graph:
             walkers, new = active[np.nonzero(is_new)[0]], met[is_new]
             seen[walkers, new] = True
             measured = np.full(met.shape, np.inf)
-            measured[is_new] = np.nan_to_num(_squared_norms(self.points[new] - queries[walkers]))
+            measured[is_new] = np.nan_to_num(_between(self.points, new, queries, walkers))
             if around_crowds:
                 measured[is_new & (self._spacing[met] < _CROWDED * measured)] = np.finfo(float).max
 
@@ -146,6 +146,16 @@ def _squared_norms(vectors: np.ndarray) -> np.ndarray:
     return np.einsum("...d,...d->...", vectors, vectors)
 
 
+def _between(left: np.ndarray, ones: np.ndarray, right: np.ndarray, twos: np.ndarray) -> np.ndarray:
+    """The squared distance from each of the rows ``ones`` to its partner among ``twos``."""
+    distances = np.empty(len(ones))
+    for block in blocks(len(ones), left.shape[1], _CACHED_CELLS):
+        offsets = left.take(ones[block], axis=0)
+        offsets -= right.take(twos[block], axis=0)
+        distances[block] = _squared_norms(offsets)
+    return distances
+
+
 def _pick(values: np.ndarray, places: np.ndarray) -> np.ndarray:
     return np.take_along_axis(values, places, axis=1)
 
@@ -156,9 +166,11 @@ def _insert(points: np.ndarray, links: int, candidates: int) -> np.ndarray:
     A shard is small enough for matrix products to find those faster than a walk would, and exactly.
     """
     chosen = np.empty((len(points), links), np.int32)
-    for block in blocks(len(points), max(len(points), candidates * points.shape[1], candidates**2)):
+    # One product gives the squared distances less the new node's own norm, which ranks them alike.
+    targets = np.column_stack([-2 * points, _squared_norms(points)])
+    for block in blocks(len(points), max(len(points), candidates**2)):
         inserted = np.arange(block.start, block.stop)[:, None]
-        distances = squared_distances(points[block], points[: block.stop])
+        distances = np.hstack([points[block], np.ones(inserted.shape)]) @ targets[: block.stop].T
         distances[:, block][inserted.T >= inserted] = np.inf
         nearest = smallest(distances, candidates)
         nearest[nearest >= inserted] = FREE
@@ -169,9 +181,7 @@ def _insert(points: np.ndarray, links: int, candidates: int) -> np.ndarray:
 def _link_back(points: np.ndarray, chosen: np.ndarray, room: int, candidates: int) -> np.ndarray:
     """Make every link mutual, and choose anew for the nodes that then have more than ``room``."""
     later, earlier = np.nonzero(chosen != FREE)[0], chosen[chosen != FREE]
-    lengths = np.empty(len(later))
-    for block in blocks(len(later), points.shape[1]):
-        lengths[block] = _squared_norms(points[later[block]] - points[earlier[block]])
+    lengths = _between(points, later, points, earlier)
     owners, others = np.concatenate([later, earlier]), np.concatenate([earlier, later])
     order = np.lexsort([np.tile(lengths, 2), owners])
     owners, others = owners[order], others[order]
@@ -187,13 +197,27 @@ def _link_back(points: np.ndarray, chosen: np.ndarray, room: int, candidates: in
     return linked[:, :room]
 
 
+def _shadows(points: np.ndarray, centres: np.ndarray, nearest: np.ndarray) -> np.ndarray:
+    """For each centre and two of its candidates, whether the second is closer to the first.
+
+    Seen from the centre, b is closer to a than to the centre exactly if 2 a·b exceeds a·a.
+    """
+    count = nearest.shape[1]
+    shadows = np.empty((len(nearest), count, count), bool)
+    for block in blocks(len(nearest), count * max(count, points.shape[1]), _CACHED_CELLS):
+        offsets = points.take(nearest[block], axis=0)
+        offsets -= centres[block, None, :]
+        products = offsets @ offsets.swapaxes(1, 2)
+        shadows[block] = products > products.diagonal(axis1=1, axis2=2)[:, :, None] / 2
+    return shadows
+
+
 def _diverse(points: np.ndarray, centres: np.ndarray, nearest: np.ndarray, room: int) -> np.ndarray:
     """Take candidates nearest first, but last those closer to a taken one than to the centre.
 
     Without these last, the near copies of one vector would each be linked to that vector alone.
     """
-    offsets = points[nearest] - centres[:, None, :]
-    shadows = squared_distances(offsets, offsets) < _squared_norms(offsets)[:, None, :]
+    shadows = _shadows(points, centres, nearest)
     rows, left = np.arange(len(nearest)), nearest != FREE
     taken, unshadowed = np.empty((len(nearest), room), np.int32), left.copy()
     for slot in range(room):
