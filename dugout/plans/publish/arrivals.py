@@ -74,8 +74,9 @@ def input_marks(fetches: DataFrame, options: Options) -> DataFrame:
 
 
 def _with_files(leagues: DataFrame, site: Site) -> DataFrame:
-    """Add a mark of each league's current ``files``, which any other job's publishing changes."""
-    listed = site.files().groupBy(LEAGUE).agg(_mark(site.relative("path")).alias("own"))
+    """Add a mark of each league's current ``files``, which other publishing or a repair alters."""
+    own = _mark(site.relative("path"), "built_from").alias("own")
+    listed = site.files().groupBy(LEAGUE).agg(own)
     # This is one row per season.
     shared = F.broadcast(listed.where("league_id IS NULL").selectExpr("season", "own AS shared"))
     marked = leagues.join(listed, LEAGUE, "left").join(shared, "season", "left")

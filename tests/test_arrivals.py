@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from dugout.plans.publish import refresh
 from dugout.plans.publish.arrivals import input_marks, refresh_arrivals
 from dugout.plans.publish.tables import OUTPUTS, Options
+from dugout.sinks.audit import audit_site, repair_site
 from dugout.sinks.site import Site
 from dugout.sources.fetches import read_all_fetches, sift
 from dugout.sources.tables import LEAGUE_PAYLOADS, SEASON_PAYLOADS
-from tests.support import at, store, tuples
+from tests.support import at, current_paths, store, tuples
 from tests.test_site_sync import FIRST, REPORT, SHORT_SEASON, league, season
 
 
@@ -68,3 +69,10 @@ def test_only_leagues_with_arrivals_or_foreign_files_are_opened(spark, fetched,
     site.commit(replaced.withColumn("path", F.concat("path", F.lit(".other"))))
     run(renamed)
     assert opened == [{1, 2, 3}, {2}, set(), {1}]
+
+    # League 1's foreign file was never written, and now league 2 loses one too.
+    current_paths(tmp_path, "matches.csv", league_id=2)[0].unlink()
+    repair_site(site, audit_site(site))
+    run(renamed)
+    assert opened[-1] == {1, 2}
+    assert all(current_paths(tmp_path, "matches.csv", owner)[0].exists() for owner in (1, 2))
