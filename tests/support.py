@@ -150,7 +150,8 @@ def current_paths(site, output, league_id=1, season=2030):
 
 def league_files(site, output, league_id=1, season=2030):
     """The texts of a league's current files, in order."""
-    return [path.read_bytes().decode() for path in current_paths(site, output, league_id, season)]
+    paths = current_paths(site, output, league_id, season)
+    return [pa.input_stream(path).read().decode() for path in paths]
 
 
 @contextmanager

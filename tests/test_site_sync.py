@@ -118,6 +118,16 @@ def test_files_lie_whole_at_their_addresses_with_the_fields_that_were_sent(twice
     }
 
 
+def test_a_table_lies_in_plain_text_only_at_its_address(twice):
+    site = twice[0]
+    assert {path.suffix for path in site.glob("versions/*/*/league_id=*/*")} == {".zst"}
+    for output in (name for table in PUBLICATIONS for name in table.outputs):
+        plain = (site / "2030/2/data" / output).read_bytes()
+        assert league_files(site, output, league_id=2) == [plain.decode()]
+    (stored,) = current_paths(site, "player_scores.json", league_id=2)
+    assert stored.stat().st_size < (site / "2030/2/data/player_scores.json").stat().st_size / 3
+
+
 def test_only_leagues_with_new_text_are_built_and_written_again(twice):
     site, first, stamped, second = twice
     assert actions(first) == {1: "added", 2: "added", 3: "failed"}
@@ -162,7 +172,8 @@ def test_a_new_score_rebuilds_the_season_and_a_restart_finishes_it(sync, copied)
     assert actions(sync(copied, own, season(points=4)))[1] == "failed"
     assert sorted(copied.glob("versions/*")) == versions and stamps(copied / "2030/1") == stamped
     assert contents(copied).keys() == before.keys()
-    assert {path.stem for path in versions[-1].rglob("*.json")} == {"player_scores", "transfers"}
+    written = {path.name for path in versions[-1].rglob("*.json*")}
+    assert written == {"player_scores.json.zst", "transfers.json.zst"}
     for league_id, points in ((1, 6), (2, 8), (3, 8)):
         data = copied / f"2030/{league_id}/data"
         scores = json.loads((data / "player_scores.json").read_text())
@@ -195,7 +206,7 @@ def test_each_league_gets_only_the_tables_that_read_its_changed_feeds(spark, syn
     due = {1: {"draft_picks"}, 2: {"transfers"}, 3: {"player_scores", "transfers"}}
     assert rewritten(copied, stamped) == due and set(actions(report).values()) == {"rebuilt"}
     for league_id, tables in due.items():
-        written = max(copied.glob("versions/*")).glob(f"*/league_id={league_id}/*.json")
+        written = max(copied.glob("versions/*")).glob(f"*/league_id={league_id}/*.json.zst")
         assert {path.name.partition(".")[0] for path in written} == tables
     assert tuples(report, REPORT) == tuples(once, REPORT) and contents(copied) == contents(fresh)
 
