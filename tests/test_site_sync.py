@@ -295,3 +295,23 @@ def test_the_job_reports_the_files_that_the_side_jobs_would_write(spark, odd_tab
     # A refresh with other options replaces every file of the site.
     states = tuples(jobs.site_versions(spark, odd_tables, str(site)), "version state")
     assert {state for _, state in states[:-1]} == {"dead"} and states[-1][1] == "live"
+
+
+def test_versions_of_a_new_site_are_compressed_and_a_plain_site_stays_plain(
+    spark, odd_tables, tmp_path
+):
+    new, plain = tmp_path / "new", tmp_path / "plain"
+
+    def versions_of_plain_site():
+        jobs.league_refresh(spark, odd_tables, str(plain))
+        return tuples(jobs.site_versions(spark, odd_tables, str(plain)), "state")
+
+    versions, states = run_together(
+        spark,
+        lambda: dicts(jobs.site_versions(spark, odd_tables, str(new), moment=at(60))),
+        versions_of_plain_site,
+    )
+    assert {path.suffix for path in new.glob("versions/*/*/league_id=*/*")} == {".zst"}
+    on_disk = sum(path.stat().st_size for path in stamps(new / "versions"))
+    assert sum(row["live_bytes"] + row["dead_bytes"] for row in versions) == on_disk
+    assert states == [("live",)] and not list(plain.rglob("*.zst"))
