@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from dugout.operators.skew import GroupSizes, spread
 from dugout.rules import MANAGER, PLAYER
+from dugout.sizes import most_rows
 from dugout.storage import materialize
 
 _SELECTION = ["season", "squad"]
@@ -105,7 +106,8 @@ def _neighbours(selections: DataFrame, trees: int) -> DataFrame:
     """
     copies = spread(selections, "id").withColumn("tree", F.expr(f"explode(sequence(1, {trees}))"))
     words = copies.select("season", "tree", "id", "home", _word().alias("word"))
-    words = _shelve(materialize(words))
+    word_count = trees * most_rows(selections)
+    words = spread(_shelve(materialize(words)), *_SHELF, row_count=word_count)
     for side, order in (("below", F.asc), ("above", F.desc)):
         walk = Window.partitionBy(_SHELF).orderBy(order("word"), order("id"))
         new_home = F.coalesce(F.lag("home").over(walk) != F.col("home"), F.lit(True))
@@ -113,7 +115,26 @@ def _neighbours(selections: DataFrame, trees: int) -> DataFrame:
         words = words.withColumn(side, F.when(new_home, F.lag("id").over(walk)))
         words = words.withColumn(side, F.last(side, ignorenulls=True).over(passed))
     other = F.explode(F.array_compact(F.array("below", "above"))).alias("other")
-    return materialize(words.where("home IS NOT NULL").select("id", other).distinct())
+    pairs = words.where("home IS NOT NULL").select("id", other)
+    return materialize(spread(pairs, "other", row_count=2 * word_count).distinct())
+
+
+def _closest(selections: DataFrame, pairs: DataFrame, min_similarity: float) -> DataFrame:
+    """Of the ``pairs`` of each selection the most similar one, unless even that falls short."""
+    row_count = most_rows(pairs) + most_rows(selections)
+    others = selections.selectExpr("id AS other", "squad AS other_squad", "first", "last")
+    candidates = GroupSizes(pairs, ["other"]).join(pairs, others, row_count=row_count)
+    sides = (candidates, selections.select("id", *_SELECTION))
+    candidates, own = (spread(side, "id", row_count=row_count) for side in sides)
+    jaccard = "size(array_intersect(squad, other_squad)) / size(array_union(squad, other_squad))"
+    return (
+        candidates.join(own.hint("shuffle_hash"), "id")
+        .withColumn("similarity", F.expr(jaccard))
+        .where(F.col("similarity") >= min_similarity)
+        .groupBy("id", *_SELECTION)
+        .agg(F.expr("max(struct(similarity, first, last)) AS best"))
+        .select(*_SELECTION, "best.*")
+    )
 
 
 def twins(choices: DataFrame, min_similarity: float = 0.4, recall: float = 0.95) -> DataFrame:
@@ -133,17 +154,7 @@ def twins(choices: DataFrame, min_similarity: float = 0.4, recall: float = 0.95)
         .withColumn("id", F.xxhash64(*_SELECTION))
     )
     pairs = _neighbours(selections, trees_needed(recall, similarity=0.5))
-    others = selections.selectExpr("id AS other", "squad AS other_squad", "first", "last")
-    jaccard = "size(array_intersect(squad, other_squad)) / size(array_union(squad, other_squad))"
-    near = (
-        GroupSizes(pairs, ["other"])
-        .join(pairs, others)
-        .join(selections.select("id", *_SELECTION), "id")
-        .groupBy(_SELECTION)
-        .agg(F.expr(f"max(struct({jaccard} AS similarity, first, last)) AS best"))
-        .select(*_SELECTION, "best.*")
-        .where(F.col("similarity") >= min_similarity)
-    )
+    near = _closest(selections, pairs, min_similarity)
     exact = selections.where("home IS NULL").drop("home", "id").withColumn("similarity", F.lit(1.0))
     return (
         GroupSizes(squads, _SELECTION)

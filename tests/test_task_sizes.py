@@ -6,9 +6,10 @@ import re
 import pytest
 
 from dugout.operators.skew import TASK_LIMIT_SETTING
+from dugout.plans.draft.jobs import similar_squads
 from dugout.plans.publish.tables import PLAYER_SCORES, Edition
 from dugout.sinks.league_files import spelt_records
-from tests.support import physical_plan
+from tests.support import assert_same_rows, dicts, physical_plan
 
 ROWS_PER_TASK = 500
 
@@ -39,3 +40,11 @@ def test_scores_are_put_in_order_by_tasks_in_step_with_the_unfolded_rows(session
     formats = PLAYER_SCORES.formats(scores)
     records = spelt_records(scores, PLAYER_SCORES.order, formats, scores.compact)
     assert widths(records, "xxhash64") == [tasks_for(scores.total_weight)]
+
+
+def test_squads_are_compared_by_tasks_in_step_with_their_pairs(spark, session, small_tables):
+    session.conf.set(TASK_LIMIT_SETTING, "200")
+    twins = similar_squads(session, small_tables)
+    (tasks,) = {*widths(twins, "other"), *widths(twins, "id")}
+    assert tasks > 1
+    assert_same_rows(dicts(twins), dicts(similar_squads(spark, small_tables)))
