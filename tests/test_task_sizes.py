@@ -6,9 +6,11 @@ import re
 import pytest
 
 from dugout.operators.skew import TASK_LIMIT_SETTING
+from dugout.plans.draft.board import ranked_board
 from dugout.plans.draft.jobs import similar_squads
 from dugout.plans.publish.tables import PLAYER_SCORES, Edition
 from dugout.sinks.league_files import spelt_records
+from dugout.sources.tables import CHOICES, PLAYERS, read_tables
 from tests.support import assert_same_rows, dicts, physical_plan
 
 ROWS_PER_TASK = 500
@@ -48,3 +50,9 @@ def test_squads_are_compared_by_tasks_in_step_with_their_pairs(spark, session, s
     (tasks,) = {*widths(twins, "other"), *widths(twins, "id")}
     assert tasks > 1
     assert_same_rows(dicts(twins), dicts(similar_squads(spark, small_tables)))
+
+
+def test_the_board_is_ranked_by_tasks_in_step_with_its_rows(session, small_tables):
+    board = ranked_board(*read_tables(session, small_tables, CHOICES, PLAYERS))
+    (tasks,) = widths(board, "element_type")
+    assert tasks >= tasks_for(board.count())
