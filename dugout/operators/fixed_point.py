@@ -114,9 +114,11 @@ def _solve_by_joins(terms: DataFrame, group: Sequence[str], momentum: float) ->
     terms = materialize(terms)
 
     def step(state: DataFrame) -> DataFrame:
+        # Left alone, Spark broadcasts a side that looks small, through the driver at every step.
+        sources = state.withColumnRenamed("node", "source").hint("merge")
         # A node's own term carries its last two values along, so the state is joined only once.
         return (
-            terms.join(state.withColumnRenamed("node", "source"), [*group, "source"])
+            terms.join(sources, [*group, "source"])
             .groupBy(*group, "node")
             .agg(
                 F.expr("sum(constant + weight * value) AS implied"),

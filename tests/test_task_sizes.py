@@ -5,12 +5,14 @@ import re
 
 import pytest
 
-from dugout.operators.skew import TASK_LIMIT_SETTING
+from dugout.operators import fixed_point
+from dugout.operators.skew import GROUP_LIMIT_SETTING, TASK_LIMIT_SETTING, GroupSizes
 from dugout.plans.draft.board import ranked_board
 from dugout.plans.draft.jobs import similar_squads
 from dugout.plans.publish.tables import PLAYER_SCORES, Edition
 from dugout.sinks.league_files import spelt_records
 from dugout.sources.tables import CHOICES, PLAYERS, read_tables
+from dugout.storage import materialize
 from tests.support import assert_same_rows, dicts, physical_plan
 
 ROWS_PER_TASK = 500
@@ -37,6 +39,18 @@ def tasks_for(row_count):
     return tasks
 
 
+def watch_stored(monkeypatch, module):
+    """Gives a list that gathers the DataFrames which a module stores."""
+    stored = []
+
+    def store(rows, *partition_by):
+        stored.append(rows)
+        return materialize(rows, *partition_by)
+
+    monkeypatch.setattr(module, "materialize", store)
+    return stored
+
+
 def test_scores_are_put_in_order_by_tasks_in_step_with_the_unfolded_rows(session, small_tables):
     scores = Edition.of_folder(session, small_tables).player_scores()
     formats = PLAYER_SCORES.formats(scores)
@@ -56,3 +70,14 @@ def test_the_board_is_ranked_by_tasks_in_step_with_its_rows(session, small_table
     board = ranked_board(*read_tables(session, small_tables, CHOICES, PLAYERS))
     (tasks,) = widths(board, "element_type")
     assert tasks >= tasks_for(board.count())
+
+
+def test_the_steps_of_a_large_system_send_nothing_through_the_driver(spark, monkeypatch):
+    session, stored = spark.newSession(), watch_stored(monkeypatch, fixed_point)
+    session.conf.set(GROUP_LIMIT_SETTING, "1")
+    nodes = session.range(3).selectExpr("1 AS league", "id AS node", "1d AS constant")
+    links = nodes.where("node > 0").selectExpr("league", "node", "node - 1 source", "0.5d weight")
+    solved = fixed_point.solve_by_group(nodes, links, GroupSizes(links, ["league"]))
+    assert sorted(row["value"] for row in dicts(solved)) == [1, 1.5, 1.75]
+    steps = [physical_plan(rows) for rows in stored if "settled" in rows.columns]
+    assert steps and not any("Broadcast" in plan for plan in steps)
