@@ -82,7 +82,7 @@ def stream_manager_points(
     Picks are scored against the stored score lines, which are taken to be final. A line-up may
     arrive in pieces.
     """
-    work_dir = f"{output_folder(spark, out_dir)}/manager_points"
+    work_dir = f"{output_folder(spark, out_dir)}/manager_totals"
     picks = follow(spark, PICKS, data_dir, work_dir)
     return standings.manager_points(picks, SCORE_LINES.read(spark, data_dir), work_dir)
 

@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 
 from dugout.functions.game import is_starter
 from dugout.operators.columns import cast_columns
+from dugout.operators.lookups import lookup
 from dugout.operators.ranking import RowNumber, with_ranks
-from dugout.operators.skew import GroupSizes
+from dugout.operators.skew import GroupSizes, spread
 from dugout.plans.league.sides import is_settled, match_outcomes, match_points, stack_sides
 from dugout.plans.players.scoring import week_points
 from dugout.rules import ENTRY, LEAGUE, PLAYER_WEEK, TEAM
 from dugout.sinks.keyed_table import KeyedTable, league_partitions
+from dugout.sizes import most_rows
 from dugout.storage import materialize, measure
 from dugout.streaming.runner import catch_up
 
@@ -71,31 +73,47 @@ def league_tables(matches: DataFrame, work_dir: str) -> DataFrame:
 
 
 def manager_points(picks: DataFrame, score_lines: DataFrame, work_dir: str) -> DataFrame:
-    """Keep each team's season points from starters and bench, scored against stored lines."""
-    points = materialize(week_points(score_lines))
+    """Keep each team's season points from starters and bench, scored against stored lines.
 
-    def fold(batch: DataFrame) -> DataFrame:
-        scored = batch.join(points, PLAYER_WEEK, "left").fillna(0, ["points"])
-        started = is_starter().alias("started")
-        return _fold(scored, ENTRY, F.struct("gw", "element"), started, "points")
+    A team's picks are stored as an array per field, which shuffles in a fraction of the bytes that
+    an array of records takes. They meet a batch's picks in a single shuffle.
+    """
+    points = lookup(materialize(week_points(score_lines)))
+    fields = ["gw", "element", "fetched_at", "started", "points"]
+
+    def fold(rows: DataFrame, *further: Column) -> DataFrame:
+        scored = rows.join(points, PLAYER_WEEK, "left").fillna(0, ["points"])
+        teams = scored.withColumn("started", is_starter()).groupBy(ENTRY)
+        version = F.when(F.col("is_new"), F.struct(*fields))
+        return teams.agg(F.collect_set(version).alias("versions"), *further)
 
     def totals(teams: DataFrame) -> DataFrame:
         return teams.selectExpr(
             *ENTRY,
-            "bigint(size(array_distinct(versions.key.gw))) AS weeks",
-            "array_max(versions.key.gw) AS last_gw",
+            "bigint(size(array_distinct(versions.gw))) AS weeks",
+            "array_max(versions.gw) AS last_gw",
             "aggregate(versions, 0L, (s, p) -> s + if(p.started, p.points, 0)) AS starter_points",
             "aggregate(versions, 0L, (s, p) -> s + if(p.started, 0, p.points)) AS bench_points",
-            "versions",
+            "size(versions) AS pick_count",
+            f"struct({', '.join(f'versions.{field} AS {field}' for field in fields)}) AS packed",
         )
 
-    schema = totals(fold(picks)).schema
+    schema = totals(fold(picks.withColumn("is_new", F.lit(True)))).schema
     table = KeyedTable(picks.sparkSession, f"{work_dir}/table", schema, ENTRY, by_league=True)
 
     def update(batch: DataFrame, number: int) -> None:
-        arrived, partitions = measure(fold(batch), *league_partitions())
-        stored = table.read_partitions(*partitions, before=number).join(arrived, ENTRY, "left_semi")
-        table.commit(totals(_keep_newest(arrived, stored, ENTRY)), number)
+        arrived, partitions = measure(batch.withColumn("is_new", F.lit(True)), *league_partitions())
+        stored = table.read_partitions(*partitions, before=number)
+        row_count = most_rows(arrived) + (stored.agg(F.sum("pick_count")).first()[0] or 0)
+        both = arrived.unionByName(stored.select(*ENTRY, "packed"), allowMissingColumns=True)
+        packed = F.first("packed", ignorenulls=True).alias("packed")
+        teams = fold(spread(both, *ENTRY, row_count=row_count), packed).where("size(versions) > 0")
+        earlier = F.coalesce(F.arrays_zip(*fields), F.array())
+        pooled = F.sort_array(F.concat("versions", earlier), asc=False)
+        teams = teams.select(*ENTRY, "versions", "packed.*").select(*ENTRY, pooled.alias("pooled"))
+        repeats = "pooled[n - 1].gw <=> pick.gw AND pooled[n - 1].element <=> pick.element"
+        newest = f"filter(pooled, (pick, n) -> if(n = 0, true, NOT ({repeats}))) AS versions"
+        table.commit(totals(teams.selectExpr(*ENTRY, newest)), number)
 
     catch_up(picks, work_dir, update)
-    return table.read().drop("versions")
+    return table.read().drop("pick_count", "packed")

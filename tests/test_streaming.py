@@ -1,5 +1,7 @@
 """Streams that are stopped and started again."""
 
+import re
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -10,7 +12,17 @@ from dugout.sources.tables import MATCHES, PICKS, PLAYERS, REQUESTS, SCORE_LINES
 from dugout.streaming import jobs
 from dugout.streaming.runner import BATCH_LIMIT_SETTING, catch_up, follow
 from tests.odd_tables import odd_rows
-from tests.support import assert_same_rows, at, deliver, dicts, records, stated, store, tuples
+from tests.support import (
+    assert_same_rows,
+    at,
+    deliver,
+    dicts,
+    physical_plan,
+    records,
+    stated,
+    store,
+    tuples,
+)
 
 STREAMS = [job for job in JOBS.values() if subject(job) == "streaming"]
 
@@ -84,6 +96,24 @@ def test_a_pick_that_is_moved_to_the_bench_counts_only_there(spark, tmp_path):
     assert tuples(totals, "starter_points bench_points") == [(0, 2)]
 
 
+def test_new_and_stored_picks_meet_in_one_shuffle(spark, tmp_path, monkeypatch):
+    session, commit, plans = spark.newSession(), KeyedTable.commit, []
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+    def note_and_commit(table, rows, number):
+        plans.append(physical_plan(rows))
+        commit(table, rows, number)
+
+    monkeypatch.setattr(KeyedTable, "commit", note_and_commit)
+    store(tmp_path, SCORE_LINES, records("element_id gw stat points", (7, 1, "bonus", 2)))
+    for picks in ([(1, 1, 7, 1), (2, 1, 7, 12)], [(1, 2, 7, 1), (1, 1, 7, 1)]):
+        deliver(tmp_path, PICKS, records("entry_id gw element position", *picks))
+    totals = jobs.stream_manager_points(session, str(tmp_path))
+    shown = "entry_id weeks starter_points bench_points"
+    assert tuples(totals, shown) == [(1, 2, 2, 0), (2, 1, 0, 2)]
+    assert [len(re.findall(r"\) Exchange\n", plan)) for plan in plans] == [1, 1]
+
+
 def test_batches_stay_within_the_byte_limit(spark, tmp_path):
     session = spark.newSession()
     session.conf.set(BATCH_LIMIT_SETTING, "1")
