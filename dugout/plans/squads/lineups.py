@@ -9,7 +9,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dugout.functions.game import is_starter
+from dugout.operators.skew import spread
 from dugout.rules import ENTRY, LINEUP
+from dugout.sizes import most_rows
+
+
+def gather_teams(picks: DataFrame) -> DataFrame:
+    """Bring each team's picks into one task, for plans that must sort single picks.
+
+    The tasks grow in number with the picks, so none spills, and no later step by team shuffles.
+    """
+    return spread(picks, *ENTRY, row_count=most_rows(picks))
 
 
 def squads(picks: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from dugout.functions.totals import total
 from dugout.operators.lookups import lookup
 from dugout.plans.players.catalogue import player_dimension
 from dugout.plans.players.scoring import week_points, with_week_points
-from dugout.plans.squads.lineups import lineups, squads, unfold
+from dugout.plans.squads.lineups import gather_teams, lineups, squads, unfold
 from dugout.rules import ENTRY, LEAGUE, LEAGUE_WEEK, LINEUP, PLAYER, PLAYER_WEEK
 from dugout.storage import materialize
 
@@ -17,7 +17,8 @@ def spells(picks: DataFrame, score_lines: DataFrame) -> DataFrame:
     """Each unbroken stay of a player with a team. A week without a line-up breaks nothing."""
     in_order = Window.partitionBy(ENTRY).orderBy("gw")
     week_no, is_latest = F.row_number().over(in_order), F.lead("gw").over(in_order).isNull()
-    known_weeks = lineups(picks).withColumns({"week_no": week_no, "is_latest": is_latest})
+    known_weeks = lineups(gather_teams(picks))
+    known_weeks = known_weeks.withColumns({"week_no": week_no, "is_latest": is_latest})
     # The count of known weeks without the player stands still for as long as a spell lasts.
     weeks_held = F.row_number().over(Window.partitionBy(*ENTRY, "element").orderBy("gw"))
     held = unfold(known_weeks).withColumn("weeks_without", F.col("week_no") - weeks_held)

@@ -10,10 +10,11 @@ from dugout.operators.skew import GROUP_LIMIT_SETTING, TASK_LIMIT_SETTING, Group
 from dugout.plans.draft.board import ranked_board
 from dugout.plans.draft.jobs import similar_squads
 from dugout.plans.publish.tables import PLAYER_SCORES, Edition
+from dugout.plans.squads.jobs import ownership_spells
 from dugout.sinks.league_files import spelt_records
-from dugout.sources.tables import CHOICES, PLAYERS, read_tables
+from dugout.sources.tables import CHOICES, PICKS, PLAYERS, read_tables
 from dugout.storage import materialize
-from tests.support import assert_same_rows, dicts, physical_plan
+from tests.support import assert_same_rows, dicts, physical_plan, stated
 
 ROWS_PER_TASK = 500
 
@@ -81,3 +82,9 @@ def test_the_steps_of_a_large_system_send_nothing_through_the_driver(spark, monk
     assert sorted(row["value"] for row in dicts(solved)) == [1, 1.5, 1.75]
     steps = [physical_plan(rows) for rows in stored if "settled" in rows.columns]
     assert steps and not any("Broadcast" in plan for plan in steps)
+
+
+def test_spells_take_one_shuffle_with_tasks_in_step_with_the_picks(session, small_tables):
+    spells = ownership_spells(session, small_tables)
+    assert widths(spells, "entry_id") == [tasks_for(PICKS.read(session, small_tables).count())]
+    assert_same_rows(dicts(spells), stated(small_tables, "ownership_spells"))
