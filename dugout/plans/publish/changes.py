@@ -1,5 +1,6 @@
 """What a refresh changes: the leagues that it rebuilds, and the records that they gain and lose."""
 
+from dataclasses import replace
 from datetime import datetime
 from functools import partial, reduce
 
@@ -7,6 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dugout.concurrency import run_together
+from dugout.operators.folding import Folded
+from dugout.operators.skew import spread
 from dugout.plans.publish.inputs import action, documents_of, league_digests, parse_edition
 from dugout.plans.publish.tables import PUBLICATIONS, Edition, Options, Publication
 from dugout.rules import LEAGUE
@@ -72,11 +75,22 @@ def changes_since(
     )
 
 
+def _side_by_side(table: Publication, *states: Folded) -> list[DataFrame]:
+    """The records of each state, dealt over tasks alike, so that equal ones are counted in place.
+
+    Only the compact rows are shuffled. The far larger records are unfolded where they are compared.
+    """
+    keys = [*LEAGUE, F.expr(table.divided_by)]
+    weight = sum(state.total_weight or 0 for state in states)
+    dealt = (replace(one, compact=spread(one.compact, *keys, row_count=weight)) for one in states)
+    return [state.rows.drop(*table.hidden) for state in dealt]
+
+
 def _compare(
     spark: SparkSession, table: Publication, old: Edition, new: Edition, out_dir: str
 ) -> DataFrame:
     builds = (partial(table.build, edition) for edition in (old, new))
-    before, after = (built.rows.drop(*table.hidden) for built in run_together(spark, *builds))
+    before, after = _side_by_side(table, *run_together(spark, *builds))
     both = before.selectExpr("*", "false AS _is_new").union(after.selectExpr("*", "true"))
     records = materialize(
         both.groupBy(after.columns)

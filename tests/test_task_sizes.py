@@ -9,6 +9,8 @@ from dugout.operators import fixed_point
 from dugout.operators.skew import GROUP_LIMIT_SETTING, TASK_LIMIT_SETTING, GroupSizes
 from dugout.plans.draft.board import ranked_board
 from dugout.plans.draft.jobs import similar_squads
+from dugout.plans.publish import changes
+from dugout.plans.publish.jobs import refresh_changes
 from dugout.plans.publish.tables import PLAYER_SCORES, Edition
 from dugout.plans.squads.jobs import ownership_spells
 from dugout.sinks.league_files import spelt_records
@@ -88,3 +90,14 @@ def test_spells_take_one_shuffle_with_tasks_in_step_with_the_picks(session, smal
     spells = ownership_spells(session, small_tables)
     assert widths(spells, "entry_id") == [tasks_for(PICKS.read(session, small_tables).count())]
     assert_same_rows(dicts(spells), stated(small_tables, "ownership_spells"))
+
+
+def test_changed_scores_are_found_with_only_their_lineups_shuffled(
+    spark, small_tables, monkeypatch
+):
+    stored = watch_stored(monkeypatch, changes)
+    figures = dicts(refresh_changes(spark, small_tables))
+    (scores,) = (rows for rows in stored if "price" in rows.columns)
+    moved = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", physical_plan(scores))
+    assert len(moved) == 2 and all("picks#" in columns for columns in moved)
+    assert any(row["removed"] < row["old_rows"] for row in figures)
