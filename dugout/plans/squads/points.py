@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from dugout.functions.game import is_accepted
 from dugout.functions.totals import total
+from dugout.operators.lookups import lookup
 from dugout.plans.league.members import managed_entries
 from dugout.plans.league.sides import distinct_matches, stack_sides
 from dugout.plans.players.catalogue import with_player_fields, with_web_name
 from dugout.plans.players.scoring import with_week_points
-from dugout.plans.squads.lineups import distinct_starts, lineups, unfold
+from dugout.plans.squads.lineups import distinct_starts, gather_teams, lineups, unfold
 from dugout.rules import (
     ENTRY,
     FREE_AGENT,
@@ -45,7 +46,8 @@ def weekly_points(picks: DataFrame, score_lines: DataFrame, players: DataFrame)
 
 def regret(picks: DataFrame, score_lines: DataFrame, players: DataFrame) -> DataFrame:
     """The points each team lost by not starting its best players in the formations it chose."""
-    scored = with_player_fields(_scored_picks(picks, score_lines), players, "element_type")
+    scored = _scored_picks(gather_teams(picks), score_lines)
+    scored = with_player_fields(scored, lookup(players), "element_type")
     by_merit = Window.partitionBy(*LINEUP, "element_type").orderBy(F.desc("points"))
     places = F.count_if("started").over(
         by_merit.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

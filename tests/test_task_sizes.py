@@ -12,7 +12,7 @@ from dugout.plans.draft.jobs import similar_squads
 from dugout.plans.publish import changes
 from dugout.plans.publish.jobs import refresh_changes
 from dugout.plans.publish.tables import PLAYER_SCORES, Edition
-from dugout.plans.squads.jobs import ownership_spells
+from dugout.plans.squads.jobs import bench_regret, ownership_spells
 from dugout.sinks.league_files import spelt_records
 from dugout.sources.tables import CHOICES, PICKS, PLAYERS, read_tables
 from dugout.storage import materialize
@@ -101,3 +101,9 @@ def test_changed_scores_are_found_with_only_their_lineups_shuffled(
     moved = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", physical_plan(scores))
     assert len(moved) == 2 and all("picks#" in columns for columns in moved)
     assert any(row["removed"] < row["old_rows"] for row in figures)
+
+
+def test_regret_takes_one_shuffle_with_tasks_in_step_with_the_picks(session, small_tables):
+    regret = bench_regret(session, small_tables)
+    assert widths(regret, "entry_id") == [tasks_for(PICKS.read(session, small_tables).count())]
+    assert_same_rows(dicts(regret), stated(small_tables, "bench_regret"))
