@@ -5,18 +5,25 @@ and the gameweek, so every task that needs a team's scores gets the same ones, a
 """
 
 from collections.abc import Iterator
+from itertools import groupby, islice
+from operator import attrgetter
+from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from dugout.operators.ranking import RowNumber, with_ranks
-from dugout.operators.skew import GroupSizes, spread
+from dugout.operators.skew import GroupSizes, group_limit, shuffle_width, spread
 from dugout.plans.league.results import among_members, current_table, remaining_sides
 from dugout.plans.league.sides import settled_sides
 from dugout.rules import DRAW, LEAGUE, RESULT_POINTS, TEAM, WIN
 from dugout.shipping import ship_package
+from dugout.sizes import most_rows
 from dugout.storage import materialize
 
 # With this many trials, a title chance has a standard error below 0.008.
@@ -24,14 +31,17 @@ TRIALS = 4096
 
 # Towards the group limit, a team counts as one row for each so many trials.
 _TRIALS_PER_ROW = 16
+_TEAMS_PER_BLOCK = 512
 _TEAM_SCHEMA = "season int, league_id bigint, team bigint"
+_OUTCOME_SCHEMA = f"{_TEAM_SCHEMA}, titles long, places long"
+_BLOCK_SCHEMA = "season int, league_id bigint, first_trial int, teams int, cells binary"
 
 
 def project_season(matches: DataFrame, entries: DataFrame, trials: int = TRIALS) -> DataFrame:
     """Each member's title chance, expected points and expected position, in leagues under way.
 
     Expected points are exact. An ordinary league is played out in one task. In an oversized one
-    each team is played out on its own and Spark ranks the trials, with the same result.
+    each team is played out on its own and the trials are dealt over tasks, with the same result.
     """
     ship_package(matches.sparkSession)
     teams = materialize(_prospects(matches, entries))
@@ -39,21 +49,41 @@ def project_season(matches: DataFrame, entries: DataFrame, trials: int = TRIALS)
     outcomes = GroupSizes(teams.withColumn("weight", weight), LEAGUE, "weight").route(
         teams,
         lambda ordinary: _rank_in_tasks(ordinary, trials),
-        lambda oversized: _rank_by_shuffle(oversized, trials),
+        lambda oversized: _rank_oversized(oversized, trials),
     )
-    outcome = f"if(own > other, {RESULT_POINTS[WIN]}, if(own = other, {RESULT_POINTS[DRAW]}, 0))"
-    to_come = f"""aggregate(fixtures, 0d, (sum, fixture) -> sum + aggregate(scores, 0, (all, own) ->
-        aggregate(fixture.scores, all, (some, other) -> some + {outcome})
-    ) / (size(scores) * size(fixture.scores)))"""
-    return teams.join(outcomes, TEAM).selectExpr(
+    return _expectations(teams).join(outcomes.hint("merge"), TEAM).selectExpr(
         *TEAM,
-        "bigint(size(fixtures)) AS remaining",
+        "remaining",
         f"titles / {trials} AS title_probability",
-        f"league_points + {to_come} AS expected_points",
+        "expected_points",
         f"places / {trials} AS expected_position",
     )
 
 
+def _expectations(teams: DataFrame) -> DataFrame:
+    """Each team's ``remaining`` matches, and its ``expected_points`` over all pairs of scores."""
+    columns = f"{_TEAM_SCHEMA}, remaining long, expected_points double"
+    schema = to_arrow_schema(StructType.fromDDL(columns))
+
+    def expected(team: dict) -> dict:
+        own, to_come = np.array(team["scores"])[:, None], 0.0
+        for fixture in team["fixtures"]:
+            points = _result_points(own, np.array(fixture["scores"]))
+            to_come += points.sum() / points.size
+        final = team["league_points"] + to_come
+        return team | {"remaining": len(team["fixtures"]), "expected_points": final}
+
+    def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_pylist(list(map(expected, batch.to_pylist())), schema)
+
+    return spread(teams, *TEAM).mapInArrow(expect, columns)
+
+
+def _result_points(own: np.ndarray, other: np.ndarray) -> np.ndarray:
+    return RESULT_POINTS[WIN] * (own > other) + RESULT_POINTS[DRAW] * (own == other)
+
+
 def _prospects(matches: DataFrame, entries: DataFrame) -> DataFrame:
     """Each member's record, ``scores`` (0 without any) and ``fixtures`` with the rivals'."""
     counted = among_members(settled_sides(matches), entries)
@@ -88,20 +118,86 @@ def _play_out(team, trials: int) -> tuple[np.ndarray, np.ndarray]:
     for fixture in team.fixtures:
         own = draw(team.team, fixture["gw"], team.scores)
         other = draw(fixture["opponent"], fixture["gw"], fixture["scores"])
-        points += RESULT_POINTS[WIN] * (own > other) + RESULT_POINTS[DRAW] * (own == other)
+        points += _result_points(own, other)
         scored += own
     return points, scored
 
 
+def _outcomes(points: np.ndarray, scored: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each team's titles and sum of places. Rows are trials, and columns teams in name order."""
+    order = np.lexsort((-scored, -points))
+    places = np.empty_like(order)
+    np.put_along_axis(places, order, np.arange(1, order.shape[1] + 1), axis=1)
+    return (places == 1).sum(axis=0), places.sum(axis=0)
+
+
 def _rank_in_tasks(teams: DataFrame, trials: int) -> DataFrame:
-    def rank(league: pd.DataFrame) -> pd.DataFrame:
-        league = league.sort_values(["team_name", "team"])
-        points, scored = np.stack([_play_out(team, trials) for team in league.itertuples()], axis=2)
-        places = np.lexsort((-scored, -points)).argsort(axis=1) + 1
-        return league[TEAM].assign(titles=(places == 1).sum(axis=0), places=places.sum(axis=0))
-
-    leagues = spread(teams, *LEAGUE).groupBy(LEAGUE)
-    return leagues.applyInPandas(rank, f"{_TEAM_SCHEMA}, titles long, places long")
+    schema = to_arrow_schema(StructType.fromDDL(_OUTCOME_SCHEMA))
+
+    def outcomes(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        members = (SimpleNamespace(**team) for batch in batches for team in batch.to_pylist())
+        for _, (*league,) in groupby(members, attrgetter(*LEAGUE)):
+            # With nothing left to play, all trials end alike.
+            played, alike = (trials, 1) if any(team.fixtures for team in league) else (1, trials)
+            finals = np.stack([_play_out(team, played) for team in league], axis=2)
+            for team, titles, places in zip(league, *_outcomes(*finals)):
+                yield vars(team) | {"titles": titles * alike, "places": places * alike}
+
+    def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ranked = outcomes(batches)
+        while some := list(islice(ranked, _TEAMS_PER_BLOCK)):
+            yield pa.RecordBatch.from_pylist(some, schema)
+
+    order = [*LEAGUE, F.asc_nulls_last("team_name"), "team"]
+    return spread(teams, *LEAGUE).sortWithinPartitions(*order).mapInArrow(rank, _OUTCOME_SCHEMA)
+
+
+def _rank_oversized(teams: DataFrame, trials: int) -> DataFrame:
+    """Rank a few trials to a task, or by ranges where even one trial is too much for a task."""
+    one_trial = teams.withColumn("weight", F.lit(1 / _TRIALS_PER_ROW))
+    return GroupSizes(one_trial, LEAGUE, "weight").route(
+        teams,
+        lambda large: _rank_in_blocks(large, trials),
+        lambda vast: _rank_by_shuffle(vast, trials),
+    )
+
+
+def _rank_in_blocks(teams: DataFrame, trials: int) -> DataFrame:
+    """Shuffle the final records as blocks of some teams by some trials, not as a row for each.
+
+    A block's ``cells`` have a column per team: its place by name, its id, its points in each of
+    the trials and then what it scored in each.
+    """
+    largest = teams.groupBy(LEAGUE).count().agg(F.max("count")).first()[0] or 1
+    fitting = group_limit(teams.sparkSession) * _TRIALS_PER_ROW // largest
+    span = max(1, min(fitting, trials // shuffle_width(teams.sparkSession)))
+
+    def play(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for key, league in (league for batch in batches for league in batch.groupby(LEAGUE)):
+            for start in range(0, len(league), _TEAMS_PER_BLOCK):
+                some = league.iloc[start : start + _TEAMS_PER_BLOCK]
+                who = some[["by_name", "team"]].to_numpy().T
+                finals = np.stack([_play_out(team, trials) for team in some.itertuples()], axis=2)
+                blocks = (
+                    (first, np.vstack([who, *finals[:, first : first + span]], dtype=np.int64))
+                    for first in range(0, trials, span)
+                )
+                rows = [(*key, first, len(some), cells.tobytes()) for first, cells in blocks]
+                yield pd.DataFrame(rows, columns=[*LEAGUE, "first_trial", "teams", "cells"])
+
+    def rank(key: tuple, blocks: pd.DataFrame) -> pd.DataFrame:
+        pieces = zip(blocks["cells"], blocks["teams"])
+        cells = np.hstack([np.frombuffer(piece, np.int64).reshape(-1, n) for piece, n in pieces])
+        cells = cells[:, cells[0].argsort()]
+        titles, places = _outcomes(*np.split(cells[2:], 2))
+        outcomes = {"team": cells[1], "titles": titles, "places": places}
+        return pd.DataFrame(dict(zip(LEAGUE, key)) | outcomes)
+
+    named = with_ranks(teams, LEAGUE, {"by_name": RowNumber(["team_name", "team"])})
+    blocks, share = spread(named, *TEAM).mapInPandas(play, _BLOCK_SCHEMA), [*LEAGUE, "first_trial"]
+    blocks = spread(blocks, *share, row_count=most_rows(teams) * trials // _TRIALS_PER_ROW)
+    ranked = blocks.groupBy(share).applyInPandas(rank, _OUTCOME_SCHEMA)
+    return ranked.groupBy(TEAM).agg(*(F.sum(name).alias(name) for name in ("titles", "places")))
 
 
 def _rank_by_shuffle(teams: DataFrame, trials: int) -> DataFrame:

@@ -9,14 +9,15 @@ from dugout.operators import fixed_point
 from dugout.operators.skew import GROUP_LIMIT_SETTING, TASK_LIMIT_SETTING, GroupSizes
 from dugout.plans.draft.board import ranked_board
 from dugout.plans.draft.jobs import similar_squads
+from dugout.plans.league.projection import project_season
 from dugout.plans.publish import changes
 from dugout.plans.publish.jobs import refresh_changes
 from dugout.plans.publish.tables import PLAYER_SCORES, Edition
 from dugout.plans.squads.jobs import bench_regret, ownership_spells
 from dugout.sinks.league_files import spelt_records
-from dugout.sources.tables import CHOICES, PICKS, PLAYERS, read_tables
+from dugout.sources.tables import CHOICES, ENTRIES, MATCHES, PICKS, PLAYERS, read_tables
 from dugout.storage import materialize
-from tests.support import assert_same_rows, dicts, physical_plan, stated
+from tests.support import assert_same_rows, dicts, frame, limited, physical_plan, stated
 
 ROWS_PER_TASK = 500
 
@@ -107,3 +108,23 @@ def test_regret_takes_one_shuffle_with_tasks_in_step_with_the_picks(session, sma
     regret = bench_regret(session, small_tables)
     assert widths(regret, "entry_id") == [tasks_for(PICKS.read(session, small_tables).count())]
     assert_same_rows(dicts(regret), stated(small_tables, "bench_regret"))
+
+
+def test_a_large_league_is_projected_in_blocks_with_the_same_result(spark):
+    def projected(session):
+        entries = frame(session, ENTRIES, "id entry_name", *((n, "AB"[n % 2]) for n in range(20)))
+        games = [
+            (gw, gw < 3, n, (n + gw) % 4, 10 + (n + gw) % 10, n * gw % 3)
+            for gw in (1, 2, 3, 4)
+            for n in range(10)
+        ]
+        sides = "league_entry_1 league_entry_1_points league_entry_2 league_entry_2_points"
+        matches = frame(session, MATCHES, f"event finished {sides}", *games)
+        return project_season(matches, entries, trials=50)
+
+    whole, in_blocks, by_ranges = map(projected, (spark, limited(spark, 10), limited(spark, 1)))
+    assert widths(in_blocks, "first_trial") and not widths(in_blocks, "trial")
+    expected = dicts(whole)
+    assert len(expected) == 20 and any(0 < row["title_probability"] < 1 for row in expected)
+    assert_same_rows(dicts(in_blocks), expected)
+    assert_same_rows(dicts(by_ranges), expected)
