@@ -117,6 +117,6 @@ def stream_signing_starts(
 
     One row per accepted transfer and such start. It does not matter which of the two arrives first.
     """
-    work_dir = f"{output_folder(spark, out_dir)}/signing_starts"
+    work_dir = f"{output_folder(spark, out_dir)}/signing_slots"
     requests, picks = (follow(spark, table, data_dir, work_dir) for table in (REQUESTS, PICKS))
     return market.signing_starts(requests, picks, work_dir)

@@ -6,11 +6,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dugout.functions.game import is_accepted, is_starter, is_waiver
+from dugout.operators.lookups import broadcast_limit
+from dugout.operators.skew import group_limit, spread
 from dugout.rules import LEAGUE, LINEUP, MANAGER
+from dugout.sinks.keyed_table import KeyedTable
+from dugout.sizes import most_rows
 from dugout.sources.tables import REQUESTS
-from dugout.streaming.runner import keep_current
+from dugout.streaming.runner import catch_up, keep_current
 
 _REQUESTS_PER_STATE_ROW = 4096
+_SIGNING = ["src_pos", "element_in", "event"]
+_SLOT = ["element", "fetched_at", "position"]
 
 
 def player_demand(
@@ -76,25 +82,58 @@ def signing_starts(
 ) -> DataFrame:
     """Add to a table each start that a signing makes for the new team within its first ``weeks``.
 
-    Both streams meet in one state row per line-up, which gathers its picks and the signings that
-    are new that week. A join of the streams would keep two state rows for every single pick. The
-    last fetch of a pick counts, so a correction may move a start to another slot or take it back.
+    Either side may come at any time, so both are logged as they arrive. A batch joins its picks to
+    the signings so far, and its signings to the earlier picks of their weeks. Few picks are ever
+    matched, and the others cost far less in such a log than in a state store. The last fetch of a
+    pick counts, so a correction may move a start to another slot or take it back.
     """
+    spark = requests.sparkSession
     signings = requests.where(is_accepted() & F.isnotnull("entry")).selectExpr(
         *LEAGUE,
         "entry AS entry_id",
         f"explode(sequence(event, event + {weeks - 1})) AS gw",
-        "struct(src_pos, element_in, event) AS signing",
+        *_SIGNING,
+        "false AS is_slot",
     )
-    slots = picks.selectExpr(*LINEUP, "struct(element, fetched_at, position) AS slot")
-    pairs = (
-        signings.unionByName(slots, allowMissingColumns=True)
-        .groupBy(LINEUP)
-        .agg(F.collect_set("signing").alias("signings"), F.collect_set("slot").alias("slots"))
-        .select(*LINEUP, "slots", F.inline("signings"))
-        .withColumn("slot", F.expr("array_max(filter(slots, slot -> slot.element = element_in))"))
-        .where("slot IS NOT NULL")
-        .withColumnRenamed("entry_id", "entry")
-        .select(*REQUESTS.key, "gw", "entry", "element_in", "event", "slot.position")
-    )
-    return keep_current(pairs, [*REQUESTS.key, "gw"], work_dir).where(is_starter())
+    slots = picks.selectExpr(*LINEUP, *_SLOT, "true AS is_slot")
+    arrivals = signings.unionByName(slots, allowMissingColumns=True)
+    log = KeyedTable(spark, f"{work_dir}/arrivals", arrivals.schema, LINEUP, snapshot_every=None)
+    key = [*REQUESTS.key, "gw"]
+    pair = [*key, "entry_id", "element_in", "event"]
+    schema = arrivals.select(*pair, "fetched_at", "position").schema
+    table = KeyedTable(spark, f"{work_dir}/table", schema, key)
+
+    def match(batch: DataFrame, number: int) -> None:
+        log.commit(batch, number)
+        new = log.history([number])
+        seen = new.select("season", "gw").distinct()
+        seasons, gws = seen.agg(F.collect_set("season"), F.collect_set("gw")).first()
+        concerned = F.col("season").isin(seasons) & F.col("gw").isin(gws)
+        earlier = log.history(range(number)).where(concerned)
+        found = _slots_of_signings(new.union(earlier), new).union(_slots_of_signings(new, earlier))
+        stored = table.read(before=number).where(concerned)
+        pairs = (
+            found.selectExpr(*schema.names, "true AS is_new")
+            .union(stored.selectExpr("*", "false"))
+            .groupBy(pair)
+            .agg(F.expr("max(struct(fetched_at, position)) AS slot"), F.expr("any(is_new) AS due"))
+        )
+        table.commit(pairs.where("due").select(*pair, "slot.*"), number)
+
+    catch_up(arrivals, work_dir, match)
+    starts = table.read().where(is_starter())
+    return starts.drop("fetched_at").withColumnRenamed("entry_id", "entry")
+
+
+def _slots_of_signings(signed: DataFrame, picked: DataFrame) -> DataFrame:
+    """Each signing among some logged rows, with each slot that its player has among others."""
+    signings = signed.where("NOT is_slot").select(*LINEUP, *_SIGNING)
+    slots = picked.where("is_slot").select(*LINEUP, *_SLOT)
+    spark, strategy = signed.sparkSession, "broadcast"
+    if most_rows(signings) > min(broadcast_limit(spark), group_limit(spark)):
+        # A task holds only its signings. The slots stream past them.
+        row_count, strategy = most_rows(signings), "shuffle_hash"
+        signings, slots = (spread(side, *LINEUP, row_count=row_count) for side in (signings, slots))
+    wanted = signings.groupBy(LINEUP).agg(F.collect_set(F.struct(*_SIGNING)).alias("signings"))
+    met = slots.join(wanted.hint(strategy), LINEUP).select(*LINEUP, *_SLOT, F.inline("signings"))
+    return met.where("element = element_in")

@@ -17,6 +17,7 @@ from tests.support import (
     at,
     deliver,
     dicts,
+    limited,
     physical_plan,
     records,
     stated,
@@ -154,3 +155,24 @@ def test_a_corrected_slot_replaces_a_signings_start_or_takes_it_back(spark, tmp_
         picks = records("gw position fetched_at", *slots)
         deliver(data, PICKS, [pick | {"entry_id": 5, "element": 10} for pick in picks])
         assert tuples(jobs.stream_signing_starts(spark, data, out), "gw position") == starts
+
+
+def test_signings_meet_picks_without_a_state_store_and_across_a_stop(spark, tmp_path, monkeypatch):
+    session, commit = limited(spark, group_rows=1), KeyedTable.commit
+    data, out = tmp_path / "data", tmp_path / "out"
+    for signed, picked in ((5, 6), (6, 5)):
+        request = {"src_pos": signed, "entry": signed, "element_in": 10, "event": 1, "result": "a"}
+        deliver(data, REQUESTS, [request, request])
+        deliver(data, PICKS, records("entry_id gw element position", *[(picked, 2, 10, 3)] * 2))
+
+    def commit_and_stop(table, rows, number):
+        commit(table, rows, number)
+        if number == 1:
+            raise OSError("power cut")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
+        patch.setattr(KeyedTable, "commit", commit_and_stop)
+        jobs.stream_signing_starts(session, str(data), str(out))
+    starts = jobs.stream_signing_starts(session, str(data), str(out))
+    assert tuples(starts, "entry gw position") == [(5, 2, 3), (6, 2, 3)]
+    assert not list(out.glob("*/checkpoint/state"))
