@@ -14,6 +14,7 @@ from dugout.plans.publish import changes
 from dugout.plans.publish.jobs import refresh_changes
 from dugout.plans.publish.tables import PLAYER_SCORES, Edition
 from dugout.plans.squads.jobs import bench_regret, ownership_spells
+from dugout.plans.stages.jobs import drafted_value_rank
 from dugout.sinks.league_files import spelt_records
 from dugout.sources.tables import CHOICES, ENTRIES, MATCHES, PICKS, PLAYERS, read_tables
 from dugout.storage import materialize
@@ -128,3 +129,11 @@ def test_a_large_league_is_projected_in_blocks_with_the_same_result(spark):
     assert len(expected) == 20 and any(0 < row["title_probability"] < 1 for row in expected)
     assert_same_rows(dicts(in_blocks), expected)
     assert_same_rows(dicts(by_ranges), expected)
+
+
+def test_value_ranks_stay_the_same_when_the_board_takes_more_tasks(session, small_tables):
+    ranks = drafted_value_rank(session, small_tables)
+    expected = stated(small_tables, "drafted_value_rank")
+    (tasks,) = widths(ranks, "element_type")
+    assert tasks >= tasks_for(len(expected))
+    assert_same_rows(dicts(ranks), expected)
