@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from dugout.concurrency import run_together
 from dugout.operators.series import spine
+from dugout.operators.skew import spread
 from dugout.rules import ENTRY, GAMEWEEKS, LEAGUE
 from dugout.sinks.bootstrap import PLAYER_FIELDS
+from dugout.sizes import most_rows
 from dugout.sources import feeds
 from dugout.sources.fetches import DOCUMENT, VERSION, as_fetches, current, defect, sift, usable
+from dugout.storage import materialize
 from dugout.versioned import replace_table
 
 
@@ -60,10 +63,11 @@ def needed_documents(fetches: DataFrame, gameweeks: int = GAMEWEEKS) -> DataFram
 def missing_documents(fetches: DataFrame, gameweeks: int = GAMEWEEKS) -> DataFrame:
     """The needed documents without a usable fetch, with the attempts so far and the last status."""
     attempts = fetches.select(*DOCUMENT, *VERSION, "http_status", defect().isNull().alias("usable"))
-    needs = needed_documents(fetches, gameweeks).withColumn("needed", F.lit(True))
+    needs = materialize(needed_documents(fetches, gameweeks).withColumn("needed", F.lit(True)))
+    both = attempts.unionByName(needs, allowMissingColumns=True)
     return (
-        attempts.distinct()
-        .unionByName(needs, allowMissingColumns=True)
+        spread(both, *DOCUMENT, row_count=most_rows(fetches) + most_rows(needs))
+        .distinct()
         .groupBy(DOCUMENT)
         .agg(
             F.count("fetch_id").alias("attempts"),

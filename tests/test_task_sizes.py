@@ -9,6 +9,7 @@ from dugout.operators import fixed_point
 from dugout.operators.skew import GROUP_LIMIT_SETTING, TASK_LIMIT_SETTING, GroupSizes
 from dugout.plans.draft.board import ranked_board
 from dugout.plans.draft.jobs import similar_squads
+from dugout.plans.ingest.downloads import missing_documents
 from dugout.plans.league.projection import project_season
 from dugout.plans.publish import changes
 from dugout.plans.publish.jobs import refresh_changes
@@ -16,6 +17,7 @@ from dugout.plans.publish.tables import PLAYER_SCORES, Edition
 from dugout.plans.squads.jobs import bench_regret, ownership_spells
 from dugout.plans.stages.jobs import drafted_value_rank
 from dugout.sinks.league_files import spelt_records
+from dugout.sources.fetches import read_all_fetches
 from dugout.sources.tables import CHOICES, ENTRIES, MATCHES, PICKS, PLAYERS, read_tables
 from dugout.storage import materialize
 from tests.support import assert_same_rows, dicts, frame, limited, physical_plan, stated
@@ -137,3 +139,11 @@ def test_value_ranks_stay_the_same_when_the_board_takes_more_tasks(session, smal
     (tasks,) = widths(ranks, "element_type")
     assert tasks >= tasks_for(len(expected))
     assert_same_rows(dicts(ranks), expected)
+
+
+def test_attempts_are_counted_by_tasks_in_step_with_the_fetches(session, small_tables):
+    fetches = read_all_fetches(session, small_tables)
+    missing = missing_documents(fetches)
+    (tasks,) = widths(missing, "feed")
+    assert tasks >= tasks_for(fetches.count())
+    assert_same_rows(dicts(missing), stated(small_tables, "refetch_plan"))
