@@ -5,7 +5,8 @@ import re
 
 import pytest
 
-from dugout.operators import fixed_point
+from dugout.operators import fixed_point, skew
+from dugout.operators.ranking import RowNumber, TiedRank, with_ranks
 from dugout.operators.skew import GROUP_LIMIT_SETTING, TASK_LIMIT_SETTING, GroupSizes
 from dugout.plans.draft.board import ranked_board
 from dugout.plans.draft.jobs import similar_squads
@@ -20,7 +21,7 @@ from dugout.sinks.league_files import spelt_records
 from dugout.sources.fetches import read_all_fetches
 from dugout.sources.tables import CHOICES, ENTRIES, MATCHES, PICKS, PLAYERS, read_tables
 from dugout.storage import materialize
-from tests.support import assert_same_rows, dicts, frame, limited, physical_plan, stated
+from tests.support import assert_same_rows, dicts, frame, limited, physical_plan, stated, tuples
 
 ROWS_PER_TASK = 500
 
@@ -147,3 +148,22 @@ def test_attempts_are_counted_by_tasks_in_step_with_the_fetches(session, small_t
     (tasks,) = widths(missing, "feed")
     assert tasks >= tasks_for(fetches.count())
     assert_same_rows(dicts(missing), stated(small_tables, "refetch_plan"))
+
+
+def test_copies_of_choices_are_dropped_by_tasks_in_step_with_the_choices(session, odd_tables):
+    session.conf.set(TASK_LIMIT_SETTING, "10")
+    ranks = drafted_value_rank(session, odd_tables)
+    (tasks,) = widths(ranks, "src_pos")
+    assert tasks == math.ceil(CHOICES.read(session, odd_tables).count() / 10) > 1
+    assert_same_rows(dicts(ranks), stated(odd_tables, "drafted_value_rank"))
+
+
+def test_an_oversized_group_is_ranked_in_ranges_in_step_with_its_rows(session, monkeypatch):
+    session.conf.set(GROUP_LIMIT_SETTING, "100")
+    stored = watch_stored(monkeypatch, skew)
+    rows = session.range(2000).selectExpr("7 AS league", "id", "id DIV 2 AS value")
+    ranks = {"number": RowNumber(["id"]), "place": TiedRank("value", ascending=True)}
+    ranked = tuples(with_ranks(rows, ["league"], ranks), "id number place")
+    assert ranked == [(n, n + 1, n - n % 2 + 1) for n in range(2000)]
+    ranges = [cut.rdd.getNumPartitions() for cut in stored if "_range" in cut.columns]
+    assert ranges == [tasks_for(2000)] * 2
