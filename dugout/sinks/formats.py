publish_source_fields: spell published columns by their types

Symptom: Writing the calendar and the draft board with their extras took most of the job's CPU.
Evidence: Every record sent each column and its title through the JSON writer, parsed the values again for CSV, and searched all cells and titles for quotes. At 0.03 GB the two write stages took 69 and 16 s of JVM CPU.
Fix: Spell published columns straight from their types under plain titles, and handle only the extras as JSON text. The files keep the same bytes.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2474 -> 1567 s, shuffle 0.70 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.82 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 9436 -> 5539 s, shuffle 4.10 -> 4.10 GB, spill 0.19 -> 0.00 GB, read 4.74 -> 4.73 GB, longest task 30 -> 17 s, peak JVM execution memory of a task 671 -> 605 MB; with hot keys, at 1 GB of input CPU 2346 -> 1403 s, shuffle 0.71 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.91 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -95,14 +95,29 @@ def label_fragment(field: str) -> Column:
     return _fragment(F.col(field), F.concat(F.lit(f'{json.dumps(field)}:"'), field, F.lit('"')))
 
 
-def csv_line(texts: Column) -> Column:
-    """An array of texts as a line of CSV, for records whose fields no schema declares."""
+def json_text(field: StructField) -> Column:
+    """A scalar field's value as JSON. Numbers and nulls need no JSON writer."""
+    if _is_number(field):
+        return _json_number(field)
+    written = F.btrim(F.to_json(F.array(field.name)), F.lit("[]"))
+    return F.when(F.isnull(field.name), "null").otherwise(written)
 
-    def quoted(text: Column) -> Column:
-        doubled = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
-        return F.when(text.rlike('[",\r\n]'), doubled).otherwise(text)
 
-    return F.concat(F.array_join(F.transform(texts, quoted), ",", ""), F.lit("\n"))
+def csv_cell(field: StructField) -> Column:
+    """A scalar field's value as a cell for ``csv_line``. Numbers never need quotes."""
+    text = _digits(field.name, "")
+    return text if _is_number(field) else _quoted(text)
+
+
+def csv_line(cells: Iterable[Column], texts: Column) -> Column:
+    """A line of CSV: finished ``cells``, then any array of ``texts`` that no schema declares."""
+    further = F.transform(texts, lambda text: _quoted(F.coalesce(text, F.lit(""))))
+    return F.concat(F.concat_ws(",", *cells, further), F.lit("\n"))
+
+
+def _quoted(text: Column) -> Column:
+    doubled = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(text.rlike('[",\r\n]'), doubled).otherwise(text)
 
 
 def _fragment(cells: Column, members: Column) -> Column:
@@ -122,8 +137,12 @@ def _with_commas(pieces: Iterable[Column]) -> Column:
     return F.concat(*[text for piece in pieces for text in (F.lit(","), piece)][1:])
 
 
+def _is_number(field: StructField) -> bool:
+    return isinstance(field.dataType, IntegralType | DoubleType)
+
+
 def _are_numbers(fields: StructType) -> bool:
-    return all(isinstance(field.dataType, IntegralType | DoubleType) for field in fields)
+    return all(map(_is_number, fields))
 
 
 def _are_null(fields: StructType) -> Column:

@@ -3,6 +3,7 @@
 import csv
 import io
 import json
+import re
 from functools import partial, reduce
 
 import pytest
@@ -13,16 +14,25 @@ from dugout.cli import main
 from dugout.concurrency import run_together
 from dugout.operators.folding import Folded
 from dugout.operators.skew import BYTE_LIMIT_SETTING
-from dugout.plans.publish import jobs
+from dugout.plans.publish import jobs, source_fields
 from dugout.plans.publish.bundle import bundle_league
 from dugout.plans.publish.tables import CALENDAR, DRAFT_BOARD, OUTPUTS, PLAYER_SCORES, Edition
 from dugout.sinks.formats import csv_format, json_format, with_fragments
-from dugout.sinks.league_files import write_league_files
+from dugout.sinks.league_files import spelt_records, write_league_files
 from dugout.sinks.site import Site
 from dugout.sources.published import declared_fields, numbered_records, record_field, scan_records
 from dugout.sources.tables import CLUBS, ENTRIES, LEAGUE_PAYLOADS, MATCHES, PLAYERS, SEASON_PAYLOADS
 from tests.odd_tables import ODD_NAMES
-from tests.support import current_paths, fetch, frame, league_files, limited, store, tuples
+from tests.support import (
+    current_paths,
+    fetch,
+    frame,
+    league_files,
+    limited,
+    physical_plan,
+    store,
+    tuples,
+)
 
 SCHEMA = "season int, league_id bigint, n int, name string"
 NAMES = [*ODD_NAMES, None, '"', '""', '"\0"', "long " * 5000]
@@ -258,3 +268,41 @@ def test_undeclared_fields_are_passed_on_with_their_types(spark, tmp_path, group
     assert wanted.items() <= dict(zip(header, drafted)).items()
     assert league_files(site, "draft_picks.json", 3) == ["[]\n"]
     assert len(parse_csv(league_files(site, "original_draft_picks.csv", 3)[0])[0]) == 32
+
+
+def test_numbers_beside_extras_need_no_json_writer_and_odd_texts_survive(
+    spark, tmp_path, monkeypatch
+):
+    # These members are made up: a repeated id, nulls, and texts that need quotes or escapes.
+    extra = {'k"': "x\ry"}
+    members = [
+        {"id": 1, "entry_name": '[A,"b"]', "short_name": " #é\\ ", "waiver_pick": -1} | extra,
+        {"id": 1, "entry_name": "]", "short_name": "", "player_last_name": "null"},
+        {},
+    ]
+    store(tmp_path, LEAGUE_PAYLOADS, [fetch("details", {"league_entries": members})])
+    store(tmp_path, SEASON_PAYLOADS, [])
+    site, plans = tmp_path / "site", []
+
+    def write(rows, order, formats, *others):
+        plans.append(physical_plan(spelt_records(rows, order, formats, None)))
+        return write_league_files(rows, order, formats, *others)
+
+    monkeypatch.setattr(source_fields, "write_league_files", write)
+    jobs.publish_source_fields(spark, str(tmp_path), str(site))
+    assert league_files(site, "gw_and_team.csv")[0].split("\n")[:4] == [
+        "gw,entry_id,team_name,team,team_player_first_name,team_player_last_name,short_name,"
+        'waiver_pick,alphabetic_order,"k"""',
+        "1,,Average,,,,,,1,",
+        '1,,"[A,""b""]",1,,, #é\\ ,-1,2,"x\ry"',
+        "1,,],1,,null,,,3,",
+    ]
+    written = json.loads(league_files(site, "gw_and_team.json")[0])[:3]
+    shown = ["team", "team_name", "team_player_last_name", "short_name", "waiver_pick", 'k"']
+    assert [[record[name] for name in shown] for record in written] == [
+        [None, "Average", None, None, None, None],
+        [1, '[A,"b"]', None, " #é\\ ", -1, "x\ry"],
+        [1, "]", "null", "", None, None],
+    ]
+    assert len(plans) == 2
+    assert not re.findall(r"array\((?:gw|waiver_pick|pick)#\d+\)", "".join(plans))
