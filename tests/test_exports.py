@@ -306,3 +306,18 @@ def test_numbers_beside_extras_need_no_json_writer_and_odd_texts_survive(
     ]
     assert len(plans) == 2
     assert not re.findall(r"array\((?:gw|waiver_pick|pick)#\d+\)", "".join(plans))
+
+
+@pytest.mark.parametrize("group_rows", [1000, 2])
+def test_records_are_numbered_without_being_stored_to_be_counted(spark, tmp_path, group_rows):
+    session, names = limited(spark, group_rows), [None, "", "a", "a", "b"]
+    rows = named(session, 1, names).union(named(session, 2, ["c"]))
+    formats = [json_format("names.json", rows.select("name").schema, {})]
+    vacant = session.createDataFrame([(2030, 3)], "season int, league_id bigint")
+    version = Site(session, str(tmp_path)).new_version()
+    files = write_league_files(Folded(rows), ["n"], formats, version, vacant)
+    records = numbered_records(files, record_field("name").alias("name"))
+    numbered = [(1, number, name) for number, name in enumerate(names, 1)]
+    assert tuples(records, "league_id record_no name") == [*numbered, (2, 1, "c")]
+    # Only a league with several parts is stored first, to be ranked in ranges.
+    assert ("MapInArrow" in physical_plan(records)) == (group_rows >= len(names))
