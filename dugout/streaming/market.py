@@ -1,8 +1,11 @@
 """Streams over transfer requests."""
 
+import operator
+from collections import defaultdict
 from datetime import timedelta
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dugout.functions.game import is_accepted, is_starter, is_waiver
@@ -10,7 +13,7 @@ from dugout.operators.lookups import broadcast_limit
 from dugout.operators.skew import group_limit, spread
 from dugout.rules import LEAGUE, LINEUP, MANAGER
 from dugout.sinks.keyed_table import KeyedTable
-from dugout.sizes import most_rows
+from dugout.sizes import bounded, most_rows
 from dugout.sources.tables import REQUESTS
 from dugout.streaming.runner import catch_up, keep_current
 
@@ -105,13 +108,11 @@ def signing_starts(
 
     def match(batch: DataFrame, number: int) -> None:
         log.commit(batch, number)
-        new = log.history([number])
-        seen = new.select("season", "gw").distinct()
-        seasons, gws = seen.agg(F.collect_set("season"), F.collect_set("gw")).first()
-        concerned = F.col("season").isin(seasons) & F.col("gw").isin(gws)
-        earlier = log.history(range(number)).where(concerned)
-        found = _slots_of_signings(new.union(earlier), new).union(_slots_of_signings(new, earlier))
-        stored = table.read(before=number).where(concerned)
+        new, earlier = log.history([number]), log.history(range(number))
+        signed, picked = (_weeks(new.where(side))[0] for side in ("NOT is_slot", "is_slot"))
+        found = _slots_of_signings(new.union(earlier).where(picked), new)
+        found = found.union(_slots_of_signings(new, earlier))
+        stored = table.read(before=number).where(signed | picked)
         pairs = (
             found.selectExpr(*schema.names, "true AS is_new")
             .union(stored.selectExpr("*", "false"))
@@ -125,10 +126,25 @@ def signing_starts(
     return starts.drop("fetched_at").withColumnRenamed("entry_id", "entry")
 
 
+def _weeks(rows: DataFrame) -> tuple[Column, int]:
+    """A filter for the gameweeks that ``rows`` have in each season, and the number of the rows."""
+    gws_of, total = defaultdict(list), 0
+    for season, gw, count in rows.groupBy("season", "gw").count().collect():
+        gws_of[season].append(gw)
+        total += count
+    weeks = ((F.col("season") == season) & F.col("gw").isin(gws) for season, gws in gws_of.items())
+    return reduce(operator.or_, weeks, F.lit(False)), total
+
+
 def _slots_of_signings(signed: DataFrame, picked: DataFrame) -> DataFrame:
-    """Each signing among some logged rows, with each slot that its player has among others."""
+    """Each signing among some logged rows, with each slot that its player has among others.
+
+    Slots of weeks without any of these signings are left behind in the scan.
+    """
     signings = signed.where("NOT is_slot").select(*LINEUP, *_SIGNING)
-    slots = picked.where("is_slot").select(*LINEUP, *_SLOT)
+    weeks, count = _weeks(signings)
+    signings = bounded(signings, count)
+    slots = picked.where("is_slot").where(weeks).select(*LINEUP, *_SLOT)
     spark, strategy = signed.sparkSession, "broadcast"
     if most_rows(signings) > min(broadcast_limit(spark), group_limit(spark)):
         # A task holds only its signings. The slots stream past them.

@@ -7,9 +7,10 @@ from pyspark.errors import StreamingQueryException
 
 from dugout.concurrency import run_together
 from dugout.jobs import JOBS, subject
+from dugout.operators.skew import spread
 from dugout.sinks.keyed_table import KeyedTable
 from dugout.sources.tables import MATCHES, PICKS, PLAYERS, REQUESTS, SCORE_LINES
-from dugout.streaming import jobs
+from dugout.streaming import jobs, market
 from dugout.streaming.runner import BATCH_LIMIT_SETTING, catch_up, follow
 from tests.odd_tables import odd_rows
 from tests.support import (
@@ -176,3 +177,28 @@ def test_signings_meet_picks_without_a_state_store_and_across_a_stop(spark, tmp_
     starts = jobs.stream_signing_starts(session, str(data), str(out))
     assert tuples(starts, "entry gw position") == [(5, 2, 3), (6, 2, 3)]
     assert not list(out.glob("*/checkpoint/state"))
+
+
+def test_only_picks_of_weeks_with_signings_are_shuffled(spark, tmp_path, monkeypatch):
+    session, moved = limited(spark, group_rows=1), []
+    data, out = f"{tmp_path}/data", f"{tmp_path}/out"
+
+    def note_and_spread(rows, *keys, row_count):
+        if "position" in rows.columns:
+            moved.extend(tuples(rows, "season gw"))
+        return spread(rows, *keys, row_count=row_count)
+
+    def run(signed, picked):
+        signing = {"src_pos": 0, "entry": 5, "element_in": 10, "result": "a"}
+        pick = {"entry_id": 5, "element": 10, "position": 3}
+        deliver(data, REQUESTS, [signing | row for row in records("season event", *signed)] * 2)
+        deliver(data, PICKS, [pick | row for row in records("season gw", *picked)] * 2)
+        moved.clear()
+        return tuples(jobs.stream_signing_starts(session, data, out), "season gw")
+
+    monkeypatch.setattr(market, "spread", note_and_spread)
+    picked = [(2030, 2), (2030, 9), (2031, 2), (2031, 9), (None, 2), (2030, None)]
+    assert run([(2030, 1), (2032, 7), (2033, None), (None, 1)], picked) == [(2030, 2)]
+    assert set(moved) == {(2030, 2)}
+    assert run([(2031, 8)], [(2032, 9), (2032, 2)]) == [(2030, 2), (2031, 9), (2032, 9)]
+    assert set(moved) == {(2031, 9), (2032, 9)}
